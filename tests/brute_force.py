@@ -56,7 +56,9 @@ def published_books(log: list[dict], listed: set[str], depth: int = 2000) -> Ite
                 listing = body["changes"]
             else:
                 continue
-            changes = [(_text(side), Decimal(price), Decimal(size)) for side, price, size in listing]
+            changes = [
+                (_text(side), Decimal(price), Decimal(size)) for side, price, size in listing
+            ]
         except _UNREADABLE:
             continue
         if is_snapshot and symbol in listed:
@@ -155,7 +157,8 @@ class OrderReplay:
             status = "discarded"
         else:
             expected = self._last[symbol] + 1
-            status = "stale" if sequence < expected else "gap" if sequence > expected else "accepted"
+            unexpected = "stale" if sequence < expected else "gap"
+            status = "accepted" if sequence == expected else unexpected
         if status in ("snapshot", "accepted"):
             self._last[symbol] = sequence
         elif status == "gap":

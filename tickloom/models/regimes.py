@@ -71,9 +71,10 @@ def fit_centres(points: DataFrame, count: int, tolerance: float) -> np.ndarray:
         )
         means = np.array([group.mean for group in sorted(groups)])
         widest = max(groups, key=lambda group: group.reach)
-        if len(groups) < count and widest.reach > 0:
-            centres = np.vstack([centres[[group.place for group in groups]], widest.outlier])
-        elif len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+        centres = centres[sorted(group.place for group in groups)]
+        if len(centres) < count and widest.reach > 0:
+            centres = np.vstack([centres, widest.outlier])
+        elif np.linalg.norm(means - centres, axis=1).max() <= tolerance:
             return centres
         else:
             centres = means

@@ -70,7 +70,7 @@ def signed(value: Column) -> Column:
 
 
 def ladder(samples: DataFrame, depth: int | None = 5) -> DataFrame:
-    """One row per level. ``level`` counts from the best: 1, 2, ... for asks, -1, -2, ... for bids."""
+    """One row per level, counted from the best: 1, 2, ... for asks and -1, -2, ... for bids."""
     rungs = by_side(samples, depth).select("*", F.posexplode("levels").alias("place", "entry"))
     level = signed(F.col("place") + 1).alias("level")
     return rungs.select(*SAMPLE_COLUMNS, "side", level, "entry.price", "entry.size")
@@ -111,10 +111,10 @@ def consolidated_quotes(books: DataFrame, valid_seconds: int = 60) -> DataFrame:
         F.explode(F.array(own_span, own_span + 1)).alias("span"),
     )
     span = Window.partitionBy("span", "symbol")
-    next_quote = F.lead("since").over(Window.partitionBy("span", "symbol", "exchange").orderBy("since"))
+    venue = Window.partitionBy("span", "symbol", "exchange").orderBy("since")
     quoted_seconds = F.collect_set(F.when(F.col("span") == F.col("own_span"), F.col("since")))
     lifetimes = tops.withColumn("seconds", quoted_seconds.over(span)).withColumn(
-        "until", F.least(next_quote, F.col("since") + valid_seconds)
+        "until", F.least(F.lead("since").over(venue), F.col("since") + valid_seconds)
     )
     in_force = F.filter("seconds", lambda at: (at >= F.col("since")) & (at < F.col("until")))
 

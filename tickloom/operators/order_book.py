@@ -69,6 +69,7 @@ def decode_orders(log: DataFrame) -> DataFrame:
         .when(body["type"] == "change", body["new_size"])
         .otherwise(body["size"])
     )
+    maker = F.when(body["type"] == "match", body["maker_order_id"])
     entries = F.concat(*[tuples(f"body.{side}s", 3, partial(entry, side)) for side in SIDES])
     has_fields = F.when(is_snapshot, entries_present("entries", "order_id", "price", "size"))
     for kind, columns in _REQUIRED.items():
@@ -82,7 +83,7 @@ def decode_orders(log: DataFrame) -> DataFrame:
         is_snapshot=is_snapshot,
         type=F.when(~is_snapshot, body["type"]),
         ts=event_time(body["time"], "receipt_ts"),
-        order_id=F.when(body["type"] == "match", body["maker_order_id"]).otherwise(body["order_id"]),
+        order_id=maker.otherwise(body["order_id"]),
         price=number_from_text(body["price"]),
         size=number_from_text(size, EXACT_SIZE),
         done_reason=body["reason"],

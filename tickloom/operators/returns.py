@@ -92,7 +92,7 @@ def smoothed_volatility(
 
 
 def adjacent_returns(trades: DataFrame, width: Duration = "5 minutes") -> DataFrame:
-    """The return ``ret`` of each symbol and numbered ``bin`` that directly follows one with trades."""
+    """Each symbol's return, ``ret``, in every numbered ``bin`` that follows one with trades."""
     own = F.floor(F.col("bin") / TILE_BINS)
     following = F.floor((F.col("bin") + 1) / TILE_BINS)
     bin_before = Window.partitionBy("symbol", "period").orderBy("bin").rangeBetween(-1, -1)

@@ -1,5 +1,6 @@
 """Running counts, totals, maxima and last values per key, computed slice by slice."""
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -29,13 +30,13 @@ class Running:
         """The same aggregate over the earlier rows only."""
         return replace(self, frame_end=-1)
 
-    def summary(self, order_by: Sequence[str]) -> Column:
-        """The result for a whole run of rows that arrive in no order."""
+    def summary(self, value: Column, order_by: Sequence[str]) -> Column:
+        """The result for the values of a whole run of rows, which arrive in no order."""
         if self.aggregate is not _last_value:
-            return self.aggregate(self.value)
+            return self.aggregate(value)
         if any(map(is_descending, order_by)):
             raise ValueError("the latest value needs an ascending order")
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order_by)))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*order_by)))
 
 
 def _last_value(value: Column) -> Column:
@@ -73,12 +74,14 @@ def scan(slices: Slices, **columns: Running) -> Slices:
     if slices.cuts is None:
         return slices.with_rows(slices.rows.withColumns(dict(zip(columns, own.values()))))
 
-    has_value = reduce(
-        lambda left, right: left | right, [column.value.isNotNull() for column in columns.values()]
-    )
+    values = {f"_value_{name}": column.value for name, column in columns.items()}
+    has_value = reduce(operator.or_, map(F.isnotnull, values))
     summaries = slices.summarise(
-        slices.continuing().where(has_value),
-        **{name: column.summary(slices.order_by) for name, column in columns.items()},
+        slices.continuing().withColumns(values).where(has_value),
+        **{
+            name: column.summary(F.col(f"_value_{name}"), slices.order_by)
+            for name, column in columns.items()
+        },
     )
     carried = {
         f"_carried_{name}": column.aggregate(F.col(name)).over(slices.across)

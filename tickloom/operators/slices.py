@@ -96,7 +96,10 @@ class Slices:
         return cuts.select(SLICE, *[F.col("cut")[key].alias(key) for key in self.by])
 
     def summarise(self, continuing: DataFrame, **aggregates: Column) -> DataFrame:
-        """Aggregate continuing rows to exactly one row per cut, even where there are none."""
+        """Aggregate continuing rows to exactly one row per cut, even where there are none.
+
+        For that, each group is given a further row of nulls, which the aggregates must ignore.
+        """
         return (
             continuing.unionByName(self.cut_keys(), allowMissingColumns=True)
             .groupBy(SLICE, *self.by)

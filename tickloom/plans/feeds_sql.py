@@ -86,12 +86,11 @@ SPLIT_NESTED_BOOKS = f"""
 
 REBUILD_L2 = f"""
     WITH {_LEVEL_CHANGES}
-    SELECT symbol, side, row_number() OVER (
-               PARTITION BY symbol, side ORDER BY if(side = 'bid', -price, price))::INTEGER AS level,
-           price, size
+    SELECT symbol, side, (row_number() OVER best_first)::INTEGER AS level, price, size
     FROM settings
     WHERE next_seq IS NULL AND size > 0
       AND epoch_no IN (SELECT max(epoch_no) FROM messages GROUP BY symbol)
+    WINDOW best_first AS (PARTITION BY symbol, side ORDER BY if(side = 'bid', -price, price))
     QUALIFY level <= 2000"""
 
 L2_DELTAS = f"""

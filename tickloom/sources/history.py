@@ -56,8 +56,8 @@ class History:
     def append(self, rows: DataFrame, segment: str) -> Self:
         """Store a delivery under a name of its own, sorted within every file."""
         missing = {name: v for name, v in self._defaults().items() if name not in rows.columns}
-        filed = rows.withColumns({**missing, "ts_month": month_key("ts"), "segment": F.lit(segment)})
-        filed = filed.select(self.spark.table(self.name).columns)
+        place = {"ts_month": month_key("ts"), "segment": F.lit(segment)}
+        filed = rows.withColumns(missing | place).select(self.spark.table(self.name).columns)
         filed.sortWithinPartitions("ts_month", "segment", *self.sort_by).write.insertInto(
             self.name, overwrite=True
         )

@@ -57,7 +57,7 @@ class TradeFeed(FeedHandler):
 
 
 class BookFeed(FeedHandler):
-    """Publishes a product's whole price-level book, to a given depth, after each of its messages."""
+    """Publishes a product's whole price-level book, to a given depth, after every message."""
 
     def __init__(
         self,

@@ -170,8 +170,8 @@ class ChangeFeed(TradeView):
         return self._changes.read().where(F.col("change_type").isin(kinds)).drop("arrival_ts")
 
     def _extend_log(self, arrivals: DataFrame, batch_id: int) -> None:
-        first_cycle = arrivals.agg(F.min("arrival_ts").alias("cycle_ts"))
-        since, first_part = first_cycle.select(F.unix_micros("cycle_ts"), self._changes.part).first()
+        first = arrivals.agg(F.min("arrival_ts").alias("cycle_ts"))
+        since, first_part = first.select(F.unix_micros("cycle_ts"), self._changes.part).first()
         if since is None:
             return
         is_open = F.unix_micros("cycle_ts") >= since
