@@ -1,12 +1,13 @@
 """Message-by-message versions of the book replays, to compare the distributed ones with."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from tests.helpers import run_duckdb, statement_beside
 from tickloom.plans import feeds, ingestion
 from tickloom.sources.tables import table_path
 
@@ -239,3 +240,10 @@ REPLAYS = {
     feeds.enrich_order_type: lambda folder: _orders(folder).trades,
     feeds.order_lifecycles: lambda folder: order_lifecycles(load(folder, "order_messages")),
 }
+
+
+def expected_rows(query: Callable, folder: str) -> list[dict]:
+    """What a ready-made query must return, by a replay or else by its SQL."""
+    if query in REPLAYS:
+        return REPLAYS[query](folder)
+    return run_duckdb(folder, statement_beside(query)).to_pylist()

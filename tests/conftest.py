@@ -4,7 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import setting
+from tests.helpers import setting, write_tables
+from tests.odd_data import odd_rows
 from tickloom.operators.slices import SLICE_ROWS_SETTING
 from tickloom.session import build_session
 
@@ -34,10 +35,15 @@ def tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1))
+
+
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Cut even small inputs into many slices, as a large one would be."""
-    with setting(spark, SLICE_ROWS_SETTING, "20"):
+    with setting(spark, SLICE_ROWS_SETTING, "5"):
         yield
 
 

@@ -1,22 +1,22 @@
 """Building small inputs and comparing results."""
 
-import inspect
+import io
 import json
 import math
-import pkgutil
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom import plans, schemas
+from tickloom import schemas
 from tickloom.sources.tables import TABLES, table_path
 
 START = datetime(2024, 2, 29, 12, tzinfo=UTC)
@@ -86,9 +86,8 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
-            if Path(path := table_path(folder, name)).exists():
-                connection.read_parquet(path).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+            connection.read_parquet(table_path(folder, name)).create_view(name)
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
@@ -137,14 +136,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
-def queries_with_sql() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
-    """Every ready-made query that has a statement of the same name beside it."""
-    pairs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = vars(import_module(module.name))
-            queries = import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if name.upper() in statements:
-                    pairs[name] = (query, statements[name.upper()])
-    return {name: pair for name, pair in pairs.items() if not name.startswith("_")}
+def statement_beside(query: Callable[[SparkSession, str], DataFrame]) -> str | None:
+    """The SQL constant that bears a ready-made query's name, if there is one."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """A folder of input tables. Those that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(folder, name))
+    return str(folder)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -1,0 +1,251 @@
+"""The command line: ``python -m tickloom COMMAND ...``."""
+
+import argparse
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom import plans, schemas
+from tickloom.operators import candles, level_book, trades
+from tickloom.session import build_session
+from tickloom.sources.files import load_parquet
+from tickloom.sources.history import BookHistory, TradeHistory, run_sql
+from tickloom.sources.logs import open_topic
+from tickloom.sources.tables import stream_files
+from tickloom.streaming import bins, book_views, ingest, publishing, trade_views
+from tickloom.streaming.job import StreamJob, await_all
+from tickloom.streaming.quoting import QuotedTrades
+from tickloom.streaming.stitching import StitchedTrades, last_arrivals
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+VIEWS = {
+    "candles": ingest.CandleTable,
+    "closed-bins": bins.ClosedBins,
+    "final-bins": bins.FinalBins,
+    "volumes": trade_views.LiveVolumes,
+    "sell-watch": trade_views.SellWatch,
+    "changes": trade_views.ChangeFeed,
+    "latency": trade_views.LatencyQuantiles,
+    "book-samples": ingest.BookSamples,
+    "quotes": book_views.LiveQuotes,
+    "ladder": book_views.LiveLadder,
+    "slippage": book_views.LiveSlippage,
+    "curated-books": book_views.LiveCuratedBooks,
+    "quoted-trades": QuotedTrades,
+}
+
+OPTIONS = {
+    "name": {"help": "the name of a function in tickloom.plans"},
+    "view": {"choices": VIEWS},
+    "channel": {"choices": ("trades", "books")},
+    "statement": {"help": "Spark SQL on the tables 'trades' and 'books', with :name markers"},
+    "--data": {"required": True, "help": "folder of input tables"},
+    "--source": {"required": True, "help": "Parquet file or folder of raw exchange messages"},
+    "--topic": {"required": True, "help": "a folder, or kafka://host:port/name"},
+    "--topics": {"required": True, "nargs": "+", "help": "the topic; to join, trades and books"},
+    "--folder": {"required": True, "help": "shared folder for the job's checkpoint and tables"},
+    "--products": {"required": True, "help": "Parquet file of the exchange's product list"},
+    "--exchange": {"required": True},
+    "--symbol": {"required": True},
+    "--symbols": {"required": True, "nargs": "+"},
+    "--only": {"nargs": "+", "metavar": "SYMBOL", "help": "follow these symbols instead of all"},
+    "--depth": {"type": int, "default": level_book.BOOK_DEPTH, "help": "levels per side"},
+    "--database": {"default": "market", "help": "where the tables 'trades' and 'books' are"},
+    "--as-of": {"help": "ISO-8601 time; now by default"},
+    "--since": {"help": "ISO-8601 time; leave the months before it alone"},
+    "--lookback": {"default": "60 minutes"},
+    "--lifetime": {"default": "1 hour"},
+    "--width": {"default": "5 minutes"},
+    "--count": {"type": int, "default": 100},
+    "--rows-per-symbol": {"type": int, "default": 5000},
+    "--value": {"action": "append", "default": [], "metavar": "NAME=TEXT"},
+    "--every": {"default": "1 second", "help": "time between two batches"},
+    "--once": {"action": "store_true", "help": "stop when the present input is used up"},
+    "--out": {"help": "write the result to this new Parquet folder instead of showing its head"},
+}
+_SCHEDULE = ("--folder", "--every", "--once")
+_SUBSCRIPTION = ("--source", "--exchange", "--products", "--only")
+
+COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def command(*options: str) -> Callable[[Command], Command]:
+    """Offer a function as a command with the given ``OPTIONS``."""
+
+    def register(function: Command) -> Command:
+        COMMANDS[function] = options
+        return function
+
+    return register
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions in ``tickloom.plans`` that take a session and a folder of tables."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }
+
+
+def _run(job: StreamJob, args: Arguments, *streams: DataFrame) -> None:
+    await_all(job.start(*streams, every=None if args.once else args.every))
+
+
+def _subscription(spark: SparkSession, args: Arguments) -> tuple[str, DataFrame, list[str] | None]:
+    return args.exchange, load_parquet(spark, args.products, schemas.PRODUCTS), args.only
+
+
+def _stored_trades(spark: SparkSession, args: Arguments) -> DataFrame:
+    return TradeHistory(spark, f"{args.database}.trades").read().select(*schemas.TRADE_COLUMNS)
+
+
+@command("name", "--data", "--out")
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    queries = ready_made_queries()
+    if args.name not in queries:
+        raise SystemExit(f"no query named {args.name}; there are: {', '.join(sorted(queries))}")
+    return queries[args.name](spark, args.data)
+
+
+@command(*_SUBSCRIPTION, "--topic", *_SCHEDULE)
+def publish_trades(spark: SparkSession, args: Arguments) -> None:
+    """Publish an exchange's matches as trades."""
+    topic = open_topic(spark, args.topic)
+    feed = publishing.TradeFeed(spark, args.folder, topic, *_subscription(spark, args))
+    _run(feed, args, stream_files(spark, args.source, schemas.FEED_MESSAGES))
+
+
+@command(*_SUBSCRIPTION, "--topic", "--depth", *_SCHEDULE)
+def publish_books(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild price-level books and publish each after every message."""
+    topic = open_topic(spark, args.topic)
+    feed = publishing.BookFeed(spark, args.folder, topic, *_subscription(spark, args), args.depth)
+    _run(feed, args, stream_files(spark, args.source, schemas.FEED_MESSAGES))
+
+
+@command("--source", "--topic", *_SCHEDULE)
+def publish_orders(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild order-by-order books and publish every edit."""
+    feed = publishing.OrderFeed(spark, args.folder, open_topic(spark, args.topic))
+    _run(feed, args, stream_files(spark, args.source, schemas.ORDER_MESSAGES))
+
+
+@command("channel", "--topic", "--database", *_SCHEDULE)
+def store(spark: SparkSession, args: Arguments) -> None:
+    """Append a topic to its history table."""
+    job = ingest.TradeIngest if args.channel == "trades" else ingest.BookIngest
+    messages = open_topic(spark, args.topic).stream()
+    _run(job(spark, args.folder, f"{args.database}.{args.channel}"), args, messages)
+
+
+@command("channel", *_SUBSCRIPTION, "--database", *_SCHEDULE)
+def capture(spark: SparkSession, args: Arguments) -> None:
+    """Run a whole path: raw messages to topic, history and candles or book samples."""
+    build = ingest.trade_path if args.channel == "trades" else ingest.book_path
+    table = f"{args.database}.{args.channel}"
+    path = build(spark, args.folder, table, *_subscription(spark, args))
+    messages = stream_files(spark, args.source, schemas.FEED_MESSAGES)
+    if args.once:
+        path.catch_up(messages)
+    else:
+        await_all(*path.start(messages, args.every))
+
+
+@command("view", "--topics", *_SCHEDULE)
+def keep(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live view current."""
+    streams = [open_topic(spark, address).stream() for address in args.topics]
+    _run(VIEWS[args.view](spark, args.folder), args, *streams)
+
+
+@command("view", "--folder", "--out")
+def show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a live view, whether or not its job is running."""
+    return VIEWS[args.view](spark, args.folder).view()
+
+
+@command("--topic", "--database", "--as-of", "--lookback", "--rows-per-symbol", *_SCHEDULE)
+def stitch(spark: SparkSession, args: Arguments) -> None:
+    """Keep recent history and live trades as one table, with tick counts and last trades."""
+    summaries = {"tick_counts": trades.tick_counts, "last_trade": last_arrivals}
+    window = (args.as_of, args.lookback, args.rows_per_symbol)
+    job = StitchedTrades(spark, args.folder, _stored_trades(spark, args), *window, summaries)
+    _run(job, args, open_topic(spark, args.topic).stream())
+
+
+@command("--symbol", "--folder", "--database", "--as-of", "--lookback", "--out")
+def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the dashboard's panels from the folder of a stitch job."""
+    job = StitchedTrades(spark, args.folder, _stored_trades(spark, args), args.as_of, args.lookback)
+    return job.dashboard(args.symbol)
+
+
+@command("--symbols", "--count", "--width", "--database", "--out")
+def latest_candles(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the newest candles from the trade history."""
+    return candles.latest_candles(_stored_trades(spark, args), args.symbols, args.count, args.width)
+
+
+@command("--symbols", "--count", "--database", "--out")
+def latest_ticks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the newest trades from the trade history."""
+    return trades.latest_ticks(_stored_trades(spark, args), args.symbols, args.count)
+
+
+@command("statement", "--value", "--database", "--out")
+def sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run SQL with bound values on the history."""
+    tables = {
+        "trades": TradeHistory(spark, f"{args.database}.trades").read(),
+        "books": BookHistory(spark, f"{args.database}.books").read(),
+    }
+    return run_sql(spark, tables, args.statement, _assignments(args.value))
+
+
+@command("--database", "--as-of", "--lifetime")
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Remove old snapshots from the book history."""
+    BookHistory(spark, f"{args.database}.books").expire(args.as_of, args.lifetime)
+
+
+@command("--database", "--since")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the trade history's segments and fold the copies of each trade."""
+    TradeHistory(spark, f"{args.database}.trades").compact(args.since)
+
+
+def _assignments(pairs: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (pair.partition("=") for pair in pairs)}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tickloom", description="Market-data analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function, options in COMMANDS.items():
+        name, summary = function.__name__.replace("_", "-"), function.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(run=function)
+        for option in options:
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(settings=_assignments(args.conf))
+    result = args.run(spark, args)
+    if result is not None and args.out:
+        result.write.parquet(args.out)
+    elif result is not None:
+        result.show(truncate=False)

@@ -1,4 +1,8 @@
-"""The prices at which orders of given sizes would fill against the levels of a book side."""
+"""The prices at which orders of given sizes would fill against the levels of a book side.
+
+Order sizes are given in rising order. The result lists one price for each that the levels can fill,
+so it is shorter than the sizes where the side is too thin.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,26 +11,22 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike, named_struct, relative_change
 
-SIZE_DECIMALS = 8
+# Sizes have eight decimals, so a floating-point sum that is short by less than this is not short.
+SIZE_SLACK = 0.5e-8
 
 
 def fills_by_notional(levels: ColumnLike, amounts: Sequence[float]) -> Column:
-    """A fill price for each amount of quote currency; null where the levels are worth less.
+    """The fill prices for amounts of quote currency.
 
-    The fill is the mean of the level prices weighted by the money that each level takes. That is
+    A fill is the mean of the level prices weighted by the money that each level takes. That is
     slightly above money paid over units received.
     """
-    return _fills(levels, amounts, lambda level: level["price"] * level["size"], lambda sum_: sum_)
+    return _fills(levels, amounts, lambda level: level["price"] * level["size"], slack=0.0)
 
 
 def fills_by_quantity(levels: ColumnLike, quantities: Sequence[float]) -> Column:
-    """A size-weighted fill price for each base quantity; null where the levels hold less.
-
-    Sizes are decimal by origin, so their sum is rounded before it is found too small.
-    """
-    return _fills(
-        levels, quantities, lambda level: level["size"], lambda sum_: F.round(sum_, SIZE_DECIMALS)
-    )
+    """The fill prices for base quantities: the level prices weighted by the size taken."""
+    return _fills(levels, quantities, lambda level: level["size"], SIZE_SLACK)
 
 
 def slippage_bps(fill_price: ColumnLike, best_price: ColumnLike) -> Column:
@@ -35,30 +35,33 @@ def slippage_bps(fill_price: ColumnLike, best_price: ColumnLike) -> Column:
 
 
 def _fills(
-    levels: ColumnLike,
-    targets: Sequence[float],
-    capacity: Callable[[Column], Column],
-    available: Callable[[Column], Column],
+    levels: ColumnLike, sizes: Sequence[float], capacity: Callable[[Column], Column], slack: float
 ) -> Column:
-    """Walk the levels once per target.
+    """Walk down the levels once, pricing each order at the level that completes it.
 
     The walk adds up distances from the best price, not prices, so an order that the best level
     covers fills at exactly that price, and no fill errs to the wrong side of it.
     """
+    if not sizes or sizes[0] <= 0 or list(sizes) != sorted(sizes):
+        raise ValueError("order sizes must be positive and in rising order")
+    orders = F.lit([float(size) for size in sizes])
     best = F.get(levels, 0)["price"]
 
-    def fill(target: Column) -> Column:
-        def take(walk: Column, level: Column) -> Column:
-            taken = F.least(capacity(level), target - walk["depth"])
-            deeper = named_struct(
-                depth=walk["depth"] + capacity(level),
-                excess=walk["excess"] + (level["price"] - best) * taken,
-            )
-            return F.when(walk["depth"] >= target, walk).otherwise(deeper)
+    def descend(walk: Column, level: Column) -> Column:
+        distance, offered = level["price"] - best, capacity(level)
+        reach = walk["depth"] + offered + slack
+        done = F.size(walk["fills"])
 
-        def price(walk: Column) -> Column:
-            return F.when(available(walk["depth"]) >= target, best + walk["excess"] / target)
+        def price(order: Column) -> Column:
+            return best + (walk["excess"] + distance * (order - walk["depth"])) / order
 
-        return F.aggregate(levels, named_struct(depth=F.lit(0.0), excess=F.lit(0.0)), take, price)
+        completed = F.filter(F.slice(orders, done + 1, len(sizes)), lambda order: order <= reach)
+        more_fills = F.concat(walk["fills"], F.transform(completed, price))
+        return named_struct(
+            depth=walk["depth"] + offered,
+            excess=walk["excess"] + distance * offered,
+            fills=F.when(F.get(orders, done) <= reach, more_fills).otherwise(walk["fills"]),
+        )
 
-    return F.transform(F.lit([float(target) for target in targets]), fill)
+    start = named_struct(depth=F.lit(0.0), excess=F.lit(0.0), fills=F.array().cast("array<double>"))
+    return F.aggregate(levels, start, descend)["fills"]

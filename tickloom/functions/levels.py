@@ -9,8 +9,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnLike, named_struct
-from tickloom.functions.payloads import finite, number_from_text
+from tickloom.functions.columns import ColumnLike
 
 Side = Literal["bid", "ask"]
 SIDES: tuple[Side, Side] = ("bid", "ask")
@@ -46,13 +45,18 @@ def total_notional(entries: ColumnLike) -> Column:
 def from_price_map(sizes: ColumnLike, side: Side) -> Column:
     """The wire form of a side, a map from price text to size, as entries with the best first.
 
-    An unreadable price or size is null.
+    Whole lists are converted at once, which stays in generated code. Check with ``is_readable``.
     """
-    entries = F.transform(
-        F.map_entries(sizes),
-        lambda pair: named_struct(price=number_from_text(pair["key"]), size=finite(pair["value"])),
+    keys = F.map_keys(sizes)
+    prices = F.when(~F.array_join(keys, "").rlike("[^0-9.eE+-]"), keys.try_cast("array<double>"))
+    return best_first(F.arrays_zip(prices.alias("price"), F.map_values(sizes).alias("size")), side)
+
+
+def is_readable(side: Side) -> Column:
+    """True only if the column named ``side`` has a finite price and size in every entry."""
+    return F.forall(
+        side, lambda entry: F.abs(entry["price"]) + F.abs(entry["size"]) < float("inf")
     )
-    return best_first(entries, side)
 
 
 def to_price_map(entries: Column) -> Column:

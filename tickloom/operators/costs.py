@@ -27,16 +27,15 @@ CURVE_DEPTH = 200
 
 def fill_points(sides: DataFrame, amounts: Sequence[int] = CURVE_AMOUNTS) -> DataFrame:
     """One row for each ``amount`` that a row's ``levels`` can fill, with fill and slippage."""
-    fills = sides.select(
-        "*",
-        F.get("levels", 0)["price"].alias("best_price"),
-        F.posexplode(fills_by_notional("levels", amounts)).alias("place", "fill_price"),
+    amounts = sorted(amounts)
+    fills = sides.withColumn("best_price", F.get("levels", 0)["price"]).select(
+        "*", F.posexplode(fills_by_notional("levels", amounts)).alias("place", "fill_price")
     )
     points = {
-        "amount": F.get(F.lit(list(amounts)), F.col("place")).cast("bigint"),
+        "amount": F.get(F.lit(amounts), F.col("place")).cast("bigint"),
         "slippage": slippage_bps("fill_price", "best_price"),
     }
-    return fills.where(F.isnotnull("fill_price")).withColumns(points).drop("levels", "place")
+    return fills.withColumns(points).drop("levels", "place")
 
 
 def slippage_curve(
@@ -60,15 +59,16 @@ def curate(samples: DataFrame, amounts: Mapping[str, int] = CURATED_AMOUNTS) ->
     may be consumed; whatever they cannot fill is null.
     """
     kept = [name for name in samples.columns if name not in SIDES]
+    rising = sorted(amounts.values())
     filled = compute_once(
         books.with_levels(samples),
         **{f"best_{side}": F.get(side, 0)["price"] for side in SIDES},
-        **{side: fills_by_notional(side, list(amounts.values())) for side in SIDES},
+        **{side: fills_by_notional(side, rising) for side in SIDES},
     )
     mid = (F.col("best_bid") + F.col("best_ask")) / 2
     columns = {"mid": mid}
     for side in SIDES:
-        fills = {label: F.get(side, place) for place, label in enumerate(amounts)}
+        fills = {label: F.get(side, rising.index(amount)) for label, amount in amounts.items()}
         columns |= {f"{side}_{label}": fill for label, fill in fills.items()}
         for label, fill in fills.items():
             columns[f"{side}_slippage_{label}"] = slippage_bps(fill, f"best_{side}")
@@ -86,19 +86,18 @@ def quantity_fills(
     depth: int | None = 5,
 ) -> DataFrame:
     """One row per book and base quantity, with its mean price against the top of one side."""
-    best = F.get("levels", 0)
+    best, quantities = F.get("levels", 0), sorted(quantities)
+    orders = F.arrays_zip(
+        F.lit(quantities).alias("base_qty"),
+        fills_by_quantity("levels", quantities).alias("fill_price"),
+    )
     fills = compute_once(samples, levels=levels(side, depth)).select(
         *SAMPLE_COLUMNS,
         best["price"].alias(f"best_{side}"),
         best["size"].alias(f"best_{side}_size"),
-        F.posexplode(fills_by_quantity("levels", quantities)).alias("base_qty", "fill_price"),
-    )
-    return fills.withColumns(
-        {
-            "base_qty": F.get(F.lit(list(quantities)), F.col("base_qty")),
-            "slippage": slippage_bps("fill_price", f"best_{side}"),
-        }
+        F.inline(orders),
     )
+    return fills.withColumn("slippage", slippage_bps("fill_price", f"best_{side}"))
 
 
 def venue_ranking(snapshots: DataFrame, amount: int = 100_000) -> DataFrame:

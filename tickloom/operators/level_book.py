@@ -33,7 +33,7 @@ CARRIES = (
 
 _LEVEL = ("symbol", "is_bid", "price")
 # Writing out a whole book takes about as long as this many rows of an ordinary window.
-_REPLAY_COST = 100
+_REPLAY_COST = 10
 _OUTPUT_BATCH_BYTES = 8 << 20
 
 
@@ -144,10 +144,12 @@ def replay(
     rows = slices.rows
     if slices.cuts is not None:
         rows = rows.unionByName(_opening_books(slices), allowMissingColumns=True)
+    # The output is far larger than the input, so the input's size must not decide on few tasks.
+    tasks = min(2 * slices.count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     kept = messages.drop("changes")
     schema = kept.withColumns({f"{side}_json": F.lit(None).cast("string") for side in SIDES}).schema
     return (
-        rows.repartition(slices.tasks, SLICE, "symbol")
+        rows.repartition(tasks, SLICE, "symbol")
         .sortWithinPartitions(SLICE, "symbol", "seq")
         .mapInArrow(partial(_replay_partition, columns=kept.columns, depth=depth), schema)
     )

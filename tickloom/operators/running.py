@@ -13,6 +13,8 @@ from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.ordering import is_descending
 from tickloom.operators.slices import Slices
 
+RUNS_PER_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class Running:
@@ -43,9 +45,13 @@ def _last_value(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _add(old: Column, new: Column) -> Column:
+    return F.coalesce(old + new, new, old)
+
+
 def total(value: ColumnLike) -> Running:
     """The sum so far."""
-    return Running(as_column(value), F.sum, lambda old, new: F.coalesce(old + new, new, old))
+    return Running(as_column(value), F.sum, _add)
 
 
 def count() -> Running:
@@ -116,23 +122,39 @@ def positioned(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
 
 
-def with_trailing(
-    rows: DataFrame, by: Sequence[str], number: str, length: int, **aggregates: Column
+def with_trailing_totals(
+    rows: DataFrame, by: Sequence[str], number: str, length: int, **values: Column
 ) -> DataFrame:
-    """Add aggregates over each row and the ``length - 1`` before it.
+    """Add the totals of ``values`` over each row and the ``length - 1`` before it.
 
-    ``number`` counts a key's rows without gaps. Keys are worked on in blocks, each of which also
-    gets a copy of the last rows of the block before.
+    ``number`` counts a key's rows without gaps. When the rows are cut into runs of ``length``, each
+    window is the end of one run plus the start of the next (van Herk 1992). That takes constant
+    work per row and no subtraction, which would let one huge value spoil all later totals. Runs
+    are grouped into blocks, each of which also gets a copy of the last run of the block before.
     """
     if length < 1:
         raise ValueError("a trailing window needs at least one row")
-    block_rows = max(4096, 32 * length)
-    home = F.floor(F.col(number) / block_rows)
-    reach = F.floor((F.col(number) + (length - 1)) / block_rows)
-    window = Window.partitionBy("_block", *by).orderBy(number).rowsBetween(1 - length, 0)
+    run, block = F.col("_run"), F.col("_block")
+    home, reach = F.floor(run / RUNS_PER_BLOCK), F.floor((run + 1) / RUNS_PER_BLOCK)
+    in_run = Window.partitionBy(block, *by, run).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(block, *by).orderBy(run, number)
+
+    def to_run_end(value: Column) -> Column:
+        return F.sum(value).over(in_run.orderBy(F.desc(number)))
+
+    def trailing(name: str) -> Column:
+        this_run = F.sum(values[name]).over(in_run.orderBy(number))
+        is_partial = F.pmod(F.col(number) + 1, length) > 0
+        last_run = F.when(is_partial, F.lag(f"_rest_{name}", length - 1).over(in_block))
+        return _add(last_run, this_run)
+
+    rests = {f"_rest_{name}": to_run_end(value) for name, value in values.items()}
     return (
-        rows.withColumn("_block", F.explode(F.sequence(home, reach)))
-        .withColumns({name: value.over(window) for name, value in aggregates.items()})
-        .where(F.col("_block") == home)
-        .drop("_block")
+        rows.withColumn("_run", F.floor(F.col(number) / length))
+        .withColumn("_block", F.explode(F.sequence(home, reach)))
+        .repartition(block, *by)
+        .withColumns(rests)
+        .withColumns({name: trailing(name) for name in values})
+        .where(block == home)
+        .drop("_run", "_block", *rests)
     )

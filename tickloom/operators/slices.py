@@ -24,12 +24,14 @@ from tickloom.workspace import materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 50_000
+# Fewer slices than this would not repay the passes for sampling and summarising.
+MIN_SLICES = 6
 
 # These bound the sample that is collected and the summaries that are broadcast.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 16
 
 _TIEBREAK = "_tiebreak"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -40,14 +42,14 @@ class Slices:
     """Rows with a ``SLICE`` number that never falls along the order within a key.
 
     ``cuts`` is a literal list of the first row of every slice after the first, or None if no key
-    needs cutting. ``tasks`` is the number of tasks that the rows are worth.
+    needs cutting. ``count`` is the number of slices that the rows would fill.
     """
 
     rows: DataFrame
     by: tuple[str, ...]
     order_by: tuple[str, ...]
     cuts: Column | None
-    tasks: int
+    count: int
 
     @classmethod
     def of(
@@ -58,11 +60,11 @@ class Slices:
         A ``row_cost`` above 1 gives smaller slices, for work that is heavy per row.
         """
         by, order_by = tuple(by), tuple(order_by)
-        count = rows.count()
-        tasks = _slice_count(rows, count * row_cost)
-        points = _cut_points(rows, by, order_by, count / tasks) if tasks > 1 else []
+        size = rows.count()
+        count = _slice_count(rows, size * row_cost)
+        points = _cut_points(rows, by, order_by, size / count) if count >= MIN_SLICES else []
         if not points:
-            return cls(rows.withColumn(SLICE, F.lit(0)), by, order_by, None, tasks)
+            return cls(rows.withColumn(SLICE, F.lit(0)), by, order_by, None, count)
         if len(set(points)) < len(points) and _TIEBREAK not in order_by:
             # More than a slice of rows tie in the order. Any order among them is right, provided
             # that every pass sees the same one.
@@ -71,7 +73,7 @@ class Slices:
         schema = ArrayType(rows.select(*map(column_name, by + order_by)).schema)
         cuts = F.from_json(F.lit(f"[{','.join(points)}]"), schema, _EXACT_JSON)
         numbered = _with_slice_number(rows, by + order_by, cuts, len(points))
-        return cls(numbered, by, order_by, cuts, tasks)
+        return cls(numbered, by, order_by, cuts, count)
 
     @property
     def within(self) -> WindowSpec:

@@ -147,9 +147,7 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 def trailing_vwap(trades: DataFrame, length: int = 100) -> DataFrame:
     """Number each symbol's trades and add the size-weighted price of the last ``length``."""
     counted = running.with_running(trades, ["symbol"], TIME_ORDER, trade_no=running.count())
-    totals = running.with_trailing(
-        counted, ["symbol"], "trade_no", length, _paid=F.sum(dollars()), _bought=F.sum("size")
-    )
-    return totals.select(
-        *counted.columns, F.try_divide("_paid", "_bought").alias("average_price")
+    totals = running.with_trailing_totals(
+        counted, ["symbol"], "trade_no", length, _paid=dollars(), _traded=F.col("size")
     )
+    return totals.select(*counted.columns, F.try_divide("_paid", "_traded").alias("average_price"))

@@ -65,7 +65,7 @@ def live_trades_and_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_asof_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every live trade with the one-second quote in force, revised as late books arrive."""
     topics = [stream_table(spark, sf_dir, name) for name in ("trade_topic", "book_topic")]
-    return QuotedTrades(spark, scratch_folder(spark, "quoted")).catch_up(*topics).trades.read()
+    return QuotedTrades(spark, scratch_folder(spark, "quoted")).catch_up(*topics).view()
 
 
 def refresh_latest_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def refresh_latest_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
         ingest.start(stream_table(spark, sf_dir, "trade_topic"), every=None), poll.start(every=None)
     )
     poll.refresh()
-    return poll.result.read()
+    return poll.view()
 
 
 def stream_tail_by(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,19 +95,19 @@ def stream_tail_by(spark: SparkSession, sf_dir: str) -> DataFrame:
 def change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trades that enter and leave each symbol's last five, second by second."""
     job = trade_views.ChangeFeed(spark, scratch_folder(spark, "changes"))
-    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).log()
+    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def sell_watch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The watch panel of each symbol's sells."""
     job = trade_views.SellWatch(spark, scratch_folder(spark, "sells"))
-    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).panel.read()
+    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def approx_latency_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly estimates of how long each exchange's trades take to reach the topic."""
     job = trade_views.LatencyQuantiles(spark, scratch_folder(spark, "latency"))
-    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).estimates.read()
+    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def snapshot_live_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def stream_final_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages = read_table(spark, sf_dir, "trade_topic")
     if last_heard := messages.agg(F.max(F.unix_micros("broker_ts"))).first()[0]:
         job.advance_clock(EPOCH + last_heard * MICROSECOND + 2 * duration(bins.CLOCK_STEP))
-    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).bins.read()
+    return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def live_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:

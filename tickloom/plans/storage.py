@@ -24,14 +24,14 @@ STOCK_TICKS = (
 
 def expire_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the book history holds once snapshots older than an hour have been removed."""
-    history = BookHistory(spark, scratch_table(spark, "books")).create()
+    history = BookHistory(spark, scratch_table(spark, "books"))
     history.append(read_table(spark, sf_dir, "books"), "import")
     return history.expire(AS_OF, "1 hour").read().select(*schemas.BOOK_COLUMNS)
 
 
 def compact_trade_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the trade history holds once redelivered and resent trades have been folded."""
-    history = TradeHistory(spark, scratch_table(spark, "trades")).create()
+    history = TradeHistory(spark, scratch_table(spark, "trades"))
     history.append(read_table(spark, sf_dir, "trades"), "import")
     return history.compact().read().select(*schemas.TRADE_COLUMNS, "copies")
 
@@ -78,8 +78,8 @@ def load_chain_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stock ticks of all uploaded CSV files, as one typed table."""
-    folder = f"{scratch_folder(spark, 'uploads')}/files"
+    folder = scratch_folder(spark, "uploads")
     if not files.save_uploads(read_table(spark, sf_dir, "stock_files"), folder):
         return spark.createDataFrame([], STOCK_TICKS)
-    ticks = files.load_csv(spark, folder).withColumnRenamed("timestamp", "ts")
-    return files.conform(ticks, STOCK_TICKS)
+    ticks = files.load_csv(spark, folder).withColumn("file_id", files.upload_id())
+    return files.conform(ticks.withColumnRenamed("timestamp", "ts"), STOCK_TICKS)

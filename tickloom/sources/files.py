@@ -1,8 +1,11 @@
 """Files from outside, and folders that are handed to others."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql.types import (
 
 from tickloom.functions.payloads import number_from_text
 from tickloom.functions.times import from_iso_time
+from tickloom.storage import Location
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
@@ -74,12 +78,31 @@ def _narrow(name: str, found: DataType | None, wanted: DataType) -> Column:
     return value.try_cast(wanted)
 
 
-def save_uploads(uploads: DataFrame, folder: str) -> bool:
-    """Write each ``content`` as a file below ``file_id=<id>``, and say whether there was any."""
+def save_uploads(uploads: DataFrame, folder: str) -> int:
+    """Write each ``content`` that is not blank as ``<file_id>.csv``, and count the files.
+
+    Spark's own writers choose the file names, so the tasks write through Arrow's file systems. A
+    task that is run again writes the same files again.
+    """
+    target = Location(uploads.sparkSession, folder)
+    target.create()
+    uri = re.sub(r"\As3a://", "s3://", target.uri())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                with system.open_output_stream(f"{root.rstrip('/')}/{file_id}.csv") as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["file_id"])
+
     filled = uploads.select("file_id", "content").where(F.col("content").rlike(r"\S"))
-    tasks = uploads.sparkSession.sparkContext.defaultParallelism
-    filled.repartition(tasks, "file_id").write.partitionBy("file_id").text(folder)
-    return not filled.isEmpty()
+    return filled.mapInArrow(write, "file_id bigint").count()
+
+
+def upload_id() -> Column:
+    """The ``file_id`` of the saved upload that a row is being read from."""
+    return F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
 
 
 class PartitionedFolder:

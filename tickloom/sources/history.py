@@ -1,10 +1,10 @@
 """The stored history of trades and books: catalog tables partitioned by month."""
 
-import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +20,20 @@ from tickloom.functions.times import (
     to_epoch_nanos,
 )
 from tickloom.operators.quality import without_copies
+from tickloom.storage import Journal, Location
 
 Segment = tuple[int, str]
 
-_HIDDEN = "tickloom.hidden_segments"
-
 
 class History:
     """A managed Parquet table whose months consist of *segments*, one per delivery.
 
     Writing a segment again replaces it, which makes a repeated batch harmless. Maintenance writes
-    a new segment and has the catalog drop the old ones. A table property hides whichever of the two
-    is not valid meanwhile, so the exchange is one step for ``read``, and a stopped run loses
-    nothing. Maintenance may run beside ingestion, but not beside other maintenance.
+    a new segment and has the catalog drop the old ones. A journal hides whichever of the two is not
+    valid meanwhile, so the exchange is one step for ``read``, and a stopped run loses nothing.
+    Maintenance may run beside ingestion, but not beside other maintenance.
+
+    Opening a history creates its table and database if they are missing, and keeps them otherwise.
     """
 
     columns: str
@@ -40,18 +41,15 @@ class History:
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
-        self.name = name
-
-    def create(self) -> Self:
-        """Create the table and its database if they are missing; keep them if they are not."""
-        if database := self.name.rpartition(".")[0]:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.columns}, ts_month int,"
-            " segment string) USING parquet PARTITIONED BY (ts_month, segment)"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
-        )
-        return self
+        database, _, table = name.lower().rpartition(".")
+        database = database or spark.catalog.currentDatabase()
+        self.name = f"{database}.{table}"
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        home = unquote(spark.catalog.getDatabase(database).locationUri)
+        self.files = Location(spark, home) / f"{table}.segments"
+        self._journal = Journal(self.files / "_hidden")
+        if not spark.catalog.tableExists(self.name):
+            self._create()
 
     def append(self, rows: DataFrame, segment: str) -> Self:
         """Store a delivery under a name of its own, sorted within every file."""
@@ -111,6 +109,19 @@ class History:
         changed = change(rows.where(_in_segments(segments)).drop("segment"))
         return self._exchange(segments, changed.repartitionByRange("ts_month", *self.sort_by))
 
+    def _create(self) -> None:
+        # A catalog without a metastore forgets its tables at exit, and refuses to create one whose
+        # default folder holds files. So they lie beside that folder, and are taken up again here.
+        self._sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.columns}, ts_month int,"
+            " segment string) USING parquet PARTITIONED BY (ts_month, segment)"
+            " OPTIONS (partitionOverwriteMode 'dynamic')"
+        )
+        self._sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :files", files=self.files.path)
+        if self.files.exists():
+            self.spark.catalog.recoverPartitions(self.name)
+        self.files.create()
+
     def _defaults(self) -> dict[str, Column]:
         return {"ts_ns": to_epoch_nanos("ts")}
 
@@ -128,12 +139,10 @@ class History:
         return self.spark.table(self.name).where(~_in_segments(self._hidden()))
 
     def _hidden(self) -> list[Segment]:
-        properties = dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect())
-        return [tuple(segment) for segment in json.loads(properties.get(_HIDDEN, "[]"))]
+        return [tuple(segment) for segment in self._journal.read().get("hidden", [])]
 
     def _hide(self, segments: Sequence[Segment]) -> None:
-        statement = f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ('{_HIDDEN}' = :segments)"
-        self._sql(statement, segments=json.dumps(segments))
+        self._journal.write((self._journal.newest() or 0) + 1, {"hidden": segments})
 
     def _drop_hidden(self) -> None:
         if hidden := self._hidden():

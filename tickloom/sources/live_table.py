@@ -1,6 +1,5 @@
 """A Parquet table that one streaming job keeps current while others read it."""
 
-import json
 import time
 from collections import deque
 from collections.abc import Callable, Collection
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.storage import Draft, Location
+from tickloom.storage import Draft, Journal, Location
 from tickloom.workspace import cached
 
 GRACE_SETTING = "spark.tickloom.readerGraceSeconds"
@@ -38,14 +37,13 @@ class LiveTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.part = part
         self._folder = Location(spark, folder)
-        self._commits = self._folder / "_commits"
+        self._commits = Journal(self._folder / "_commits")
         self._written: dict[str, Draft] = {}
         self._replaced: deque[tuple[float, list[str]]] = deque()
 
-    def version(self, before: int | None = None) -> int | None:
-        """The newest committed version, or the newest below ``before``; None if there is none."""
-        versions = [int(name) for name in self._commits.names() if name.lstrip("-").isdigit()]
-        return max((v for v in versions if before is None or v < before), default=None)
+    def version(self) -> int | None:
+        """The newest committed version; None if there is none."""
+        return self._commits.newest()
 
     def has(self, version: int) -> bool:
         """Whether this version is committed already, as when a batch is run again."""
@@ -56,11 +54,11 @@ class LiveTable:
 
     def notes(self) -> dict:
         """The few values that were committed together with the newest rows."""
-        return self._commit(self.version())["notes"]
+        return self._commit()["notes"]
 
     def parts(self) -> list[int]:
         """The parts that hold rows, in order."""
-        return sorted(map(int, self._commit(self.version())["parts"]))
+        return sorted(map(int, self._commit()["parts"]))
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that the given rows belong to."""
@@ -68,12 +66,12 @@ class LiveTable:
 
     def read(self, parts: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """All or some parts of the newest version, or of the newest below ``before``."""
-        folders = self._commit(self.version(before))["parts"]
+        folders = self._commit(before)["parts"]
         return self._rows([name for p, name in folders.items() if parts is None or int(p) in parts])
 
     def read_with_notes(self) -> tuple[DataFrame, dict]:
         """The rows and the notes of one and the same version, the newest."""
-        commit = self._commit(self.version())
+        commit = self._commit()
         return self._rows(commit["parts"].values()), commit["notes"]
 
     def merge(
@@ -111,13 +109,11 @@ class LiveTable:
         if self.has(version):
             return
         previous = self.version()
-        old = self._commit(previous)["parts"]
+        old = self._commit()["parts"]
         kept = {} if parts is None else {p: name for p, name in old.items() if int(p) not in parts}
         folders = kept | self._write(rows.select(self.schema.names), version)
-
-        commit = self._commits.draft("_pending")
-        commit.write_text(json.dumps({"parts": folders, "notes": notes or {}}))
-        self._written[f"_commits/{version}"] = commit.publish_as(self._commits / str(version))
+        commit = self._commits.write(version, {"parts": folders, "notes": notes or {}})
+        self._written[f"_commits/{version}"] = commit
 
         self._remove_overdue()
         replaced = [*(set(old.values()) - set(folders.values())), f"_commits/{previous}"]
@@ -128,10 +124,8 @@ class LiveTable:
         self.read().write.parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _commit(self, version: int | None) -> dict:
-        if version is None:
-            return {"parts": {}, "notes": {}}
-        return json.loads((self._commits / str(version)).read_text())
+    def _commit(self, before: int | None = None) -> dict:
+        return self._commits.read(before) or {"parts": {}, "notes": {}}
 
     def _rows(self, folders: Collection[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for name in folders]

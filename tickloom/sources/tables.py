@@ -5,6 +5,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.storage import Location
+
+# The smallest piece into which Spark splits a file, and the stored messages worth a task to parse.
+SCAN_TASK_BYTES = 4 << 20
+PARSE_TASK_BYTES = 128 << 10
 
 TABLES = {
     "trades": schemas.TRADES,
@@ -27,12 +32,23 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    return _spread_messages(spark.read.schema(TABLES[name]).parquet(path), path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """The table as a stream, which also takes files that are added to it later."""
-    return stream_files(spark, table_path(folder, name), TABLES[name], **options)
+    path = table_path(folder, name)
+    return _spread_messages(stream_files(spark, path, TABLES[name], **options), path)
+
+
+def _spread_messages(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a message log that is too small for Spark to split but costly to parse."""
+    if "payload" not in rows.columns:
+        return rows
+    size = Location(rows.sparkSession, path).size()
+    tasks = min(size // PARSE_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "seq") if tasks > 1 + 2 * size // SCAN_TASK_BYTES else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

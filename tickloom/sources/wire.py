@@ -7,7 +7,7 @@ works row by row, on tables and streams alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.levels import SIDES, from_price_map, levels, to_price_map
+from tickloom.functions.levels import SIDES, from_price_map, is_readable, levels, to_price_map
 from tickloom.functions.payloads import decode, entries_present, finite, present
 from tickloom.functions.times import floor_time, from_epoch_nanos, to_epoch_nanos
 from tickloom.schemas import MARKET
@@ -60,11 +60,10 @@ def decode_trades(messages: DataFrame) -> DataFrame:
 
 def decode_books(messages: DataFrame) -> DataFrame:
     """Decode the book topic. Sides keep every entry, ordered by numeric price, best first."""
-    readable = [entries_present(side, "price", "size") for side in SIDES]
     return decode(
         messages,
         BOOK_FIELDS,
-        present(*MARKET, "ts") & readable[0] & readable[1],
+        present(*MARKET, "ts") & is_readable("bid") & is_readable("ask"),
         **_market_and_times(),
         **{side: from_price_map(f"body.{side}", side) for side in SIDES},
     )

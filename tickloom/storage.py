@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with the file system's scheme."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._handle)
@@ -28,6 +33,10 @@ class Location:
         if not self._system.mkdirs(self._handle):
             raise OSError(f"cannot create {self.path}")
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it is missing."""
         if not self.exists():
@@ -75,3 +84,29 @@ class Draft(Location):
     def remove_at_exit(self) -> None:
         """Remove the content when the application ends."""
         self._system.deleteOnExit(self._handle)
+
+
+class Journal:
+    """A folder of small, numbered JSON entries, of which the newest counts.
+
+    An entry appears whole or not at all and is never changed, so writing one commits a change.
+    """
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+
+    def newest(self, before: int | None = None) -> int | None:
+        """The greatest number, or the greatest below ``before``; None if there is none."""
+        numbers = [int(name) for name in self._folder.names() if name.lstrip("-").isdigit()]
+        return max((n for n in numbers if before is None or n < before), default=None)
+
+    def read(self, before: int | None = None) -> dict:
+        """The newest entry, or the newest below ``before``; empty if there is none."""
+        number = self.newest(before)
+        return {} if number is None else json.loads((self._folder / str(number)).read_text())
+
+    def write(self, number: int, entry: dict) -> Draft:
+        """Add an entry under a number that is not taken."""
+        draft = self._folder.draft("_pending")
+        draft.write_text(json.dumps(entry))
+        return draft.publish_as(self._folder / str(number))

@@ -15,6 +15,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators import trades
 from tickloom.sources import wire
+from tickloom.storage import Journal, Location
 from tickloom.streaming.job import StreamJob, drain
 from tickloom.workspace import cached
 
@@ -26,10 +27,6 @@ def _time(epoch_micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
 
 
-def _reading(spark: SparkSession, epoch_micros: int) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(_time(epoch_micros).alias("ts"))
-
-
 class ClosedBins(StreamJob):
     """Totals per bin, with the open bin hidden. Late trades revise bins that are already shown.
 
@@ -42,7 +39,7 @@ class ClosedBins(StreamJob):
         self.width = width
         part = bin_number("ts_bin", "1 day")
         self._bins = self._table("bins", f"{_TOTALS}, seq_last bigint", part)
-        self._clock = self._table("clock", "ts timestamp")
+        self._clock = Journal(Location(spark, self.folder) / "clock")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         notes = self._bins.notes()
@@ -58,13 +55,13 @@ class ClosedBins(StreamJob):
     def advance_clock(self, now: Instant | None = None) -> None:
         """Tell the job what time it is, so that the last bin of an idle source is released."""
         reading = micros(instant(now) - EPOCH)
-        if reading > (self._clock.version() or 0):
-            self._clock.replace(_reading(self.spark, reading), version=reading)
+        if reading > (self._clock.newest() or 0):
+            self._clock.write(reading, {})
 
     def view(self) -> DataFrame:
         """The bins that are published at present."""
         bins, notes = self._bins.read_with_notes()
-        clock = F.greatest(_time(notes.get("clock")), _time(self._clock.version()))
+        clock = F.greatest(_time(notes.get("clock")), _time(self._clock.newest()))
         last_bin = _time(notes.get("last_bin"))
         closed = bins.where(trades.is_closed(last_bin, floor_time(clock, CLOCK_STEP), self.width))
         return closed.drop("seq_last").withColumn("last_bin", last_bin)
@@ -106,7 +103,12 @@ class FinalBins(StreamJob):
     def advance_clock(self, now: Instant | None = None) -> None:
         """Tell the job what time it is. The bins that have ended by then close."""
         reading = micros(instant(now) - EPOCH)
-        self._clock.append(_reading(self.spark, reading), batch_id=reading)
+        one_row = self.spark.range(1, numPartitions=1)
+        self._clock.append(one_row.select(_time(reading).alias("ts")), batch_id=reading)
+
+    def view(self) -> DataFrame:
+        """The bins that have been closed so far."""
+        return self.bins.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = self._clock.stream()

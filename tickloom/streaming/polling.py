@@ -28,3 +28,7 @@ class PolledQuery(StreamJob):
     def refresh(self) -> None:
         """Run the query once, now."""
         self.result.replace(self.query(), (self.result.version() or 0) + 1)
+
+    def view(self) -> DataFrame:
+        """The result of the last run."""
+        return self.result.read()

@@ -58,6 +58,10 @@ class QuotedTrades(StreamJob):
         candidates = self._quotes.read(parts).unionByName(self._closing.read())
         self.trades.replace(costs.with_quote_in_force(trades, candidates), batch_id, parts)
 
+    def view(self) -> DataFrame:
+        """The trades with their quotes as they stand."""
+        return self.trades.read()
+
     def _per_second(self, quotes: DataFrame) -> DataFrame:
         return books.sample(quotes, ["symbol"])
 

@@ -57,6 +57,10 @@ class LiveVolumes(TradeView):
 
         self.totals.merge(trades.volumes(batch), batch_id, add_up)
 
+    def view(self) -> DataFrame:
+        """The totals as they stand."""
+        return self.totals.read()
+
 
 class SellWatch(TradeView):
     """A panel row per symbol that sums up its sells, in the table ``panel``.
@@ -91,6 +95,10 @@ class SellWatch(TradeView):
             self._recent.merge(self._newest(batch), batch_id, self._newest)
         self.panel.replace(self._panel(), batch_id)
 
+    def view(self) -> DataFrame:
+        """The panel as of the last batch."""
+        return self.panel.read()
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return tail_by(rows, max(self.listed, self.averaged), ["symbol"], ["seq"], rank="recency")
 
@@ -164,7 +172,7 @@ class ChangeFeed(TradeView):
             self._extend_log(arrivals, batch_id)
         self.current.merge(self._newest(arrivals), batch_id, self._newest)
 
-    def log(self, added: bool = True, removed: bool = True) -> DataFrame:
+    def view(self, added: bool = True, removed: bool = True) -> DataFrame:
         """The changes so far. Either kind can be switched off."""
         kinds = [kind for kind, on in ((changes.ADDED, added), (changes.REMOVED, removed)) if on]
         return self._changes.read().where(F.col("change_type").isin(kinds)).drop("arrival_ts")
@@ -214,3 +222,7 @@ class LatencyQuantiles(TradeView):
         self.estimates.merge(
             batch, batch_id, lambda rows: last_by(rows, ["exchange", "ts_hour"], ["num_trades"])
         )
+
+    def view(self) -> DataFrame:
+        """The estimates as of the last batch."""
+        return self.estimates.read()
