@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, at, trade, trades_of, values_of, wri
 from tickloom import schemas
 from tickloom.plans.storage import load_csv_files
 from tickloom.sources import files
+from tickloom.streaming.ingest import Follower
 
 HEADER = "timestamp,sym,exchange,side,size,price,dollars"
 READERS = {"ts": datetime.fromisoformat, "sym": str, "exchange": str, "side": str}
@@ -53,3 +54,19 @@ def test_replacing_a_partition_leaves_the_files_and_spelling_of_the_others(spark
     folder.replace_partitions(trades_of(spark, trade(9, 0)))
     assert values_of(folder.read().orderBy("seq"), "symbol") == symbols
     assert [file.parent.name for file in before if not file.exists()] == ["symbol=BTC-USD"]
+
+
+@pytest.mark.parametrize("symbol", ["", "a/b, {c}*"])
+def test_one_partition_is_followed_from_before_it_exists(spark, tmp_path, symbol):
+    folder = files.PartitionedFolder(spark, f"{tmp_path}/data", schemas.TRADES)
+    for seq, delivered in enumerate(["other", symbol, symbol]):
+        folder.add(trades_of(spark, trade(seq, 0, symbol=delivered)))
+        follower = Follower(spark, f"{tmp_path}/job", schemas.TRADES)
+        follower.catch_up(folder.stream(symbol))
+    assert_same_rows(follower.view(), folder.read().where("seq > 0"))
+    assert values_of(follower.view(), "symbol") == [symbol, symbol]
+
+
+def test_text_that_looks_like_a_number_stays_text(spark, tmp_path):
+    folder = write_tables(tmp_path, stock_files=[(1, f"{HEADER}\n,007,,,1,2,2\n")])
+    assert values_of(load_csv_files(spark, folder), "sym", "price") == [("007", 2.0)]

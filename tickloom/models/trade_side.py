@@ -9,53 +9,50 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import Instant, instant, micros, micros_between
 from tickloom.models.linear import LinearModel, fit_logistic
-from tickloom.operators import running
-from tickloom.operators.costs import with_own_book
-from tickloom.operators.slices import Slices
-from tickloom.schemas import TIME_ORDER
+from tickloom.operators import books, running
+from tickloom.schemas import MARKET, TIME_ORDER
 from tickloom.workspace import materialize
 
+SOURCES = ("quote", "tick")
 AGE_LIMITS = ("100 milliseconds", "10 seconds", "100 seconds", "1000 seconds")
 
 
 def evidence(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per offset, with three signs from the past. No side goes into any of them.
+    """One row per offset, with two signs from the past and their ages. No side goes into either.
 
-    ``quote_sign`` compares the price with the mid of the market's last book, ``tick_sign`` with the
-    symbol's previous price, and ``move_sign`` is the last tick sign that was not zero.
+    ``quote_sign`` compares the price with the mid of the market's last two-sided book, and
+    ``tick_sign`` with the market's previous price. One pass over a joint timeline gives both.
     """
-    price = F.col("price")
-    slices = running.scan(
-        Slices.of(trades, ["symbol"], TIME_ORDER),
-        previous=running.latest(F.struct("seq", "ts", "price")).before(),
+    mids = books.with_spread(books.top_of_book(snapshots)).where(F.isnotnull("mid"))
+    timeline = trades.withColumn("is_trade", F.lit(True)).unionByName(
+        materialize(mids.select(*MARKET, *TIME_ORDER, "mid")).withColumn("is_trade", F.lit(False)),
+        allowMissingColumns=True,
     )
-    tick_sign = F.signum(price - F.col("previous.price"))
-    slices = running.scan(slices, move_sign=running.latest(F.nullifzero(tick_sign)))
-    is_copy = F.col("seq").eqNullSafe(F.col("previous.seq"))
-    ticks = (
-        slices.result()
-        .where(~is_copy)
-        .select(
-            *("seq", "symbol", "exchange", "ts", "side", "price", "move_sign"),
-            tick_sign.alias("tick_sign"),
-            micros_between("previous.ts", "ts").alias("tick_age"),
-        )
+    is_trade, price = F.col("is_trade"), F.col("price")
+    in_context = running.with_running(
+        timeline,
+        MARKET,
+        ["ts", "is_trade", "seq"],
+        quote=running.latest(F.when(~is_trade, F.struct("ts", "mid"))).before(),
+        tick=running.latest(F.when(is_trade, F.struct("ts", "seq", price))).before(),
     )
-    return with_own_book(materialize(ticks), snapshots).select(
-        *("seq", "symbol", "ts", "side", "move_sign", "tick_sign", "tick_age"),
-        F.signum(price - F.col("mid")).alias("quote_sign"),
-        micros_between("book_ts", "ts").alias("quote_age"),
+    is_copy = F.equal_null("seq", "tick.seq")
+    return in_context.where(is_trade & ~is_copy).select(
+        *("seq", "symbol", "ts", "side"),
+        F.signum(price - F.col("quote.mid")).alias("quote_sign"),
+        F.signum(price - F.col("tick.price")).alias("tick_sign"),
+        *[micros_between(f"{source}.ts", "ts").alias(f"{source}_age") for source in SOURCES],
     )
 
 
 def _features() -> dict[str, Column]:
     features = {"constant": F.lit(1.0)}
-    for source, age in (("quote", "quote_age"), ("tick", "tick_age"), ("move", "tick_age")):
+    for source in SOURCES:
         sign = F.zeroifnull(f"{source}_sign")
         features[source] = sign
         for limit in AGE_LIMITS:
-            fresh_sign = F.when(F.col(age) <= micros(limit), sign).otherwise(0.0)
-            features[f"{source} within {limit}"] = fresh_sign
+            is_fresh = F.col(f"{source}_age") <= micros(limit)
+            features[f"{source} within {limit}"] = F.when(is_fresh, sign).otherwise(0.0)
     return features
 
 

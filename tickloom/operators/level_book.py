@@ -33,7 +33,7 @@ CARRIES = (
 
 _LEVEL = ("symbol", "is_bid", "price")
 # Writing out a whole book takes about as long as this many rows of an ordinary window.
-_REPLAY_COST = 10
+_REPLAY_COST = 5
 _OUTPUT_BATCH_BYTES = 8 << 20
 
 
@@ -165,9 +165,10 @@ def _opening_books(slices: Slices) -> DataFrame:
     summaries = slices.summarise(
         continuing, reset_seq=F.max(_snapshot_seq()), opens=F.bool_or(_opens_book())
     )
-    later = slices.across.rowsBetween(1, Window.unboundedFollowing)
+    backwards = Window.partitionBy("symbol").orderBy(F.desc(SLICE))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     next_reset = F.min(F.when(F.isnotnull("reset_seq"), F.col(SLICE))).over(later)
-    last_slice = F.max(SLICE).over(Window.partitionBy("symbol")) + 1
+    last_slice = F.max(SLICE).over(backwards) + 1
     open_slices = summaries.select(
         *(SLICE, "symbol", "reset_seq"),
         F.bool_or("opens").over(slices.across).alias("is_open"),

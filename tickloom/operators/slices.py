@@ -24,7 +24,7 @@ from tickloom.workspace import materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 25_000
 # Fewer slices than this would not repay the passes for sampling and summarising.
 MIN_SLICES = 6
 

@@ -16,7 +16,7 @@ from tickloom.streaming import bins, book_views, trade_views
 from tickloom.streaming.ingest import TradeIngest
 from tickloom.streaming.job import await_all
 from tickloom.streaming.polling import PolledQuery
-from tickloom.streaming.quoting import QuotedTrades
+from tickloom.streaming.quoting import QuotedTrades, TradesAndQuotes
 from tickloom.streaming.stitching import StitchedTrades, Summary, last_arrivals
 from tickloom.workspace import scratch_folder, scratch_table
 
@@ -53,13 +53,9 @@ def trade_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def live_trades_and_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stitched trade with the quote in force from the rolling day of quotes."""
-    stitched = _stitching(spark, sf_dir)
     quotes = book_views.LiveQuotes(spark, scratch_folder(spark, "quotes"))
-    await_all(
-        stitched.start(stream_table(spark, sf_dir, "trade_topic"), every=None),
-        quotes.start(stream_table(spark, sf_dir, "book_topic"), every=None),
-    )
-    return costs.with_quote_in_force(stitched.view().drop("trade_id"), quotes.view())
+    topics = [stream_table(spark, sf_dir, name) for name in ("trade_topic", "book_topic")]
+    return TradesAndQuotes(_stitching(spark, sf_dir), quotes).catch_up(*topics).view()
 
 
 def stream_asof_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from tickloom.sources import files, wire
 from tickloom.sources.history import BookHistory, TradeHistory
 from tickloom.sources.logs import AppendLog
 from tickloom.sources.tables import read_table, table_path
-from tickloom.streaming.ingest import REJECTED
-from tickloom.streaming.job import await_all
+from tickloom.streaming.ingest import REJECTED, Follower
 from tickloom.workspace import materialize, scratch_folder, scratch_table
 
 STOCK_TICKS = (
@@ -59,15 +58,13 @@ def replace_symbol_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def follow_partitioned_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One symbol's trades, picked up from a folder to which the history comes in two deliveries."""
     trades = read_table(spark, sf_dir, "trades")
-    scratch = scratch_folder(spark, "follow")
-    folder = files.PartitionedFolder(spark, f"{scratch}/deliveries", schemas.TRADES)
-    is_recent = F.col("ts") >= instant(AS_OF) - duration("1 hour")
+    folder = files.PartitionedFolder(spark, scratch_folder(spark, "by-symbol"), schemas.TRADES)
+    follower = Follower(spark, scratch_folder(spark, "follower"), schemas.TRADES)
+    is_recent = F.col("ts") >= instant(AS_OF) - duration("5 minutes")
     for delivery in (trades.where(~is_recent), trades.where(is_recent)):
         folder.add(delivery)
-        writer = folder.stream().where(F.col("symbol") == SYMBOL).writeStream
-        writer = writer.option("checkpointLocation", f"{scratch}/checkpoint")
-        await_all(writer.trigger(availableNow=True).start(f"{scratch}/taken", "parquet"))
-    return spark.read.schema(schemas.TRADES).parquet(f"{scratch}/taken")
+        follower.catch_up(folder.stream(SYMBOL))
+    return follower.view()
 
 
 def load_chain_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,5 +78,6 @@ def load_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "uploads")
     if not files.save_uploads(read_table(spark, sf_dir, "stock_files"), folder):
         return spark.createDataFrame([], STOCK_TICKS)
-    ticks = files.load_csv(spark, folder).withColumn("file_id", files.upload_id())
-    return files.conform(ticks.withColumnRenamed("timestamp", "ts"), STOCK_TICKS)
+    ticks = files.load_csv(spark, folder, text_columns=["sym", "exchange", "side"])
+    ticks = ticks.withColumn("file_id", files.upload_id()).withColumnRenamed("timestamp", "ts")
+    return files.conform(ticks, STOCK_TICKS)

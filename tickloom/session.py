@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of a streaming job runs several queries, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream gets its own class loader and compiles all of that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

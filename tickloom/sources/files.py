@@ -1,7 +1,7 @@
 """Files from outside, and folders that are handed to others."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -14,15 +14,20 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
 
 from tickloom.functions.payloads import number_from_text
 from tickloom.functions.times import from_iso_time
+from tickloom.sources.tables import stream_files
 from tickloom.storage import Location
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
+# How Spark writes a key's value into the name of a partition's folder.
+_ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_FOLDER_NAME_FOR_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 @contextmanager
@@ -47,10 +52,20 @@ def load_parquet(
         return spark.read.schema(schema).options(**(storage_options or {})).parquet(path)
 
 
-def load_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """CSV files as one table, with names from the header and types inferred from the values."""
+def load_csv(
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), **options: str
+) -> DataFrame:
+    """CSV files as one table, with names from the header and types inferred from the values.
+
+    ``text_columns`` stay text even if all their values look like numbers, as '007' does.
+    """
+    reader = spark.read.options(**{**_CSV_DIALECT, **options})
     with _reading(path):
-        return spark.read.options(**{**_CSV_DIALECT, **options}).csv(path, inferSchema=True)
+        rows = reader.csv(path, inferSchema=True)
+    schema = StructType(
+        [StructField(f.name, StringType()) if f.name in text_columns else f for f in rows.schema]
+    )
+    return rows if schema == rows.schema else reader.csv(path, schema)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -106,15 +121,14 @@ def upload_id() -> Column:
 
 
 class PartitionedFolder:
-    """A Parquet folder with one subfolder per value of its key columns."""
+    """A Parquet folder with one subfolder per value of a text key, which must not be null."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, by: Sequence[str] = ("symbol",)
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "symbol") -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.by = tuple(by)
+        self.schema = schema
+        self.key = key
+        self._columns = StructType.fromDDL(schema).names
 
     def add(self, rows: DataFrame) -> None:
         """Deliver rows as new files."""
@@ -126,15 +140,19 @@ class PartitionedFolder:
 
     def read(self) -> DataFrame:
         """The folder's rows. The declared schema keeps a key such as '007' from becoming 7."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        # Spark files empty text under the folder name for null.
+        return rows.fillna({self.key: ""}).select(self._columns)
 
-    def stream(self, **options: str) -> DataFrame:
-        """The folder's rows as files land. A filter on the key skips other partitions' files."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(self.path).select(self.schema.names)
+    def stream(self, value: str, **options: str) -> DataFrame:
+        """The rows of one key as its files land. The other partitions are not even listed."""
+        name = re.sub(_ESCAPED_IN_FOLDER_NAMES, lambda match: f"%{ord(match[0]):02X}", value)
+        partition = f"{self.path}/{self.key}={name or _FOLDER_NAME_FOR_NULL}"
+        rows = stream_files(self.spark, partition, self.schema, **options)
+        return rows.withColumn(self.key, F.lit(value))
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a quiet key one file and splits a busy one over as many as it needs.
-        balanced = rows.select(self.schema.names).hint("rebalance", *self.by)
+        balanced = rows.select(self._columns).hint("rebalance", self.key)
         writer = balanced.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.by).parquet(self.path)
+        writer.partitionBy(self.key).parquet(self.path)

@@ -87,7 +87,10 @@ class KafkaTopic:
     partitions: int = 1
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send a batch of messages at least once. The broker gives them new offsets."""
+        """Send a batch of messages at least once.
+
+        The broker gives them new offsets, which keep the order of batches but not within one.
+        """
         writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 

@@ -23,11 +23,18 @@ REJECTED = "seq bigint, broker_ts timestamp, reason string, payload string"
 
 
 class Ingest(StreamJob):
-    """Appends a topic's sound messages to a history table and its broken ones to ``rejected``."""
+    """Appends a topic's sound messages to a history table and its broken ones to ``rejected``.
 
-    def __init__(self, spark: SparkSession, folder: str, history: History) -> None:
+    Any ``views`` are further consumers of the same topic. They are not started themselves but get
+    the sound rows of each batch from here, so that no message is parsed twice.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, history: History, views: Sequence[StreamJob]
+    ) -> None:
         super().__init__(spark, folder)
         self.history = history
+        self.views = views
         self.rejected = self._log("rejected", REJECTED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -36,6 +43,8 @@ class Ingest(StreamJob):
         with cached(batch):
             self.history.append(self._to_store(sound(batch)), f"{query_id}-{batch_id}")
             self.rejected.append(broken(batch, "broker_ts"), batch_id)
+            for view in self.views:
+                view.apply(sound(batch), batch_id)
 
     def _to_store(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -45,9 +54,14 @@ class TradeIngest(Ingest):
     """Stores every trade with its offset, except those whose offsets ``already_stored`` holds."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, table: str, already_stored: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: str,
+        views: Sequence[StreamJob] = (),
+        already_stored: DataFrame | None = None,
     ) -> None:
-        super().__init__(spark, folder, TradeHistory(spark, table))
+        super().__init__(spark, folder, TradeHistory(spark, table), views)
         self.already_stored = already_stored
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,8 +74,10 @@ class TradeIngest(Ingest):
 class BookIngest(Ingest):
     """Stores every book snapshot with its offset."""
 
-    def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
-        super().__init__(spark, folder, BookHistory(spark, table))
+    def __init__(
+        self, spark: SparkSession, folder: str, table: str, views: Sequence[StreamJob] = ()
+    ) -> None:
+        super().__init__(spark, folder, BookHistory(spark, table), views)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return wire.decode_books(stream)
@@ -136,28 +152,42 @@ class BookSamples(StreamJob):
         return self.samples.read().select(*schemas.MARKET, "ts_bin", "seq", "ts", "bid", "ask")
 
 
+class Follower(StreamJob):
+    """Copies the rows of any stream, such as a growing folder, into a log of its own, each once."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        super().__init__(spark, folder)
+        self.taken = self._log("taken", schema)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.taken.append(batch, batch_id)
+
+    def view(self) -> DataFrame:
+        """All rows taken so far."""
+        return self.taken.read()
+
+
 @dataclass(frozen=True)
 class FeedPath:
-    """A feed handler and the two consumers of its topic, each with a checkpoint of its own."""
+    """A feed handler and the two consumers of its topic: the history and a summary table."""
 
     feed: FeedHandler
     ingest: Ingest
     summary: CandleTable | BookSamples
 
     def start(self, messages: DataFrame, every: Duration = "1 second") -> list[StreamingQuery]:
-        """Run all three stages side by side."""
-        return [self.feed.start(messages, every=every), *self._start_consumers(every)]
+        """Run the feed and its consumers side by side."""
+        return [
+            self.feed.start(messages, every=every),
+            self.ingest.start(self.feed.topic.stream(), every=every),
+        ]
 
     def catch_up(self, messages: DataFrame) -> Self:
         """Carry the present messages through all stages, then stop."""
         self.feed.catch_up(messages)
-        await_all(*self._start_consumers(every=None))
+        self.ingest.catch_up(self.feed.topic.stream())
         return self
 
-    def _start_consumers(self, every: Duration | None) -> list[StreamingQuery]:
-        consumers = (self.ingest, self.summary)
-        return [job.start(self.feed.topic.stream(), every=every) for job in consumers]
-
 
 def trade_path(
     spark: SparkSession,
@@ -169,11 +199,9 @@ def trade_path(
 ) -> FeedPath:
     """From raw messages to the trade topic, and on to the trade history and one-minute candles."""
     topic = FolderTopic(spark, f"{folder}/topic")
-    return FeedPath(
-        TradeFeed(spark, f"{folder}/feed", topic, exchange, products, symbols),
-        TradeIngest(spark, f"{folder}/ingest", table),
-        CandleTable(spark, f"{folder}/candles"),
-    )
+    feed = TradeFeed(spark, f"{folder}/feed", topic, exchange, products, symbols)
+    summary = CandleTable(spark, f"{folder}/candles")
+    return FeedPath(feed, TradeIngest(spark, f"{folder}/ingest", table, [summary]), summary)
 
 
 def book_path(
@@ -186,8 +214,6 @@ def book_path(
 ) -> FeedPath:
     """From raw messages to the book topic, and on to the book history and one-second samples."""
     topic = FolderTopic(spark, f"{folder}/topic")
-    return FeedPath(
-        BookFeed(spark, f"{folder}/feed", topic, exchange, products, symbols),
-        BookIngest(spark, f"{folder}/ingest", table),
-        BookSamples(spark, f"{folder}/samples"),
-    )
+    feed = BookFeed(spark, f"{folder}/feed", topic, exchange, products, symbols)
+    summary = BookSamples(spark, f"{folder}/samples")
+    return FeedPath(feed, BookIngest(spark, f"{folder}/ingest", table, [summary]), summary)

@@ -1,13 +1,19 @@
-"""An as-of join of two streams that stays right however late either side comes."""
+"""Live trades beside live quotes: as-of joins that stay right however late either side comes."""
+
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.payloads import sound
 from tickloom.functions.times import Duration, bin_number
 from tickloom.operators import books, costs
 from tickloom.sources import wire
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.book_views import LiveQuotes
+from tickloom.streaming.job import StreamJob, await_all
+from tickloom.streaming.stitching import StitchedTrades
 from tickloom.workspace import materialize
 
 _TRADE_COLUMNS = ("seq", "symbol", "ts", "exchange", "side", "size", "price")
@@ -83,3 +89,33 @@ class QuotedTrades(StreamJob):
             .collect()
         )
         return [part for part in stored if any(first <= part <= last for first, last in spans)]
+
+
+@dataclass(frozen=True)
+class TradesAndQuotes:
+    """The stitched trades, each with the quote in force from the rolling day of quotes.
+
+    Both sides are bounded and lose rows as they go, so they are joined when the view is read. A
+    trade whose quote has been replaced thereby gets the right one without any bookkeeping.
+    """
+
+    trades: StitchedTrades
+    quotes: LiveQuotes
+
+    def start(
+        self, trade_topic: DataFrame, book_topic: DataFrame, every: Duration | None = "1 second"
+    ) -> list[StreamingQuery]:
+        """Run both jobs side by side."""
+        return [
+            self.trades.start(trade_topic, every=every),
+            self.quotes.start(book_topic, every=every),
+        ]
+
+    def catch_up(self, trade_topic: DataFrame, book_topic: DataFrame) -> Self:
+        """Work off the present input of both topics, then stop."""
+        await_all(*self.start(trade_topic, book_topic, every=None))
+        return self
+
+    def view(self) -> DataFrame:
+        """The quoted trades as they stand."""
+        return costs.with_quote_in_force(self.trades.view().drop("trade_id"), self.quotes.view())

@@ -1,5 +1,6 @@
 """Intermediate results, kept on the storage that all executors share."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -36,13 +37,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_table(spark: SparkSession, name: str) -> str:
-    """An unused table name, in a new database whose files lie in a scratch folder."""
+    """An unused table name, in a new scratch database that is dropped when the program ends."""
     database = f"tickloom_{uuid.uuid4().hex}"
     location = scratch_folder(spark, "database")
     spark.sql(f"CREATE DATABASE {database} LOCATION :location", {"location": location})
+    atexit.register(_drop_scratch_database, spark, database)
     return f"{database}.{name}"
 
 
+def _drop_scratch_database(spark: SparkSession, database: str) -> None:
+    is_running = spark.sparkContext._jsc is not None
+    if is_running:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in the block, so that endless jobs do not pile them up."""
