@@ -1,7 +1,6 @@
 """Samples, quotes, ladders and trading costs from the stored books."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.operators import books, costs, joins, trades

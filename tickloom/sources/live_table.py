@@ -5,7 +5,6 @@ from collections import deque
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.storage import Draft, Journal, Location
