@@ -134,8 +134,8 @@ class OrderReplay:
     """Runs through an order-by-order log and records all that the jobs report about it."""
 
     def __init__(self, log: list[dict]) -> None:
-        self.statuses, self.edits, self.trades = [], [], []
-        self._last, self._orders, self._types = {}, {}, {}
+        self.statuses, self.edits, self.trades, self.outages = [], [], [], []
+        self._last, self._orders, self._types, self._open_outages = {}, {}, {}, {}
         for message in _sound_orders(log):
             if self._check(message) == "accepted":
                 self._note_type(message)
@@ -149,6 +149,34 @@ class OrderReplay:
             for order_id, order in orders.items()
         ]
 
+    def levels(self) -> list[dict]:
+        levels = []
+        for symbol, orders in self._orders.items():
+            for side in ("bid", "ask"):
+                queues = {}
+                for order in orders.values():
+                    if order["side"] == side and order["size"] > 0:
+                        queues.setdefault(order["price"], []).append(order["size"])
+                header = {"symbol": symbol, "side": side, "in_sync": symbol in self._last}
+                for level, price in enumerate(sorted(queues, reverse=side == "bid"), start=1):
+                    queue = {"size": float(sum(queues[price])), "num_orders": len(queues[price])}
+                    levels.append({**header, "level": level, "price": price, **queue})
+        return levels
+
+    def _note_outage(self, message: dict, status: str, expected: int | None) -> None:
+        symbol, now = message["symbol"], message["receipt_ts"]
+        if status == "gap":
+            outage = {"seq": message["seq"], "symbol": symbol, "gap_ts": now, "num_discarded": 0}
+            outage |= {"expected": expected, "received": message["sequence"]}
+            outage |= {"resumed_ts": None, "outage_us": None}
+            self.outages.append(outage)
+            self._open_outages[symbol] = outage
+        elif status == "discarded" and symbol in self._open_outages:
+            self._open_outages[symbol]["num_discarded"] += 1
+        elif status == "snapshot" and (outage := self._open_outages.pop(symbol, None)):
+            outage["resumed_ts"] = now
+            outage["outage_us"] = (now - outage["gap_ts"]) // datetime.resolution
+
     def _check(self, message: dict) -> str:
         symbol, sequence, expected = message["symbol"], message["sequence"], None
         if "orders" in message:
@@ -166,6 +194,7 @@ class OrderReplay:
             del self._last[symbol]
         header = {name: message[name] for name in ("seq", "symbol", "sequence")}
         self.statuses.append({**header, "expected": expected, "status": status})
+        self._note_outage(message, status, expected)
         return status
 
     def _note_type(self, message: dict) -> None:
@@ -236,7 +265,9 @@ REPLAYS = {
     ingestion.feed_to_book_samples: lambda folder: book_samples(_books(folder)),
     ingestion.publish_order_feed: lambda folder: _orders(folder).edits,
     feeds.check_sequence: lambda folder: _orders(folder).statuses,
+    feeds.sequence_gaps: lambda folder: _orders(folder).outages,
     feeds.rebuild_l3: lambda folder: _orders(folder).resting(),
+    feeds.order_book_levels: lambda folder: _orders(folder).levels(),
     feeds.enrich_order_type: lambda folder: _orders(folder).trades,
     feeds.order_lifecycles: lambda folder: order_lifecycles(load(folder, "order_messages")),
 }

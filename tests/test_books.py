@@ -1,6 +1,6 @@
 import pytest
 
-from tests.helpers import assert_same_rows, at, book, books_of, rows_of, values_of
+from tests.helpers import assert_same_rows, at, book, books_of, rows_of, trade, trades_of, values_of
 from tickloom.functions.fills import fills_by_notional
 from tickloom.operators import books, costs
 from tickloom.sources.tables import read_table
@@ -62,3 +62,21 @@ def test_a_quote_counts_for_sixty_seconds_across_spans(spark):
 def test_sampling_twice_changes_nothing(spark, odd_tables):
     once = books.sample(read_table(spark, odd_tables, "books"))
     assert_same_rows(books.sample(once), once)
+
+
+def test_markouts_follow_the_mid_until_the_book_goes_stale(spark):
+    rising = books_of(spark, book(1, 0), book(2, 10, [(109, 1)], [(111, 1)]))
+    taken = trades_of(spark, trade(1, 0, 100, 3), trade(2, 0, 100, 1, side="sell"))
+    found = costs.markouts(taken, rising, ["1 second", "10 seconds", "71 seconds"])
+    outcomes = values_of(found.orderBy("horizon_us"), "num_matched", "markout_bps")
+    assert outcomes == [(2, 0), (2, 500), (0, None)]
+
+
+def test_order_flow_counts_what_joins_and_leaves_the_best_prices(spark):
+    more_bids = book(2, 1, [(99, 5)], [(101, 2)])
+    ask_lifted = book(4, 3, [(99, 5)], [(102, 9)])
+    ask_undercut = book(5, 4, [(99, 5)], [(100, 2)])
+    rows = [book(1, 0, [(99, 1)], [(101, 2)]), more_bids, more_bids, book(3, 2, ask=[])]
+    flow = books.order_flow(books_of(spark, *rows, ask_lifted, ask_undercut))
+    measures = ("num_updates", "buy_pressure", "sell_pressure", "imbalance")
+    assert values_of(flow, *measures) == [(3, 4 + 2, 2, 0.5)]

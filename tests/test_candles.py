@@ -35,6 +35,15 @@ def test_time_outranks_any_offset(spark):
     assert values_of(candles.candles(trades_of(spark, *rows)), "openp", "closep") == [(2, 3)]
 
 
+@pytest.mark.parametrize("edge", [0, 2**28, -(2**62), 2**62])
+def test_open_and_close_are_found_across_the_edge_of_an_era(spark, edge):
+    hours = [-11, 11]
+    tied = [trade(edge - 1, 0, price=1, symbol="T"), trade(edge, 0, price=2, symbol="T")]
+    apart = [trade(edge + 9 - n, 3600 * hour, price=n + 1) for n, hour in enumerate(hours)]
+    trades = trades_of(spark, *tied, *apart)
+    assert values_of(candles.partial_candles(trades, "1 day"), "openp", "closep") == [(1, 2)] * 2
+
+
 def test_latest_candles_come_oldest_first_and_by_falling_symbol(spark):
     rows = [trade(n, n // 3 * 300, symbol="ABC"[n % 3]) for n in range(9)]
     latest = candles.latest_candles(trades_of(spark, *rows), ["A", "B"], count=-3)

@@ -8,10 +8,18 @@ import pytest
 
 import tickloom
 from tests.brute_force import expected_rows
-from tests.helpers import assert_same_rows, at, values_of
-from tickloom.cli import main
-from tickloom.plans import ingestion, trades
-from tickloom.sources.tables import table_path
+from tests.helpers import assert_same_rows, at, frame, message, trade, values_of
+from tickloom import schemas
+from tickloom.cli import COMMANDS, main
+from tickloom.plans import books, ingestion, live, storage, trades
+from tickloom.plans.catalog import ready_made_queries
+from tickloom.plans.settings import AS_OF
+from tickloom.sources import wire
+from tickloom.sources.files import PartitionedFolder
+from tickloom.sources.history import BookHistory, TradeHistory
+from tickloom.sources.logs import FolderTopic
+from tickloom.sources.tables import read_table, table_path
+from tickloom.streaming.ingest import Follower
 
 
 @pytest.fixture
@@ -32,11 +40,105 @@ def subscription(odd_tables):
     return ["--source", source, "--products", products, "--exchange", "NORTHPIER", "--once"]
 
 
+@pytest.fixture
+def once(tmp_path):
+    return ["--folder", f"{tmp_path}/job", "--once"]
+
+
+@pytest.fixture(scope="module")
+def stored(spark, odd_tables):
+    """The option that names a history of the odd trades and books."""
+    TradeHistory(spark, "odd.trades").append(read_table(spark, odd_tables, "trades"), "import")
+    BookHistory(spark, "odd.books").append(read_table(spark, odd_tables, "books"), "import")
+    return ["--database", "odd"]
+
+
+def test_every_command_and_query_explains_itself(capsys):
+    for function, _ in COMMANDS:
+        with pytest.raises(SystemExit, match="0"):
+            main([function.__name__.replace("_", "-"), "--help"])
+    main(["queries"])
+    listing = capsys.readouterr().out
+    for name in ready_made_queries():
+        main(["describe", name])
+        summary, purpose = capsys.readouterr().out.split("\n\n")
+        assert summary in listing and purpose
+
+
 def test_a_ready_made_query(result_of, odd_tables):
     found = result_of("query", "last_trade", "--data", odd_tables)
     assert_same_rows(found, expected_rows(trades.last_trade, odd_tables))
 
 
+@pytest.mark.parametrize(
+    ("command", "query"),
+    [
+        ("market-trades --symbol btc-usd --exchange NorthPier", trades.filter_trades),
+        ("trades-in-range --column size --between 1000 10000", trades.filter_size_range),
+    ],
+)
+def test_selections_from_the_history(result_of, stored, odd_tables, command, query):
+    assert_same_rows(result_of(*command.split(), *stored), expected_rows(query, odd_tables))
+
+
+def test_recent_books_of_a_market(result_of, stored, odd_tables):
+    market = ["--symbol", "BTC-USD", "--exchange", "NORTHPIER"]
+    window = ["--as-of", AS_OF, "--lookback", "20 seconds", "--width", "5 seconds"]
+    found = result_of("book-bins", *market, *window, *stored)
+    assert_same_rows(found, expected_rows(books.recent_book_bins, odd_tables))
+
+
+def test_polled_ticks_are_the_latest_ones(result_of, stored, once):
+    chosen = ["--symbols", "BTC-USD", "ETH-USD", *stored]
+    polled = result_of("poll-ticks", "--ticks", "7", *chosen, *once)
+    assert_same_rows(polled, result_of("latest-ticks", "--count", "7", *chosen))
+
+
+def test_latest_books_are_published_from_the_history(spark, stored, odd_tables, once, tmp_path):
+    main(["publish-latest-books", *stored, "--topic", f"{tmp_path}/topic", *once])
+    published = wire.decode_latest_books(FolderTopic(spark, f"{tmp_path}/topic").read())
+    expected = expected_rows(ingestion.republish_latest_books, odd_tables)
+    assert_same_rows(published.drop("seq", "broker_ts"), expected)
+
+
+def test_views_take_settings_and_a_clock(spark, result_of, once, tmp_path):
+    topic, folder = f"{tmp_path}/topic", once[:2]
+    FolderTopic(spark, topic).append(frame(spark, schemas.TOPIC, [message(trade(1, 7))]), 0)
+    view = ["closed-bins", "--set", "width=1 minute"]
+    main(["keep", *view, "--topics", topic, "--read", "maxFilesPerTrigger=9", *once])
+    assert result_of("show", *view, *folder).isEmpty()
+    main(["advance-clock", "closed-bins", *folder, "--as-of", at(70).isoformat()])
+    assert values_of(result_of("show", *view, *folder), "ts_bin") == [at(0)]
+    with pytest.raises(SystemExit, match="colour"):
+        main(["show", "closed-bins", "--set", "colour=red", *folder])
+
+
+def test_candles_are_backfilled(spark, result_of, odd_tables, once, tmp_path):
+    topic = f"{tmp_path}/topic"
+    FolderTopic(spark, topic).append(read_table(spark, odd_tables, "trade_topic"), 0)
+    main(["backfill-candles", table_path(odd_tables, "trades"), "--topic", topic, *once])
+    expected = expected_rows(ingestion.backfill_candles, odd_tables)
+    assert_same_rows(result_of("show", "candles", *once[:2]), expected)
+
+
+def test_files_are_loaded_and_followed(spark, result_of, tables, odd_tables, once, tmp_path):
+    ledger = result_of("load-parquet", table_path(tables, "chain_transactions"))
+    assert_same_rows(ledger, expected_rows(storage.load_chain_transactions, tables))
+    (tmp_path / "ticks.csv").write_text("sym,size\nA,3\n")
+    assert values_of(result_of("load-csv", f"{tmp_path}/ticks.csv"), "sym", "size") == [("A", 3)]
+
+    export = PartitionedFolder(spark, f"{tmp_path}/export", schemas.TRADES)
+    export.add(read_table(spark, odd_tables, "trades"))
+    main(["follow", "--source", export.path, "--symbol", "BTC-USD", *once])
+    taken = Follower(spark, once[1], schemas.TRADES).view()
+    assert_same_rows(taken, expected_rows(storage.follow_partitioned_folder, odd_tables))
+
+
+def test_ladders_from_nested_snapshots(result_of, odd_tables, once):
+    ladder = result_of("nested-ladder", "--source", table_path(odd_tables, "nested_books"), *once)
+    assert_same_rows(ladder, expected_rows(live.latest_nested_ladder, odd_tables))
+
+
 def test_trades_from_raw_messages_to_the_dashboard(result_of, subscription, odd_tables, tmp_path):
     topic, database = f"{tmp_path}/topic", ["--database", "command_line"]
     main(["publish-trades", *subscription, "--topic", topic, "--folder", f"{tmp_path}/feed"])
@@ -60,10 +162,12 @@ def test_history_outlives_the_process_that_stored_it(subscription, odd_tables, t
     def run_in_new_process(*arguments):
         settings = [f"spark.sql.warehouse.dir={tmp_path}/tables", "spark.sql.shuffle.partitions=2"]
         command = [sys.executable, "-m", "tickloom", *[f"--conf={s}" for s in settings], *arguments]
-        subprocess.run(command, cwd=Path(tickloom.__file__).parents[1], check=True, timeout=300)
+        root = Path(tickloom.__file__).parents[1]
+        return subprocess.check_output(command, cwd=root, text=True, timeout=300)
 
     run_in_new_process("capture", "books", *subscription, "--folder", f"{tmp_path}/path")
-    run_in_new_process("expire", "--as-of", "2024-02-29T13:00:59")
+    purge = run_in_new_process("expire", "--as-of", "2024-02-29T13:00:59")
+    run_in_new_process("sql", purge)
     files = (tmp_path / "tables").rglob("*.parquet")
     kept = [seq for file in files for seq in pq.read_table(file)["seq"].to_pylist()]
     published = expected_rows(ingestion.publish_book_feed, odd_tables)

@@ -14,6 +14,7 @@ from tests.helpers import (
     trades_of,
     values_of,
 )
+from tickloom.operators.candles import latest_candles
 from tickloom.sources.history import BookHistory, History, TradeHistory, run_sql
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_table
@@ -94,6 +95,43 @@ def test_expiry_removes_files_and_leaves_fresh_segments_untouched(spark):
     assert data_files(history.expire(at(DAY), "1 hour")) == []
 
 
+def test_files_of_another_run_are_hidden_and_left_for_their_owner_to_purge(spark):
+    writer = BookHistory(spark, scratch_table(spark, "books"))
+    writer.append(books_of(spark, book(1, -7200), book(2, -60), book(3, 0)), "it's \\ old")
+    files = data_files(writer)
+
+    janitor = BookHistory(spark, writer.name)
+    for as_of, kept in ((at(0), [2, 3]), (at(3550), [3])):
+        assert sorted(values_of(janitor.expire(as_of).read(), "seq")) == kept
+        assert sorted(values_of(writer.read(), "seq")) == kept
+    assert set(files) < set(data_files(janitor))
+
+    (statement,) = janitor.purge_statements()
+    spark.sql(statement)
+    assert [pq.read_metadata(file).num_rows for file in data_files(janitor)] == [1]
+    assert janitor.expire(at(3550)).purge_statements() == []
+    assert values_of(janitor.read(), "seq") == [3]
+
+
+def test_compacting_from_a_month_on_leaves_earlier_ones_alone(trades):
+    february = [file for file in data_files(trades) if "202402" in str(file)]
+    assert sorted(values_of(trades.compact(since="2024-03-15").read(), "seq")) == [1, 1, 2, 3, 4]
+    assert set(february) < set(data_files(trades))
+
+
+def test_latest_rows_come_from_no_more_months_than_needed(spark):
+    # Days -1 and 0 are in February and days 1 and 2 in March, but all four are in one week.
+    days = [-90, -60, -1, 0, 1, 2]
+    rows = trades_of(spark, *[trade(n, day * DAY, price=n + 1) for n, day in enumerate(days)])
+    history = TradeHistory(spark, scratch_table(spark, "trades")).append(rows, "all")
+    assert history.newest_months(lambda newest: newest.count() >= 2).count() == 2
+    assert values_of(history.latest_ticks(["BTC-USD"], 3), "seq") == [3, 4, 5]
+    assert history.latest_ticks(["BTC-USD"], 99).count() == 6
+    for count in (1, 9):
+        weekly = (["BTC-USD"], count, "1 week")
+        assert_same_rows(history.latest_candles(*weekly), latest_candles(rows, *weekly))
+
+
 def test_bound_values_are_never_read_as_sql(spark, trades):
     tables, statement = {"trades": trades.read()}, "SELECT * FROM trades WHERE symbol = :symbol"
     assert_same_rows(run_sql(spark, tables, statement, {"symbol": "BTC-USD"}), trades.read())

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import at, book, frame, message, trade, trades_of, values_of
 from tickloom import schemas
+from tickloom.functions.times import instant
 from tickloom.operators.trades import latest_ticks, tick_counts
 from tickloom.sources.logs import AppendLog, FolderTopic, KafkaTopic, open_topic
 from tickloom.streaming import bins, book_views, ingest, publishing, trade_views
-from tickloom.streaming.polling import PolledQuery
+from tickloom.streaming.polling import LatestTicks, PolledQuery
 from tickloom.streaming.quoting import QuotedTrades
 from tickloom.streaming.stitching import StitchedTrades
 from tickloom.workspace import scratch_table
@@ -136,6 +137,32 @@ def test_polled_query_follows_a_growing_history_across_a_stop(spark, send, folde
             query.stop()
 
 
+def test_latest_ticks_read_back_only_as_far_as_they_must(spark, folder):
+    stored, reads = [trade(n, n) for n in range(5)], []
+
+    def read_history(since):
+        reads.append(since)
+        return trades_of(spark, *[row for row in stored if since is None or row["ts"] >= since])
+
+    def refreshed():
+        job.refresh()
+        return values_of(job.view().orderBy("row_no"), "seq")
+
+    job = LatestTicks(spark, folder, read_history, ["BTC-USD"], count=2)
+    assert refreshed() == [3, 4]
+    stored += [trade(5, 3.5), trade(6, 0.5)]
+    assert refreshed() == [5, 4] and reads == [None, at(3)]
+    del stored[4]
+    assert refreshed() == [3, 5] and reads[2:] == [at(3.5), None]
+
+
+def test_stored_books_expire_while_their_job_runs(spark, send, folder):
+    job = ingest.BookIngest(spark, folder, scratch_table(spark, "books"), lifetime="1 hour")
+    job.catch_up(send(book(1, 0), book(2, 0, ts=instant())))
+    assert values_of(spark.table(job.history.name), "seq") == [2]
+    assert job.history.purge_statements() == []
+
+
 def test_all_stages_of_a_path_run_side_by_side(spark, send, folder):
     def match(seq, **fields):
         row = raw(seq, type="match", trade_id=seq, side="buy", price="5", size="2", **fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, setting, values_of
 from tickloom import workspace
 from tickloom.sources.live_table import GRACE_SETTING, LiveTable
+from tickloom.storage import Location
 
 SCHEMA = "key bigint, total bigint"
 
@@ -72,3 +73,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_listing_keeps_awkward_names_apart(spark, tmp_path):
+    folder, names = tmp_path / "a, {b} %20", ["0", "x,y", "{Ø}", "segment=it%27s "]
+    assert Location(spark, str(folder)).names() == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert sorted(Location(spark, str(folder)).names()) == sorted(names)
+    assert (Location(spark, str(folder)) / "0").names() == []

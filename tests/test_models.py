@@ -1,8 +1,19 @@
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, book, books_of, run_duckdb, trade, trades_of, values_of
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    book,
+    books_of,
+    run_duckdb,
+    trade,
+    trades_of,
+    values_of,
+)
 from tickloom.functions.times import instant
 from tickloom.models import regimes, trade_side, volatility
 from tickloom.plans import models, models_sql
@@ -45,6 +56,18 @@ def test_sides_of_held_out_trades_are_predicted_well(spark, tables):
     assert (known["side"] == known["predicted_side"]).mean() > commoner + 0.15
 
 
+def test_trades_at_the_ask_are_learned_to_be_buys(spark):
+    sides = Random(2).choices(["buy", "sell"], k=80)
+    prices = {"buy": 101, "sell": 99}
+    labelled = [trade(n, n, prices[side], side=side) for n, side in enumerate(sides)]
+    held_out = [{**row, "side": None} for row in labelled[60:]]
+    bookless = trade(99, 70, price=0, symbol="NEW-USD", side="unknown")
+    trades = trades_of(spark, *labelled[:60], *held_out, *held_out[:3], bookless)
+    found = trade_side.predict_sides(trades, books_of(spark, book(1, -1)), at(60)).orderBy("seq")
+    assert values_of(found, "predicted_side")[:-1] == sides[60:]
+    assert 0 < values_of(found, "p_buy")[-1] < 1
+
+
 def test_held_out_sides_do_not_leak_into_predictions(spark, odd_tables, small_slices):
     trades, books = (read_table(spark, odd_tables, name) for name in ("trades", "books"))
     relabelled = trades.withColumn(
@@ -72,6 +95,15 @@ def test_forecast_beats_repeating_the_last_hour(spark, tables):
     assert errors["forecast_bps"] < 0.8 * errors["prev_range_bps"]
 
 
+def test_forecast_sees_through_a_range_that_alternates(spark):
+    prices = [(hour, price) for hour in range(60) for price in (0, 100, 100, 101 + hour % 2 * 2)]
+    rows = [trade(n, hour * 3600, price) for n, (hour, price) in enumerate(prices) if hour != 50]
+    found = volatility.forecast_ranges(trades_of(spark, *rows), at(40 * 3600)).toPandas()
+    assert len(found) == 18
+    assert (found["forecast_bps"] - found["range_bps"]).abs().max() < 1
+    assert (found["prev_range_bps"] - found["range_bps"]).abs().min() > 100
+
+
 def test_forecast_uses_no_trade_from_its_own_hour_on(spark, tables):
     hour = instant("2024-02-29 06:00")
     trades = read_table(spark, tables, "trades")

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.helpers import physical_plan
+from tickloom.operators.candles import partial_candles
 from tickloom.plans import books, candles, feeds, trades
+from tickloom.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -45,3 +47,9 @@ def test_filters_reach_the_scan(spark, tiny_tables, query, pushed):
 def test_candles_read_only_their_columns_and_are_aggregated_without_a_sort(spark, tiny_tables):
     plan = physical_plan(candles.five_minute_candles(spark, tiny_tables))
     assert "Sort" not in plan and "trade_id" not in plan
+
+
+def test_partial_candles_are_reduced_by_hashing_before_anything_is_sorted(spark, tiny_tables):
+    plan = physical_plan(partial_candles(read_table(spark, tiny_tables, "trades")))
+    steps = re.findall(r"^\(\d+\) (HashAggregate|Sort|Exchange)", plan, re.MULTILINE)
+    assert steps[:3] == ["HashAggregate", "Exchange", "HashAggregate"]

@@ -1,5 +1,7 @@
 """The estimates stay within their bounds."""
 
+import pytest
+
 from tests.helpers import assert_same_rows, rows_of, run_duckdb
 from tickloom.operators.quality import QUANTILES, distinct_trades
 from tickloom.plans import live, quality, quality_sql
@@ -21,21 +23,26 @@ def assert_quantiles_within_bounds(estimates, groups, count_column, unit):
             assert sum(v <= estimate for v in values) >= (quantile - RANK_ERROR) * len(values)
 
 
-def test_spread_quantiles(spark, tables):
-    estimates = rows_of(quality.approx_spread_quantiles(spark, tables))
-    groups = run_duckdb(tables, quality_sql.SPREADS_PER_MARKET).to_pylist()
+@pytest.fixture(params=["tables", "odd_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_spread_quantiles(spark, any_tables):
+    estimates = rows_of(quality.approx_spread_quantiles(spark, any_tables))
+    groups = run_duckdb(any_tables, quality_sql.SPREADS_PER_MARKET).to_pylist()
     assert_quantiles_within_bounds(estimates, groups, "num_books", "bps")
 
 
-def test_latency_quantiles(spark, tables):
-    estimates = rows_of(live.approx_latency_quantiles(spark, tables))
-    groups = run_duckdb(tables, quality_sql.LATENCIES_PER_HOUR).to_pylist()
+def test_latency_quantiles(spark, any_tables):
+    estimates = rows_of(live.approx_latency_quantiles(spark, any_tables))
+    groups = run_duckdb(any_tables, quality_sql.LATENCIES_PER_HOUR).to_pylist()
     assert_quantiles_within_bounds(estimates, groups, "num_trades", "us")
 
 
-def test_distinct_counts_are_exact_while_the_sketch_has_room(spark, tables):
-    estimates = quality.approx_distinct_trades(spark, tables)
-    exact = run_duckdb(tables, quality_sql.EXACT_DISTINCT_TRADES).to_pylist()
+def test_distinct_counts_are_exact_while_the_sketch_has_room(spark, any_tables):
+    estimates = quality.approx_distinct_trades(spark, any_tables)
+    exact = run_duckdb(any_tables, quality_sql.EXACT_DISTINCT_TRADES).to_pylist()
     assert_same_rows(estimates.withColumnRenamed("approx_trades", "num_trades"), exact)
 
 

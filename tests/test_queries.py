@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import REPLAYS, expected_rows
 from tests.helpers import assert_same_rows, physical_plan, statement_beside
-from tickloom.cli import ready_made_queries
+from tickloom.plans.catalog import ready_made_queries
 
 EXACT = {
     name: query

@@ -79,3 +79,11 @@ def test_unknown_types_are_reported(spark, caplog):
     assert values_of(routed, "route") == ["unknown", "unknown", "ignored"]
     feeds.warn_about(routed.where("route = 'unknown'"), "msg_type", "unknown types")
     assert "{'Ticker': 2}" in caplog.text
+
+
+def test_a_type_is_recognised_however_json_spells_it(spark):
+    rest = '"product_id": "A-B", "best_bid": "1", "best_ask": "2"'
+    types = ['"ticker"', r'"\u0074icker"', '"error", "message": "ticker"']
+    rows = [(n, at(0), f'{{"type": {text}, {rest}}}') for n, text in enumerate(types)]
+    found = feeds.ticker_messages(frame(spark, schemas.FEED_MESSAGES, rows))
+    assert values_of(found, "seq") == [0, 1]

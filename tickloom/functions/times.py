@@ -135,12 +135,3 @@ def from_iso_time(text: ColumnLike) -> Column:
 def event_time(text: ColumnLike, receipt_ts: ColumnLike) -> Column:
     """A message's own time, or its receipt time if that is missing, unreadable or epoch zero."""
     return F.coalesce(F.nullif(from_iso_time(text), F.timestamp_micros(F.lit(0))), receipt_ts)
-
-
-def time_rank(ts: ColumnLike, seq: ColumnLike) -> Column:
-    """One exact number that sorts like the pair ``(ts, seq)``.
-
-    Spark aggregates by hashing only while every buffer has a fixed width. Ranking by this number
-    instead of a struct therefore spares ``min_by`` and ``max_by`` a sort of their input.
-    """
-    return F.unix_micros(ts).cast("decimal(18, 0)") * F.expr("1E20BD") + as_column(seq)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import basis_points, compute_once, named_struct
-from tickloom.functions.levels import SIDES, best_level, levels
+from tickloom.functions.levels import SIDES, Side, best_level, levels
 from tickloom.functions.times import Duration, floor_time
+from tickloom.operators import running
 from tickloom.operators.ordering import last_by
 from tickloom.schemas import MARKET, TIME_ORDER
+from tickloom.workspace import materialize
 
 SAMPLE_COLUMNS = ("ts", "ts_bin", "exchange", "symbol")
 TOP_COLUMNS = ("bid_size", "ask_size", "bid", "ask")
@@ -134,3 +136,37 @@ def consolidated_quotes(books: DataFrame, valid_seconds: int = 60) -> DataFrame:
     )
     is_crossed = F.coalesce(F.col("bid") > F.col("ask"), F.lit(False))
     return best.drop("span").withColumn("is_crossed", is_crossed)
+
+
+def order_flow(books: DataFrame, width: Duration = "1 minute") -> DataFrame:
+    """Per market and bin, the pressure to buy and to sell that shows at the top of the book.
+
+    Following Cont, Kukanov and Stoikov (2014), each two-sided book is compared with its market's
+    previous one. Size that joins the best bid or leaves the best ask is pressure to buy, and the
+    reverse is pressure to sell. ``imbalance`` runs from -1 to 1 and is null without any pressure.
+    """
+    tops = materialize(top_of_book(books).dropna(subset=list(SIDES)))
+    previous = running.latest(F.struct("seq", *TOP_COLUMNS)).before()
+    moves = running.with_running(tops, MARKET, TIME_ORDER, old=previous)
+
+    def joined(side: Side) -> Column:
+        price, size = F.col(side), F.col(f"{side}_size")
+        old_price, old_size = F.col(f"old.{side}"), F.col(f"old.{side}_size")
+        is_better = price > old_price if side == "bid" else price < old_price
+        moved = F.when(is_better, size).otherwise(-old_size)
+        return F.when(price == old_price, size - old_size).otherwise(moved)
+
+    def pressure(*flows: Column) -> Column:
+        return F.sum(sum(F.greatest(flow, F.lit(0.0)) for flow in flows))
+
+    buy, sell = F.col("buy_pressure"), F.col("sell_pressure")
+    return (
+        moves.where(F.col("seq") != F.col("old.seq"))
+        .groupBy(*MARKET, floor_time("ts", width).alias("ts_bin"))
+        .agg(
+            F.count("*").alias("num_updates"),
+            pressure(joined("bid"), -joined("ask")).alias("buy_pressure"),
+            pressure(-joined("bid"), joined("ask")).alias("sell_pressure"),
+        )
+        .withColumn("imbalance", F.try_divide(buy - sell, buy + sell))
+    )

@@ -1,4 +1,9 @@
-"""Open, high, low, close and volume per symbol and time bin."""
+"""Open, high, low, close and volume per symbol and time bin.
+
+A *partial* candle also keeps the time and offset of its first and last trade, and the money traded
+in place of the VWAP. Partials of any trades can therefore be merged, in any order, into exactly the
+candle of all those trades. That is how late trades reach a stored candle.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import relative_change
-from tickloom.functions.times import Duration, floor_time, time_rank
+from tickloom.functions.ranks import ERA, RANK, with_exact_rank, with_rank_in_era
+from tickloom.functions.times import Duration, floor_time
 from tickloom.operators.ordering import tail
 
 PARTIALS = (
@@ -30,13 +36,13 @@ def candles(trades: DataFrame, width: Duration = "5 minutes") -> DataFrame:
     """
     is_buy = F.col("side").eqNullSafe("buy")
     totals = (
-        trades.withColumn("rank", time_rank("ts", "seq"))
+        with_exact_rank(trades)
         .groupBy("symbol", floor_time("ts", width).alias("candle_st"))
         .agg(
-            F.min_by("price", "rank").alias("openp"),
+            F.min_by("price", RANK).alias("openp"),
             F.max("price").alias("highp"),
             F.min("price").alias("lowp"),
-            F.max_by("price", "rank").alias("closep"),
+            F.max_by("price", RANK).alias("closep"),
             F.sum(F.col("price") * F.col("size")).alias("notional"),
             F.sum("size").alias("volume"),
             F.sum(_size_where(is_buy)).alias("volume_buys"),
@@ -68,9 +74,9 @@ def latest_candles(
 def closes(trades: DataFrame, width: Duration) -> DataFrame:
     """The last price, ``closep``, per symbol and ``ts_bin``."""
     return (
-        trades.withColumn("rank", time_rank("ts", "seq"))
+        with_exact_rank(trades)
         .groupBy("symbol", floor_time("ts", width).alias("ts_bin"))
-        .agg(F.max_by("price", "rank").alias("closep"))
+        .agg(F.max_by("price", RANK).alias("closep"))
     )
 
 
@@ -81,18 +87,25 @@ def partial_candles(
 
     A side that is neither 'buy' nor 'sell' counts in the total volume only.
     """
-    single_trades = trades.withColumns(
-        {
-            **dict.fromkeys(_PRICES, F.col("price")),
-            **dict.fromkeys(("ts_bin", "ts_first", "ts_last"), F.col("ts")),
-            **dict.fromkeys(("seq_first", "seq_last"), F.col("seq")),
-            "notional": F.col("price") * F.col("size"),
-            "volume": F.col("size"),
-            "volume_buys": _size_where(F.col("side") == "buy"),
-            "volume_sells": _size_where(F.col("side") == "sell"),
-        }
+    pieces = (
+        with_rank_in_era(trades)
+        .groupBy(*by, floor_time("ts", width).alias("ts_bin"), *ERA)
+        .agg(
+            F.min("ts").alias("ts_first"),
+            F.min_by("seq", RANK).alias("seq_first"),
+            F.min_by("price", RANK).alias("openp"),
+            F.max("ts").alias("ts_last"),
+            F.max_by("seq", RANK).alias("seq_last"),
+            F.max_by("price", RANK).alias("closep"),
+            F.max("price").alias("highp"),
+            F.min("price").alias("lowp"),
+            F.sum(F.col("price") * F.col("size")).alias("notional"),
+            F.sum("size").alias("volume"),
+            F.sum(_size_where(F.col("side") == "buy")).alias("volume_buys"),
+            F.sum(_size_where(F.col("side") == "sell")).alias("volume_sells"),
+        )
     )
-    return merge_partials(single_trades, width, by)
+    return merge_partials(pieces, width, by)
 
 
 def merge_partials(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import basis_points, compute_once
 from tickloom.functions.fills import fills_by_notional, fills_by_quantity, slippage_bps
 from tickloom.functions.levels import SIDES, Side, levels
-from tickloom.functions.times import Duration, floor_time
+from tickloom.functions.times import Duration, floor_time, micros
 from tickloom.operators import books
 from tickloom.operators.books import SAMPLE_COLUMNS, TOP_COLUMNS
 from tickloom.operators.joins import asof_join
@@ -23,6 +23,8 @@ CURATED_AMOUNTS = {"1k": 1_000, "10k": 10_000, "100k": 100_000, "250k": 250_000}
 BASE_QUANTITIES = (1, 2, 3, 5, 20)
 # How many levels of a side a slippage curve may consume.
 CURVE_DEPTH = 200
+# How long after a trade its markouts are taken.
+MARKOUT_HORIZONS = ("1 second", "10 seconds", "60 seconds")
 
 
 def fill_points(sides: DataFrame, amounts: Sequence[int] = CURVE_AMOUNTS) -> DataFrame:
@@ -141,23 +143,57 @@ def effective_spread(
     width: Duration = "1 hour",
 ) -> DataFrame:
     """Per market and hour, the spread that takers paid beside the one quoted, weighted by size."""
-    usable = trades.where(
-        F.col("side").isin("buy", "sell") & (F.col("price") > 0) & (F.col("size") > 0)
+    paid = basis_points(2 * _direction() * (F.col("price") - F.col("mid")), "mid")
+    return (
+        with_own_book(_priced(trades), snapshots, max_age)
+        .groupBy("symbol", "exchange", floor_time("ts", width).alias("ts_hour"))
+        .agg(
+            F.count("*").alias("num_trades"),
+            F.count("mid").alias("num_matched"),
+            _mean_by_size(paid).alias("effective_bps"),
+            _mean_by_size(F.col("spread_bps")).alias("quoted_bps"),
+        )
     )
-    direction = F.when(F.col("side") == "buy", 1).otherwise(-1)
-    paid = basis_points(2 * direction * (F.col("price") - F.col("mid")), "mid")
-    matched_size = F.sum(F.when(F.isnotnull("mid"), F.col("size")))
 
-    def weighted(value: Column) -> Column:
-        return F.round(F.sum(value * F.col("size")) / matched_size, 8)
 
+def markouts(
+    trades: DataFrame,
+    snapshots: DataFrame,
+    horizons: Sequence[Duration] = MARKOUT_HORIZONS,
+    max_age: Duration = "60 seconds",
+) -> DataFrame:
+    """Per market and horizon, what takers had gained against the mid that long after trading.
+
+    Each trade is moved forward by every horizon, and one as-of join finds the books for them all.
+    """
+    probes = (
+        _priced(trades)
+        .withColumn("horizon_us", F.explode(F.lit(list(map(micros, horizons))).cast("array<long>")))
+        .withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + F.col("horizon_us")))
+    )
+    gain = basis_points(_direction() * (F.col("mid") - F.col("price")), "price")
     return (
-        with_own_book(usable, snapshots, max_age)
-        .groupBy("symbol", "exchange", floor_time("ts", width).alias("ts_hour"))
+        with_own_book(probes, snapshots, max_age)
+        .groupBy("symbol", "exchange", "horizon_us")
         .agg(
             F.count("*").alias("num_trades"),
             F.count("mid").alias("num_matched"),
-            weighted(paid).alias("effective_bps"),
-            weighted(F.col("spread_bps")).alias("quoted_bps"),
+            _mean_by_size(gain).alias("markout_bps"),
         )
     )
+
+
+def _priced(trades: DataFrame) -> DataFrame:
+    """The trades whose cost can be measured: with a known side and a positive price and size."""
+    has_side = F.col("side").isin("buy", "sell")
+    return trades.where(has_side & (F.col("price") > 0) & (F.col("size") > 0))
+
+
+def _direction() -> Column:
+    return F.when(F.col("side") == "buy", 1).otherwise(-1)
+
+
+def _mean_by_size(value: Column) -> Column:
+    """The size-weighted mean over the trades that found a book, to eight decimals."""
+    matched_size = F.sum(F.when(F.isnotnull("mid"), F.col("size")))
+    return F.round(F.sum(value * F.col("size")) / matched_size, 8)

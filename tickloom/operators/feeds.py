@@ -1,7 +1,9 @@
 """An exchange's raw messages, turned into standard trades, tickers and book changes."""
 
 import logging
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ ROUTES = {
 WARNING_EXAMPLES = 20
 
 _PRODUCT_ID = r"\A[^-]+-[^-]+\z"
+_DEPTH_TYPES = ROUTES["l2_snapshot"] + ROUTES["l2_update"]
 _COMMON_FIELDS = "type string, product_id string, time string"
 
 
@@ -102,6 +105,15 @@ def tuples(entries: ColumnLike, length: int, read: Callable[..., Column]) -> Col
     )
 
 
+def _mentioning(messages: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The messages that can be of these types, found by a text search instead of parsing.
+
+    A type stands in its payload letter by letter or else with a Unicode escape, so none is missed.
+    """
+    marks = [*(f'"{name}"' for name in types), "\\u"]
+    return messages.where(reduce(operator.or_, map(F.col("payload").contains, marks)))
+
+
 def _decode_channel(
     messages: DataFrame, types: Sequence[str], fields: str, is_complete: Column, **columns: Column
 ) -> DataFrame:
@@ -133,24 +145,30 @@ def decode_matches(messages: DataFrame, exchange: str) -> DataFrame:
     )
 
 
-def decode_tickers(messages: DataFrame) -> DataFrame:
-    """Ticker messages as the best ``bid`` and ``ask`` that the exchange itself reports."""
-    return _decode_channel(
-        messages,
+def ticker_messages(messages: DataFrame) -> DataFrame:
+    """The sound tickers of a log: the best ``bid`` and ``ask`` that the exchange itself reports."""
+    decoded = _decode_channel(
+        _mentioning(messages, ROUTES["ticker"]),
         ROUTES["ticker"],
         "best_bid string, best_ask string",
         present(*SIDES),
         **{side: number_from_text(f"body.best_{side}") for side in SIDES},
     )
+    return sound(decoded)
 
 
 def tickers(messages: DataFrame, products: DataFrame, exchange: str) -> DataFrame:
-    """The sound tickers of listed products."""
-    return subscribed(sound(decode_tickers(messages)), products).select(
+    """The sound tickers of listed products, as records of the given exchange."""
+    return subscribed(ticker_messages(messages), products).select(
         "seq", F.lit(exchange).alias("exchange"), "symbol", *SIDES, "ts", "receipt_ts"
     )
 
 
+def depth_messages(messages: DataFrame) -> DataFrame:
+    """The sound rows of ``decode_depth``, for callers that need not account for broken ones."""
+    return sound(decode_depth(_mentioning(messages, _DEPTH_TYPES)))
+
+
 def decode_depth(messages: DataFrame) -> DataFrame:
     """Snapshots and updates of price-level books, each as a list of ``changes``.
 
@@ -170,7 +188,7 @@ def decode_depth(messages: DataFrame) -> DataFrame:
     updates = tuples("body.changes", 3, lambda side, *level: change(side == "buy", *level))
     decoded = _decode_channel(
         messages,
-        ROUTES["l2_snapshot"] + ROUTES["l2_update"],
+        _DEPTH_TYPES,
         "bids array<array<string>>, asks array<array<string>>, changes array<array<string>>",
         entries_present("changes", "is_bid", "price", "size"),
         changes=F.when(is_snapshot, entries).otherwise(updates),

@@ -137,6 +137,40 @@ def gaps(checked: DataFrame) -> DataFrame:
     return found.select("seq", "symbol", "expected", F.col("sequence").alias("received"))
 
 
+def outages(checked: DataFrame) -> DataFrame:
+    """Each gap with what it cost: the messages discarded after it and the time out of sync.
+
+    ``resumed_ts`` is when the product's next snapshot came in; it and ``outage_us`` are null for a
+    product that is still waiting. An epoch has at most one gap, so epochs are summed up first.
+    """
+    status, epoch = F.col("status"), F.col("epoch")
+
+    def of_row(kind: str, column: str) -> Column:
+        return F.max(F.when(status == kind, F.col(column)))
+
+    epochs = (
+        checked.where(epoch.isNotNull())
+        .groupBy("symbol", "epoch")
+        .agg(
+            of_row("snapshot", "receipt_ts").alias("start_ts"),
+            of_row("gap", "seq").alias("seq"),
+            of_row("gap", "receipt_ts").alias("gap_ts"),
+            of_row("gap", "expected").alias("expected"),
+            of_row("gap", "sequence").alias("received"),
+            F.count_if(status == "discarded").alias("num_discarded"),
+        )
+    )
+    newest_first = materialize(epochs.withColumn("age", F.bitwise_not(epoch)))
+    followed = running.with_running(
+        newest_first, ["symbol"], ["age"], resumed_ts=running.latest("start_ts").before()
+    )
+    return (
+        followed.where(F.isnotnull("seq"))
+        .select("seq", "symbol", "expected", "received", "num_discarded", "gap_ts", "resumed_ts")
+        .withColumn("outage_us", micros_between("gap_ts", "resumed_ts"))
+    )
+
+
 def final_positions(checked: DataFrame) -> DataFrame:
     """Where each product with a snapshot stands after the checked messages."""
     moves = F.when(F.col("status").isin("snapshot", "accepted", "gap"), F.col("seq"))
@@ -222,14 +256,32 @@ def resting_orders(effects: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def final_books(messages: DataFrame) -> DataFrame:
-    """The orders resting after the last sound message. Only each product's last epoch is read."""
+    """The orders resting after the last sound message, with exact sizes.
+
+    A snapshot replaces all that came before it, so only each product's last epoch is checked.
+    """
     messages = materialize(messages)
     snapshots = messages.where("is_snapshot").groupBy("symbol")
     starts = materialize(snapshots.agg(F.max("seq").alias("start")))
     current = messages.join(starts, "symbol").where(F.col("seq") >= F.col("start"))
     checked = materialize(check_sequence(current))
     resting = resting_orders(order_effects(checked), materialize(final_positions(checked)))
-    return resting.drop("epoch").withColumn("size", F.col("size").cast("double"))
+    return resting.drop("epoch")
+
+
+def price_levels(orders: DataFrame) -> DataFrame:
+    """Add resting orders up to price levels, numbered from 1 at the best price of each side."""
+    distance = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
+    levels = (
+        orders.where(F.col("size") > 0)
+        .groupBy("symbol", "side", "price", "in_sync")
+        .agg(F.sum("size").cast("double").alias("size"), F.count("*").alias("num_orders"))
+        .withColumn("distance", distance)
+    )
+    numbered = running.with_running(
+        materialize(levels), ["symbol", "side"], ["distance"], level=running.count()
+    )
+    return numbered.select("symbol", "side", "level", "price", "size", "num_orders", "in_sync")
 
 
 def trades_with_order_type(checked: DataFrame) -> DataFrame:

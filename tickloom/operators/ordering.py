@@ -82,4 +82,4 @@ def tail(rows: DataFrame, count: int, order_by: Sequence[str] = TIME_ORDER) -> D
     """The last ``count`` rows of the table, in order, with ``row_no`` counting them from 1."""
     kept = rows.orderBy(*sort_columns(reverse(order_by))).limit(count)
     row_no = F.row_number().over(Window.orderBy(*sort_columns(order_by)))
-    return kept.select(row_no.cast("bigint").alias("row_no"), "*")
+    return kept.select(row_no.cast("bigint").alias("row_no"), "*").orderBy("row_no")

@@ -4,6 +4,16 @@ A window partitioned by symbol sends the whole history of the busiest symbol thr
 such keys are cut into *slices* of consecutive rows, at cut points drawn from a sample. Each slice
 is worked on alone and then corrected by a one-row summary of the slices before it. The sample only
 decides how evenly the work is spread: any cut points give the same result.
+
+For example, with cuts at (B, 3) and (B, 5), a running count per key goes like this::
+
+    key, time            A,1 A,7 B,1 B,2 | B,3 B,4 | B,5 B,6 C,2
+    slice                 0   0   0   0  |  1   1  |  2   2   2
+    count in the slice    1   2   1   2  |  1   2  |  1   2   1
+    handed on             -   -   -   -  |  2   2  |  4   4   -
+
+Only one key runs across each cut, so there is one summary per cut however many keys there are.
+Most callers want ``running.with_running`` and never see a slice.
 """
 
 from __future__ import annotations
@@ -18,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.columns import compute_once
 from tickloom.operators.ordering import column_name, is_descending, sort_columns
 from tickloom.workspace import materialize
 
@@ -72,8 +81,8 @@ class Slices:
             return cls.of(untied, by, (*order_by, _TIEBREAK), row_cost)
         schema = ArrayType(rows.select(*map(column_name, by + order_by)).schema)
         cuts = F.from_json(F.lit(f"[{','.join(points)}]"), schema, _EXACT_JSON)
-        numbered = _with_slice_number(rows, by + order_by, cuts, len(points))
-        return cls(numbered, by, order_by, cuts, count)
+        number = _slice_number(by + order_by, cuts, len(points))
+        return cls(rows.withColumn(SLICE, number), by, order_by, cuts, count)
 
     @property
     def within(self) -> WindowSpec:
@@ -158,22 +167,33 @@ def _cut_points(
     return [point for key, point in points if cuts_per_key[key] > 1]
 
 
-def _with_slice_number(
-    rows: DataFrame, order_by: Sequence[str], cuts: Column, num_cuts: int
-) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search unrolled into projections."""
-    cut = F.col("_cut")
+def _slice_number(order_by: Sequence[str], cuts: Column, num_cuts: int) -> Column:
+    """How many cuts lie at or before each row, by binary search.
+
+    The search is a loop inside one expression. Unrolled into projections, it would make the stage's
+    generated method too long for the JVM to compile, and the whole stage several times slower.
+    """
+    strides = F.lit([2**bit for bit in reversed(range(num_cuts.bit_length()))])
+
+    def search(row: Column) -> Column:
+        def advance(last: Column, stride: Column) -> Column:
+            is_passed = _has_reached(row, F.get(cuts, last + stride), order_by)
+            return F.when(is_passed, last + stride).otherwise(last)
+
+        return F.aggregate(strides, F.lit(-1), advance) + 1
+
+    # As the output of a generator, the number is not computed anew by each filter that names it.
+    return F.explode(F.transform(F.array(F.struct(*map(column_name, order_by))), search))
+
+
+def _has_reached(row: Column, cut: Column, order_by: Sequence[str]) -> Column:
+    """True if there is a ``cut`` and ``row`` sorts at or after it. Both are structs of the keys."""
+    if not any(map(is_descending, order_by)):
+        return row >= cut
     reached = F.lit(True)
     for key in reversed(order_by):
-        own, other = F.col(column_name(key)), cut[column_name(key)]
+        own, other = row[column_name(key)], cut[column_name(key)]
         low, high = (own, other) if is_descending(key) else (other, own)
         beyond = F.coalesce(high > low, low.isNull())
         reached = F.when(own.eqNullSafe(other), reached).otherwise(beyond)
-    reached = cut.isNotNull() & reached
-
-    number = F.col(SLICE)
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(num_cuts.bit_length())):
-        rows = rows.withColumn("_cut", F.get(cuts, number + (2**bit - 1)))
-        rows = rows.withColumn(SLICE, F.when(reached, number + 2**bit).otherwise(number))
-    return compute_once(rows.drop("_cut"), **{SLICE: number})
+    return cut.isNotNull() & reached

@@ -1,6 +1,7 @@
 """Selections and summaries of trades."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +66,29 @@ def stitch(history: DataFrame, live: DataFrame, cut: Column) -> DataFrame:
     )
 
 
-def not_yet_stored(live: DataFrame, history: DataFrame) -> DataFrame:
-    """The live trades whose offsets the history lacks. Only that range of offsets is read."""
-    low, high = live.agg(F.min("seq"), F.max("seq")).first()
-    stored = history.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high)))
-    return live.join(stored.distinct(), "seq", "left_anti")
+class StoredOffsets:
+    """The offsets of a fixed history, for a job that continues that history from the topic."""
+
+    def __init__(self, history: DataFrame) -> None:
+        self._offsets = history.select("seq")
+
+    @cached_property
+    def _greatest(self) -> int | None:
+        return self._offsets.agg(F.max("seq")).first()[0]
+
+    def only_new(self, live: DataFrame) -> DataFrame:
+        """The ``live`` trades whose offsets the history lacks. They are read more than once.
+
+        Only the range of offsets that both cover is joined. Once the topic has moved past the
+        history, that is not read at all.
+        """
+        first, last = live.agg(F.min("seq"), F.max("seq")).first()
+        if first is None or self._greatest is None or first > self._greatest:
+            return live
+        in_overlap = F.col("seq").between(first, min(last, self._greatest))
+        stored = self._offsets.where(in_overlap).distinct()
+        missed = live.where(in_overlap).join(stored, "seq", "left_anti")
+        return live.where(~in_overlap).unionByName(missed)
 
 
 def tick_counts(trades: DataFrame, by: Sequence[str] = ("symbol", "exchange")) -> DataFrame:
@@ -82,13 +101,17 @@ def volumes(trades: DataFrame, by: Sequence[str] = ("exchange", "side")) -> Data
     return trades.groupBy(*by).agg(F.sum("size").alias("volume"), F.count("*").alias("num_ticks"))
 
 
-def bin_totals(trades: DataFrame, width: Duration = "5 seconds") -> DataFrame:
-    """Count and volume of all trades per bin, with the offset and time of the last to arrive."""
+def bin_totals(trades: DataFrame, width: Duration = "5 seconds", **more: Column) -> DataFrame:
+    """Count and volume of all trades per bin, with the offset and time of the last to arrive.
+
+    ``more`` names further aggregates to take in the same pass.
+    """
     return trades.groupBy(floor_time("ts", width).alias("ts_bin")).agg(
         F.max("seq").alias("seq_last"),
         F.max_by("ts", "seq").alias("ts_last"),
         F.count("*").alias("num_ticks"),
         F.sum("size").alias("volume"),
+        *[value.alias(name) for name, value in more.items()],
     )
 
 

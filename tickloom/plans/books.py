@@ -14,7 +14,12 @@ def _symbol_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The keys by which each book is stored, sampled and expired."""
+    """The keys by which each book is stored, sampled and expired.
+
+    It serves to check where a book will end up: its second, five-second bin and minute, its slot in
+    a rolling day, its month partition, its expiry after one hour, and its time on the wire. All are
+    in UTC whatever the session's zone.
+    """
     return read_table(spark, sf_dir, "books").select(
         "seq",
         "ts",
@@ -29,66 +34,121 @@ def time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sample_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last book of every second per market."""
+    """The last book of every second per market.
+
+    Raw books are too many to keep, so long-term analysis runs on these samples. A sample is one
+    whole book exactly as stored, the latest by time and offset. Seconds without a book have no row.
+    """
     samples = books.sample(read_table(spark, sf_dir, "books"))
     return samples.select(*MARKET, "ts_bin", "seq", "ts", "bid", "ask")
 
 
 def recent_book_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One market's book count and last book per five seconds, over the last twenty."""
+    """One market's book count and last book per five seconds, over the last twenty.
+
+    A glance at it tells whether the market's book feed is alive and how fast it ticks. The twenty
+    seconds end at the as-of time, but later books are let through too.
+    """
     market = trades.matching(read_table(spark, sf_dir, "books"), symbol=SYMBOL, exchange=EXCHANGE)
     return books.book_bins(trades.recent(market, "20 seconds", AS_OF), "5 seconds")
 
 
 def quotes_l1(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One-second top-of-book quotes per symbol, with mid and spread."""
+    """One-second top-of-book quotes per symbol, with mid and spread.
+
+    Each second is represented by its last book, from whichever exchange. A side without levels
+    gives nulls rather than an older price, and a crossed book stays, with a negative spread.
+    """
     return books.quotes(read_table(spark, sf_dir, "books"))
 
 
 def consolidated_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The best bid and offer across exchanges per symbol and second."""
+    """The best bid and offer across exchanges per symbol and second.
+
+    It tells where an order should go, and ``is_crossed`` marks the seconds in which the best bid is
+    above the best ask. There is a row whenever any exchange sent a book. An exchange that has been
+    silent for a minute drops out, and price ties go to the first name.
+    """
     return books.consolidated_quotes(read_table(spark, sf_dir, "books"))
 
 
 def ladder_l2(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The best five levels on each side of every one-second sample."""
+    """The best five levels on each side of every one-second sample.
+
+    This is the data of a depth chart over time. Bid levels are numbered -1 to -5 and ask levels 1
+    to 5, so that both sides fit on one axis.
+    """
     return books.ladder(_symbol_samples(spark, sf_dir))
 
 
 def cumulative_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every level of every one-second sample, with the size and value down to it."""
+    """Every level of every one-second sample, with the size and value down to it.
+
+    It tells how much can be traded before the price passes a given level. There is no depth limit.
+    Levels count from the best price, negatively for bids.
+    """
     return books.cumulative_depth(_symbol_samples(spark, sf_dir))
 
 
 def slippage_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill price and slippage of nine order sizes on both sides of every one-second sample."""
+    """Fill price and slippage of nine order sizes on both sides of every one-second sample.
+
+    The curve shows how cost grows with size, from 10,000 to 3,000,000 in quote currency. An order
+    may take a side's best 200 levels, and one that they cannot fill has no row. Selling into the
+    bids is shown as a negative ``order_size``.
+    """
     return costs.slippage_curve(_symbol_samples(spark, sf_dir))
 
 
 def fill_by_quantity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mean price of selling five fixed quantities into the top bids of every sample."""
+    """The mean price of selling five fixed quantities into the top bids of every sample.
+
+    This is the slippage question for orders in base units: 1, 2, 3, 5 and 20. Only the best five
+    bids are used. Every sample keeps all five rows, with a null price where those bids are too
+    thin.
+    """
     return costs.quantity_fills(_symbol_samples(spark, sf_dir))
 
 
 def curated_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fills, slippage and two-way costs per market and second, in one wide row."""
+    """Fills, slippage and two-way costs per market and second, in one wide row.
+
+    This is the table to chart liquidity from, at order sizes of 1k, 10k, 100k and 250k in quote
+    currency. Orders may use the whole depth. Thin, empty and crossed books keep their row, with
+    nulls for what cannot be priced.
+    """
     samples = books.sample(read_table(spark, sf_dir, "books"))
     return costs.curate(samples.select("ts_bin", *MARKET, "bid", "ask"))
 
 
 def venue_cost_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each symbol's exchanges, ranked by the mean cost of buying and selling 100,000."""
+    """Each symbol's exchanges, ranked by the mean cost of buying and selling 100,000.
+
+    It guides the routing of large orders. The mean covers only the one-second samples that are deep
+    enough on both sides, so read it together with ``num_fillable``. An exchange that never was has
+    neither cost nor rank.
+    """
     return costs.venue_ranking(read_table(spark, sf_dir, "books"))
 
 
 def asof_trades_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored trade with the one-second quote that was in force for its symbol."""
+    """Every stored trade with the one-second quote that was in force for its symbol.
+
+    Judging a trade's price starts here. The quote is the symbol's latest one-second sample at or
+    before the trade, from any exchange and of any age. No trade is lost or doubled; one that
+    precedes all quotes gets nulls.
+    """
     quotes = books.quotes(read_table(spark, sf_dir, "books"))
     return costs.with_quote_in_force(read_table(spark, sf_dir, "trades"), quotes)
 
 
 def lookup_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored trade with the closing quote of its own market and second."""
+    """Every stored trade with the closing quote of its own market and second.
+
+    Unlike the as-of join, this may look ahead within the second and never looks further back. A
+    trade without a book in its second gets nulls. The query fails rather than double a trade if two
+    quotes should match.
+    """
     keys = ["ts_bin", *MARKET]
     stored = read_table(spark, sf_dir, "trades")
     stored = stored.withColumn("ts_bin", times.floor_time("ts", "1 second"))
@@ -99,6 +159,32 @@ def lookup_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def effective_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What takers paid against their own exchange's mid, per market and hour."""
+    """What takers paid against their own exchange's mid, per market and hour.
+
+    ``effective_bps`` is twice the distance from the mid, in the taker's direction, and stands
+    beside the ``quoted_bps`` that the book advertised. Both are weighted by size, over the trades
+    that have a two-sided book of at most a minute before. Trades without a clear side, price or
+    size are left out.
+    """
     stored = read_table(spark, sf_dir, "trades")
     return costs.effective_spread(stored, read_table(spark, sf_dir, "books"))
+
+
+def trade_markouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What takers had gained or lost one, ten and sixty seconds after trading, per market.
+
+    A markout compares a trade's price with the later mid of its own market. Where it rises with the
+    horizon, takers know something and market makers lose. The mean is weighted by size, over the
+    trades for which a two-sided book of at most a minute's age exists by then.
+    """
+    return costs.markouts(read_table(spark, sf_dir, "trades"), read_table(spark, sf_dir, "books"))
+
+
+def order_flow_imbalance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The balance of buying and selling pressure at the top of the book, per market and minute.
+
+    Orders that are placed and cancelled move prices before any trade does, which makes this a
+    standard short-term signal. One-sided books are passed over, a book that is stored twice counts
+    once, and a market's first book has nothing to be compared with.
+    """
+    return books.order_flow(read_table(spark, sf_dir, "books"))

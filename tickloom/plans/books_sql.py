@@ -94,17 +94,47 @@ LOOKUP_JOIN = f"""
     FROM (SELECT *, {floored("ts", 1)} AS ts_bin FROM trades) AS trade
     LEFT JOIN {quotes(_MARKET_SAMPLES)} AS quote USING (ts_bin, exchange, symbol)"""
 
-EFFECTIVE_SPREAD = f"""
-    WITH two_sided AS (SELECT * FROM {quotes(with_levels("books"))} WHERE mid IS NOT NULL),
-    matched AS (
+
+def _beside_own_book(trades: str) -> str:
+    """Priced trades with their market's last two-sided book, and whether that is ``fresh``."""
+    two_sided = f"(SELECT * FROM {quotes(with_levels('books'))} WHERE mid IS NOT NULL)"
+    return f"""(
         SELECT trade.*, mid, spread_bps, epoch_us(trade.ts) - epoch_us(book.ts) <= 60e6 AS fresh
-        FROM trades AS trade
-        ASOF LEFT JOIN {last_rows("two_sided", "exchange, symbol, ts")} AS book
+        FROM {trades} AS trade
+        ASOF LEFT JOIN {last_rows(two_sided, "exchange, symbol, ts")} AS book
         ON trade.symbol = book.symbol AND trade.exchange = book.exchange AND trade.ts >= book.ts
-        WHERE side IN ('buy', 'sell') AND price > 0 AND size > 0)
+        WHERE side IN ('buy', 'sell') AND price > 0 AND size > 0)"""
+
+
+EFFECTIVE_SPREAD = f"""
     SELECT symbol, exchange, {floored("ts", 3600)} AS ts_hour, count(*) AS num_trades,
            count(*) FILTER (fresh) AS num_matched,
            round(sum(if(side = 'buy', 2, -2) * (price - mid) / mid * 10000 * size) FILTER (fresh)
                  / sum(size) FILTER (fresh), 8) AS effective_bps,
            round(sum(spread_bps * size) FILTER (fresh) / sum(size) FILTER (fresh), 8) AS quoted_bps
-    FROM matched GROUP BY 1, 2, 3"""
+    FROM {_beside_own_book("trades")} GROUP BY 1, 2, 3"""
+
+TRADE_MARKOUTS = f"""
+    WITH later AS (
+        SELECT * REPLACE (make_timestamptz(epoch_us(ts) + horizon_us) AS ts)
+        FROM (SELECT *, unnest([1, 10, 60]) * 1000000::BIGINT AS horizon_us FROM trades))
+    SELECT symbol, exchange, horizon_us, count(*) AS num_trades,
+           count(*) FILTER (fresh) AS num_matched,
+           round(sum(if(side = 'buy', 1, -1) * (mid - price) / price * 10000 * size) FILTER (fresh)
+                 / sum(size) FILTER (fresh), 8) AS markout_bps
+    FROM {_beside_own_book("later")} GROUP BY 1, 2, 3"""
+
+ORDER_FLOW_IMBALANCE = f"""
+    WITH flows AS (
+        SELECT exchange, symbol, ts,
+               (bid >= lag(bid) OVER market)::INTEGER * bid_size
+               - (bid <= lag(bid) OVER market)::INTEGER * lag(bid_size) OVER market AS to_bid,
+               (ask <= lag(ask) OVER market)::INTEGER * ask_size
+               - (ask >= lag(ask) OVER market)::INTEGER * lag(ask_size) OVER market AS to_ask
+        FROM {quotes(last_rows(with_levels("books"), "seq"))} WHERE mid IS NOT NULL
+        WINDOW market AS (PARTITION BY exchange, symbol ORDER BY ts, seq))
+    SELECT exchange, symbol, {floored("ts", 60)} AS ts_bin, count(*) AS num_updates,
+           sum(greatest(to_bid, 0) + greatest(-to_ask, 0)) AS buy_pressure,
+           sum(greatest(-to_bid, 0) + greatest(to_ask, 0)) AS sell_pressure,
+           (buy_pressure - sell_pressure) / nullif(buy_pressure + sell_pressure, 0) AS imbalance
+    FROM flows WHERE to_bid IS NOT NULL GROUP BY 1, 2, 3"""

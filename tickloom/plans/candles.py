@@ -13,41 +13,76 @@ from tickloom.workspace import materialize
 
 
 def five_minute_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five-minute candles over the whole trade history."""
+    """Five-minute candles over the whole trade history.
+
+    These feed price charts and most research. All exchanges are pooled, and a bin without trades
+    has no row. Besides open, high, low and close, a candle has its VWAP, open-to-close return,
+    volume by side, tick count and a range-based variance. Rows are taken as stored, so compact the
+    history first if copies should not count.
+    """
     return candles.candles(read_table(spark, sf_dir, "trades"), "5 minutes")
 
 
 def latest_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The newest hundred five-minute candles of the watch list, oldest first."""
+    """The newest hundred five-minute candles of the watch list, oldest first.
+
+    This is what a chart loads when it opens. The hundred are counted across the listed symbols
+    together, not per symbol. Candles of one bin come by falling symbol, and ``row_no`` gives the
+    order.
+    """
     return candles.latest_candles(read_table(spark, sf_dir, "trades"), WATCH_LIST)
 
 
 def candle_partials(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mergeable one-minute candles for each second's block of trade messages."""
+    """Mergeable one-minute candles for each second's block of trade messages.
+
+    A consumer that flushes once a second would write these rows. A late trade gives a further
+    partial for an old minute instead of being dropped. Each partial keeps the time and offset of
+    its first and last trade, so that merging finds the true open and close.
+    """
     live = sound(wire.decode_trades(read_table(spark, sf_dir, "trade_topic")))
     blocks = live.withColumn("block_ts", floor_time("broker_ts", "1 second"))
     return candles.partial_candles(blocks, "1 minute", by=["block_ts", "symbol"])
 
 
 def merge_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fifteen-minute candles, merged from a stored table of one-minute partials per exchange."""
+    """Fifteen-minute candles, merged from a stored table of one-minute partials per exchange.
+
+    Coarser bars should not cost another pass over the trades. The partials are written first, and
+    the merge reads nothing else. The result is the same as if it had been made from the trades.
+    """
     trades = read_table(spark, sf_dir, "trades")
     stored = materialize(candles.partial_candles(trades, "1 minute", by=["symbol", "exchange"]))
     return candles.finish_partials(candles.merge_partials(stored, "15 minutes"))
 
 
 def close_to_close(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every five-minute close, with the one before it and the return between them."""
+    """Every five-minute close, with the one before it and the return between them.
+
+    Unlike the return within a candle, this one includes the move across a pause in trading: the
+    previous close is that of the symbol's last bin with a trade, however old. The return is null
+    for a symbol's first candle and after a close of zero.
+    """
     return returns.close_to_close(read_table(spark, sf_dir, "trades")).select(
         "symbol", F.col("ts_bin").alias("candle_st"), "closep", "prev_closep", "ret_c2c"
     )
 
 
 def smoothed_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exponentially smoothed volatility along each symbol's one-minute closes."""
+    """Exponentially smoothed volatility along each symbol's one-minute closes.
+
+    Risk limits need a figure that reacts to news and then fades. Each squared return gets a weight
+    of 0.06 and the past 0.94, over the symbol's whole history. Only positive prices count, minutes
+    without trades are passed over, and a symbol's first minute has no value.
+    """
     return returns.smoothed_volatility(read_table(spark, sf_dir, "trades"))
 
 
 def return_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The correlation matrix of the symbols' five-minute returns, above its diagonal."""
+    """The correlation matrix of the symbols' five-minute returns, above its diagonal.
+
+    It shows which holdings hedge each other. A return needs positive closes in two adjacent bins,
+    and two symbols are compared on the ``num_bins`` bins in which both have one. Symbols that share
+    no such bin have no row; with fewer than three, or a constant return, the correlation is null.
+    """
     return returns.correlations(returns.adjacent_returns(read_table(spark, sf_dir, "trades")))

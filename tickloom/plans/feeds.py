@@ -10,9 +10,12 @@ from tickloom.sources import wire
 from tickloom.sources.tables import read_table
 from tickloom.workspace import materialize
 
+# What the sequence check needs of a message.
+_HEADER = ("seq", "symbol", "sequence", "is_snapshot")
+
 
 def _depth_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sound(feeds.decode_depth(read_table(spark, sf_dir, "feed_messages")))
+    return feeds.depth_messages(read_table(spark, sf_dir, "feed_messages"))
 
 
 def _order_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,64 +23,138 @@ def _order_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def instrument_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exchange's instruments. Malformed product ids are logged and left out."""
+    """The exchange's instruments. Malformed product ids are logged and left out.
+
+    Each ``BASE-QUOTE`` id gives one spot instrument with its two assets and its tick size as an
+    exact decimal. Of an id that is listed again the last entry counts, even if its tick size is
+    unreadable and so null.
+    """
     products = read_table(spark, sf_dir, "products")
     feeds.warn_about(feeds.malformed_products(products), "id", "malformed product ids")
     return feeds.instrument_catalog(products)
 
 
 def route_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The handler of every raw message. Unknown types are also logged."""
+    """The handler of every raw message. Unknown types are also logged.
+
+    It accounts for everything that the exchange sent, and shows when its protocol has changed. Only
+    the top-level type decides; whether a message has the fields that its handler needs is checked
+    there. A payload that is not one JSON object is 'unparsable'.
+    """
     routed = materialize(feeds.route(read_table(spark, sf_dir, "feed_messages")))
     feeds.warn_about(routed.where(F.col("route") == "unknown"), "msg_type", "unknown message types")
     return routed
 
 
 def normalize_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ticker messages as best bid and ask records."""
+    """Ticker messages as best bid and ask records.
+
+    Only sound tickers of listed products are kept. One that states no usable time of its own gets
+    its time of receipt, so that no value is null.
+    """
     messages = read_table(spark, sf_dir, "feed_messages")
     return feeds.tickers(messages, read_table(spark, sf_dir, "products"), EXCHANGE)
 
 
 def split_nested_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A bid row and an ask row for each nested snapshot."""
+    """A bid row and an ask row for each nested snapshot.
+
+    Each row has the side's prices and quantities as two parallel lists, in the order in which they
+    were sent. A snapshot with one unreadable entry is skipped as a whole.
+    """
     snapshots = wire.decode_nested_books(read_table(spark, sf_dir, "nested_books"))
     return feeds.split_sides(sound(snapshots))
 
 
 def rebuild_l2(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's price-level book at the end of the log."""
+    """Each product's price-level book at the end of the log.
+
+    This recovers the state of a market from captured messages. The book is the product's last
+    snapshot with all later updates applied in order of arrival; a product without a snapshot has
+    none. The best 2,000 levels per side are shown, but all are tracked.
+    """
     return level_book.final_books(_depth_messages(spark, sf_dir))
 
 
 def l2_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The level changes that took effect on the price-level books."""
+    """The level changes that took effect on the price-level books.
+
+    This is the update stream without its noise. Gone are the updates ahead of a product's first
+    snapshot, negative sizes, and deletions of levels that did not exist. ``change_no`` is a
+    change's place in its message.
+    """
     return level_book.effective_changes(_depth_messages(spark, sf_dir))
 
 
 def ticker_book_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every ticker beside the best prices of the book rebuilt up to it."""
-    tickers = sound(feeds.decode_tickers(read_table(spark, sf_dir, "feed_messages")))
+    """Every ticker beside the best prices of the book rebuilt up to it.
+
+    The exchange's tickers are an independent witness: where ``agrees`` is false, updates were lost
+    or the replay is wrong. The book's prices are null before the product's first snapshot and for
+    an empty side.
+    """
+    tickers = feeds.ticker_messages(read_table(spark, sf_dir, "feed_messages"))
     return level_book.check_tickers(_depth_messages(spark, sf_dir), tickers)
 
 
 def check_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every order-by-order message, marked as accepted, stale, a gap or discarded."""
-    headers = _order_messages(spark, sf_dir).select("seq", "symbol", "sequence", "is_snapshot")
+    """Every order-by-order message, marked as accepted, stale, a gap or discarded.
+
+    One lost message would corrupt a book for good, so only 'accepted' messages may be applied. A
+    snapshot sets the product's counter, and ``expected`` is the number due next. After a gap
+    nothing is trusted until the next snapshot, even if the missing message still comes.
+    """
+    headers = _order_messages(spark, sf_dir).select(*_HEADER)
     return order_book.check_sequence(materialize(headers)).drop("is_snapshot", "epoch")
 
 
+def sequence_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every gap in the order-by-order feed, with how long its product stayed out of sync.
+
+    It measures how reliable the feed is and how quickly snapshots are fetched. A row has the
+    sequence ``expected`` and ``received``, the number of later messages that had to be discarded,
+    and the time until the next snapshot, which is null if none came.
+    """
+    headers = _order_messages(spark, sf_dir).select(*_HEADER, "receipt_ts")
+    return order_book.outages(order_book.check_sequence(materialize(headers)))
+
+
 def rebuild_l3(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's resting orders at the end of the log."""
-    return order_book.final_books(_order_messages(spark, sf_dir))
+    """Each product's resting orders at the end of the log.
+
+    Starting from the last snapshot, accepted messages open, reduce, resize and remove orders. A
+    product that has hit a gap since keeps the orders that it had then, and ``in_sync`` is false to
+    say that they are out of date.
+    """
+    orders = order_book.final_books(_order_messages(spark, sf_dir))
+    return orders.withColumn("size", F.col("size").cast("double"))
+
+
+def order_book_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The final order-by-order books as price levels, with the length of each level's queue.
+
+    The depth feed cannot tell one large order from many small ones; ``num_orders`` does. Sizes are
+    added as exact decimals, orders of size zero are left out, and there is no depth limit.
+    """
+    return order_book.price_levels(order_book.final_books(_order_messages(spark, sf_dir)))
 
 
 def enrich_order_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trades of the order-by-order feed, each with the type of the order that took it."""
+    """The trades of the order-by-order feed, each with the type of the order that took it.
+
+    It separates the flow of market orders from that of aggressive limit orders. Only messages that
+    pass the sequence check count. The type is null if the taker's order was received before the
+    last snapshot or was already done.
+    """
     messages = materialize(_order_messages(spark, sf_dir).drop("entries"))
     return order_book.trades_with_order_type(materialize(order_book.check_sequence(messages)))
 
 
 def order_lifecycles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Type, fills, outcome and lifetime of every received order."""
+    """Type, fills, outcome and lifetime of every received order.
+
+    Fill rates and cancellation habits are studied on this table. It uses every sound message once,
+    whether or not its product was in sync. An order that is still open has neither ``done_reason``
+    nor ``lifetime_us``.
+    """
     return order_book.lifecycles(_order_messages(spark, sf_dir))

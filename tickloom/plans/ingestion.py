@@ -22,7 +22,12 @@ def _new_topic(spark: SparkSession) -> FolderTopic:
 
 
 def publish_trade_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trade messages that are published for the exchange's matches."""
+    """The trade messages that are published for the exchange's matches.
+
+    This puts an exchange's matches into the one format that all consumers read. The side becomes
+    the taker's, times become epoch nanoseconds, and a match without a usable time gets its time of
+    receipt. Unlisted products are skipped and broken messages set aside.
+    """
     topic, products = _new_topic(spark), read_table(spark, sf_dir, "products")
     feed = publishing.TradeFeed(spark, scratch_folder(spark, "feed"), topic, EXCHANGE, products)
     feed.catch_up(stream_table(spark, sf_dir, "feed_messages"))
@@ -30,7 +35,12 @@ def publish_trade_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_book_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole book that is published after each snapshot and update."""
+    """The whole book that is published after each snapshot and update.
+
+    Consumers of the book topic thus need no state of their own. A message holds the best 2,000
+    levels per side; deeper ones are kept by the job and may come back. Nothing is published for a
+    product until its first snapshot.
+    """
     topic, products = _new_topic(spark), read_table(spark, sf_dir, "products")
     feed = publishing.BookFeed(spark, scratch_folder(spark, "feed"), topic, EXCHANGE, products)
     feed.catch_up(stream_table(spark, sf_dir, "feed_messages"))
@@ -39,7 +49,12 @@ def publish_book_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_order_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The edits of resting orders that are published for the order-by-order feed."""
+    """The edits of resting orders that are published for the order-by-order feed.
+
+    An edit states the order as it stands afterwards, with size 0 if it is gone, so that consumers
+    need no arithmetic. Messages that fail the sequence check or touch no resting order publish
+    nothing, and gaps go to a log.
+    """
     topic = _new_topic(spark)
     feed = publishing.OrderFeed(spark, scratch_folder(spark, "feed"), topic)
     feed.catch_up(stream_table(spark, sf_dir, "order_messages"))
@@ -47,7 +62,11 @@ def publish_order_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def republish_latest_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last message per market on the outbound topic of latest books."""
+    """The last message per market on the outbound topic of latest books.
+
+    The topic serves clients that want the current book without following every one. A market is
+    published only when a newer book is stored, so a late one never sets it back.
+    """
     topic = _new_topic(spark)
     feed = publishing.LatestBookFeed(spark, scratch_folder(spark, "feed"), topic)
     feed.catch_up(stream_table(spark, sf_dir, "books"))
@@ -56,45 +75,79 @@ def republish_latest_books(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trade history that the trade topic leaves behind."""
+    """The trade history that the trade topic leaves behind.
+
+    The broker forgets messages, so this is the permanent record. Every offset ends up exactly once
+    either here, in the partition of its month, or in the job's log of rejected messages. Late and
+    resent trades are stored like any others.
+    """
     job = ingest.TradeIngest(spark, scratch_folder(spark, "ingest"), scratch_table(spark, "trades"))
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).history.read().drop("copies")
 
 
 def ingest_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The book history that the book topic leaves behind."""
+    """The book history that the book topic leaves behind.
+
+    Every offset ends up exactly once either here, in the partition of its month, or in the job's
+    log of rejected messages. Sides are sorted by numeric price, best first, and are otherwise
+    stored as they came, zero sizes included.
+    """
     job = ingest.BookIngest(spark, scratch_folder(spark, "ingest"), scratch_table(spark, "books"))
     return job.catch_up(stream_table(spark, sf_dir, "book_topic")).history.read()
 
 
 def stream_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The one-minute candle table, kept current from the trade topic."""
+    """The one-minute candle table, kept current from the trade topic.
+
+    Charts read this table instead of the trades. Each batch is reduced to partial candles and
+    merged into the stored ones, so a trade reaches its minute however late it is. A side other than
+    'buy' or 'sell' counts in the total volume only.
+    """
     job = ingest.CandleTable(spark, scratch_folder(spark, "candles"))
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def backfill_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The one-minute candle table, built from history and then continued from the trade topic."""
+    """The one-minute candle table, built from history and then continued from the trade topic.
+
+    This is how the candle job is introduced where a history exists already. The two sources
+    overlap, so messages whose offsets the history holds are passed over, and each trade counts
+    once.
+    """
     history = read_table(spark, sf_dir, "trades")
     job = ingest.CandleTable(spark, scratch_folder(spark, "candles"), history=history)
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def stream_sample_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table of one-second books, kept current from the book topic."""
+    """The table of one-second books, kept current from the book topic.
+
+    These samples outlive the raw books, which expire. A late book still reaches its second, and
+    takes the place of the stored one only if it is later by time and offset.
+    """
     job = ingest.BookSamples(spark, scratch_folder(spark, "samples"))
     return job.catch_up(stream_table(spark, sf_dir, "book_topic")).view()
 
 
 def feed_to_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The candles at the end of the whole trade path."""
+    """The candles at the end of the whole trade path.
+
+    Raw matches are published to a trade topic, from which one consumer fills the trade history and
+    the one-minute candle table. ``ingest.trade_path`` wires the stages, and each resumes from its
+    own checkpoint.
+    """
     folder, table = scratch_folder(spark, "trade-path"), scratch_table(spark, "trades")
     path = ingest.trade_path(spark, folder, table, EXCHANGE, read_table(spark, sf_dir, "products"))
     return path.catch_up(stream_table(spark, sf_dir, "feed_messages")).summary.view()
 
 
 def feed_to_book_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The one-second books at the end of the whole book path."""
+    """The one-second books at the end of the whole book path.
+
+    Books are rebuilt from raw snapshots and updates and published to a book topic, from which one
+    consumer fills the book history and the table of samples. ``ingest.book_path`` wires the stages,
+    and each resumes from its own checkpoint.
+    """
     folder, table = scratch_folder(spark, "book-path"), scratch_table(spark, "books")
     path = ingest.book_path(spark, folder, table, EXCHANGE, read_table(spark, sf_dir, "products"))
     return path.catch_up(stream_table(spark, sf_dir, "feed_messages")).summary.view().drop("seq")

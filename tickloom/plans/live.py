@@ -3,6 +3,8 @@
 Each query runs its job in a new scratch folder until the input is used up, and returns the view.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming import bins, book_views, trade_views
 from tickloom.streaming.ingest import TradeIngest
 from tickloom.streaming.job import await_all
-from tickloom.streaming.polling import PolledQuery
+from tickloom.streaming.polling import LatestTicks
 from tickloom.streaming.quoting import QuotedTrades, TradesAndQuotes
 from tickloom.streaming.stitching import StitchedTrades, Summary, last_arrivals
 from tickloom.workspace import scratch_folder, scratch_table
@@ -29,52 +31,86 @@ def _stitching(spark: SparkSession, sf_dir: str, **summaries: Summary) -> Stitch
 
 
 def stitch_history_live(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last hour of stored trades, followed by each symbol's newest 5,000 live ones."""
+    """The last hour of stored trades, followed by each symbol's newest 5,000 live ones.
+
+    A chart should not be empty when its stream has just started. History (``is_db`` 1) is shown
+    only up to the earliest live trade, so the two never overlap. That cut stays where it is when
+    live rows are evicted.
+    """
     return _stitching(spark, sf_dir).catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def live_tick_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number of stitched trades per market."""
+    """The number of stitched trades per market.
+
+    The counts describe the stitched view as it stands and are stored anew after each batch. They
+    fall when trades are evicted, and a market with none left disappears.
+    """
     job = _stitching(spark, sf_dir, tick_counts=trades.tick_counts)
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).summary("tick_counts")
 
 
 def live_last_trade(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each symbol's most recently arrived trade in the stitched view."""
+    """Each symbol's most recently arrived trade in the stitched view.
+
+    This is the live price board. Among live trades arrival decides, not exchange time. A symbol
+    that has not traded since the stream began shows its latest trade of the last stored hour, with
+    ``is_db`` 1.
+    """
     job = _stitching(spark, sf_dir, last_trade=last_arrivals)
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).summary("last_trade")
 
 
 def trade_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three panels of the trade dashboard, for a symbol as a user might type it."""
+    """The three panels of the trade dashboard, for a symbol as a user might type it.
+
+    ``panel`` tells them apart: 'last' has each symbol's latest stitched trade by exchange time,
+    'filtered' the chosen symbol's stitched trades, and 'stored' its last hour of history to compare
+    them with.
+    """
     job = _stitching(spark, sf_dir).catch_up(stream_table(spark, sf_dir, "trade_topic"))
     return job.dashboard("btc-usd")
 
 
 def live_trades_and_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stitched trade with the quote in force from the rolling day of quotes."""
+    """Every stitched trade with the quote in force from the rolling day of quotes.
+
+    This is the data of a live chart of trades between bid and ask. The two bounded views are joined
+    when they are read, so a trade whose quote has been replaced shows the best one that is left, or
+    nulls.
+    """
     quotes = book_views.LiveQuotes(spark, scratch_folder(spark, "quotes"))
     topics = [stream_table(spark, sf_dir, name) for name in ("trade_topic", "book_topic")]
     return TradesAndQuotes(_stitching(spark, sf_dir), quotes).catch_up(*topics).view()
 
 
 def stream_asof_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every live trade with the one-second quote in force, revised as late books arrive."""
+    """Every live trade with the one-second quote in force, revised as late books arrive.
+
+    Unlike ``live_trades_and_quotes``, this keeps every trade for good. The two topics may run ahead
+    of each other by any amount: stored matches are redone where a new quote can affect them, so the
+    table ends up as a batch join would give it.
+    """
     topics = [stream_table(spark, sf_dir, name) for name in ("trade_topic", "book_topic")]
     return QuotedTrades(spark, scratch_folder(spark, "quoted")).catch_up(*topics).view()
 
 
 def refresh_latest_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One symbol's newest thousand ticks, polled from a history that the topic is adding to."""
+    """One symbol's newest thousand ticks, polled from a history that the topic is adding to.
+
+    This is for a panel that should show exactly what is stored. Ingestion and polling run side by
+    side, and each refresh replaces the whole result. One more refresh is made when the topic is
+    used up.
+    """
     stored = read_table(spark, sf_dir, "trades")
     folder, table = scratch_folder(spark, "ingest"), scratch_table(spark, "trades")
     ingest = TradeIngest(spark, folder, table, already_stored=stored)
 
-    def newest_ticks() -> DataFrame:
-        history = stored.unionByName(ingest.history.read().select(*TRADE_COLUMNS))
-        return trades.latest_ticks(history, [SYMBOL], 1000)
+    def read_history(since: datetime | None) -> DataFrame:
+        earlier = stored if since is None else stored.where(F.col("ts") >= since)
+        return earlier.unionByName(ingest.history.read(since).select(*TRADE_COLUMNS))
 
-    poll = PolledQuery(spark, scratch_folder(spark, "ticks"), newest_ticks)
+    poll = LatestTicks(spark, scratch_folder(spark, "ticks"), read_history, [SYMBOL], 1000)
     await_all(
         ingest.start(stream_table(spark, sf_dir, "trade_topic"), every=None), poll.start(every=None)
     )
@@ -83,31 +119,55 @@ def refresh_latest_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_tail_by(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last thirty arrivals per symbol and side."""
+    """The last thirty arrivals per symbol and side.
+
+    It keeps a view of an endless stream small without ever losing a quiet key. ``recency`` is 1 for
+    the newest arrival, whatever its exchange time, and a missing side is a key like any other.
+    """
     job = trade_views.LastArrivals(spark, scratch_folder(spark, "tail"), 30, ["symbol", "side"])
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trades that enter and leave each symbol's last five, second by second."""
+    """The trades that enter and leave each symbol's last five, second by second.
+
+    A client can mirror the view by applying this log. A cycle is a second of broker time, whichever
+    batches it falls into. A trade that is pushed out within its own cycle was never on show and has
+    no row.
+    """
     job = trade_views.ChangeFeed(spark, scratch_folder(spark, "changes"))
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def sell_watch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The watch panel of each symbol's sells."""
+    """The watch panel of each symbol's sells.
+
+    One row per symbol gives a trader the selling at a glance: counts per exchange, the last sell,
+    the largest size and highest price so far, the last ten sizes, and the size-weighted price of
+    the last hundred. 'Last' means by arrival.
+    """
     job = trade_views.SellWatch(spark, scratch_folder(spark, "sells"))
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def approx_latency_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hourly estimates of how long each exchange's trades take to reach the topic."""
+    """Hourly estimates of how long each exchange's trades take to reach the topic.
+
+    A rising tail is the first sign of a struggling feed. Counts and maxima are exact. The quantiles
+    are observed latencies in microseconds, off by about one rank in a thousand; negative ones
+    reveal a clock that runs ahead.
+    """
     job = trade_views.LatencyQuantiles(spark, scratch_folder(spark, "latency"))
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def snapshot_live_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Live volumes as they were frozen at midnight, beside those after all later messages."""
+    """Live volumes as they were frozen at midnight, beside those after all later messages.
+
+    A report needs numbers that stand still. The messages before midnight are delivered, the live
+    table is copied between two batches, and the stream goes on with the rest. ``stage`` is 'frozen'
+    for the copy and 'final' for the live table.
+    """
     messages = read_table(spark, sf_dir, "trade_topic")
     is_early = F.col("broker_ts") < instant(FREEZE_TIME)
     folder = scratch_folder(spark, "volumes")
@@ -123,13 +183,23 @@ def snapshot_live_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_closed_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five-second totals of the live trades, without the bin that is still open."""
+    """Five-second totals of the live trades, without the bin that is still open.
+
+    Readers should not mistake a half-filled bin for a quiet one. A bin shows once a trade of a
+    later bin has arrived last, or once the broker's clock says that the source has gone idle. Late
+    trades still revise it afterwards.
+    """
     job = bins.ClosedBins(spark, scratch_folder(spark, "bins"))
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
 def stream_final_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five-second totals, each appended once. The clock runs on for two steps past the topic."""
+    """Five-second totals, each appended once and never revised.
+
+    This is for consumers that cannot take revisions. A bin is written when the watermark passes its
+    end, moved either by later trades or by a ten-second clock. In exchange, a trade that comes
+    after that is not counted. Here the clock is set two steps past the topic's last message.
+    """
     job = bins.FinalBins(spark, scratch_folder(spark, "bins"))
     messages = read_table(spark, sf_dir, "trade_topic")
     if last_heard := messages.agg(F.max(F.unix_micros("broker_ts"))).first()[0]:
@@ -138,30 +208,51 @@ def stream_final_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def live_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A rolling day of one-second quotes per symbol."""
+    """A rolling day of one-second quotes per symbol.
+
+    There is one slot, ``ts_cycle``, for each second of the day, and the last book to arrive for it
+    wins, from any exchange. Tomorrow overwrites today, which bounds the view without any expiry.
+    """
     job = book_views.LiveQuotes(spark, scratch_folder(spark, "quotes"))
     return job.catch_up(stream_table(spark, sf_dir, "book_topic")).view()
 
 
 def live_ladder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A rolling day of five-level ladders per symbol."""
+    """A rolling day of five-level ladders per symbol.
+
+    The slots are those of ``live_quotes``. A book that takes over a slot replaces all its levels,
+    even if it has fewer. Rows are sorted by second, symbol and level, with bid levels negative.
+    """
     job = book_views.LiveLadder(spark, scratch_folder(spark, "ladder"))
     return job.catch_up(stream_table(spark, sf_dir, "book_topic")).view()
 
 
 def live_slippage_tail(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last thirty slippage points of an order of 100,000, per symbol and side."""
+    """The last thirty slippage points of an order of 100,000, per symbol and side.
+
+    It shows what a typical large order would have cost lately. The points come from the rolling day
+    of books, less those that are too thin on that side. The job's ``view`` has the whole curve of
+    nine sizes.
+    """
     job = book_views.LiveSlippage(spark, scratch_folder(spark, "slippage"))
     return job.catch_up(stream_table(spark, sf_dir, "book_topic")).tail()
 
 
 def live_curated_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A rolling day of fills, slippage and two-way costs per market."""
+    """A rolling day of fills, slippage and two-way costs per market.
+
+    These are the columns of ``curated_books``, kept current from the topic with one slot per market
+    and second of the day. Fills are computed only for the books that win their slot within a batch.
+    """
     job = book_views.LiveCuratedBooks(spark, scratch_folder(spark, "curated"))
     return job.catch_up(stream_table(spark, sf_dir, "book_topic")).view()
 
 
 def latest_nested_ladder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each symbol's current ladder from the stream of nested snapshots."""
+    """Each symbol's current ladder from the stream of nested snapshots.
+
+    The last snapshot to arrive counts, and an empty side in it stays empty. Every entry gives a
+    row, numbered by time, symbol and falling price, as a ladder is read.
+    """
     job = book_views.NestedLadder(spark, scratch_folder(spark, "nested"))
     return job.catch_up(stream_table(spark, sf_dir, "nested_books")).view()

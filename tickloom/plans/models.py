@@ -10,21 +10,41 @@ TRAINING_END = "2024-02-29 00:00:00"
 
 
 def liquidity_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every uncrossed book, placed in one of four regimes by its spread and depth."""
+    """Every uncrossed book, placed in one of four regimes by its spread and depth.
+
+    Regimes let a strategy tell calm markets from thin ones. They are found by k-means on the
+    logarithms of the spread and of the value of the best five levels, and are numbered from the
+    tightest. Each row also has its regime's centre.
+    """
     return regimes.liquidity_regimes(read_table(spark, sf_dir, "books"))
 
 
 def learn_trade_side(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The learned chance that each later trade was a buy."""
+    """The learned chance that each later trade was a buy.
+
+    Some trades come without a usable side, which volume and cost figures need. A logistic model
+    learns from the earlier trades how the side shows in a price's position against the mid and the
+    previous price. It never sees a later side, so ``side`` can be used to score it.
+    """
     trades = read_table(spark, sf_dir, "trades")
     return trade_side.predict_sides(trades, read_table(spark, sf_dir, "books"), TRAINING_END)
 
 
 def forecast_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each later hour's price range per symbol, beside its forecast from the hours before."""
+    """Each later hour's price range per symbol, beside its forecast from the hours before.
+
+    A linear blend of the ranges of the last hour, six hours and day is learned on the earlier
+    history. Ranges are in basis points and use positive prices only. ``prev_range_bps`` is the
+    naive forecast to beat; hours that follow one without trades have no row.
+    """
     return volatility.forecast_ranges(read_table(spark, sf_dir, "trades"), TRAINING_END)
 
 
 def fit_slippage_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per market, the power law that links the slippage of a buy order to its size."""
+    """Per market, the power law that links the slippage of a buy order to its size.
+
+    Two numbers per market then price an order without any book: slippage is about ``exp(intercept)
+    * amount ** slope``. The line is fitted to the ask-side slippage curves of all distinct books,
+    less the points with next to no slippage.
+    """
     return slippage.fit_power_laws(read_table(spark, sf_dir, "books"))

@@ -9,21 +9,41 @@ from tickloom.sources.tables import read_table
 
 
 def reconcile_history_live(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lost, doubled and differing trades where stored history and the topic overlap."""
+    """Lost, doubled and differing trades where stored history and the topic overlap.
+
+    This audits ingestion offset by offset. ``status`` is 'history_only', 'broken', 'live_only',
+    'equal' or 'differs', and ``stored_copies`` above 1 shows a redelivery. Only the shared range of
+    offsets is decoded.
+    """
     history = read_table(spark, sf_dir, "trades")
     return quality.reconcile(history, read_table(spark, sf_dir, "trade_topic"))
 
 
 def feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Late and disordered trades and the longest silence, per exchange and hour."""
+    """Late and disordered trades and the longest silence, per exchange and hour.
+
+    It tells how long consumers should wait for stragglers, and when a feed was down. A trade is
+    late if it reached the broker over a minute after it happened, and out of order if its market
+    had already sent a later one. A silence counts in the hour in which it ends.
+    """
     return quality.feed_health(sound(wire.decode_trades(read_table(spark, sf_dir, "trade_topic"))))
 
 
 def approx_spread_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated median and tail of the quoted spread per market."""
+    """Estimated median and tail of the quoted spread per market.
+
+    Means hide the moments in which a market is thin. Every stored book with both sides counts,
+    crossed ones included. The quantiles are observed spreads in basis points, off by about one rank
+    in a thousand.
+    """
     return quality.spread_quantiles(read_table(spark, sf_dir, "books"))
 
 
 def approx_distinct_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct trades beside the tick counts, per symbol by day and overall."""
+    """Estimated distinct trades beside the tick counts, per symbol by day and overall.
+
+    The difference between the two says whether a compaction would pay. Trades are told apart by
+    exchange and trade id, and those without an id are left out. Estimates are within about 1%, and
+    the row over all days has a null date.
+    """
     return quality.distinct_trades(read_table(spark, sf_dir, "trades"))

@@ -22,21 +22,36 @@ STOCK_TICKS = (
 
 
 def expire_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the book history holds once snapshots older than an hour have been removed."""
+    """What the book history holds once snapshots older than an hour have been removed.
+
+    Raw books are by far the largest data, and their samples are kept elsewhere. The books are
+    stored in a new history table, which is then expired as of the end of the history. Remaining
+    rows are unchanged, and a second run does nothing.
+    """
     history = BookHistory(spark, scratch_table(spark, "books"))
     history.append(read_table(spark, sf_dir, "books"), "import")
     return history.expire(AS_OF, "1 hour").read().select(*schemas.BOOK_COLUMNS)
 
 
 def compact_trade_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the trade history holds once redelivered and resent trades have been folded."""
+    """What the trade history holds once redelivered and resent trades have been folded.
+
+    Copies inflate every count and volume. Rows are one trade if they share market and trade id or,
+    without an id, their offset. The first to arrive is kept, and ``copies`` says how many rows it
+    stands for.
+    """
     history = TradeHistory(spark, scratch_table(spark, "trades"))
     history.append(read_table(spark, sf_dir, "trades"), "import")
     return history.compact().read().select(*schemas.TRADE_COLUMNS, "copies")
 
 
 def rejected_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The quarantine table: every broken message of both topics, with the reason."""
+    """The quarantine table: every broken message of both topics, with the reason.
+
+    Ingestion must not stop for a bad message, nor lose it silently. ``reason`` is 'empty',
+    'not_json' or 'bad_field', and the payload is kept as it came, so that it can be repaired and
+    sent again.
+    """
     trades = wire.decode_trades(read_table(spark, sf_dir, "trade_topic"))
     books = wire.decode_books(read_table(spark, sf_dir, "book_topic"))
     bad_trades = broken(trades, "broker_ts").withColumn("topic", F.lit("trades"))
@@ -47,7 +62,11 @@ def rejected_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def replace_symbol_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A folder of all trades by symbol, after the newest thousand replaced their partitions."""
+    """A folder of all trades by symbol, after the newest thousand replaced their partitions.
+
+    This is how an export is refreshed without being written anew. A symbol among the newest trades
+    ends up with just those, and the files of all other symbols are not touched.
+    """
     trades = read_table(spark, sf_dir, "trades")
     folder = files.PartitionedFolder(spark, scratch_folder(spark, "by-symbol"), schemas.TRADES)
     folder.add(trades)
@@ -56,7 +75,11 @@ def replace_symbol_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def follow_partitioned_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One symbol's trades, picked up from a folder to which the history comes in two deliveries."""
+    """One symbol's trades, picked up from a folder to which the history comes in two deliveries.
+
+    This is the receiving end of such an export. The follower runs after each delivery and resumes
+    from its checkpoint, so that it takes every file once. It lists only the one symbol's partition.
+    """
     trades = read_table(spark, sf_dir, "trades")
     folder = files.PartitionedFolder(spark, scratch_folder(spark, "by-symbol"), schemas.TRADES)
     follower = Follower(spark, scratch_folder(spark, "follower"), schemas.TRADES)
@@ -68,13 +91,22 @@ def follow_partitioned_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_chain_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fifteen declared columns of an outside file of ledger transactions."""
+    """Fifteen declared columns of an outside file of ledger transactions.
+
+    With a declared schema, columns that the file's owner adds cannot change the result, and its
+    bulky nested ones are never read. Rows and values are passed on as they are.
+    """
     path = table_path(sf_dir, "chain_transactions")
     return files.load_parquet(spark, path, schemas.CHAIN_TRANSACTIONS)
 
 
 def load_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stock ticks of all uploaded CSV files, as one typed table."""
+    """The stock ticks of all uploaded CSV files, as one typed table.
+
+    The uploads are saved as files and read back with names from the header and inferred types.
+    ``file_id`` traces each row to its upload. A value that does not fit its column becomes null
+    instead of failing the load.
+    """
     folder = scratch_folder(spark, "uploads")
     if not files.save_uploads(read_table(spark, sf_dir, "stock_files"), folder):
         return spark.createDataFrame([], STOCK_TICKS)

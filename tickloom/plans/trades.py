@@ -12,45 +12,79 @@ from tickloom.sources.tables import read_table
 
 
 def latest_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The newest 10,000 trades across the watch list, oldest first."""
+    """The newest 10,000 trades across the watch list, oldest first.
+
+    This fills a tick chart. The listed symbols share the 10,000 places, so a busy one can crowd out
+    the others. ``row_no`` follows time and then offset.
+    """
     return trades.latest_ticks(read_table(spark, sf_dir, "trades"), WATCH_LIST)
 
 
 def last_trade(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each symbol's latest trade, as a whole row."""
+    """Each symbol's latest trade, as a whole row.
+
+    This is the price board. Exchange time decides and the offset breaks ties, so a late arrival
+    does not displace a newer trade. A null in the winning trade stays null.
+    """
     return ordering.last_by(read_table(spark, sf_dir, "trades"), ["symbol"])
 
 
 def tail_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The time and sales tape: each market's latest thirty trades."""
+    """The time and sales tape: each market's latest thirty trades.
+
+    ``recency`` is 1 for a market's latest trade by time and offset. Quiet markets keep their rows
+    however old they are.
+    """
     stored = read_table(spark, sf_dir, "trades")
     return ordering.tail_by(stored, 30, MARKET, rank="recency")
 
 
 def recent_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All trades of the last hour, oldest first."""
+    """All trades of the last hour, oldest first.
+
+    This is the backfill that a live panel starts from. The hour ends at the as-of time, but later
+    trades are let through too.
+    """
     stored = read_table(spark, sf_dir, "trades")
     return trades.recent(stored, "60 minutes", AS_OF).orderBy(*TIME_ORDER)
 
 
 def filter_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One market's trades, chosen by a symbol and an exchange as a user might type them."""
+    """One market's trades, chosen by a symbol and an exchange as a user might type them.
+
+    Both are upper-cased, and an empty one is refused. Stored values are not touched, so a trade
+    that was stored in lower case is not found.
+    """
     stored = read_table(spark, sf_dir, "trades")
     return trades.matching(stored, symbol="btc-usd", exchange="northpier")
 
 
 def filter_size_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trades with a size from 1,000 to 10,000."""
+    """The trades with a size from 1,000 to 10,000.
+
+    This backs a range slider. Both bounds are included; ``trades.in_range`` takes any column and
+    bounds.
+    """
     return trades.in_range(read_table(spark, sf_dir, "trades"), "size", 1_000, 10_000)
 
 
 def trade_blotter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All trades shaped for display, with one symbol highlighted."""
+    """All trades shaped for display, with one symbol highlighted.
+
+    Technical ids are dropped and each trade gets its value in quote currency as ``dollars``.
+    ``is_db`` is 1, as these rows come from the history. The highlight is a flag for the front end
+    and filters nothing.
+    """
     return trades.blotter(read_table(spark, sf_dir, "trades"), F.col("symbol") == SYMBOL)
 
 
 def history_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One symbol's trades of the last hour, asked for in SQL with bound values."""
+    """One symbol's trades of the last hour, asked for in SQL with bound values.
+
+    This shows how ad hoc questions reach the history: the tables are offered by name, and the
+    symbol and time travel as parameters, so that user input can never become SQL. ``row_no`` counts
+    from the oldest trade.
+    """
     found = run_sql(
         spark,
         {name: read_table(spark, sf_dir, name) for name in ("trades", "books")},
@@ -61,33 +95,59 @@ def history_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def row_position(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every trade's position by time, falling symbol and offset, counted from either end."""
+    """Every trade's position by time, falling symbol and offset, counted from either end.
+
+    Positions start at zero and have no gaps, so that a viewer can page through the table in either
+    direction. The table is numbered in slices side by side, never in one task.
+    """
     stored = read_table(spark, sf_dir, "trades").select("seq", "symbol", "ts")
     return running.positioned(stored, ["ts", "-symbol", "seq"])
 
 
 def distinct_symbols(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The symbols that have traded, in order."""
+    """The symbols that have traded, in order.
+
+    This fills a symbol picker. Spellings that differ only in case are listed separately, upper case
+    first, and ``row_no`` counts from 1.
+    """
     return trades.distinct_keys(read_table(spark, sf_dir, "trades"), "symbol")
 
 
 def market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tick counts, earliest times and maxima per market, per exchange and overall."""
+    """Tick counts, earliest times and maxima per market, per exchange and overall.
+
+    It answers how much history there is and where it begins. ``scope`` is 'market', 'exchange' or
+    'all', and the keys that a scope does not use are null. The largest size and the highest price
+    may come from different trades.
+    """
     return trades.market_summary(read_table(spark, sf_dir, "trades"))
 
 
 def volume_by_exchange_side(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The traded size per exchange and side."""
+    """The traded size per exchange and side.
+
+    This is the data of the volume breakdown chart. Sizes are added in base units over all symbols.
+    Odd and missing sides get rows of their own, so that nothing is hidden.
+    """
     return trades.volumes(read_table(spark, sf_dir, "trades")).drop("num_ticks")
 
 
 def rollup_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mean size, price and value overall, per symbol, and per symbol and exchange."""
+    """Mean size, price and value overall, per symbol, and per symbol and exchange.
+
+    The rows form a tree for a table that can be folded open, with ``depth`` 0 at its root. Every
+    mean is taken over the trades themselves, not over the means below it.
+    """
     return trades.rollup_averages(read_table(spark, sf_dir, "trades"), ["symbol", "exchange"])
 
 
 def trailing_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """At every sell, the size-weighted price of its symbol's last hundred sells."""
+    """At every sell, the size-weighted price of its symbol's last hundred sells.
+
+    It shows what sellers have lately been getting, on any exchange. ``sell_no`` counts a symbol's
+    sells by time and offset. The first ninety-nine average what there is, and a window without any
+    size has no price.
+    """
     sells = read_table(spark, sf_dir, "trades").where(F.col("side") == "sell")
     return trades.trailing_vwap(sells).select(
         "symbol", F.col("trade_no").alias("sell_no"), "seq", "ts", "average_price"
@@ -95,7 +155,11 @@ def trailing_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def closed_bin_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five-second totals of the stored trades, without the bin still open at the as-of time."""
+    """Five-second totals of the stored trades, without the bin still open at the as-of time.
+
+    This is the batch counterpart of ``publish_closed_bins``. The bin of the last trade to arrive,
+    and any after it, are held back unless the clock is more than a bin past its start.
+    """
     stored = read_table(spark, sf_dir, "trades")
     last = stored.agg(floor_time(F.max_by("ts", "seq"), "5 seconds").alias("last_bin"))
     bins = joins.attach_scalar(trades.bin_totals(stored).drop("seq_last"), last)
@@ -103,7 +167,11 @@ def closed_bin_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def last_trade_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How the table of each market's last trade has changed over the last hour."""
+    """How the table of each market's last trade has changed over the last hour.
+
+    A client that holds the older table can catch up from these rows: a market that traded has its
+    old row 'removed' and its new one 'added'. Markets without news have no row.
+    """
     stored = read_table(spark, sf_dir, "trades")
     earlier = stored.where(F.col("ts") < instant(AS_OF) - duration("60 minutes"))
     return changes.differences(ordering.last_by(earlier, MARKET), ordering.last_by(stored, MARKET))

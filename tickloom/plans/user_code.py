@@ -67,7 +67,11 @@ def trade_progress(trades: KeyedTable, books: KeyedTable) -> KeyedTable:
 
 
 def user_scalar_column(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every trade's signed value, computed by a rule that a formula calls by name."""
+    """Every trade's signed value, computed by a rule that a formula calls by name.
+
+    It shows how to add a column from your own Python: the rule works on pandas Series, declares its
+    result type, and can then be used in formulas and SQL like a built-in function.
+    """
     user_code.pandas_column(spark, "signed_notional", signed_notional, "double")
     return read_table(spark, sf_dir, "trades").selectExpr(
         "seq", "symbol", "side", "signed_notional(side, price, size) AS signed_notional"
@@ -75,19 +79,31 @@ def user_scalar_column(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def user_struct_column(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A profile of every book's bids, computed by a rule that returns four values at once."""
+    """A profile of every book's bids, computed by a rule that returns four values at once.
+
+    It shows how your own Python can take a list column and give a struct. The rule works on Arrow
+    arrays, so that deep books do not become millions of Python objects.
+    """
     profile = user_code.arrow_column(spark, "bid_profile", bid_profile, BID_PROFILE)
     books = read_table(spark, sf_dir, "books").withColumn("profile", profile("bid"))
     return books.select("seq", "symbol", "profile.*")
 
 
 def user_table_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The asset movements behind every trade, from a rule that turns one row into several."""
+    """The asset movements behind every trade, from a rule that turns one row into several.
+
+    It shows how your own Python can change the number of rows. A buy adds base asset and spends
+    quote asset, and a sell does the reverse; trades with an unclear side or symbol give no rows.
+    """
     trades = read_table(spark, sf_dir, "trades").drop("ts", "trade_id")
     return user_code.expand_rows(trades, asset_legs, ASSET_LEGS)
 
 
 def per_symbol_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each symbol's progress in trades and books, from a rule written for a single symbol."""
+    """Each symbol's progress in trades and books, from a rule written for a single symbol.
+
+    It shows how to think about one symbol and get all of them. The rule's steps become Spark
+    operations on the whole tables, so that no symbol has to fit into a task.
+    """
     tables = [read_table(spark, sf_dir, name) for name in ("trades", "books")]
     return transform_by_key(trade_progress, ["symbol"], *tables)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets each task cut a symbol down to its newest 5,000 trades before the shuffle, not after it.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     # Recording a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch of a streaming job runs several queries, whose generated code should stay compiled.

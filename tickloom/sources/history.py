@@ -1,8 +1,10 @@
 """The stored history of trades and books: catalog tables partitioned by month."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from itertools import batched
 from typing import Any, Self
 from urllib.parse import unquote
 
@@ -19,19 +21,27 @@ from tickloom.functions.times import (
     month_key,
     to_epoch_nanos,
 )
+from tickloom.operators import candles, trades
 from tickloom.operators.quality import without_copies
+from tickloom.sources.tables import stream_files
 from tickloom.storage import Journal, Location
 
+logger = logging.getLogger(__name__)
+
 Segment = tuple[int, str]
+SEGMENTS_PER_STATEMENT = 500
 
 
 class History:
     """A managed Parquet table whose months consist of *segments*, one per delivery.
 
     Writing a segment again replaces it, which makes a repeated batch harmless. Maintenance writes
-    a new segment and has the catalog drop the old ones. A journal hides whichever of the two is not
-    valid meanwhile, so the exchange is one step for ``read``, and a stopped run loses nothing.
-    Maintenance may run beside ingestion, but not beside other maintenance.
+    a new segment and *retires* the old ones. A journal hides whichever of the two is not valid, so
+    the exchange is one step for ``read``, and a stopped run loses nothing. Maintenance may run
+    beside ingestion, but not beside other maintenance.
+
+    A retired segment is removed from storage at once if this object wrote it. The files of other
+    runs are never removed here: they stay hidden until their owner runs ``purge_statements``.
 
     Opening a history creates its table and database if they are missing, and keeps them otherwise.
     """
@@ -48,6 +58,7 @@ class History:
         home = unquote(spark.catalog.getDatabase(database).locationUri)
         self.files = Location(spark, home) / f"{table}.segments"
         self._journal = Journal(self.files / "_hidden")
+        self._written: set[str] = set()
         if not spark.catalog.tableExists(self.name):
             self._create()
 
@@ -56,6 +67,7 @@ class History:
         missing = {name: v for name, v in self._defaults().items() if name not in rows.columns}
         place = {"ts_month": month_key("ts"), "segment": F.lit(segment)}
         filed = rows.withColumns(missing | place).select(self.spark.table(self.name).columns)
+        self._written.add(segment)
         filed.sortWithinPartitions("ts_month", "segment", *self.sort_by).write.insertInto(
             self.name, overwrite=True
         )
@@ -72,12 +84,29 @@ class History:
             rows = rows.where((F.col("ts_month") <= _month(end)) & (F.col("ts") < end))
         return rows.drop("segment")
 
+    def newest_months(self, are_enough: Callable[[DataFrame], bool]) -> DataFrame:
+        """The rows of the newest 1, 2, 4, ... months: the first of these that ``are_enough``."""
+        rows = self.read()
+        months = sorted({month for month, _ in self._segments()})
+        span = 1
+        while span < len(months):
+            newest = rows.where(F.col("ts_month") >= months[-span])
+            if are_enough(newest):
+                return newest
+            span *= 2
+        return rows
+
+    def stream(self, **options: str) -> DataFrame:
+        """The rows as they are stored. Those that maintenance rewrites come a second time."""
+        options = {"ignoreMissingFiles": "true", **options}
+        return stream_files(self.spark, self.files.path, self.columns, **options)
+
     def expire(self, as_of: Instant | None = None, lifetime: Duration = "1 hour") -> Self:
         """Remove the rows whose lifetime has run out by the as-of time.
 
-        Wholly expired segments are dropped, and only those that straddle the limit are rewritten.
+        Wholly expired segments are retired, and only those that straddle the limit are rewritten.
         """
-        self._drop_hidden()
+        self._tidy()
         as_of = instant(as_of)
         expired = expiry_time("ts", lifetime) <= as_of
         last_month = _month(as_of - duration(lifetime) + duration("1 second"))
@@ -101,14 +130,17 @@ class History:
         Each becomes a single segment that is sorted across its files. ``change`` may drop or merge
         rows but not move them to a month without any.
         """
-        self._drop_hidden()
-        rows = self._visible()
+        self._tidy()
+        segments = self._segments()
         if since is not None:
-            rows = rows.where(F.col("ts_month") >= _month(instant(since)))
-        segments = [tuple(row) for row in rows.select("ts_month", "segment").distinct().collect()]
-        changed = change(rows.where(_in_segments(segments)).drop("segment"))
+            segments = [segment for segment in segments if segment[0] >= _month(instant(since))]
+        changed = change(self._visible().where(_in_segments(segments)).drop("segment"))
         return self._exchange(segments, changed.repartitionByRange("ts_month", *self.sort_by))
 
+    def purge_statements(self) -> list[str]:
+        """The SQL with which the table's owner can free the storage of retired segments."""
+        return _drop_statements(self.name, self._hidden())
+
     def _create(self) -> None:
         # A catalog without a metastore forgets its tables at exit, and refuses to create one whose
         # default folder holds files. So they lie beside that folder, and are taken up again here.
@@ -126,14 +158,20 @@ class History:
         return {"ts_ns": to_epoch_nanos("ts")}
 
     def _exchange(self, old: Sequence[Segment], rows: DataFrame) -> Self:
+        """Write ``rows`` as a hidden segment, then show it and hide ``old`` in one journal entry."""
         if old:
-            segment = f"rewrite-{uuid.uuid4().hex}"
-            self._hide([(month, segment) for month in {month for month, _ in old}])
-            self.append(rows, segment)
-            self._hide(old)
-            self._drop_hidden()
+            retired, new = self._hidden(), f"rewrite-{uuid.uuid4().hex}"
+            self._hide([*retired, *{(month, new) for month, _ in old}])
+            self.append(rows, new)
+            self._hide([*retired, *old])
+            self._tidy()
         return self
 
+    def _segments(self) -> list[Segment]:
+        """The valid segments, from the catalog alone."""
+        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
+        return sorted({_segment_at(path) for (path,) in partitions} - set(self._hidden()))
+
     def _visible(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).where(~_in_segments(self._hidden()))
@@ -144,15 +182,19 @@ class History:
     def _hide(self, segments: Sequence[Segment]) -> None:
         self._journal.write((self._journal.newest() or 0) + 1, {"hidden": segments})
 
-    def _drop_hidden(self) -> None:
-        if hidden := self._hidden():
-            specs = ", ".join(
-                f"PARTITION (ts_month = {month:d}, segment = :segment_{place})"
-                for place, (month, _) in enumerate(hidden)
-            )
-            names = {f"segment_{place}": name for place, (_, name) in enumerate(hidden)}
-            self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {specs}", **names)
-            self._hide([])
+    def _tidy(self) -> None:
+        """Drop the hidden segments that this object wrote, and forget all that are gone."""
+        hidden = self._hidden()
+        own = [(month, name) for month, name in hidden if name in self._written]
+        for statement in _drop_statements(self.name, own):
+            self.spark.sql(statement)
+        folders = {f"ts_month={month}" for month, _ in hidden}
+        paths = [f"{folder}/{name}" for folder in folders for name in (self.files / folder).names()]
+        remaining = sorted(set(hidden) & set(map(_segment_at, paths)))
+        if len(remaining) < len(hidden):
+            self._hide(remaining)
+        if remaining:
+            logger.info("%s: %d retired segments await a purge", self.name, len(remaining))
 
     def _sql(self, statement: str, **values: str) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name, **values})
@@ -168,6 +210,23 @@ class TradeHistory(History):
         """Fold the copies left by redelivery and resending into the first row of each trade."""
         return self.rewrite(without_copies, since)
 
+    def latest_ticks(self, symbols: Sequence[str], count: int = 10_000) -> DataFrame:
+        """``trades.latest_ticks`` of the history, from no more months than it takes."""
+        is_chosen = F.col("symbol").isin(*symbols)
+        newest = self.newest_months(lambda rows: rows.where(is_chosen).count() >= count)
+        return trades.latest_ticks(newest.select(*schemas.TRADE_COLUMNS), symbols, count)
+
+    def latest_candles(
+        self, symbols: Sequence[str], count: int = 100, width: Duration = "5 minutes"
+    ) -> DataFrame:
+        """``candles.latest_candles`` of the history, from no more months than it takes."""
+        # The oldest bin that is read may have begun in the month before, so its candles are spare.
+        needed = abs(count) + len(symbols)
+        newest = self.newest_months(
+            lambda rows: candles.latest_candles(rows, symbols, needed, width).count() == needed
+        )
+        return candles.latest_candles(newest, symbols, count, width)
+
     def _defaults(self) -> dict[str, Column]:
         return {**super()._defaults(), "copies": F.lit(1)}
 
@@ -198,3 +257,21 @@ def _month(moment: datetime) -> int:
 def _in_segments(segments: Sequence[Segment]) -> Column:
     label = F.concat_ws("/", "ts_month", "segment")
     return label.isin([f"{month}/{name}" for month, name in segments])
+
+
+def _segment_at(path: str) -> Segment:
+    """The segment that lies at ``ts_month=.../segment=...``."""
+    month, name = (unquote(folder.partition("=")[2]) for folder in path.split("/"))
+    return int(month), name
+
+
+def _drop_statements(table: str, segments: Sequence[Segment]) -> list[str]:
+    def partition(segment: Segment) -> str:
+        month, name = segment
+        escaped = name.replace("\\", "\\\\").replace("'", "\\'")
+        return f"PARTITION (ts_month = {month:d}, segment = '{escaped}')"
+
+    return [
+        f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(partition, some))}"
+        for some in batched(segments, SEGMENTS_PER_STATEMENT)
+    ]

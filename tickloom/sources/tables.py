@@ -43,10 +43,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, **options: str) ->
 
 
 def _spread_messages(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a message log that is too small for Spark to split but costly to parse."""
-    if "payload" not in rows.columns:
+    """Deal out a file of messages that is too small for Spark to split but costly to parse."""
+    size = Location(rows.sparkSession, path).file_size() if "payload" in rows.columns else None
+    if size is None:
         return rows
-    size = Location(rows.sparkSession, path).size()
     tasks = min(size // PARSE_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, "seq") if tasks > 1 + 2 * size // SCAN_TASK_BYTES else rows
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,21 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def uri(self) -> str:
         """The absolute address, with the file system's scheme."""
         return self._system.makeQualified(self._handle).toUri().toASCIIString()
@@ -33,15 +44,19 @@ class Location:
         if not self._system.mkdirs(self._handle):
             raise OSError(f"cannot create {self.path}")
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._handle).getLength()
+    def file_size(self) -> int | None:
+        """The bytes in this file; None if it is a folder."""
+        status = self._system.getFileStatus(self._handle)
+        return status.getLen() if status.isFile() else None
 
     def names(self) -> list[str]:
         """The names in this folder; none if it is missing."""
-        if not self.exists():
+        if not self.exists() or not (entries := self._system.listStatus(self._handle)):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._handle)]
+        # A call per entry is slow for long listings, so they leave the JVM as "{path,path,...}".
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

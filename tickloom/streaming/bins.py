@@ -41,16 +41,21 @@ class ClosedBins(StreamJob):
         self._bins = self._table("bins", f"{_TOTALS}, seq_last bigint", part)
         self._clock = Journal(Location(spark, self.folder) / "clock")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Broken messages move the clock too, so they stay, without a time and so without a bin.
+        ts = F.when(F.isnull("reason"), F.col("ts")).alias("ts")
+        return wire.decode_trades(stream).select("seq", "broker_ts", ts, "size")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        notes = self._bins.notes()
-        clock = F.greatest(F.max(F.unix_micros("broker_ts")), F.lit(notes.get("clock")))
-        notes["clock"] = batch.agg(clock).first()[0]
-        with cached(trades.bin_totals(sound(wire.decode_trades(batch)), self.width)) as bins:
-            last = bins.agg(F.max("seq_last"), F.max_by(F.unix_micros("ts_bin"), "seq_last"))
-            last_seq, last_bin = last.first()
-            if last_seq is not None and last_seq >= notes.get("last_seq", last_seq):
-                notes |= {"last_seq": last_seq, "last_bin": last_bin}
-            self._bins.merge(bins, batch_id, _merge_totals, notes)
+        notes, is_bin = self._bins.notes(), F.isnotnull("ts_bin")
+        with cached(trades.bin_totals(batch, self.width, heard=F.max("broker_ts"))) as totals:
+            notes["clock"], last = totals.agg(
+                F.greatest(F.max(F.unix_micros("heard")), F.lit(notes.get("clock"))),
+                F.max(F.when(is_bin, F.struct("seq_last", F.unix_micros("ts_bin").alias("start")))),
+            ).first()
+            if last is not None and last.seq_last >= notes.get("last_seq", last.seq_last):
+                notes |= {"last_seq": last.seq_last, "last_bin": last.start}
+            self._bins.merge(totals.where(is_bin), batch_id, _merge_totals, notes)
 
     def advance_clock(self, now: Instant | None = None) -> None:
         """Tell the job what time it is, so that the last bin of an idle source is released."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.functions.payloads import broken, sound
-from tickloom.functions.times import Duration, bin_number
+from tickloom.functions.times import EPOCH, Duration, bin_number, instant
 from tickloom.operators import books, candles
-from tickloom.operators.trades import not_yet_stored
+from tickloom.operators.trades import StoredOffsets
 from tickloom.sources import wire
 from tickloom.sources.history import BookHistory, History, TradeHistory
 from tickloom.sources.logs import FolderTopic
@@ -20,6 +21,8 @@ from tickloom.streaming.publishing import BookFeed, FeedHandler, TradeFeed
 from tickloom.workspace import cached
 
 REJECTED = "seq bigint, broker_ts timestamp, reason string, payload string"
+# How often a job that stores books with a lifetime looks for expired ones.
+EXPIRY_INTERVAL = timedelta(minutes=5)
 
 
 class Ingest(StreamJob):
@@ -62,26 +65,40 @@ class TradeIngest(Ingest):
         already_stored: DataFrame | None = None,
     ) -> None:
         super().__init__(spark, folder, TradeHistory(spark, table), views)
-        self.already_stored = already_stored
+        self._stored = None if already_stored is None else StoredOffsets(already_stored)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return wire.decode_trades(stream)
 
     def _to_store(self, rows: DataFrame) -> DataFrame:
-        return rows if self.already_stored is None else not_yet_stored(rows, self.already_stored)
+        return rows if self._stored is None else self._stored.only_new(rows)
 
 
 class BookIngest(Ingest):
-    """Stores every book snapshot with its offset."""
+    """Stores every book snapshot with its offset and, given a ``lifetime``, expires old ones."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, table: str, views: Sequence[StreamJob] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: str,
+        views: Sequence[StreamJob] = (),
+        lifetime: Duration | None = None,
     ) -> None:
         super().__init__(spark, folder, BookHistory(spark, table), views)
+        self.lifetime = lifetime
+        self._last_expiry = EPOCH
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return wire.decode_books(stream)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        now = instant()
+        if self.lifetime is not None and now - self._last_expiry >= EXPIRY_INTERVAL:
+            self.history.expire(now, self.lifetime)
+            self._last_expiry = now
+
 
 class CandleTable(StreamJob):
     """Keeps candles current from the trade topic. A trade reaches its candle however late it is.
@@ -103,6 +120,7 @@ class CandleTable(StreamJob):
         super().__init__(spark, folder)
         self.width = width
         self.history = history
+        self._stored = None if history is None else StoredOffsets(history)
         self.partials = self._table("candles", candles.PARTIALS, bin_number("ts_bin", part_span))
 
     def start(self, *streams: DataFrame, every: Duration | None = "1 second") -> StreamingQuery:
@@ -115,11 +133,11 @@ class CandleTable(StreamJob):
         return sound(wire.decode_trades(stream)).select(*schemas.TRADE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.history is None:
+        if self._stored is None:
             self._merge(batch, batch_id)
         else:
             with cached(batch):
-                self._merge(not_yet_stored(batch, self.history), batch_id)
+                self._merge(self._stored.only_new(batch), batch_id)
 
     def view(self) -> DataFrame:
         """The candles as they stand."""
@@ -211,9 +229,14 @@ def book_path(
     exchange: str,
     products: DataFrame,
     symbols: Sequence[str] | None = None,
+    lifetime: Duration | None = None,
 ) -> FeedPath:
-    """From raw messages to the book topic, and on to the book history and one-second samples."""
+    """From raw messages to the book topic, and on to the book history and one-second samples.
+
+    A ``lifetime`` limits how long the history keeps a book. Samples never expire.
+    """
     topic = FolderTopic(spark, f"{folder}/topic")
     feed = BookFeed(spark, f"{folder}/feed", topic, exchange, products, symbols)
     summary = BookSamples(spark, f"{folder}/samples")
-    return FeedPath(feed, BookIngest(spark, f"{folder}/ingest", table, [summary]), summary)
+    ingest = BookIngest(spark, f"{folder}/ingest", table, [summary], lifetime)
+    return FeedPath(feed, ingest, summary)

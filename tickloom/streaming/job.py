@@ -1,5 +1,7 @@
 """What all streaming jobs have in common."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -12,6 +14,8 @@ from tickloom.sources.live_table import LiveTable
 from tickloom.sources.logs import AppendLog
 from tickloom.workspace import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie together in one shared folder.
@@ -29,6 +33,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.name = f"{type(self).__name__} in {self.folder}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The work that is declared on the stream itself, such as decoding."""
@@ -42,7 +47,8 @@ class StreamJob(ABC):
         """Run a batch at each interval or, without one, until the present input is used up."""
         writer = (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.queryName(self.name)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_in_scope)
         )
@@ -56,8 +62,10 @@ class StreamJob(ABC):
         return self
 
     def _apply_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with scratch_scope():
             self.apply(batch, batch_id)
+        logger.info("%s: batch %d took %.1f s", self.name, batch_id, time.monotonic() - started)
 
     def _table(self, name: str, schema: str | StructType, part: Column | None = None) -> LiveTable:
         return LiveTable(self.spark, f"{self.folder}/{name}", schema, part)

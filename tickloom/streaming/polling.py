@@ -1,22 +1,34 @@
-"""A batch query that is run again and again."""
+"""Batch queries that are run again and again, for panels that follow a growing history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom import schemas
+from tickloom.functions.times import EPOCH, MICROSECOND
+from tickloom.operators.trades import latest_ticks
 from tickloom.streaming.job import StreamJob
 
 
 class PolledQuery(StreamJob):
     """Replaces the table ``result`` by a fresh run of ``query`` at every trigger.
 
-    Start it without a stream. Readers always see the whole of one run.
+    Start it without a stream. Readers always see the whole of one run. Unless a ``schema`` is
+    given, the query is built once beforehand to find it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, query: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        query: Callable[[], DataFrame],
+        schema: str | None = None,
+    ) -> None:
         super().__init__(spark, folder)
         self.query = query
-        self.result = self._table("result", query().schema)
+        self.result = self._table("result", schema or query().schema)
 
     def prepare(self) -> DataFrame:
         timer = self.spark.readStream.format("rate-micro-batch")
@@ -32,3 +44,36 @@ class PolledQuery(StreamJob):
     def view(self) -> DataFrame:
         """The result of the last run."""
         return self.result.read()
+
+
+class LatestTicks(PolledQuery):
+    """Keeps the newest ``count`` trades of some symbols, polled from a history.
+
+    ``read_history`` gives the trades from a time on, or all for None, as ``History.read`` does. A
+    refresh reads back only to the oldest tick on show, so its cost does not grow with the history.
+    Only if that gives too few trades, as it may after a compaction, is the whole history read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_history: Callable[[datetime | None], DataFrame],
+        symbols: Sequence[str],
+        count: int = 1000,
+    ) -> None:
+        super().__init__(spark, folder, self._newest, f"row_no bigint, {schemas.TRADES}")
+        self.read_history = read_history
+        self.symbols = symbols
+        self.count = count
+
+    def _newest(self) -> DataFrame:
+        if (oldest := self._oldest_on_show()) is not None:
+            recent = self.read_history(oldest).where(F.col("symbol").isin(*self.symbols))
+            if recent.count() >= self.count:
+                return latest_ticks(recent, self.symbols, self.count)
+        return latest_ticks(self.read_history(None), self.symbols, self.count)
+
+    def _oldest_on_show(self) -> datetime | None:
+        first = self.view().where(F.col("row_no") == 1).select(F.unix_micros("ts")).first()
+        return None if first is None else EPOCH + first[0] * MICROSECOND

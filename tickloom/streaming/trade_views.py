@@ -25,7 +25,9 @@ class TradeView(StreamJob):
 class LastArrivals(TradeView):
     """The last ``count`` trades of every key to arrive. Idle keys keep theirs for ever."""
 
-    def __init__(self, spark: SparkSession, folder: str, count: int, by: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, count: int = 30, by: Sequence[str] = ("symbol",)
+    ) -> None:
         super().__init__(spark, folder)
         self.count = count
         self.by = by
