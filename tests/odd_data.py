@@ -12,6 +12,7 @@ SYMBOLS = ["BTC-USD"] * 4 + ["ETH-USD", "ETH-USD", "btc-usd", "KRØNA-EUR"]
 EXCHANGES = ["NORTHPIER", "NORTHPIER", "TIDEGATE"]
 SIDES = ["buy", "buy", "sell", "sell", "sell", "BUY", None]
 DAY = 86_400
+STRANGE_SYMBOLS = ["", " ", "007", "a/b=c", 'q"\\,{x}', "\U0001f600-USD", "\uffee-USD", "BTC-USD"]
 
 
 def _damage(random: Random, row: dict) -> dict:
@@ -164,3 +165,46 @@ def odd_rows(seed: int) -> dict[str, list]:
         "products": list(zip(range(len(ids)), ids, increments)),
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+
+
+def extreme_rows(seed: int) -> dict[str, list]:
+    """The odd rows, and more that go as far as the schemas allow.
+
+    These have offsets near both ends of their type, times years apart, negative numbers and strange
+    symbols. A large share of each table is copies of one row, or falls on one instant.
+    """
+    random, tables = Random(seed), odd_rows(seed)
+
+    def far_offsets(first: int) -> list[int]:
+        return [sign * (2**62 + first + n) for n in range(40) for sign in (1, -1)]
+
+    def moment() -> int:
+        return random.choice([0, -20, -3600, -3599, DAY // 2, 400 * DAY, -900 * DAY])
+
+    def market() -> dict:
+        return {"symbol": random.choice(STRANGE_SYMBOLS), "exchange": random.choice(["", "Ñ"])}
+
+    def strange_trade(seq: int) -> dict:
+        price, size = random.choice([-5.0, 1e-8, 3.0, 1e9]), random.choice([-2.0, 0.0, 0.5, 2.0])
+        side, trade_id = random.choice(["", *SIDES]), random.choice([None, -1, 2**63 - 1])
+        return trade(seq, moment(), price, size, side=side, trade_id=trade_id, **market())
+
+    def strange_book(seq: int, *more: None) -> dict:
+        def side() -> list[tuple]:
+            prices = random.sample([-3.0, 0.0, 1e-8, 50.0, 100.0, 1e6, *more], random.randrange(6))
+            return [(price, random.choice([-1.0, 0.0, 2.0, 5000.0, *more])) for price in prices]
+
+        return book(seq, moment(), side(), side(), **market())
+
+    tables["trades"] += map(strange_trade, far_offsets(0))
+    tables["trades"] += [trade(5000, -50, side="sell")] * 400
+    tables["trades"] += [trade(6000 + n, -7, 100.0 + n % 5, side="sell") for n in range(400)]
+    tables["books"] += [strange_book(seq, None) for seq in far_offsets(0)] + [book(5000, -50)] * 150
+    tables["trade_topic"] += [message(strange_trade(seq), seq % 99) for seq in far_offsets(20)]
+    tables["trade_topic"] += [message(trade(7000 + n, 3, trade_id=1)) for n in range(300)]
+    tables["book_topic"] += [message(strange_book(seq), 0) for seq in far_offsets(0)]
+    for name in ("feed_messages", "order_messages"):
+        repeated = next(row for row in tables[name] if '"BTC-USD"' in (row["payload"] or ""))
+        tables[name] = [{**row, "seq": row["seq"] - 700} for row in tables[name]]
+        tables[name] += [{**repeated, "seq": 2**63 - 1 - n} for n in range(250)]
+    return tables

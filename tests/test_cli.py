@@ -158,6 +158,7 @@ def test_trades_from_raw_messages_to_the_dashboard(result_of, subscription, odd_
     assert sorted(values_of(shown, "seq")) == sorted(values_of(stored, "seq")) != []
 
 
+@pytest.mark.slow
 def test_history_outlives_the_process_that_stored_it(subscription, odd_tables, tmp_path):
     def run_in_new_process(*arguments):
         settings = [f"spark.sql.warehouse.dir={tmp_path}/tables", "spark.sql.shuffle.partitions=2"]

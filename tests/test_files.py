@@ -1,6 +1,8 @@
 import csv
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import load
@@ -46,6 +48,13 @@ def test_a_missing_path_is_a_clear_error(spark, tmp_path):
         files.load_csv(spark, f"{tmp_path}/nowhere")
 
 
+def test_timestamps_stored_in_nanoseconds_are_read(spark, tmp_path):
+    times, path = [at(1e-6), None], f"{tmp_path}/export.parquet"
+    pq.write_table(pa.table({"ts": pa.array(times, pa.timestamp("ns", "UTC"))}), path)
+    loaded = files.load_parquet(spark, path, "ts timestamp", in_nanos=["ts"])
+    assert values_of(loaded, "ts") == times
+
+
 def test_replacing_a_partition_leaves_the_files_and_spelling_of_the_others(spark, tmp_path):
     symbols = ["007", "a/b=c", "btc-usd", " Ø%20", "BTC-USD"]
     folder = files.PartitionedFolder(spark, str(tmp_path), schemas.TRADES)

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from unittest.mock import patch
 
@@ -40,6 +41,12 @@ def test_a_segment_written_twice_is_stored_once_and_reopening_keeps_it(spark, tr
     assert sorted(values_of(TradeHistory(spark, trades.name).read(), "seq")) == [1, 1, 2, 3, 4, 9]
 
 
+def test_syncing_finds_a_segment_that_another_process_wrote(trades):
+    march = data_files(trades)[-1].parent
+    shutil.copytree(march, march.with_name("segment=elsewhere"))
+    assert values_of(trades.sync().read(since="2024-03-01"), "seq") == [3, 3]
+
+
 def test_files_are_sorted_by_symbol_and_time(spark, odd_tables):
     history = TradeHistory(spark, scratch_table(spark, "trades"))
     shuffled = read_table(spark, odd_tables, "trades")

@@ -2,7 +2,9 @@
 
 import json
 import time
+from datetime import timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -156,13 +158,29 @@ def test_latest_ticks_read_back_only_as_far_as_they_must(spark, folder):
     assert refreshed() == [3, 5] and reads[2:] == [at(3.5), None]
 
 
-def test_stored_books_expire_while_their_job_runs(spark, send, folder):
+def test_stored_books_expire_while_their_job_runs(spark, send, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "EXPIRY_INTERVAL", timedelta(0))
     job = ingest.BookIngest(spark, folder, scratch_table(spark, "books"), lifetime="1 hour")
     job.catch_up(send(book(1, 0), book(2, 0, ts=instant())))
-    assert values_of(spark.table(job.history.name), "seq") == [2]
+    job.catch_up(send(book(3, 0, ts=instant())))
+    assert sorted(values_of(spark.table(job.history.name), "seq")) == [2, 3]
     assert job.history.purge_statements() == []
 
 
+def test_expiry_does_not_double_a_batch_that_is_run_again(spark, send, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "instant", lambda: at(0))
+    table, stream = scratch_table(spark, "books"), send(book(1, -7200), book(2, 0))
+
+    def run():
+        return ingest.BookIngest(spark, folder, table, lifetime="1 hour").catch_up(stream)
+
+    for _ in range(2):
+        with patch.object(AppendLog, "append", side_effect=RuntimeError("staged crash")):
+            with pytest.raises(StreamingQueryException, match="staged crash"):
+                run()
+    assert values_of(run().history.read(), "seq") == [2]
+
+
 def test_all_stages_of_a_path_run_side_by_side(spark, send, folder):
     def match(seq, **fields):
         row = raw(seq, type="match", trade_id=seq, side="buy", price="5", size="2", **fields)

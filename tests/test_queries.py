@@ -8,6 +8,8 @@ from tests.brute_force import REPLAYS, expected_rows
 from tests.helpers import assert_same_rows, physical_plan, statement_beside
 from tickloom.plans.catalog import ready_made_queries
 
+pytestmark = pytest.mark.slow
+
 EXACT = {
     name: query
     for name, query in ready_made_queries().items()

@@ -29,6 +29,8 @@ from tickloom.streaming.quoting import QuotedTrades
 from tickloom.streaming.stitching import StitchedTrades, last_arrivals
 from tickloom.workspace import scratch_table
 
+pytestmark = pytest.mark.slow
+
 DELIVERIES = 3
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickloom import schemas
 from tickloom.cli.options import SCHEDULE, VIEWS, Call, Commands
-from tickloom.functions.times import Duration, duration, instant
+from tickloom.functions.times import Duration, Instant, duration, instant
 from tickloom.operators.trades import tick_counts
 from tickloom.sources.tables import stream_files
 from tickloom.streaming.book_views import NestedLadder
@@ -95,7 +95,11 @@ def backfill_candles(call: Call) -> None:
 @commands.taking("--symbols", "--ticks", "--database", *SCHEDULE, "--out")
 def poll_ticks(call: Call) -> DataFrame:
     """Keep a table of the newest stored trades by polling the history; show it when stopping."""
-    job = LatestTicks(call.spark, call.folder, call.stored_trades, call.symbols, call.ticks)
+
+    def read_history(since: Instant | None) -> DataFrame:
+        return call.trade_history.sync().read(since)
+
+    job = LatestTicks(call.spark, call.folder, read_history, call.symbols, call.ticks)
     if call.once:
         job.refresh()
     else:

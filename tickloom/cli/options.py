@@ -64,6 +64,7 @@ OPTIONS = {
     "--database": {"default": "market", "help": "where the tables 'trades' and 'books' are"},
     "--storage": {**_PAIRS, "help": "a Hadoop setting for this read, such as an S3 region"},
     "--schema": {"default": schemas.CHAIN_TRANSACTIONS, "help": "DDL; by default that of a ledger"},
+    "--in-nanos": {"nargs": "+", "default": [], "help": "timestamps stored in nanoseconds"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing its head"},
     # Which rows
     "--exchange": {"required": True},

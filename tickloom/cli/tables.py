@@ -33,10 +33,10 @@ def query(call: Call) -> DataFrame:
     return ready_made_queries()[call.name](call.spark, call.data)
 
 
-@commands.taking("path", "--schema", "--storage", "--out")
+@commands.taking("path", "--schema", "--storage", "--in-nanos", "--out")
 def load_parquet(call: Call) -> DataFrame:
     """Read the declared columns of an outside Parquet file."""
-    return files.load_parquet(call.spark, call.path, call.schema, dict(call.storage))
+    return files.load_parquet(call.spark, call.path, call.schema, dict(call.storage), call.in_nanos)
 
 
 @commands.taking("path", "--out")

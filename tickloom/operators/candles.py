@@ -83,11 +83,18 @@ def closes(trades: DataFrame, width: Duration) -> DataFrame:
 def partial_candles(
     trades: DataFrame, width: Duration = "1 minute", by: Sequence[str] = ("symbol",)
 ) -> DataFrame:
-    """Candles in a form that can be merged with those of other trades, in any order.
+    """One partial candle per key and bin."""
+    return merge_partials(unmerged_partials(trades, width, by), width, by)
+
+
+def unmerged_partials(
+    trades: DataFrame, width: Duration = "1 minute", by: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Partial candles, now and then several per key and bin, made without sorting the trades.
 
     A side that is neither 'buy' nor 'sell' counts in the total volume only.
     """
-    pieces = (
+    return (
         with_rank_in_era(trades)
         .groupBy(*by, floor_time("ts", width).alias("ts_bin"), *ERA)
         .agg(
@@ -105,7 +112,6 @@ def partial_candles(
             F.sum(_size_where(F.col("side") == "sell")).alias("volume_sells"),
         )
     )
-    return merge_partials(pieces, width, by)
 
 
 def merge_partials(

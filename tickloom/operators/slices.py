@@ -37,10 +37,14 @@ DEFAULT_SLICE_ROWS = 25_000
 # Fewer slices than this would not repay the passes for sampling and summarising.
 MIN_SLICES = 6
 
+# Slices are dealt to partitions by hash, so an even load needs several for each. Every task carries
+# all cuts, though, which is free for the first hundred and slow for tens of thousands.
+FREE_SLICES = 96
+SLICES_PER_PARTITION = 4
+
 # These bound the sample that is collected and the summaries that are broadcast.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
-SLICES_PER_PARTITION = 16
 
 _TIEBREAK = "_tiebreak"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -94,11 +98,14 @@ class Slices:
         """The summaries of one key, in the order of their slices."""
         return Window.partitionBy(*self.by).orderBy(SLICE)
 
+    @property
+    def _next_cut(self) -> Column:
+        return F.get(self.cuts, F.col(SLICE))
+
     def continuing(self) -> DataFrame:
         """Of every slice, the rows of the one key that goes on in the next slice."""
-        next_cut = F.get(self.cuts, F.col(SLICE))
-        same_key = [next_cut[key].eqNullSafe(F.col(key)) for key in self.by]
-        return self.rows.where(_all([next_cut.isNotNull(), *same_key]))
+        same_key = [self._next_cut[key].eqNullSafe(F.col(key)) for key in self.by]
+        return self.rows.where(_all([self._next_cut.isNotNull(), *same_key]))
 
     def cut_keys(self) -> DataFrame:
         """One row per cut, with the slice that it ends and the key that it divides."""
@@ -111,11 +118,12 @@ class Slices:
 
         For that, each group is given a further row of nulls, which the aggregates must ignore.
         """
-        return (
+        summaries = (
             continuing.unionByName(self.cut_keys(), allowMissingColumns=True)
-            .groupBy(SLICE, *self.by)
+            .groupBy(SLICE)
             .agg(*[value.alias(name) for name, value in aggregates.items()])
         )
+        return summaries.withColumns({key: self._next_cut[key] for key in self.by})
 
     def hand_on(self, rows: DataFrame, summaries: DataFrame, **carried: Column) -> DataFrame:
         """Give ``rows`` the values that the summary of the slice before holds for their key."""
@@ -145,7 +153,7 @@ def _all(conditions: Sequence[Column]) -> Column:
 def _slice_count(rows: DataFrame, work: int) -> int:
     conf = rows.sparkSession.conf
     wanted = math.ceil(work / int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
-    useful = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    useful = FREE_SLICES + SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(wanted, useful, MAX_SLICES))
 
 
@@ -155,11 +163,13 @@ def _cut_points(
     """Evenly spaced rows, sorted and as JSON, of the keys that fill more than one slice."""
     step = max(1, min(SAMPLES_PER_SLICE, int(slice_rows)))
     names = [column_name(key) for key in by + order_by]
+    # The limit is twice the largest expected sample. It comes before the sort, as Spark would
+    # otherwise merge the tasks' sorted samples one by one, which is slow with many tasks.
     sample = (
         rows.select(*names)
         .sample(min(1.0, step / slice_rows), seed=0)
-        .orderBy(*sort_columns(by + order_by))
         .limit(2 * MAX_SLICES * step)
+        .orderBy(*sort_columns(by + order_by))
         .select(F.xxhash64(F.lit(0), *by), F.to_json(F.struct(*names), _EXACT_JSON))
     )
     points = sample.collect()[::step]

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -20,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tickloom.functions.payloads import number_from_text
-from tickloom.functions.times import from_iso_time
+from tickloom.functions.times import from_epoch_nanos, from_iso_time
 from tickloom.sources.tables import stream_files
 from tickloom.storage import Location
 
@@ -41,15 +42,22 @@ def _reading(path: str) -> Iterator[None]:
 
 
 def load_parquet(
-    spark: SparkSession, path: str, schema: str, storage_options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    storage_options: Mapping[str, str] | None = None,
+    in_nanos: Collection[str] = (),
 ) -> DataFrame:
     """The declared columns of a Parquet file or folder, matched by name.
 
     ``storage_options`` are Hadoop settings for this read alone, such as the region and the
-    credentials provider of an ``s3a://`` path.
+    credentials provider of an ``s3a://`` path. ``in_nanos`` names timestamps that are stored in
+    nanoseconds, as pandas writes them; Spark refuses those, so they are read as numbers.
     """
+    stored = _retyped(StructType.fromDDL(schema), in_nanos, LongType())
     with _reading(path):
-        return spark.read.schema(schema).options(**(storage_options or {})).parquet(path)
+        rows = spark.read.schema(stored).options(**(storage_options or {})).parquet(path)
+    return rows.withColumns({name: from_epoch_nanos(name) for name in in_nanos})
 
 
 def load_csv(
@@ -62,12 +70,14 @@ def load_csv(
     reader = spark.read.options(**{**_CSV_DIALECT, **options})
     with _reading(path):
         rows = reader.csv(path, inferSchema=True)
-    schema = StructType(
-        [StructField(f.name, StringType()) if f.name in text_columns else f for f in rows.schema]
-    )
+    schema = _retyped(rows.schema, text_columns, StringType())
     return rows if schema == rows.schema else reader.csv(path, schema)
 
 
+def _retyped(schema: StructType, names: Collection[str], data_type: DataType) -> StructType:
+    return StructType([StructField(f.name, data_type) if f.name in names else f for f in schema])
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Bring inferred columns into a wanted schema. What is absent or does not fit becomes null.
 

@@ -84,6 +84,15 @@ class History:
             rows = rows.where((F.col("ts_month") <= _month(end)) & (F.col("ts") < end))
         return rows.drop("segment")
 
+    def sync(self) -> Self:
+        """Take note of the segments that other processes have added or dropped.
+
+        That is needed only without a metastore, where every process has a catalog of its own.
+        """
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            self._sql("MSCK REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS")
+        return self
+
     def newest_months(self, are_enough: Callable[[DataFrame], bool]) -> DataFrame:
         """The rows of the newest 1, 2, 4, ... months: the first of these that ``are_enough``."""
         rows = self.read()
@@ -158,7 +167,7 @@ class History:
         return {"ts_ns": to_epoch_nanos("ts")}
 
     def _exchange(self, old: Sequence[Segment], rows: DataFrame) -> Self:
-        """Write ``rows`` as a hidden segment, then show it and hide ``old`` in one journal entry."""
+        """Write ``rows`` as a hidden segment, then show it and hide ``old`` in one step."""
         if old:
             retired, new = self._hidden(), f"rewrite-{uuid.uuid4().hex}"
             self._hide([*retired, *{(month, new) for month, _ in old}])

@@ -82,19 +82,20 @@ class LiveTable:
     ) -> None:
         """Commit ``combine`` of the changes and the stored rows of the parts that they touch.
 
-        The changes must be combined among themselves already.
+        ``combine`` reduces rows of the table's schema to those that are to be stored, for example
+        to the last one per key. It must not matter whether some of them were combined before.
         """
         if self.has(version):
             return
         changes = changes.select(self.schema.names)
         if self.version() is None:
-            self.replace(changes, version, notes=notes)
+            self.replace(combine(changes), version, notes=notes)
         elif self.part is None:
             self.replace(combine(changes.unionByName(self.read())), version, notes=notes)
         else:
-            with cached(changes):
-                touched = self.parts_of(changes)
-                merged = combine(changes.unionByName(self.read(touched)))
+            with cached(combine(changes).select(self.schema.names)) as reduced:
+                touched = self.parts_of(reduced)
+                merged = combine(reduced.unionByName(self.read(touched)))
                 self.replace(merged, version, touched, notes)
 
     def replace(

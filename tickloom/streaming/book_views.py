@@ -20,8 +20,8 @@ class RollingDay(StreamJob):
     """One slot per key and second of the day, holding the last book that arrived for it.
 
     Tomorrow's books take over today's slots, which bounds the view at 86,400 rows per key without
-    any expiry. A slot that no book comes for keeps its old one. Subclasses say what is stored of a
-    book: ``reduce`` runs before the shuffle, and the costlier ``derive`` only on the winners.
+    any expiry. A slot that no book comes for keeps its old one. Subclasses say in ``reduce`` what
+    is stored of a book, and in ``view`` how it is shown.
     """
 
     by: tuple[str, ...] = ("symbol",)
@@ -30,34 +30,31 @@ class RollingDay(StreamJob):
         super().__init__(spark, folder)
         no_books = spark.createDataFrame([], schemas.BOOKS)
         part = F.floor(F.col("ts_cycle") / duration(part_span).total_seconds())
-        self.slots = self._table("slots", self.derive(self._slotted(no_books)).schema, part)
+        self.slots = self._table("slots", self.reduce(_with_slot(no_books)).schema, part)
 
+    @abstractmethod
     def reduce(self, snapshots: DataFrame) -> DataFrame:
-        """Drop what the view does not need of each book."""
-        return snapshots
-
-    def derive(self, samples: DataFrame) -> DataFrame:
-        """Compute the stored columns, one row per book."""
-        return samples
+        """Replace each book's sides by what the view needs of them."""
 
     @abstractmethod
     def view(self) -> DataFrame:
         """The view as it stands."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._slotted(sound(wire.decode_books(stream)).select(*schemas.BOOK_COLUMNS))
+        return _with_slot(sound(wire.decode_books(stream)).select(*schemas.BOOK_COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.merge(self.derive(self._last_arrivals(batch)), batch_id, self._last_arrivals)
-
-    def _slotted(self, snapshots: DataFrame) -> DataFrame:
-        keys = {"ts_bin": floor_time("ts", "1 second"), "ts_cycle": second_of_day("ts")}
-        return self.reduce(snapshots).withColumns(keys)
+        self.slots.merge(self.reduce(batch), batch_id, self._last_arrivals)
 
     def _last_arrivals(self, rows: DataFrame) -> DataFrame:
         return last_by(rows, ["ts_cycle", *self.by], ["seq"])
 
 
+def _with_slot(snapshots: DataFrame) -> DataFrame:
+    keys = {"ts_bin": floor_time("ts", "1 second"), "ts_cycle": second_of_day("ts")}
+    return snapshots.withColumns(keys)
+
+
 class LiveQuotes(RollingDay):
     """A rolling day of top-of-book quotes per symbol, from whichever exchange spoke last."""
 
@@ -102,8 +99,9 @@ class LiveCuratedBooks(RollingDay):
 
     by = schemas.MARKET
 
-    def derive(self, samples: DataFrame) -> DataFrame:
-        return costs.curate(samples)
+    def reduce(self, snapshots: DataFrame) -> DataFrame:
+        # Fills are costly, so they are computed only for the books that win within the batch.
+        return costs.curate(self._last_arrivals(snapshots))
 
     def view(self) -> DataFrame:
         return move_columns(self.slots.read().drop("seq", "ts", "ts_cycle"), front=["ts_bin"])
@@ -131,7 +129,7 @@ class NestedLadder(StreamJob):
 
         with cached(batch):
             self.sides.append(batch, batch_id)
-            self.latest.merge(newest(batch), batch_id, newest)
+            self.latest.merge(batch, batch_id, newest)
 
     def view(self) -> DataFrame:
         """One numbered row per entry, by time and symbol and from the highest price down."""

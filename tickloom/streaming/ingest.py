@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.functions.payloads import broken, sound
-from tickloom.functions.times import EPOCH, Duration, bin_number, instant
+from tickloom.functions.times import EPOCH, Duration, bin_number, floor_time, instant
 from tickloom.operators import books, candles
 from tickloom.operators.trades import StoredOffsets
 from tickloom.sources import wire
@@ -93,11 +93,13 @@ class BookIngest(Ingest):
         return wire.decode_books(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
+        # Expiry goes first. If it rewrote this batch's own segment, a crash and a second run of the
+        # batch would store the surviving books twice.
         now = instant()
         if self.lifetime is not None and now - self._last_expiry >= EXPIRY_INTERVAL:
             self.history.expire(now, self.lifetime)
             self._last_expiry = now
+        super().apply(batch, batch_id)
 
 
 class CandleTable(StreamJob):
@@ -145,7 +147,7 @@ class CandleTable(StreamJob):
 
     def _merge(self, trades: DataFrame, batch_id: int) -> None:
         self.partials.merge(
-            candles.partial_candles(trades, self.width),
+            candles.unmerged_partials(trades, self.width),
             batch_id,
             lambda partials: candles.merge_partials(partials, self.width),
         )
@@ -163,7 +165,8 @@ class BookSamples(StreamJob):
         return sound(wire.decode_books(stream)).select(*schemas.BOOK_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.samples.merge(books.sample(batch), batch_id, books.sample)
+        binned = batch.withColumn("ts_bin", floor_time("ts", "1 second"))
+        self.samples.merge(binned, batch_id, books.sample)
 
     def view(self) -> DataFrame:
         """The samples as they stand."""

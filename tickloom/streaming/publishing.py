@@ -133,7 +133,7 @@ class LatestBookFeed(StreamJob):
         def newest(books: DataFrame) -> DataFrame:
             return last_by(books, schemas.MARKET)
 
-        self.latest.merge(newest(batch), batch_id, newest)
+        self.latest.merge(batch, batch_id, newest)
         identity = [*schemas.MARKET, *schemas.TIME_ORDER]
         changed = self.latest.read().join(self.latest.read(before=batch_id), identity, "left_anti")
         self.topic.publish(wire.encode_latest_books(changed), batch_id)

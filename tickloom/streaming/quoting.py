@@ -54,8 +54,8 @@ class QuotedTrades(StreamJob):
         batch = materialize(batch)
         trades = batch.where(F.isnull("is_quote")).select(*_TRADE_COLUMNS)
         quotes = batch.where("is_quote")
-        self._quotes.merge(self._per_second(quotes), batch_id, self._per_second)
-        self._closing.merge(self._per_part(quotes), batch_id, self._per_part)
+        self._quotes.merge(quotes, batch_id, self._per_second)
+        self._closing.merge(quotes, batch_id, self._per_part)
 
         parts = None
         if self.trades.version() is not None:

@@ -51,7 +51,7 @@ class StitchedTrades(StreamJob):
         with cached(batch):
             earliest = F.least(F.min(F.unix_micros("ts")), F.lit(self.live.notes().get("cut")))
             notes = {"cut": batch.agg(earliest).first()[0]}
-            self.live.merge(self._newest(batch), batch_id, self._newest, notes)
+            self.live.merge(batch, batch_id, self._newest, notes)
         for summarise, table in self._summaries.values():
             table.replace(summarise(self.view()), batch_id)
 

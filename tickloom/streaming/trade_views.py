@@ -34,7 +34,7 @@ class LastArrivals(TradeView):
         self.kept = self._table("kept", schemas.TRADES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.kept.merge(self._newest(batch), batch_id, self._newest)
+        self.kept.merge(batch, batch_id, self._newest)
 
     def view(self) -> DataFrame:
         """The kept trades; ``recency`` is 1 for a key's newest arrival."""
@@ -57,7 +57,8 @@ class LiveVolumes(TradeView):
             sums = [F.sum(name).alias(name) for name in ("volume", "num_ticks")]
             return rows.groupBy("exchange", "side").agg(*sums)
 
-        self.totals.merge(trades.volumes(batch), batch_id, add_up)
+        single_trades = batch.withColumns({"volume": F.col("size"), "num_ticks": F.lit(1)})
+        self.totals.merge(single_trades, batch_id, add_up)
 
     def view(self) -> DataFrame:
         """The totals as they stand."""
@@ -93,8 +94,8 @@ class SellWatch(TradeView):
             return rows.groupBy(*schemas.MARKET).agg(F.sum("num_ticks").alias("num_ticks"), *maxima)
 
         with cached(batch):
-            self._totals.merge(add_up(batch.withColumn("num_ticks", F.lit(1))), batch_id, add_up)
-            self._recent.merge(self._newest(batch), batch_id, self._newest)
+            self._totals.merge(batch.withColumn("num_ticks", F.lit(1)), batch_id, add_up)
+            self._recent.merge(batch, batch_id, self._newest)
         self.panel.replace(self._panel(), batch_id)
 
     def view(self) -> DataFrame:
@@ -172,7 +173,7 @@ class ChangeFeed(TradeView):
         arrivals = materialize(batch)
         if not self._changes.has(batch_id):
             self._extend_log(arrivals, batch_id)
-        self.current.merge(self._newest(arrivals), batch_id, self._newest)
+        self.current.merge(arrivals, batch_id, self._newest)
 
     def view(self, added: bool = True, removed: bool = True) -> DataFrame:
         """The changes so far. Either kind can be switched off."""
