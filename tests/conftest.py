@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import setting, write_tables
+from tests.helpers import QUICK_JVM, setting, write_tables
 from tests.odd_data import odd_rows
 from tickloom.operators.slices import SLICE_ROWS_SETTING
 from tickloom.session import build_session
@@ -15,6 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An odd zone, so that anything that depends on the session's shows.

@@ -20,6 +20,8 @@ from tickloom import schemas
 from tickloom.sources.tables import TABLES, table_path
 
 START = datetime(2024, 2, 29, 12, tzinfo=UTC)
+# The tests run thousands of tiny queries, which the JVM's optimising compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn400m"
 
 
 def at(seconds: float) -> datetime:

@@ -8,7 +8,7 @@ import pytest
 
 import tickloom
 from tests.brute_force import expected_rows
-from tests.helpers import assert_same_rows, at, frame, message, trade, values_of
+from tests.helpers import QUICK_JVM, assert_same_rows, at, frame, message, trade, values_of
 from tickloom import schemas
 from tickloom.cli import COMMANDS, main
 from tickloom.plans import books, ingestion, live, storage, trades
@@ -162,6 +162,7 @@ def test_trades_from_raw_messages_to_the_dashboard(result_of, subscription, odd_
 def test_history_outlives_the_process_that_stored_it(subscription, odd_tables, tmp_path):
     def run_in_new_process(*arguments):
         settings = [f"spark.sql.warehouse.dir={tmp_path}/tables", "spark.sql.shuffle.partitions=2"]
+        settings.append(f"spark.driver.extraJavaOptions={QUICK_JVM}")
         command = [sys.executable, "-m", "tickloom", *[f"--conf={s}" for s in settings], *arguments]
         root = Path(tickloom.__file__).parents[1]
         return subprocess.check_output(command, cwd=root, text=True, timeout=300)

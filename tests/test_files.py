@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, at, trade, trades_of, values_of, wri
 from tickloom import schemas
 from tickloom.plans.storage import load_csv_files
 from tickloom.sources import files
+from tickloom.sources.tables import stream_table
 from tickloom.streaming.ingest import Follower
 
 HEADER = "timestamp,sym,exchange,side,size,price,dollars"
@@ -46,6 +47,8 @@ def test_stray_values_in_uploads_become_null(spark, tmp_path):
 def test_a_missing_path_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         files.load_csv(spark, f"{tmp_path}/nowhere")
+    with pytest.raises(FileNotFoundError, match="trade_topic"):
+        stream_table(spark, str(tmp_path), "trade_topic")
 
 
 def test_timestamps_stored_in_nanoseconds_are_read(spark, tmp_path):

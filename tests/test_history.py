@@ -11,6 +11,7 @@ from tests.helpers import (
     book,
     books_of,
     physical_plan,
+    setting,
     trade,
     trades_of,
     values_of,
@@ -69,6 +70,14 @@ def test_compacting_again_keeps_the_counts_of_copies(trades):
     assert len(data_files(trades)) == 1
 
 
+def test_compaction_divides_the_trades_of_one_instant(spark):
+    history = TradeHistory(spark, scratch_table(spark, "trades"))
+    history.append(trades_of(spark, *[trade(n, 0) for n in range(800)]), "burst")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sizes = [pq.read_metadata(file).num_rows for file in data_files(history.compact())]
+    assert sum(sizes) == 800 and max(sizes) < 200
+
+
 @pytest.mark.parametrize("failing_step", [1, 2, 3])
 @pytest.mark.parametrize("takes_effect", [False, True])
 def test_a_stopped_compaction_loses_and_doubles_nothing(trades, failing_step, takes_effect):

@@ -3,7 +3,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import at, frame, physical_plan, setting, values_of
+from tests.helpers import assert_same_rows, at, frame, physical_plan, setting, values_of
 from tickloom.operators import joins
 
 LEFT = "key string, ts timestamp"
@@ -64,6 +64,20 @@ def test_lookup_lets_spark_split_a_busy_key(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+@pytest.mark.parametrize(("limit", "strategy"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_a_limit(spark, monkeypatch, how, limit, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    rows = spark.range(0, 3200, 1, 32).selectExpr("if(id % 4 > 0, 0, id % 9) AS key", "id")
+    per_key = spark.range(5).selectExpr("id AS key", "id * 2 AS twice")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = joins.join_per_key(rows, per_key, ["key"], how)
+        assert strategy in physical_plan(joined)
+        tasks = values_of(joined.selectExpr("spark_partition_id() AS task"), "task")
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+    assert_same_rows(joined, rows.join(per_key, "key", how))
+
+
 def test_a_scalar_is_attached_even_if_there_is_none(spark):
     rows, clock = spark.range(2), frame(spark, "now timestamp", [(at(0),)])
     assert values_of(joins.attach_scalar(rows, clock), "now") == [at(0), at(0)]

@@ -56,6 +56,15 @@ def test_a_third_of_all_rows_is_never_one_group(spark, hot_order):
     assert sorted(values_of(numbered.where("key = -1"), "number")) == list(range(1, 20_001))
 
 
+def test_sorting_spreads_identical_rows_over_tasks(spark):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, 4000, id) AS seq")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = ordering.sort_rows(rows, ["-seq"]).withColumn("task", F.spark_partition_id())
+        offsets, tasks = zip(*values_of(placed, "seq", "task"))
+    assert list(offsets) == sorted(values_of(rows, "seq"), reverse=True)
+    assert max(map(tasks.count, set(tasks))) < 2000
+
+
 @pytest.mark.parametrize("length", [1, 2, 5])
 def test_trailing_totals_equal_a_sliding_window(rows, length):
     sliding = F.sum("value").over(Window.orderBy("seq").rowsBetween(1 - length, 0))

@@ -19,6 +19,7 @@ from tickloom.functions.payloads import (
     with_body,
 )
 from tickloom.functions.times import event_time
+from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import last_by
 
 logger = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ def subscribed(
     listed = products.select(F.col("id").alias("symbol"))
     if symbols is not None:
         listed = listed.where(F.col("symbol").isin(*symbols))
-    return rows.join(listed, "symbol", "left_semi").select(*rows.columns)
+    return join_per_key(rows, listed, ["symbol"], "left_semi").select(*rows.columns)
 
 
 def route(messages: DataFrame) -> DataFrame:

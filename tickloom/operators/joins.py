@@ -1,4 +1,4 @@
-"""Joins that keep every left row exactly once."""
+"""Joins that never multiply a left row, and that stay parallel when one key is busy."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import Duration, micros, micros_between
 from tickloom.operators import running
+from tickloom.operators.ordering import SALTS
 from tickloom.workspace import materialize
 
+# A table of this many short rows, such as one per symbol, takes some tens of megabytes in memory.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def asof_join(
     left: DataFrame,
@@ -66,6 +70,22 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     )
 
 
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a large table to a stored one that has a short row per key. ``how`` may be 'left_semi'.
+
+    The keys are counted first and broadcast if they are few. Otherwise each is copied for every
+    salt, so that the rows of a busy key can meet it in many tasks.
+    """
+    if per_key.offset(MAX_BROADCAST_KEYS).isEmpty():
+        return rows.join(F.broadcast(per_key), list(on), how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Spark's estimate overlooks the copies, so it must be kept from broadcasting them.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def attach_scalar(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     """Copy the columns of a one-row table onto every row.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import named_struct
 from tickloom.functions.levels import SIDES, from_price_map
 from tickloom.operators import running
+from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import head_by
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.sources.wire import PRICE_MAP
@@ -85,7 +86,7 @@ def _since_reset() -> Column:
 
 def _final_levels(messages: DataFrame, open_books: DataFrame) -> DataFrame:
     """No replay is needed for the end state: each level has the size of its last change."""
-    current = messages.join(open_books, "symbol").where(_since_reset())
+    current = join_per_key(messages, open_books, ["symbol"]).where(_since_reset())
     levels = _changes(current).groupBy(*_LEVEL, "last_seq").agg(_last_size())
     return levels.where(F.col("size") > 0)
 

@@ -16,6 +16,7 @@ from tickloom.functions.payloads import decode, entries_present, number_from_tex
 from tickloom.functions.times import event_time, micros_between
 from tickloom.operators import running
 from tickloom.operators.feeds import taker_side, tuples
+from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import head_by, last_by
 from tickloom.operators.slices import Slices
 from tickloom.workspace import materialize
@@ -246,12 +247,11 @@ def edits(effects: DataFrame) -> DataFrame:
 
 
 def resting_orders(effects: DataFrame, positions: DataFrame) -> DataFrame:
-    """The orders that rest at the given positions, with their product's ``in_sync`` flag."""
-    return (
-        last_by(effects, _ORDER, ["seq", "place"])
-        .where(~F.col("removed"))
-        .join(positions.select("symbol", "epoch", "in_sync"), ["symbol", "epoch"])
-        .select("symbol", "epoch", "order_id", "side", "price", "size", "in_sync")
+    """The orders that rest at the stored ``positions``, with their product's ``in_sync`` flag."""
+    standing = last_by(effects, _ORDER, ["seq", "place"]).where(~F.col("removed"))
+    epochs = positions.select("symbol", "epoch", "in_sync")
+    return join_per_key(standing, epochs, ["symbol", "epoch"]).select(
+        "symbol", "epoch", "order_id", "side", "price", "size", "in_sync"
     )
 
 
@@ -263,7 +263,7 @@ def final_books(messages: DataFrame) -> DataFrame:
     messages = materialize(messages)
     snapshots = messages.where("is_snapshot").groupBy("symbol")
     starts = materialize(snapshots.agg(F.max("seq").alias("start")))
-    current = messages.join(starts, "symbol").where(F.col("seq") >= F.col("start"))
+    current = join_per_key(messages, starts, ["symbol"]).where(F.col("seq") >= F.col("start"))
     checked = materialize(check_sequence(current))
     resting = resting_orders(order_effects(checked), materialize(final_positions(checked)))
     return resting.drop("epoch")

@@ -37,6 +37,12 @@ def sort_columns(order_by: Sequence[str]) -> list[Column]:
     return [F.desc(column_name(key)) if is_descending(key) else F.asc(key) for key in order_by]
 
 
+def sort_rows(rows: DataFrame, order_by: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """All rows in order. Unlike a plain ``orderBy``, this spreads a mass of ties over tasks."""
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return salted.orderBy(*sort_columns(order_by), "_salt").drop("_salt")
+
+
 def last_by(rows: DataFrame, by: Sequence[str], order_by: Sequence[str] = TIME_ORDER) -> DataFrame:
     """The last whole row of every key."""
     return tail_by(rows, 1, by, order_by)

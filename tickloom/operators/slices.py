@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.functions.columns import compute_once
 from tickloom.operators.ordering import column_name, is_descending, sort_columns
 from tickloom.workspace import materialize
 
@@ -84,9 +85,8 @@ class Slices:
             untied = materialize(rows.withColumn(_TIEBREAK, F.rand()))
             return cls.of(untied, by, (*order_by, _TIEBREAK), row_cost)
         schema = ArrayType(rows.select(*map(column_name, by + order_by)).schema)
-        cuts = F.from_json(F.lit(f"[{','.join(points)}]"), schema, _EXACT_JSON)
-        number = _slice_number(by + order_by, cuts, len(points))
-        return cls(rows.withColumn(SLICE, number), by, order_by, cuts, count)
+        numbered = _with_slice_number(rows, by + order_by, points, schema)
+        return cls(numbered, by, order_by, _literal(points, schema), count)
 
     @property
     def within(self) -> WindowSpec:
@@ -177,32 +177,37 @@ def _cut_points(
     return [point for key, point in points if cuts_per_key[key] > 1]
 
 
-def _slice_number(order_by: Sequence[str], cuts: Column, num_cuts: int) -> Column:
-    """How many cuts lie at or before each row, by binary search.
+def _literal(points: Sequence[str], schema: ArrayType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(points)}]"), schema, _EXACT_JSON)
 
-    The search is a loop inside one expression. Unrolled into projections, it would make the stage's
-    generated method too long for the JVM to compile, and the whole stage several times slower.
-    """
-    strides = F.lit([2**bit for bit in reversed(range(num_cuts.bit_length()))])
-
-    def search(row: Column) -> Column:
-        def advance(last: Column, stride: Column) -> Column:
-            is_passed = _has_reached(row, F.get(cuts, last + stride), order_by)
-            return F.when(is_passed, last + stride).otherwise(last)
-
-        return F.aggregate(strides, F.lit(-1), advance) + 1
 
-    # As the output of a generator, the number is not computed anew by each filter that names it.
-    return F.explode(F.transform(F.array(F.struct(*map(column_name, order_by))), search))
+def _with_slice_number(
+    rows: DataFrame, order_by: Sequence[str], points: Sequence[str], schema: ArrayType
+) -> DataFrame:
+    """Count the cuts at or before each row, by a binary search that finds one bit per projection.
 
-
-def _has_reached(row: Column, cut: Column, order_by: Sequence[str]) -> Column:
-    """True if there is a ``cut`` and ``row`` sorts at or after it. Both are structs of the keys."""
+    The first step compares with the middle cut, the second with one of the two quartiles, and so
+    on. Each step is given only the cuts that it can meet, so the plan holds every cut once.
+    """
+    keys = F.struct(*map(column_name, order_by))
+    rows = rows.withColumns({"_keys": keys, SLICE: F.lit(0)})
+    for bit in reversed(range(len(points).bit_length())):
+        candidates = _literal(points[2**bit - 1 :: 2 ** (bit + 1)], schema)
+        is_past = _has_reached(F.col("_cut"), order_by).eqNullSafe(True)
+        rows = rows.withColumn("_cut", F.get(candidates, F.col(SLICE)))
+        rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(is_past.cast("int")))
+    return compute_once(rows.drop("_keys", "_cut"), **{SLICE: F.col(SLICE)})
+
+
+def _has_reached(cut: Column, order_by: Sequence[str]) -> Column:
+    """True if there is a ``cut``, a struct like ``_keys``, and the row sorts at or after it."""
     if not any(map(is_descending, order_by)):
-        return row >= cut
+        # Comparing whole structs keeps the stage's generated method short enough for the JVM to
+        # compile it. Field by field, four keys and a hundred cuts already run five times slower.
+        return F.col("_keys") >= cut
     reached = F.lit(True)
     for key in reversed(order_by):
-        own, other = row[column_name(key)], cut[column_name(key)]
+        own, other = F.col(column_name(key)), cut[column_name(key)]
         low, high = (own, other) if is_descending(key) else (other, own)
         beyond = F.coalesce(high > low, low.isNull())
         reached = F.when(own.eqNullSafe(other), reached).otherwise(beyond)

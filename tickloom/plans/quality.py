@@ -43,7 +43,7 @@ def approx_distinct_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct trades beside the tick counts, per symbol by day and overall.
 
     The difference between the two says whether a compaction would pay. Trades are told apart by
-    exchange and trade id, and those without an id are left out. Estimates are within about 1%, and
-    the row over all days has a null date.
+    exchange and trade id, and those without an id are left out. Estimates have a standard error of
+    about 1%, and the row over all days has a null date.
     """
     return quality.distinct_trades(read_table(spark, sf_dir, "trades"))

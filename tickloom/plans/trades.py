@@ -46,7 +46,7 @@ def recent_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     trades are let through too.
     """
     stored = read_table(spark, sf_dir, "trades")
-    return trades.recent(stored, "60 minutes", AS_OF).orderBy(*TIME_ORDER)
+    return ordering.sort_rows(trades.recent(stored, "60 minutes", AS_OF))
 
 
 def filter_trades(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Files from outside, and folders that are handed to others."""
 
+import posixpath
 import re
+import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -106,8 +108,8 @@ def _narrow(name: str, found: DataType | None, wanted: DataType) -> Column:
 def save_uploads(uploads: DataFrame, folder: str) -> int:
     """Write each ``content`` that is not blank as ``<file_id>.csv``, and count the files.
 
-    Spark's own writers choose the file names, so the tasks write through Arrow's file systems. A
-    task that is run again writes the same files again.
+    Spark's own writers choose the file names, so the tasks write through Arrow's file systems. Each
+    file gets its name only when it is complete, so a task that is run twice does no harm.
     """
     target = Location(uploads.sparkSession, folder)
     target.create()
@@ -117,8 +119,10 @@ def save_uploads(uploads: DataFrame, folder: str) -> int:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                with system.open_output_stream(f"{root.rstrip('/')}/{file_id}.csv") as file:
+                pending = posixpath.join(root, f"_pending-{uuid.uuid4().hex}")
+                with system.open_output_stream(pending) as file:
                     file.write(content.as_buffer())
+                system.move(pending, posixpath.join(root, f"{file_id}.csv"))
             yield batch.select(["file_id"])
 
     filled = uploads.select("file_id", "content").where(F.col("content").rlike(r"\S"))

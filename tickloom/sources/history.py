@@ -144,7 +144,9 @@ class History:
         if since is not None:
             segments = [segment for segment in segments if segment[0] >= _month(instant(since))]
         changed = change(self._visible().where(_in_segments(segments)).drop("segment"))
-        return self._exchange(segments, changed.repartitionByRange("ts_month", *self.sort_by))
+        # With the offset among the keys, even the rows of a single instant can be divided.
+        ranged = changed.repartitionByRange("ts_month", *self.sort_by, "seq")
+        return self._exchange(segments, ranged)
 
     def purge_statements(self) -> list[str]:
         """The SQL with which the table's owner can free the storage of retired segments."""

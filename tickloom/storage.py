@@ -46,6 +46,8 @@ class Location:
 
     def file_size(self) -> int | None:
         """The bytes in this file; None if it is a folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"cannot read {self.path}: there is no such file or folder")
         status = self._system.getFileStatus(self._handle)
         return status.getLen() if status.isFile() else None
 
