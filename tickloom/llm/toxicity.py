@@ -20,9 +20,9 @@ _SCORED = "score double, toxic_words double, spans array<struct<start:int, end:i
 # The stretch of words within which toxic ones add up, however long the document around it is.
 _PASSAGE_WORDS = 100
 
-# What is assumed before any label is seen: one word in so many is toxic, and toxic documents use
-# such a word so many times as often as clean ones do.
-_WORDS_PER_TOXIC = 10_000
+# A word is toxic if its uses are so much likelier when toxic documents use it at this multiple of
+# the rate of clean ones than when both use it alike.
+_LEAST_ODDS = 100_000
 _RATE_RATIO = 50
 
 # Uses beyond these say more about one text than about the word.
@@ -165,20 +165,28 @@ def _within_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
     return tags
 
 
-def _telling_words(words: Words, toxic: np.ndarray, original: np.ndarray) -> np.ndarray:
-    """Tags from document labels alone: the words and stems that toxic texts use far more often."""
-    owners, tags = words.owners(), np.zeros(len(words.hashes), bool)
-    counted = original[owners]
-    by_chance = (toxic[owners][counted].sum() + 1) / (counted.sum() + 2)
-    if_toxic = _RATE_RATIO * by_chance / (_RATE_RATIO * by_chance + 1 - by_chance)
-    support = np.log(np.where(toxic, if_toxic / by_chance, (1 - if_toxic) / (1 - by_chance)))
-    for units in (words.hashes, words.stems()):
-        numbers, distinct = pd.factorize(units)
-        pairs, uses = np.unique((numbers * len(toxic) + owners)[counted], return_counts=True)
-        unit, text = np.divmod(pairs, max(len(toxic), 1))
-        evidence = np.bincount(unit, support[text] * np.minimum(uses, _USES_PER_TEXT), len(distinct))
-        tags |= (evidence > np.log(_WORDS_PER_TOXIC))[numbers]
-    return tags & toxic[owners]
+def _telling_words(words: Words, toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Tags from document labels alone: the words and stems that toxic texts use far more often.
+
+    Texts that the words found so far explain are then set aside, which lets the rarer words of the
+    others, such as those of a minor language, stand out.
+    """
+    owners, texts = words.owners(), max(len(toxic), 1)
+    numbers, distinct = pd.factorize(np.concatenate([words.hashes, words.stems()]))
+    pairs, uses = np.unique(numbers * texts + np.tile(owners, 2), return_counts=True)
+    (unit, text), uses = np.divmod(pairs, texts), np.minimum(uses, _USES_PER_TEXT)
+
+    telling = np.zeros(len(distinct), bool)
+    while True:
+        by_chance = (words.counts[counted & toxic].sum() + 1) / (words.counts[counted].sum() + 2)
+        if_toxic = _RATE_RATIO * by_chance / (_RATE_RATIO * by_chance + 1 - by_chance)
+        support = np.log(np.where(toxic, if_toxic / by_chance, (1 - if_toxic) / (1 - by_chance)))
+        evidence = np.bincount(unit, (support * counted)[text] * uses, len(distinct))
+        found = (evidence > np.log(_LEAST_ODDS)) & ~telling
+        if not found.any():
+            return telling[numbers].reshape(2, -1).any(axis=0) & toxic[owners]
+        telling |= found
+        counted = counted & ~(toxic & (np.bincount(text, found[unit], len(toxic)) > 0))
 
 
 def _originals(texts: pa.Array) -> np.ndarray:
