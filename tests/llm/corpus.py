@@ -12,7 +12,9 @@ from tests.helpers import frame
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 COMMON_WORDS = ["the", "of", "and", "to", "in", "a", "is", "that"]
-RARE_WORDS = ["".join(parts) for parts in product("bdfgklmnprst", "aeiou", "lmnrst", "aeiouy", "dks")]
+RARE_WORDS = [
+    "".join(parts) for parts in product("bdfgklmnprst", "aeiou", "lmnrst", "aeiouy", "dks")
+]
 
 
 def prose(random: Random, length: int, common: list[str] = COMMON_WORDS) -> list[str]:

@@ -58,7 +58,9 @@ def test_copies_and_rewordings_are_found_and_clean_texts_left_alone(spark, searc
     ]
     texts += [prose(random, 400) for _ in range(150)] + [random.choices(COMMON_WORDS, k=900)]
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
-    found = dict(values_of(find_leaks(documents(spark, texts), benchmark, search), "doc_id", "item_id"))
+    found = dict(
+        values_of(find_leaks(documents(spark, texts), benchmark, search), "doc_id", "item_id")
+    )
     assert all(found[n] == n for n in range(200) if n % 4 < 2)
     assert sum(found[n] == n for n in range(200) if n % 4 >= 2) >= 95
     assert all(found[n] is None for n in range(200, len(texts)))
@@ -69,7 +71,9 @@ def test_a_leak_is_located_at_the_end_of_a_very_long_text(spark):
     long_item, filler = prose(random, 600), "é " + " ".join(prose(random, 120_000))
     items = [(7, " ".join(long_item)), (4, " ".join(long_item)), (1, None), (2, ""), (3, "the of")]
     docs = documents(spark, [filler, [filler, *long_item[200:290]], None, "the of"])
-    leak, *clean = rows_of(find_leaks(docs, frame(spark, ITEMS, items)).orderBy("n_items", ascending=False))
+    leak, *clean = rows_of(
+        find_leaks(docs, frame(spark, ITEMS, items)).orderBy("n_items", ascending=False)
+    )
     assert (leak["doc_id"], leak["item_id"], leak["n_items"], leak["lcs_share"]) == (1, 4, 2, 1)
     assert len(filler) - 100 < leak["start"] < leak["end"]
     assert [row["contaminated"] for row in clean] == [False] * 3

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, physical_plan, values_of
-from tests.llm.corpus import COMMON_WORDS, DOCUMENTS, ODD_TEXTS, RARE_WORDS, documents, prose, words_of
+from tests.llm.corpus import (
+    COMMON_WORDS,
+    DOCUMENTS,
+    ODD_TEXTS,
+    RARE_WORDS,
+    documents,
+    prose,
+    words_of,
+)
 from tickloom.llm.divergence import fit_profiles, jensen_shannon, judge
 
 GERMAN = ["der", "die", "und", "für", "das", "mit", "ist", "von"]
@@ -17,7 +25,9 @@ def profiles(spark):
     random = Random(0)
     languages = [("en", COMMON_WORDS), (None, GERMAN)] * 15
     rows = [(0, " ".join(prose(random, 300, common)), lang) for lang, common in languages]
-    return fit_profiles(frame(spark, DOCUMENTS, [*rows, (1, "### " * 999, "en"), (2, " ", "fr")]), 8)
+    return fit_profiles(
+        frame(spark, DOCUMENTS, [*rows, (1, "### " * 999, "en"), (2, " ", "fr")]), 8
+    )
 
 
 def plain_counts(text):
@@ -44,7 +54,9 @@ def test_counts_equal_plain_counting(spark, profiles):
 
 
 def test_junk_does_not_shape_a_profile(profiles):
-    assert {p.lang: p.words for p in profiles} == {"en": sorted(COMMON_WORDS), "und": sorted(GERMAN)}
+    assert {p.lang: p.words for p in profiles} == {
+        "en": sorted(COMMON_WORDS), "und": sorted(GERMAN)
+    }
     assert all(p.class_shares[-1] == 0 and sum(p.word_shares) == pytest.approx(1) for p in profiles)
 
 
@@ -53,7 +65,10 @@ def test_prose_stays_and_junk_goes_unless_it_is_too_short_to_tell(spark, profile
     cases = [
         (prose(random, 300), True),
         (prose(random, 300, GERMAN), True),
-        ([f"{word} ###" if n % 4 == 0 else word for n, word in enumerate(prose(random, 300))], False),
+        (
+            [f"{word} ###" if n % 4 == 0 else word for n, word in enumerate(prose(random, 300))],
+            False,
+        ),
         (random.sample(RARE_WORDS, 300), False),
         (random.sample(RARE_WORDS, 30), True),
         ([word.upper() for word in random.sample(RARE_WORDS, 12)], True),

@@ -24,7 +24,9 @@ def one_by_one(texts, size):
 def test_removal_equals_a_pass_through_the_corpus_in_order(spark, size):
     random = Random(size)
     lines = ["", " ", "menu", "menu ", "home", "ab", "a", "b", "Ø\r"]
-    texts = [*ODD_TEXTS, *("\n".join(random.choices(lines, k=random.randrange(25))) for _ in range(80))]
+    texts = [
+        *ODD_TEXTS, *("\n".join(random.choices(lines, k=random.randrange(25))) for _ in range(80))
+    ]
     found = remove_repeated_windows(documents(spark, texts), size).orderBy("doc_id")
     assert values_of(found, "text", "n_removed_lines") == list(one_by_one(texts, size))
 

@@ -53,7 +53,9 @@ def test_quotas_are_met_by_whole_epochs_of_permuted_blocks(docs, many_partitions
         assert [row["token_offset"] for row in rows] == offsets
         assert abs(total - rows[0]["weight"] * sum(sizes.values())) <= 21
         epochs = [list(own) for _, own in groupby(rows, lambda row: row["epoch"])]
-        orders = [tuple(block for block, _ in groupby(row["block"] for row in own)) for own in epochs]
+        orders = [
+            tuple(block for block, _ in groupby(row["block"] for row in own)) for own in epochs
+        ]
         assert all(len(own) == members[source] for own in epochs[:-1])
         assert all(len({row["doc_id"] for row in own}) == len(own) for own in epochs)
         assert all(len(set(order)) == len(order) for order in orders)

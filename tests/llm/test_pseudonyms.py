@@ -50,7 +50,9 @@ def test_values_keep_their_format_and_stay_linked(spark):
     result = pseudonymize(documents(spark, texts), KEY)
     assert "Exchange" not in physical_plan(result)
     new = {}
-    for (value, kind), old, (text, found) in zip(VALUES.items(), texts, values_of(result, "text", "pseudonyms")):
+    for (value, kind), old, (text, found) in zip(
+        VALUES.items(), texts, values_of(result, "text", "pseudonyms")
+    ):
         new[value] = found[0]["value"]
         assert found == [{"kind": kind, "value": new[value]}] * 2
         assert text == old.replace(value, new[value]) != old and shape(text) == shape(old)
@@ -73,7 +75,9 @@ def test_all_days_are_permuted_among_themselves(spark):
 def test_the_key_restores_every_text(spark):
     addresses = [f"{n}.{n * 7 % 256}.0.{255 - n}" for n in range(256)]
     numbers = [f"{n:03}-{n % 99 + 1:02}-{n:04}" for n in range(1, 900)]
-    texts = [", ".join(addresses), " ".join(numbers), "; ".join(VALUES), "2024-03-01T12:00", *ODD_TEXTS]
+    texts = [
+        ", ".join(addresses), " ".join(numbers), "; ".join(VALUES), "2024-03-01T12:00", *ODD_TEXTS
+    ]
     hidden = replaced(spark, texts)
     assert all(new != old for new, old in zip(hidden[:4], texts))
     assert len(set(map(IPv4Address, hidden[0].split(", ")))) == 256

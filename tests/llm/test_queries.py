@@ -50,7 +50,9 @@ def test_query_equals_its_sql(spark, tables, query, statement):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.line_dedup, queries.quality_rules, queries.url_verdicts, queries.pseudonymized_texts]
+    "query", [
+        queries.line_dedup, queries.quality_rules, queries.url_verdicts, queries.pseudonymized_texts
+    ]
 )
 def test_expression_queries_run_no_python(spark, tiny_tables, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian", physical_plan(query(spark, tiny_tables)))
@@ -59,7 +61,9 @@ def test_expression_queries_run_no_python(spark, tiny_tables, query):
 def test_toxicity_is_recognised_in_held_out_documents(spark, tables):
     folder = tables.removesuffix("0.01") + "0.1"
     labels = column(folder, "labels", "toxic")
-    found = values_of(queries.toxicity_scores(spark, folder).filter("held_out"), "doc_id", "predicted")
+    found = values_of(
+        queries.toxicity_scores(spark, folder).filter("held_out"), "doc_id", "predicted"
+    )
     outcomes = Counter((labels[n], predicted) for n, predicted in found if n in labels)
     assert outcomes[1, 1] >= 9 * max(outcomes[1, 0], outcomes[0, 1], 10)
 
@@ -80,8 +84,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tiny_tables):
     texts, toxic = column(tiny_tables, "documents", "text"), column(tiny_tables, "labels", "toxic")
     assert {toxic[n] for n in toxic.keys() - kept["toxicity"]} == {1}
     classes = all_pairs([texts[n] for n in kept["toxicity"]], 5, 0.8)
-    assert kept["near_duplicates"] == [kept["toxicity"][n] for n, _, first, _ in classes if n == first]
-    assert set(kept["decontamination"]) == set(kept["near_duplicates"]) - holding_an_item(tiny_tables)
+    assert kept["near_duplicates"] == [
+        kept["toxicity"][n] for n, _, first, _ in classes if n == first
+    ]
+    assert set(
+        kept["decontamination"]
+    ) == set(kept["near_duplicates"]) - holding_an_item(tiny_tables)
     assert set(kept["mixing"]) < set(kept["decontamination"]) and kept["sharding"] == kept["mixing"]
     assert set(values_of(docs, "shard")) == set(range(queries.SHARDS))
 

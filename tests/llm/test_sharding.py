@@ -33,7 +33,9 @@ def test_cuts_reach_the_least_capacity_from_a_coarse_outline(spark, choices, cou
 
 def test_groups_stay_whole_and_in_order_and_slots_have_no_gaps(spark, many_partitions):
     random = Random(0)
-    texts = [random.choice(["copy " * 9, "é" * random.randrange(300), f"{n}" * 99]) for n in range(300)]
+    texts = [
+        random.choice(["copy " * 9, "é" * random.randrange(300), f"{n}" * 99]) for n in range(300)
+    ]
     rows = [*enumerate([*texts, *ODD_TEXTS]), *[(17, texts[17])] * 2, (None, "nameless")]
     placed = rows_of(assign_shards(frame(spark, DOCUMENTS, rows), 8).orderBy("shard", "slot"))
 

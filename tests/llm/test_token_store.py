@@ -61,7 +61,9 @@ def test_a_store_is_read_back_whole_and_by_position(
     texts = [*ODD_TEXTS, *(" ".join(prose(random, random.randrange(300))) for _ in range(40))]
     rows = [(None, "first"), *enumerate(texts), (99, "again"), (99, "again"), (99, "other")]
     docs = frame(spark, DOCUMENTS, random.sample(rows, len(rows)))
-    token_store.write_tokens(docs, str(tmp_path), word_tokenizer, 2, by_word=by_word, segment_tokens=700)
+    token_store.write_tokens(
+        docs, str(tmp_path), word_tokenizer, 2, by_word=by_word, segment_tokens=700
+    )
 
     tokenizer, expected, corpus = Tokenizer.from_file(word_tokenizer), [], []
     for doc_id, text in rows:

@@ -26,7 +26,9 @@ def insulting(random, length):
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(0)
-    texts = [(insulting if n % 5 == 0 else prose)(random, random.randrange(10, 300)) for n in range(300)]
+    texts = [
+        (insulting if n % 5 == 0 else prose)(random, random.randrange(10, 300)) for n in range(300)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (1, None), (0, 0), (999, 1)]
     return toxicity.fit(documents(spark, texts), frame(spark, "doc_id long, toxic int", labels))
 
@@ -59,7 +61,9 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 
 def test_offsets_point_at_the_insults_even_at_the_end_of_a_very_long_text(spark, model):
-    text = "\U0001f600 İ " + " ".join(prose(Random(2), 150_000)) + " You JÖRKLE, a (zorblat) and vexwit"
+    text = "\U0001f600 İ " + " ".join(
+        prose(Random(2), 150_000)
+    ) + " You JÖRKLE, a (zorblat) and vexwit"
     docs = documents(spark, [None, "", text])
     (low, none), (same, _), (high, spans) = values_of(toxicity.score(docs, model), "score", "spans")
     assert 0 <= low == same < 0.3 <= high <= 1 and none == []

@@ -66,7 +66,9 @@ def fit_tagger(words: Words, tags: np.ndarray, steps: int = 12) -> Tagger:
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         table = np.append(np.zeros(3), parameters[:-2])
         bias, coupling = parameters[-2], np.clip(parameters[-1], -_MAX_COUPLING, _MAX_COUPLING)
-        emissions = np.clip(bias + sum(table[own] for own in features), -_MAX_EMISSION, _MAX_EMISSION)
+        emissions = np.clip(
+            bias + sum(table[own] for own in features), -_MAX_EMISSION, _MAX_EMISSION
+        )
         forward, marginals = forward_backward(emissions, coupling, words.bounds)
         led, errors = forward[:-1] * np.exp(coupling), marginals - tags
         slope = np.append(

@@ -41,8 +41,8 @@ class Search:
     ``rank``            dimensions of the latent space
     ``fit_passages``    about how many corpus passages shape that space; all are searched
     ``min_cosine``      of a candidate, lowered in proportion for an item shorter than a passage
-    ``min_lcs_share``   of an item's words that must occur in order; 2/3 of it if the answer is there
-    ``min_coverage``    of an item's TF-IDF weight that must occur, so that common words prove nothing
+    ``min_lcs_share``   of an item's words that must occur in order; 2/3 of that beside its answer
+    ``min_coverage``    of an item's TF-IDF weight that must occur, as common words prove nothing
     ``min_item_words``  shorter items are too unspecific and are not looked for
     ``block_bytes``     of benchmark text in one index; a larger benchmark takes several passes
     """
@@ -81,7 +81,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows, unchanged, that ``find_leaks`` finds clean."""
     leaks = _leaks(docs, benchmark, search).select(*_DOCUMENT)
     return unpacked(lookup(_keyed(docs, F.struct("*").alias("row")), leaks, _DOCUMENT, "anti"), {})
@@ -118,7 +120,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        index = _Index(own.sort_by([(name, "ascending") for name in items.columns]), weighting.idf, search)
+        index = _Index(
+            own.sort_by([(name, "ascending") for name in items.columns]), weighting.idf, search
+        )
         if len(index.terms):
             index.fit(background, sampled)
             found.append(stored(_searched(_keyed(docs, "text"), index)))
@@ -157,7 +161,9 @@ class _Index:
             for first in (0, 1)
         )
         lengths = stops - self._starts
-        self._least_cosines = (search.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)).astype(np.float32)
+        self._least_cosines = (
+            search.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)
+        ).astype(np.float32)
         self.terms = np.zeros((len(lengths), PASSAGE_WORDS), np.int32)
         self.terms[np.arange(PASSAGE_WORDS) < lengths[:, None]] = latent.terms_of(
             words.hashes[ranges(words.bounds[self._item_of] + self._starts, lengths)]
@@ -165,7 +171,9 @@ class _Index:
 
     def fit(self, background: DataFrame, background_size: int) -> None:
         """Find the latent space of these passages and the corpus's, which weigh the same in all."""
-        own = background.sparkSession.createDataFrame(pa.table({"terms": latent.as_lists(self.terms)}))
+        own = background.sparkSession.createDataFrame(
+            pa.table({"terms": latent.as_lists(self.terms)})
+        )
         passages = own.withColumn("weight", F.lit(1.0)).unionByName(
             background.withColumn("weight", F.lit(sqrt(len(self.terms) / background_size)))
         )
@@ -173,7 +181,7 @@ class _Index:
         _, vectors = latent.randomized_svd(passages, self._idf, self._vocabulary, self._search.rank)
         self._row_of, self._table = latent.term_table(self._idf, self._vocabulary, vectors)
 
-        # Each query is scaled up by what the projection takes from it, so that it scores 1 with itself.
+        # A query is scaled up by what the projection takes from it, to score 1 with itself.
         queries = latent.project(self._row_of[self.terms], self._table)
         kept = np.maximum((queries**2).sum(axis=1), 1e-12) / latent.norms(self.terms, self._idf)
         self._queries = (queries / (kept * self._least_cosines)[:, None]).astype(np.float32)
@@ -201,8 +209,12 @@ class _Index:
             first = passages.first[start : start + 1024]
             products = (halves[first] + halves[first + 1]) @ self._queries.T
             # Repeated terms only make a passage longer, so most fail without their exact length.
-            hopeful = np.flatnonzero(products.max(axis=1) >= np.sqrt(squares[first] + squares[first + 1]))
-            scores = products[hopeful] / latent.norms(passages.terms(start + hopeful), self._idf)[:, None]
+            hopeful = np.flatnonzero(
+                products.max(axis=1) >= np.sqrt(squares[first] + squares[first + 1])
+            )
+            scores = products[hopeful] / latent.norms(
+                passages.terms(start + hopeful), self._idf
+            )[:, None]
             rows, queries = np.nonzero(scores >= 1)
             cosines = np.minimum(scores[rows, queries] * self._least_cosines[queries], 1.0)
             yield from zip(start + hopeful[rows], queries, cosines)
@@ -221,6 +233,8 @@ class _Index:
         share = common_subsequence(excerpt.tolist(), around) / len(excerpt)
         answer = self._answers[self._item_of[query]]
         reach = len(item) + len(answer) + PASSAGE_WORDS
-        answered = answer.tobytes() in text[max(at - reach, 0) : at + PASSAGE_WORDS + reach].tobytes()
+        answered = answer.tobytes() in text[
+            max(at - reach, 0) : at + PASSAGE_WORDS + reach
+        ].tobytes()
         needed = self._search.min_lcs_share * (2 / 3 if answered else 1)
         return (share, float(coverage), answered) if share >= needed else None

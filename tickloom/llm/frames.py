@@ -47,7 +47,9 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null keys match each other. The keys come from the left side."""
     left, right = left.alias("left_side"), right.alias("right_side")
     theirs = [F.col(f"right_side.{key}") for key in keys]
@@ -63,7 +65,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     in which adaptive execution splits the partitions of frequent keys.
     """
     table = stored(table)
-    return join_on(rows, F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, keys, how)
+    return join_on(
+        rows, F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, keys, how
+    )
 
 
 def with_least_of_repeats(
@@ -94,7 +98,9 @@ def with_totals_before(
     Sums start afresh for each value of ``by``. The rows are cut into ranges of the order, summed
     within each range, and corrected by at most one row per range.
     """
-    ranged = stored(rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()))
+    ranged = stored(
+        rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
+    )
 
     def before(column: str, keys: Sequence[str], ordering: Sequence[str]) -> Column:
         window = Window.partitionBy(*keys).orderBy(*ordering)

@@ -109,7 +109,9 @@ def _linked(docs: DataFrame, width: int, threshold: float, block_sets: int) -> D
 
 def _least_overlap(least: Fraction) -> Column:
     """How many of its shingles a set shares with any set that it links to."""
-    return F.expr(f"(n_shingles * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
+    return F.expr(
+        f"(n_shingles * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
+    )
 
 
 def _linkable(texts: DataFrame, sets: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -185,7 +187,9 @@ def _joined(tiles: DataFrame, least: Fraction) -> DataFrame:
         tokens = sets["tokens"].combine_chunks()
         index = SetIndex(tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy(), sizes)
         at_home = np.zeros(len(index.vocabulary), bool)
-        at_home[index.vocabulary.searchsorted(sets["home_tokens"].combine_chunks().flatten())] = True
+        at_home[
+            index.vocabulary.searchsorted(sets["home_tokens"].combine_chunks().flatten())
+        ] = True
 
         _, low, high = tile
         links, labels = np.zeros(len(ids), np.int64), ids.copy()

@@ -127,7 +127,9 @@ def randomized_svd(
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
 
 
-def term_table(idf: np.ndarray, vocabulary: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def term_table(
+    idf: np.ndarray, vocabulary: np.ndarray, vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each term's row in a table of weighted vectors. Terms outside the vocabulary get zeros."""
     rows = np.full(TERMS, len(vocabulary), np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import WORD, indices, join_on, let, stored, total, unpacked, with_least_of_repeats
+from tickloom.llm.frames import (
+    WORD,
+    indices,
+    join_on,
+    let,
+    stored,
+    total,
+    unpacked,
+    with_least_of_repeats,
+)
 
 _DOCUMENT = ["doc_id", "text_key"]
 

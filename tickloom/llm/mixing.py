@@ -89,7 +89,9 @@ def draw(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = Non
     )
 
     n_tokens = F.col("n_tokens")
-    visit = Window.partitionBy("source", "block", "epoch").orderBy(F.xxhash64("turn", "doc_id"), "doc_id")
+    visit = Window.partitionBy("source", "block", "epoch").orderBy(
+        F.xxhash64("turn", "doc_id"), "doc_id"
+    )
     return (
         join_on(dealt, permuted, ["source", "block"])
         .withColumn("token_offset", F.col("block_offset") + F.sum(n_tokens).over(visit) - n_tokens)

@@ -128,7 +128,9 @@ def _social_security(cipher: _Cipher, value: Column) -> Column:
 
 def _date(layout: str, cipher: _Cipher, value: Column) -> Column:
     """A real day becomes another, the same in every layout."""
-    fields = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    fields = (
+        F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")
+    )
     day = F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(_FIRST_DAY))
     base = _DAY_RADICES[1]
     moved = let(
@@ -162,7 +164,11 @@ _INTERNATIONAL_PHONE = r"\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11
 
 # Kind, pattern and replacement, by priority. A replacement is null if the value is not valid.
 _FORMATS: tuple[tuple[str, str, Callable[[_Cipher, Column], Column]], ...] = (
-    ("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63}){1,8}", _email),
+    (
+        "email",
+        r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63}){1,8}",
+        _email,
+    ),
     ("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     ("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
     ("date", rf"\d\d\.\d\d\.{_YEAR}", partial(_date, "dd.MM.yyyy")),
@@ -215,7 +221,11 @@ def _rewritten(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
 
     text, found = F.col("row.text"), F.col("found")
     candidates = F.when(text.rlike(r"[\d@]"), _all(_CANDIDATE, text)).otherwise(F.array())
-    rows = docs.select(F.struct("*").alias("row")).withColumn("found", F.transform(candidates, replaced))
+    rows = docs.select(F.struct("*").alias("row")).withColumn(
+        "found", F.transform(candidates, replaced)
+    )
     valid = F.filter(found, lambda entry: entry["kind"].isNotNull())
-    new_text = F.when(F.size(found) > 0, _refilled(text, _CANDIDATE, found["value"])).otherwise(text)
+    new_text = F.when(
+        F.size(found) > 0, _refilled(text, _CANDIDATE, found["value"])
+    ).otherwise(text)
     return unpacked(rows, {"text": new_text, "n_replaced": F.size(valid), "pseudonyms": valid})

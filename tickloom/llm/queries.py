@@ -64,17 +64,21 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as directly addressable token ids, and report each document as read back."""
     path = scratch_folder(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    token_store.write_tokens(read(spark, sf_dir, "documents"), path, tokenizer, END_ID, by_word=True)
+    token_store.write_tokens(
+        read(spark, sf_dir, "documents"), path, tokenizer, END_ID, by_word=True
+    )
     return token_store.read_documents(spark, path, with_ids=False)
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text without the runs of three lines that an earlier place in the corpus already has."""
-    return line_windows.remove_repeated_windows(read(spark, sf_dir, "documents").select("doc_id", "text"))
+    return line_windows.remove_repeated_windows(
+        read(spark, sf_dir, "documents").select("doc_id", "text")
+    )
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's repetition counts, its distance from the nearest language, and the verdict."""
+    """Each document's repetition counts, distance from the nearest language, and verdict."""
     docs = read(spark, sf_dir, "documents")
     return divergence.judge(docs, divergence.fit_profiles(docs))
 
@@ -112,17 +116,19 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """As many tokens as the corpus has, drawn with flattened source weights in at most four epochs."""
+    """As many tokens as the corpus has, drawn with flattened weights in at most four epochs."""
     return mixing.draw(read(spark, sf_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, and the evidence."""
-    return decontamination.find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+    return decontamination.find_leaks(
+        read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")
+    )
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes that keep equal texts together."""
+    """Each document's place in eight shards of nearly equal bytes; equal texts stay together."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     checksum = F.crc32(text_or_empty().cast("binary"))
     return sharding.assign_shards(docs.withColumn("text_crc32", checksum), SHARDS).select(

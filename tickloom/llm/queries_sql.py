@@ -32,7 +32,8 @@ REPETITION_COUNTS = f"""
     runs AS (
         SELECT doc_id, place, list(word) OVER (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM texts)
         QUALIFY len(run) = 5),
     repeats AS (
         SELECT doc_id, count(DISTINCT covered) AS n FROM (

@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of the sets within one task, by set-relation skipping.
 
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join"
-(2017). An inverted list is cut into blocks of sets of one size, each ordered by the token's position
+(2017). An inverted list is cut into blocks of sets of one size, ordered by the token's position
 in its set, so the first entry that comes too late rules out the rest of its block. And a set that
 is very like one whose answers are known takes those answers and corrects their overlaps by the few
 tokens in which the two differ.
@@ -88,7 +88,9 @@ class SetIndex:
         latest = their_size - _at_least(threshold / (1 + threshold) * (size + their_size))
         starts = self._block_starts[blocks]
         stops = self._entry_keys.searchsorted(blocks * span + latest, "right")
-        return np.flatnonzero(np.bincount(self._members[ranges(starts, np.maximum(stops - starts, 0))]))
+        return np.flatnonzero(
+            np.bincount(self._members[ranges(starts, np.maximum(stops - starts, 0))])
+        )
 
     def _tokens_of(self, one: int) -> np.ndarray:
         return self._tokens[self._bounds[one] : self._bounds[one + 1]]
@@ -99,7 +101,9 @@ class SetIndex:
         self._marked[self._tokens_of(one)] = 0
         return held
 
-    def _reaches(self, one: int, others: np.ndarray, overlaps: np.ndarray, least: Fraction) -> np.ndarray:
+    def _reaches(
+        self, one: int, others: np.ndarray, overlaps: np.ndarray, least: Fraction
+    ) -> np.ndarray:
         unions = self._sizes[one] + self._sizes[others] - overlaps
         return overlaps * least.denominator >= unions * least.numerator
 

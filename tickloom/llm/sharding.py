@@ -3,10 +3,12 @@
 from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import (
+    join_on,
+    lookup,
     stored,
     text_or_empty,
     unpacked,
@@ -17,6 +19,8 @@ from tickloom.llm.frames import (
 # The search keeps about shards² boundaries in memory, however large the corpus is.
 MAX_SHARDS = 1024
 
+_DOCUMENT = ["doc_id", "digest"]
+
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` (gapless from 0 within a shard) to every row.
@@ -45,17 +49,16 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         )
     )
     cuts = minimax_cuts(groups.select("end"), shards)
-    rows_before = dict(groups.filter(F.col("end").isin(cuts)).select("end", "rows_so_far").collect())
+    rows_before = dict(
+        groups.filter(F.col("end").isin(cuts)).select("end", "rows_so_far").collect()
+    )
 
     shard = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.col("start")))
     first_position = F.lit([0, *(rows_before[cut] for cut in cuts)])[shard]
-    places = laid_out.select(
-        "doc_id", "digest", shard.alias("shard"), (F.col("position") - first_position).alias("slot")
-    )
-    return unpacked(
-        _numbered_repeats(keyed, places),
-        {"size": F.col("size"), "shard": F.col("shard"), "slot": F.col("slot") + F.col("repeat")},
-    )
+    slot = F.col("position") - first_position
+    places = laid_out.select(*_DOCUMENT, "rows", shard.alias("shard"), slot.alias("slot"))
+    added = {name: F.col(name) for name in ("size", "shard", "slot")}
+    return unpacked(_placed(keyed, places), added)
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
@@ -134,7 +137,7 @@ class _Outline:
 def _laid_out(keyed: DataFrame) -> DataFrame:
     """The bytes (``start``) and rows (``position``) before each distinct document."""
     documents = stored(
-        keyed.groupBy("doc_id", "digest").agg(
+        keyed.groupBy(*_DOCUMENT).agg(
             F.sum("size").alias("bytes"), F.count("*").alias("rows")
         )
     )
@@ -146,9 +149,14 @@ def _laid_out(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_repeats(keyed: DataFrame, places: DataFrame) -> DataFrame:
-    """Rows with their place and their number among equal rows, for one shuffle of the texts."""
-    document = F.struct("doc_id", "digest").alias("document")
-    repeat = F.row_number().over(Window.partitionBy("document").orderBy("size")) - 1
-    numbered = keyed.select(document, "size", "row").withColumn("repeat", repeat)
-    return numbered.join(places.select(document, "shard", "slot"), "document")
+def _placed(keyed: DataFrame, places: DataFrame) -> DataFrame:
+    """Each row with its place. Rows that repeat a document count on from that document's slot."""
+    singles = join_on(keyed, places.filter(F.col("rows") == 1), _DOCUMENT)
+    repeated = places.filter(F.col("rows") > 1)
+    if repeated.isEmpty():
+        return singles
+    marks = {"copy": F.monotonically_increasing_id(), "rows": F.lit(1)}
+    copies = stored(lookup(keyed, repeated, _DOCUMENT).withColumns(marks))
+    numbered = with_totals_before(copies, ["copy"], {"earlier": "rows"}, by=_DOCUMENT)
+    moved = numbered.withColumn("slot", F.col("slot") + F.col("earlier"))
+    return singles.unionByName(moved.select(singles.columns))

@@ -42,8 +42,8 @@ def write_tokens(
 
     ``by_word`` is several times faster and gives the same ids if the tokenizer drops white space
     and no token spans it. A null or empty text is stored as the end id alone. Every row is a
-    document, also a repeated one; null ids come first, and equal ids are ordered by text. A
-    document is never cut, so a very long one makes a long segment. No rows give an empty store.
+    document, also a repeated one; null ids come first, and equal ids are ordered by their text's
+    CRC-32. A document is never cut: a long one makes a long segment. No rows give an empty store.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
@@ -71,11 +71,14 @@ def write_tokens(
                 yield pa.RecordBatch.from_pylist([segment], schema)
             offset += len(ids)
 
+    # The salt lets even a mass of identical rows be divided.
+    ties = {"checksum": F.crc32(F.col("text").cast("binary")), "salt": F.spark_partition_id()}
     (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("part", F.spark_partition_id())
+        .withColumns(ties)
+        .repartitionByRange("doc_id", *ties)
+        .sortWithinPartitions("doc_id", *ties)
+        .select("doc_id", "text", F.spark_partition_id().alias("part"))
         .mapInArrow(encode_segments, _SEGMENTS)
         .write.options(**{"parquet.enable.dictionary": "false", "parquet.block.size": 32 << 20})
         .parquet(f"{path}/segments", compression="none")

@@ -121,7 +121,9 @@ def _evidence(marginals: np.ndarray, words: Words) -> np.ndarray:
     text_ends = np.repeat(words.bounds[1:], words.counts)
     ahead = so_far[np.minimum(np.arange(len(marginals)) + _PASSAGE_WORDS, text_ends)] - so_far[:-1]
     worst = reduce_runs(np.maximum, ahead, words.bounds)
-    mean = reduce_runs(np.add, marginals, words.bounds) / np.maximum(words.counts / _PASSAGE_WORDS, 1)
+    mean = reduce_runs(np.add, marginals, words.bounds) / np.maximum(
+        words.counts / _PASSAGE_WORDS, 1
+    )
     return np.column_stack([np.ones(len(worst)), np.log1p(worst), np.log1p(mean)])
 
 
@@ -137,9 +139,13 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int, budgets: list[int])
     """Labelled texts within the bounds, each with the number of documents that it stands for."""
     marks = ["toxic", "spans"] if "spans" in labels.columns else ["toxic"]
     known = labels.withColumn("toxic", F.col("toxic").cast("int")).select("doc_id", *marks)
-    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("draw", F.xxhash64("text"))
+    texts = docs.select(
+        "doc_id", text_or_empty().alias("text")
+    ).withColumn("draw", F.xxhash64("text"))
     offered = stored(
-        lookup(texts.select("doc_id", "draw", F.octet_length("text").alias("size")), known, ["doc_id"])
+        lookup(
+            texts.select("doc_id", "draw", F.octet_length("text").alias("size")), known, ["doc_id"]
+        )
         .groupBy("draw")
         .agg(F.max(F.struct(*marks, "doc_id", "size")).alias("one"))
         .select("draw", "one.*")

@@ -69,7 +69,9 @@ class Words:
         data = ended.buffers()[2][: self._text_starts[-1]].to_pybytes() + b" " * 8
         self._bytes = np.frombuffer(data, np.uint8)
 
-        inside = np.frombuffer(data.translate(_NOT_SPACE if between_spaces else _ALPHANUMERIC), bool)
+        inside = np.frombuffer(
+            data.translate(_NOT_SPACE if between_spaces else _ALPHANUMERIC), bool
+        )
         if not between_spaces:
             inside = self._without_wide_punctuation(inside)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
@@ -84,7 +86,9 @@ class Words:
 
     def stems(self, length: int = 6) -> np.ndarray:
         """A hash of the first bytes of each word, at most eight, that differs from any word's."""
-        first = self._eights()[self._starts] & _LOW_BYTES[np.minimum(self._ends - self._starts, length)]
+        first = self._eights()[self._starts] & _LOW_BYTES[
+            np.minimum(self._ends - self._starts, length)
+        ]
         return scramble(first)
 
     def offsets(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
