@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, setting
+from tickloom.operators import running
 from tickloom.operators.candles import partial_candles
+from tickloom.operators.slices import SLICE_ROWS_SETTING
 from tickloom.plans import books, candles, feeds, trades
 from tickloom.sources.tables import read_table
 
@@ -30,6 +32,31 @@ def test_number_of_shuffles(spark, tiny_tables, query, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the rows that chained scans store on their way."""
+    plans, materialize = [], running.materialize
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(running, "materialize", record)
+    return plans
+
+
+@pytest.mark.parametrize(("query", "stores"), [(feeds.check_sequence, 2), (feeds.rebuild_l3, 4)])
+def test_each_step_of_a_sliced_chain_reads_and_shuffles_a_fixed_number_of_times(
+    spark, odd_tables, stored_plans, query, stores
+):
+    with setting(spark, SLICE_ROWS_SETTING, "1"):
+        last = physical_plan(query(spark, odd_tables))
+    assert len(stored_plans) == stores
+    for plan in (*stored_plans, last):
+        steps = re.findall(r"^\(\d+\) (Scan|Exchange)", plan, re.MULTILINE)
+        assert steps.count("Scan") <= 4 and steps.count("Exchange") <= 4
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [

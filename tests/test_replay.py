@@ -1,6 +1,7 @@
 """Worked examples of the book replays."""
 
 import json
+from decimal import Decimal
 
 from tests.helpers import at, frame, values_of
 from tickloom import schemas
@@ -73,3 +74,27 @@ def test_an_order_is_reduced_in_exact_decimals_and_stays_gone(spark):
     messages = order_messages(spark, {"sequence": 0, "bids": [], "asks": []}, *bodies)
     edits = order_book.edits(order_book.order_effects(order_book.check_sequence(messages)))
     assert values_of(edits.orderBy("seq"), "size") == [5, 3, 0.3, 0.2, 0, 1]
+
+
+def test_a_very_busy_order_costs_no_other_order_a_digit(spark, any_slicing):
+    sizes = {"hot": "1000000", "quiet": "0.12345678", "dust": "0.00000040"}
+    snapshot = {"sequence": 0, "asks": []}
+    snapshot["bids"] = [
+        [str(n), size, name] for n, (name, size) in enumerate(sizes.items(), start=1)
+    ]
+    usual = {"type": "match", "side": "buy", "price": "1", "taker_order_id": "taker"}
+    matches = [
+        {**usual, "sequence": n, "trade_id": n, "maker_order_id": maker, "size": size}
+        for n, (maker, size) in enumerate([("dust", "0.00000010"), *[("hot", "1")] * 300], start=1)
+    ]
+    messages = order_messages(spark, snapshot, *matches)
+
+    resting = order_book.final_books(messages)
+    expected = list(map(Decimal, ["999700", "0.12345678", "0.0000003"]))
+    assert dict(resting.dtypes)["size"] == "decimal(26,8)"
+    assert values_of(resting.orderBy("price"), "size") == expected
+    assert values_of(
+        order_book.price_levels(resting).orderBy("price"), "size"
+    ) == list(map(float, expected))
+    edits = order_book.edits(order_book.order_effects(order_book.check_sequence(messages)))
+    assert values_of(edits.where("order_id = 'dust'"), "size") == [0.0000003]

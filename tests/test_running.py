@@ -37,6 +37,15 @@ def test_running_values_equal_those_of_a_plain_window(rows, any_slicing, by):
     assert_same_rows(found, rows.withColumns(plain))
 
 
+@pytest.mark.parametrize("kind", ["decimal(26, 8)", "decimal(38, 18)", "decimal(12, 10)"])
+def test_sliced_totals_of_decimals_keep_their_type_and_every_digit(rows, small_slices, kind):
+    exact = rows.withColumn("value", (F.col("value") * F.expr("0.12345677BD")).cast(kind))
+    plain = exact.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("seq")))
+    found = running.with_running(exact, ["key"], ["seq"], total=running.total("value"))
+    assert found.dtypes == plain.dtypes
+    assert_same_rows(found, plain)
+
+
 def test_positions_follow_mixed_directions(rows, small_slices):
     order = ["-ts", "key", "-seq"]
     in_order = values_of(rows.orderBy(*ordering.sort_columns(order)), "seq")

@@ -8,10 +8,12 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.ordering import is_descending
 from tickloom.operators.slices import Slices
+from tickloom.workspace import materialize
 
 RUNS_PER_BLOCK = 64
 
@@ -70,7 +72,11 @@ def latest(value: ColumnLike) -> Running:
 
 
 def scan(slices: Slices, **columns: Running) -> Slices:
-    """Add running columns to sliced rows. Chained scans share one shuffle and one sort."""
+    """Add running columns to sliced rows, with the same types and values wherever the cuts lie.
+
+    Without cuts, chained scans share one shuffle and one sort. With cuts a scan reads its rows
+    twice, so the result of an earlier scan is stored first, and a chain costs the sum of its steps.
+    """
     own = {
         f"_own_{name}": column.aggregate(column.value).over(
             slices.within.rowsBetween(Window.unboundedPreceding, column.frame_end)
@@ -79,6 +85,8 @@ def scan(slices: Slices, **columns: Running) -> Slices:
     }
     if slices.cuts is None:
         return slices.with_rows(slices.rows.withColumns(dict(zip(columns, own.values()))))
+    if slices.is_derived:
+        slices = slices.with_rows(materialize(slices.rows))
 
     values = {f"_value_{name}": column.value for name, column in columns.items()}
     has_value = reduce(operator.or_, map(F.isnotnull, values))
@@ -93,12 +101,18 @@ def scan(slices: Slices, **columns: Running) -> Slices:
         f"_carried_{name}": column.aggregate(F.col(name)).over(slices.across)
         for name, column in columns.items()
     }
-    combined = {
-        name: column.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}"))
-        for name, column in columns.items()
-    }
     rows = slices.hand_on(slices.rows.withColumns(own), summaries, **carried)
-    return slices.with_rows(rows.withColumns(combined).drop(*own, *carried))
+
+    def combined(name: str) -> Column:
+        parts, exact = (f"_carried_{name}", f"_own_{name}"), rows.schema[f"_own_{name}"].dataType
+        if not isinstance(exact, DecimalType) or columns[name].combine is not _add:
+            return columns[name].combine(*map(F.col, parts))
+        # Spark rounds a sum of decimals that might need over 38 digits, so one is kept free.
+        addable = DecimalType(min(exact.precision, 37), min(exact.scale, 37))
+        return _add(*(F.col(part).cast(addable) for part in parts)).cast(exact)
+
+    rows = rows.withColumns({name: combined(name) for name in columns})
+    return slices.with_rows(rows.drop(*own, *carried))
 
 
 def with_running(

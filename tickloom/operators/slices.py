@@ -56,7 +56,8 @@ class Slices:
     """Rows with a ``SLICE`` number that never falls along the order within a key.
 
     ``cuts`` is a literal list of the first row of every slice after the first, or None if no key
-    needs cutting. ``count`` is the number of slices that the rows would fill.
+    needs cutting. ``count`` is the number of slices that the rows would fill. ``is_derived`` tells
+    that the rows were computed from the sliced ones, and so are costly to read twice.
     """
 
     rows: DataFrame
@@ -64,6 +65,7 @@ class Slices:
     order_by: tuple[str, ...]
     cuts: Column | None
     count: int
+    is_derived: bool = False
 
     @classmethod
     def of(
@@ -139,7 +141,7 @@ class Slices:
 
     def with_rows(self, rows: DataFrame) -> Slices:
         """The same slices over rows that were derived from these."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, is_derived=True)
 
     def result(self) -> DataFrame:
         """The rows without the columns that slicing added."""
