@@ -12,6 +12,7 @@ from tickloom.sources import wire
 from tickloom.sources.tables import read_table
 
 HEADER = {"exchange": "X", "symbol": "A-B", "ts": 1000}
+TAILS = ['],"x":[1', '],"complete":true} junk', "]}", ",{}]}", '],"items":[{}', ",", ',{"a":']
 
 
 def topic(spark, payloads):
@@ -32,6 +33,11 @@ def test_reasons_for_rejecting_a_trade(spark):
         **dict.fromkeys([" ", "null", "7", good[:-1], good + "x", good + good], "not_json"),
         **dict.fromkeys([f"{good},{good}", f"[{good}]", good.replace('"', "'")], "not_json"),
         trade_text(price=float("nan")): "not_json",
+        **dict.fromkeys([good + tail for tail in TAILS], "not_json"),
+        good.replace("0.5", "[[1,,2]]"): "not_json",
+        trade_text(symbol="[A]-{B}", side={"x": 1}): None,
+        trade_text(symbol={"a": 1}): "bad_field",
+        trade_text(exchange=[1]): "bad_field",
         "{}": "bad_field",
         trade_text(price="n/a"): "bad_field",
         trade_text(size=None): "bad_field",
@@ -77,10 +83,40 @@ def test_unknown_types_are_reported(spark, caplog):
     payloads = ['{"type": "Ticker"}', '{"type": "Ticker"}', '{"inner": {"type": "match"}}']
     routed = feeds.route(topic(spark, payloads))
     assert values_of(routed, "route") == ["unknown", "unknown", "ignored"]
-    feeds.warn_about(routed.where("route = 'unknown'"), "msg_type", "unknown types")
+    feeds.report(routed.where("route = 'unknown'"), "msg_type", "unknown types")
     assert "{'Ticker': 2}" in caplog.text
 
 
+def test_every_malformed_id_is_reported(spark, caplog, tmp_path):
+    ids = [f"bad{n}" for n in range(50)]
+    products = frame(spark, schemas.PRODUCTS, enumerate([*ids, "A-B", "bad7"]))
+    feeds.report(feeds.malformed_products(products), "id", "malformed", f"{tmp_path}/report")
+    assert set(values_of(spark.read.parquet(f"{tmp_path}/report"), "id")) == set(ids)
+    assert "51 rows with 50 values" in caplog.text
+
+
+def test_objects_and_lists_are_not_text(spark):
+    sides = [{"x": 1}, ["buy"], '{"x":1}']
+    trades = wire.decode_trades(topic(spark, [trade_text(side=side) for side in sides]))
+    assert values_of(sound(trades), "side") == [None, None, '{"x":1}']
+
+    ticker = '{"type": "ticker", "product_id": {"id": "A-B"}}'
+    routed = feeds.route(topic(spark, [ticker, '{"type": []}', *(ticker + tail for tail in TAILS)]))
+    assert values_of(routed, "route") == ["ticker", "ignored", *["unparsable"] * len(TAILS)]
+    assert set(values_of(routed, "product_id")) == {None}
+
+    updates = [
+        (
+            n,
+            at(0),
+            json.dumps({"type": "l2update", "product_id": "A-B", "changes": [[side, "1", "1"]]}),
+        )
+        for n, side in enumerate(sides)
+    ]
+    decoded = feeds.decode_depth(frame(spark, schemas.FEED_MESSAGES, updates))
+    assert values_of(decoded, "reason") == ["bad_field", "bad_field", None]
+
+
 def test_a_type_is_recognised_however_json_spells_it(spark):
     rest = '"product_id": "A-B", "best_bid": "1", "best_ask": "2"'
     types = ['"ticker"', r'"\u0074icker"', '"error", "message": "ticker"']

@@ -5,28 +5,62 @@ a required field; otherwise it is *sound*. Decoders keep both kinds and tell the
 ``reason`` column, so that no message is lost without trace.
 """
 
-from functools import reduce
+import uuid
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.columns import ColumnLike, as_column, compute_once
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
+_SECRET_NAME = f"k{uuid.uuid4().hex[:12]}"
 _NUMBER_TEXT = r"\A[+-]?(?:\d{1,99}+(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d\d?)?\z"
 
 
 def with_body(messages: DataFrame, fields: str) -> DataFrame:
     """Add ``body``, the declared fields of ``payload``; null unless that is one JSON object.
 
-    ``from_json`` stops after the first value and ignores whatever follows it. Parsing the payload
-    inside a frame exposes trailing text, at no further cost.
+    ``from_json`` stops after the first value and ignores whatever follows it. So the payload is
+    parsed as the first item of a list whose second must be a seal. List and seal bear a random
+    name, with which no payload can close the frame early or open it again.
     """
-    framed = F.concat(F.lit('{"items":['), "payload", F.lit('],"complete":true}'))
-    schema = f"items array<struct<{fields}>>, complete boolean"
+    opening, closing = f'{{"{_SECRET_NAME}":[', f',{{"{_SECRET_NAME}":true}}]}}'
+    framed = F.concat(F.lit(opening), "payload", F.lit(closing))
+    schema = f"{_SECRET_NAME} array<struct<{fields}, {_SECRET_NAME} boolean>>, flawed string"
     parsed = compute_once(messages, body=F.from_json(framed, schema, _STRICT_JSON))
-    is_one_value = F.col("body.complete") & (F.size("body.items") == 1)
-    return parsed.withColumn("body", F.when(is_one_value, F.get("body.items", 0)))
+
+    items = F.col("body")[_SECRET_NAME]
+    is_sealed = (F.size(items) == 2) & F.isnotnull(F.get(items, 0)) & F.get(items, 1)[_SECRET_NAME]
+    # The parser reads on after a flaw, which may be a field of the wrong type or bad syntax.
+    is_json = F.isnull("body.flawed") | F.isnotnull(F.json_object_keys("body.flawed"))
+    return parsed.withColumn("body", F.when(is_sealed & is_json, F.expr(_typed_fields(fields))))
+
+
+@cache
+def _typed_fields(fields: str) -> str:
+    return f"struct({', '.join(map(_typed_field, StructType.fromDDL(fields)))})"
+
+
+def _typed_field(field: StructField) -> str:
+    """SQL for a field, null where Spark has made text of an object or a list.
+
+    Only a payload whose text looks like one of those is parsed again to see what it really is.
+    """
+    value, kind = f"body.{_SECRET_NAME}[0].{field.name}", field.dataType.simpleString().upper()
+    if kind not in ("STRING", "ARRAY<ARRAY<STRING>>"):
+        return f"{value} AS {field.name}"
+    text = value if kind == "STRING" else f"array_join(flatten({value}), '')"
+    true_kind = f"schema_of_variant(variant_get(try_parse_json(payload), '$.{field.name}'))"
+    return (
+        f"if(contains({text}, '{{') OR contains({text}, '['),"
+        f" if({true_kind} = '{kind}', {value}, NULL), {value}) AS {field.name}"
+    )
 
 
 def decode(messages: DataFrame, fields: str, is_complete: Column, **columns: Column) -> DataFrame:

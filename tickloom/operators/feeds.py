@@ -21,6 +21,7 @@ from tickloom.functions.payloads import (
 from tickloom.functions.times import event_time
 from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import last_by
+from tickloom.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -60,11 +61,22 @@ def malformed_products(products: DataFrame) -> DataFrame:
     return products.where(F.isnull("id") | ~F.col("id").rlike(_PRODUCT_ID))
 
 
-def warn_about(rows: DataFrame, column: str, problem: str) -> None:
-    """Log the most frequent values of a column of offending rows, if there are any."""
-    frequent = rows.groupBy(column).count().orderBy(F.desc("count"), column)
-    if examples := dict(frequent.limit(WARNING_EXAMPLES).collect()):
-        logger.warning("%s, with their counts: %s", problem, examples)
+def report(rows: DataFrame, column: str, problem: str, folder: str | None = None) -> DataFrame:
+    """Store every value of a column of offending rows with its ``count``, and return that table.
+
+    It lies in a new ``folder``, or else in a scratch folder. If there are offenders, a warning
+    gives their number, the table's place and the most frequent ones.
+    """
+    spark, counts = rows.sparkSession, rows.groupBy(column).count()
+    folder = folder or f"{scratch_folder(spark, 'report')}/data"
+    counts.write.parquet(folder)
+    table = spark.read.schema(counts.schema).parquet(folder)
+    values, total = table.agg(F.count("*"), F.sum("count")).first()
+    if values:
+        examples = dict(table.orderBy(F.desc("count"), column).limit(WARNING_EXAMPLES).collect())
+        text = "%s: %d rows with %d values, all listed in %s; most frequent: %s"
+        logger.warning(text, problem, total, values, folder, examples)
+    return table
 
 
 def subscribed(

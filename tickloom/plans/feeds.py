@@ -23,26 +23,26 @@ def _order_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def instrument_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exchange's instruments. Malformed product ids are logged and left out.
+    """The exchange's instruments. Malformed product ids are reported and left out.
 
     Each ``BASE-QUOTE`` id gives one spot instrument with its two assets and its tick size as an
     exact decimal. Of an id that is listed again the last entry counts, even if its tick size is
     unreadable and so null.
     """
     products = read_table(spark, sf_dir, "products")
-    feeds.warn_about(feeds.malformed_products(products), "id", "malformed product ids")
+    feeds.report(feeds.malformed_products(products), "id", "malformed product ids")
     return feeds.instrument_catalog(products)
 
 
 def route_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The handler of every raw message. Unknown types are also logged.
+    """The handler of every raw message. Unknown types are also reported.
 
     It accounts for everything that the exchange sent, and shows when its protocol has changed. Only
     the top-level type decides; whether a message has the fields that its handler needs is checked
     there. A payload that is not one JSON object is 'unparsable'.
     """
     routed = materialize(feeds.route(read_table(spark, sf_dir, "feed_messages")))
-    feeds.warn_about(routed.where(F.col("route") == "unknown"), "msg_type", "unknown message types")
+    feeds.report(routed.where(F.col("route") == "unknown"), "msg_type", "unknown message types")
     return routed
 
 

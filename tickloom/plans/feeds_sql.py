@@ -3,10 +3,10 @@
 The queries that need a sequence check are compared with a message-by-message replay instead.
 """
 
-from tickloom.plans.shared_sql import EVENT_TIME, last_rows, number, readable, with_body
+from tickloom.plans.shared_sql import EVENT_TIME, last_rows, number, readable, text, with_body
 
 _FEED = f"""(
-    SELECT *, body->>'type' AS type, body->>'product_id' AS symbol, {EVENT_TIME} AS ts
+    SELECT *, {text("type")} AS type, {text("product_id")} AS symbol, {EVENT_TIME} AS ts
     FROM {with_body("feed_messages")})"""
 
 _TICKERS = f"""(

@@ -25,6 +25,11 @@ def integer(value: str) -> str:
     return f"CASE WHEN {whole} THEN TRY_CAST({value} AS BIGINT) END"
 
 
+def text(field: str) -> str:
+    """A field of ``body`` as text, unless it is an object or a list."""
+    return f"if(json_type(body->'{field}') IN ('OBJECT', 'ARRAY'), NULL, body->>'{field}')"
+
+
 def with_body(table: str) -> str:
     """A table's messages, with ``body`` where the payload is a JSON object."""
     return f"""(
@@ -53,13 +58,13 @@ def readable(entries: str, *fields: str) -> str:
     return f"coalesce(len([entry FOR entry IN {entries} IF {missing}]) = 0, false)"
 
 
-_HEADER = f"""seq, broker_ts, payload, body, body->>'symbol' AS symbol,
-    body->>'exchange' AS exchange, {integer("body->'ts'")} AS ts_ns,
+_HEADER = f"""seq, broker_ts, payload, body, {text("symbol")} AS symbol,
+    {text("exchange")} AS exchange, {integer("body->'ts'")} AS ts_ns,
     make_timestamptz((ts_ns + 500) // 1000) AS ts"""
 _HAS_HEADER = "symbol IS NOT NULL AND exchange IS NOT NULL AND ts IS NOT NULL"
 
 TRADE_MESSAGES = f"""(
-    SELECT {_HEADER}, body->>'side' AS side,
+    SELECT {_HEADER}, {text("side")} AS side,
            {number("body->'size'")} AS size, {number("body->'price'")} AS price,
            TRY_CAST(regexp_extract(body->>'trade_id', '^[+-]?[0-9]+$') AS BIGINT) AS trade_id,
            {_HAS_HEADER} AND size IS NOT NULL AND price IS NOT NULL AS is_sound
