@@ -61,3 +61,18 @@ def test_pandas_rules_get_whole_keys_up_to_a_limit(spark, ticks):
     assert sorted(values_of(apply(4), "symbol", "books")) == [("A", 1), ("B", 0)]
     with pytest.raises(ValueError, match="too large"):
         apply(3)
+
+
+def test_a_pandas_rule_gets_a_busy_key_in_chunks_with_the_rows_before_them(spark, any_slicing):
+    def rolling_sum(chunk):
+        assert len(chunk) <= 12
+        summed = chunk.assign(total=chunk["price"].rolling(3, min_periods=1).sum())
+        return summed.loc[~summed["is_lookback"], ["symbol", "seq", "total"]]
+
+    def rule(own):
+        schema = "symbol string, seq bigint, total double"
+        return own.in_pandas_chunks(rolling_sum, schema, chunk_rows=10, lookback=2)
+
+    busy = trades_of(spark, *[trade(n, n, price=n) for n in range(100)])
+    totals = values_of(transform_by_key(rule, ["symbol"], busy).orderBy("seq"), "total")
+    assert totals == [sum(range(max(n - 2, 0), n + 1)) for n in range(100)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike
 from tickloom.operators import joins, ordering
-from tickloom.operators.running import Running, with_running
+from tickloom.operators.running import Running, count, with_running
 from tickloom.schemas import TIME_ORDER
 
 MAX_PANDAS_ROWS = 1_000_000
@@ -77,7 +77,8 @@ class KeyedTable:
         """Free-form code on a key's rows, and those of ``other``, as pandas frames.
 
         Here a key does have to fit into a task, so one with over ``max_rows`` rows is refused
-        beforehand. ``schema`` describes the result, which includes the key columns.
+        beforehand; ``in_pandas_chunks`` takes any. ``schema`` describes the result, which includes
+        the key columns.
         """
         for table in filter(None, (self, other)):
             sizes = table.rows.groupBy(*self.by).agg(F.count("*").alias("rows"))
@@ -87,6 +88,33 @@ class KeyedTable:
         paired = groups.cogroup(other.rows.groupBy(*self.by)) if other else groups
         return self._with(paired.applyInPandas(rule, schema))
 
+    def in_pandas_chunks(
+        self,
+        rule: Callable[[pd.DataFrame], pd.DataFrame],
+        schema: str,
+        order_by: Sequence[str] = TIME_ORDER,
+        chunk_rows: int = MAX_PANDAS_ROWS // 2,
+        lookback: int = 0,
+    ) -> KeyedTable:
+        """Free-form code on a key of any size, in ordered chunks that are worked on side by side.
+
+        Rows get a ``row_no`` that counts the key's rows from 1. Each chunk is led by the
+        ``lookback`` rows before it, marked by ``is_lookback``, for rules over a trailing window.
+        """
+        if chunk_rows < 1 or not 0 <= lookback <= chunk_rows:
+            raise ValueError("a chunk needs at least one row, and at least lookback rows")
+
+        def in_order(chunk: pd.DataFrame) -> pd.DataFrame:
+            return rule(chunk.drop(columns="_chunk").sort_values("row_no", ignore_index=True))
+
+        home, reach = (F.expr(f"(row_no - 1 + {n}) div {chunk_rows}") for n in (0, lookback))
+        chunks = (
+            with_running(self.rows, self.by, order_by, row_no=count())
+            .withColumn("_chunk", F.explode(F.sequence(home, reach)))
+            .withColumn("is_lookback", F.col("_chunk") != home)
+        )
+        return self._with(chunks.groupBy(*self.by, "_chunk").applyInPandas(in_order, schema))
+
 
 def transform_by_key(
     rule: Callable[..., KeyedTable], by: Sequence[str], *tables: DataFrame
