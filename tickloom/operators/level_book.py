@@ -15,14 +15,14 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import named_struct
-from tickloom.functions.levels import SIDES, from_price_map
+from tickloom.functions.levels import SIDES
 from tickloom.operators import running
 from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import head_by
 from tickloom.operators.slices import SLICE, Slices
-from tickloom.sources.wire import PRICE_MAP
 from tickloom.workspace import materialize
 
 # How many levels per side are shown by default. Deeper ones are kept, as they may resurface.
@@ -32,6 +32,7 @@ CARRIES = (
     " changes array<struct<is_bid: boolean, price: double, size: double>>"
 )
 
+_BOOK_REPORT = "bid_json string, best_bid double, ask_json string, best_ask double"
 _LEVEL = ("symbol", "is_bid", "price")
 # Writing out a whole book takes about as long as this many rows of an ordinary window.
 _REPLAY_COST = 5
@@ -134,9 +135,10 @@ def replay(
 ) -> DataFrame:
     """Add the book after each of the stored ``messages``, as ``bid_json`` and ``ask_json``.
 
-    The sides are JSON objects from price to size, best first. Only the messages that meet
-    ``report`` give a row, by default all but carries; before a product's first snapshot the sides
-    are null. A busy product is replayed in slices side by side, each from its own opening book.
+    The sides are JSON objects from price to size, best first; ``best_bid`` and ``best_ask`` are
+    their first prices. Only the messages that meet ``report`` give a row, by default all but
+    carries; before a product's first snapshot the sides are null. A busy product is replayed in
+    slices side by side, each from its own opening book.
     """
     if depth < 1:
         raise ValueError("the depth must be at least 1")
@@ -148,7 +150,7 @@ def replay(
     # The output is far larger than the input, so the input's size must not decide on few tasks.
     tasks = min(2 * slices.count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     kept = messages.drop("changes")
-    schema = kept.withColumns({f"{side}_json": F.lit(None).cast("string") for side in SIDES}).schema
+    schema = StructType([*kept.schema, *StructType.fromDDL(_BOOK_REPORT)])
     return (
         rows.repartition(tasks, SLICE, "symbol")
         .sortWithinPartitions(SLICE, "symbol", "seq")
@@ -199,16 +201,24 @@ class _Side:
         self.sign = -1 if is_bid else 1
         self.distances: list[float] = []
         self.members: list[str] = []
+        self.shown: tuple[str, float | None] | None = None
 
     def put(self, price: float, size: float) -> None:
-        distance = self.sign * price
-        start = bisect_left(self.distances, distance)
-        standing = slice(start, start + (self.distances[start : start + 1] == [distance]))
-        self.distances[standing] = [distance] if size > 0 else []
-        self.members[standing] = [f'"{price!r}":{size!r}'] if size > 0 else []
-
-    def json(self, depth: int) -> str:
-        return f"{{{','.join(self.members[:depth])}}}"
+        distance, distances = self.sign * price, self.distances
+        place = bisect_left(distances, distance)
+        if place < len(distances) and distances[place] == distance:
+            del distances[place], self.members[place]
+        if size > 0:
+            distances.insert(place, distance)
+            self.members.insert(place, f'"{price!r}":{size!r}')
+        self.shown = None
+
+    def show(self, depth: int) -> tuple[str, float | None]:
+        """The side as JSON, and its best price. Both are kept until the side changes."""
+        if self.shown is None:
+            best = self.sign * self.distances[0] if self.distances else None
+            self.shown = f"{{{','.join(self.members[:depth])}}}", best
+        return self.shown
 
 
 def _replay_partition(
@@ -217,8 +227,9 @@ def _replay_partition(
     """Stream through sorted slices, holding one book and one bounded output batch at a time."""
     current, book = None, None
     for batch in batches:
-        changes = zip(*[field.to_pylist() for field in batch["changes"].flatten().flatten()])
-        lengths = batch["changes"].value_lengths().fill_null(0).to_pylist()
+        fields = batch["changes"].flatten().flatten()
+        changes = zip(*[field.to_numpy(zero_copy_only=False).tolist() for field in fields])
+        lengths = batch["changes"].value_lengths().fill_null(0).to_numpy().tolist()
         headers = zip(*[batch[name].to_pylist() for name in (SLICE, "symbol", "type", "report")])
         reports, pending_bytes = [], 0
         for row, (*group, kind, report) in enumerate(headers):
@@ -230,20 +241,22 @@ def _replay_partition(
                 if book and (size >= 0 or kind == "snapshot"):
                     book[is_bid].put(price, size)
             if report:
-                sides = [side.json(depth) for side in book.values()] if book else [None, None]
+                sides = (*book[True].show(depth), *book[False].show(depth)) if book else [None] * 4
                 reports.append((row, *sides))
-                pending_bytes += sum(len(side or "") for side in sides)
+                pending_bytes += len(sides[0]) + len(sides[2]) if book else 0
             if reports and (pending_bytes > _OUTPUT_BATCH_BYTES or row == batch.num_rows - 1):
                 yield _report_batch(batch.select(columns), reports)
                 reports, pending_bytes = [], 0
 
 
 def _report_batch(messages: pa.RecordBatch, reports: list[tuple]) -> pa.RecordBatch:
-    rows, bids, asks = zip(*reports)
+    rows, bids, best_bids, asks, best_asks = zip(*reports)
     return (
         messages.take(pa.array(rows))
         .append_column("bid_json", pa.array(bids, pa.string()))
+        .append_column("best_bid", pa.array(best_bids, pa.float64()))
         .append_column("ask_json", pa.array(asks, pa.string()))
+        .append_column("best_ask", pa.array(best_asks, pa.float64()))
     )
 
 
@@ -256,11 +269,8 @@ def check_tickers(messages: DataFrame, tickers: DataFrame) -> DataFrame:
         messages.select("seq", "symbol", "type", "changes"), allowMissingColumns=True
     )
     probed = replay(materialize(timeline), depth=1, report=F.col("type") == "ticker")
-    best = {
-        f"book_{side}": F.get(from_price_map(F.from_json(f"{side}_json", PRICE_MAP), side), 0)
-        for side in SIDES
-    }
+    best = {f"book_{side}": F.col(f"best_{side}") for side in SIDES}
     agrees = F.equal_null("ticker_bid", "book_bid") & F.equal_null("ticker_ask", "book_ask")
-    return probed.withColumns({name: level["price"] for name, level in best.items()}).select(
+    return probed.withColumns(best).select(
         "seq", "symbol", "ticker_bid", "ticker_ask", *best, agrees.alias("agrees")
     )
