@@ -11,6 +11,7 @@ from tests.helpers import frame, values_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, RARE_WORDS, documents, edited, prose, words_of
 from tickloom.llm import frames
 from tickloom.llm.jaccard import drop_near_duplicates, similarity_components
+from tickloom.llm.set_join import SetJoin
 from tickloom.llm.set_skipping import SetIndex
 
 
@@ -91,8 +92,27 @@ def test_components_and_links_equal_those_of_all_pairs(
     lists += [RARE_WORDS[:12], RARE_WORDS[:11], RARE_WORDS[:10], ["ONE"], ["É"], ["é"], ["so"] * 99]
     texts = [*ODD_TEXTS * 2, *map(" ".join, lists)]
     random.shuffle(texts)
-    found = similarity_components(documents(spark, texts), width, float(threshold), block_sets)
-    assert sorted(values_of(found, *found.columns)) == all_pairs(texts, width, Fraction(threshold))
+    arguments = documents(spark, texts), width, float(threshold), block_sets
+    found, expected = similarity_components(*arguments), all_pairs(
+        texts, width, Fraction(threshold)
+    )
+    assert sorted(values_of(found, *found.columns)) == expected
+    kept = values_of(drop_near_duplicates(*arguments), "doc_id")
+    assert sorted(kept) == [n for n, _, first, _ in expected if n == first]
+
+
+def test_a_crowd_of_near_copies_is_connected_without_joining_all_its_tiles(spark, monkeypatch):
+    sizes, joined = [], SetJoin._joined
+
+    def counting(*arguments):
+        found = joined(*arguments)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(SetJoin, "_joined", counting)
+    crowd = documents(spark, [[*RARE_WORDS[:60], f"own{n}"] for n in range(600)])
+    assert values_of(drop_near_duplicates(crowd, block_sets=20), "doc_id") == [0]
+    assert sum(sizes) <= 2 * 600
 
 
 def test_one_row_of_each_component_stays(spark):

@@ -3,22 +3,17 @@
 1. Documents with equal sets become one set with a number of copies.
 2. A set with too many shingles of its own can link to nothing. Counting a part of the hash range
    proves that for most sets, which are then done.
-3. The shingles of the other sets are ordered from rare to frequent. Two sets that link share one of
-   the first few, their prefix, and so meet in that shingle's group.
-4. A task joins a group, or a tile of a large one, by set-relation skipping. It returns a count and
-   one edge for each set, never the pairs, and those edges give the components.
+3. The shingles of the other sets are ordered from rare to frequent, and ``set_join`` joins them.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import roots
-from tickloom.llm.frames import lookup, stored, unpacked, with_least_of_repeats
-from tickloom.llm.set_skipping import SetIndex
+from tickloom.llm.frames import lookup, stored, unpacked
+from tickloom.llm.set_join import SetJoin, least_overlap
 from tickloom.llm.shingles import with_shingles
 
 _SET = ["tag", "check"]
@@ -26,7 +21,6 @@ _DOCUMENT = ["doc_id", "text_key"]
 
 # How much more of the hash range is counted than the share of its shingles that a link can spare.
 _SCREEN_MARGIN = 0.2
-_BLOCK_SHINGLES = 500_000
 
 
 def similarity_components(
@@ -42,8 +36,12 @@ def similarity_components(
     lead to) and ``n_links`` (other rows linked to it). Repeated rows are copies of each other. Rows
     with a null id link like any other but lend no id to their component.
     """
-    return _linked(docs, width, threshold, block_sets).select(
-        "doc_id", "n_shingles", "component_id", "n_links"
+    others = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    return _classified(docs, width, threshold, block_sets, SetJoin.with_link_counts).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
+        others.alias("n_links"),
     )
 
 
@@ -55,8 +53,9 @@ def drop_near_duplicates(
     Rows without words are in no component and all stay.
     """
     copies = (
-        _linked(docs, width, threshold, block_sets)
-        .filter(F.col("n_links") > 0)
+        _classified(docs, width, threshold, block_sets, SetJoin.components)
+        .filter(F.col("leader").isNotNull())
+        .withColumn("leads", F.col("leader") == _precedence())
         .groupBy(*_DOCUMENT)
         .agg(F.bool_or("leads").alias("leads"), F.count("*").alias("rows"))
         .filter(~F.col("leads") | (F.col("rows") > 1))
@@ -70,48 +69,39 @@ def _keyed(docs: DataFrame, payload: Column) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), payload)
 
 
-def _linked(docs: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
+def _precedence() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), *_DOCUMENT)
+
+
+def _classified(
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    block_sets: int,
+    join: Callable[[SetJoin], DataFrame],
+) -> DataFrame:
+    """Every row; if it is linked, with its component's ``leader`` and what ``join`` found."""
     least = Fraction(round(threshold * 10_000), 10_000)
     if width < 1 or not 0 < least <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     texts = _keyed(docs, F.col("text"))
-    document = F.struct(F.col("doc_id").isNull().alias("nameless"), *_DOCUMENT)
     members = stored(with_shingles(texts, width, share=0).drop("shingles"))
     sets = stored(
         members.filter(F.col("n_shingles") > 0)
         .groupBy(*_SET, "n_shingles")
-        .agg(F.min(document).alias("leader"), F.count("*").alias("copies"))
+        .agg(F.min(_precedence()).alias("leader"), F.count("*").alias("copies"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
     ranked = _ranked(_linkable(texts, sets, width, least), least)
-    found = stored(_joined(_tiles(ranked, least, block_sets), least))
-    stars = roots(found.select("set_id", "joined_to")).withColumnRenamed("node", "set_id")
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(stars, "set_id", "left")
-    classed = stored(
-        lookup(sets, links, ["set_id"], "left").select(
-            *_SET,
-            "leader",
-            F.coalesce("root", "set_id").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        ).filter(F.col("n_links") > 0)
-    )
-    leaders = classed.groupBy("root").agg(F.min("leader").alias("leader"))
-    led = lookup(classed.drop("leader"), leaders, ["root"])
-    return lookup(members, led, _SET, "left").withColumns(
-        {
-            "component_id": F.coalesce("leader.doc_id", "doc_id"),
-            "n_links": F.coalesce("n_links", F.lit(0)),
-            "leads": F.col("leader") == document,
-        }
-    )
-
-
-def _least_overlap(least: Fraction) -> Column:
-    """How many of its shingles a set shares with any set that it links to."""
-    return F.expr(
-        f"(n_shingles * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
+    linked = stored(
+        lookup(sets, join(SetJoin(ranked, least, block_sets)), ["set_id"], "left")
+        .filter(F.col("root").isNotNull() | (F.col("copies") > 1))
+        .withColumn("root", F.coalesce("root", "set_id"))
     )
+    leaders = linked.groupBy("root").agg(F.min("leader").alias("leader"))
+    led = lookup(linked.drop("leader", "n_shingles"), leaders, ["root"])
+    return lookup(members, led, _SET, "left")
 
 
 def _linkable(texts: DataFrame, sets: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -130,7 +120,7 @@ def _linkable(texts: DataFrame, sets: DataFrame, width: int, least: Fraction) ->
     undecided = (
         sets.join(private, "tag", "left")
         .withColumn("private", F.coalesce(own_count, F.lit(0)))
-        .filter(F.col("n_shingles") - F.col("private") >= _least_overlap(least))
+        .filter(F.col("n_shingles") - F.col("private") >= least_overlap(least))
         .select("leader.doc_id", "leader.text_key", "set_id", "copies")
     )
     chosen = lookup(texts, undecided, _DOCUMENT).drop(*_DOCUMENT).dropDuplicates(["set_id"])
@@ -147,62 +137,5 @@ def _ranked(sets: DataFrame, least: Fraction) -> DataFrame:
         lookup(entries, shared, ["shingle"])
         .groupBy("set_id", "copies", "n_shingles")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-        .filter(F.size("tokens") >= _least_overlap(least))
+        .filter(F.size("tokens") >= least_overlap(least))
     )
-
-
-def _tiles(ranked: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
-    """Each set once in every tile that it takes part in, with the prefix tokens that led it there.
-
-    A token's group, or ``home``, is the least set with that token in its prefix. So sets that share
-    many such tokens meet once and not once for each.
-    """
-    prefix = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(least) + 1).cast("int"))
-    entries = ranked.select("set_id", "n_shingles", F.explode(prefix).alias("token"))
-    visitors = stored(
-        with_least_of_repeats(entries, ["token"], "set_id", "home")
-        .groupBy("home", "set_id", "n_shingles")
-        .agg(F.collect_list("token").alias("home_tokens"))
-    )
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    large = visitors.groupBy("home").agg(blocks.alias("blocks")).filter(F.col("blocks") > 1)
-    return (
-        lookup(visitors.drop("n_shingles"), large, ["home"], "left")
-        .fillna({"blocks": 1})
-        .join(ranked, "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-
-
-def _joined(tiles: DataFrame, least: Fraction) -> DataFrame:
-    """For each set of a tile, the rows that it links to there, and a set that it is joined to."""
-
-    def join_tile(tile: tuple, sets: pa.Table) -> pa.Table:
-        sets = sets.sort_by("set_id")
-        ids, copies, sizes, blocks = (
-            sets[name].to_numpy() for name in ("set_id", "copies", "n_shingles", "block")
-        )
-        tokens = sets["tokens"].combine_chunks()
-        index = SetIndex(tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy(), sizes)
-        at_home = np.zeros(len(index.vocabulary), bool)
-        at_home[
-            index.vocabulary.searchsorted(sets["home_tokens"].combine_chunks().flatten())
-        ] = True
-
-        _, low, high = tile
-        links, labels = np.zeros(len(ids), np.int64), ids.copy()
-        for one, linked in index.answers(least):
-            # A pair counts in one tile only: that of its two blocks and its first common token.
-            if low != high:
-                linked = linked[blocks[linked] != blocks[one]]
-            if len(linked):
-                linked = linked[at_home[index.first_common(one, linked, least)]]
-                links[one] = copies[linked].sum()
-                merging = np.append(labels[linked][labels[linked] != labels[one]], labels[one])
-                labels[np.isin(labels, merging)] = merging.min()
-        return pa.table({"set_id": ids, "links": links, "joined_to": labels}).filter(links > 0)
-
-    grouped = tiles.groupBy("home", "low", "high")
-    return grouped.applyInArrow(join_tile, "set_id long, links long, joined_to long")
