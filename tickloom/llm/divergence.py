@@ -1,4 +1,4 @@
-"""Quality by likeness to a language: junk has other characters and other common words than prose."""
+"""Quality by likeness to a language: junk differs from prose in its characters and words."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import text_counts
-from tickloom.llm.frames import WORD, let, text_or_empty, total
+from tickloom.llm.frames import WORD, let, stored, text_or_empty, total
 
 UNDETERMINED = "und"
 
@@ -46,32 +46,34 @@ def fit_profiles(docs: DataFrame, common_words: int = 16, max_languages: int = 6
     texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), text.alias("text"))
     measured = _with_counts(texts.filter(F.col("text").rlike(WORD)))
     # Rounding leaves the exact median a bounded number of different values to remember.
-    shares = [F.round(F.col("classes")[i] / F.col("length"), 3) for i in range(text_counts.N_CLASSES)]
+    shares = [
+        F.round(F.col("classes")[i] / F.col("length"), 3) for i in range(text_counts.N_CLASSES)
+    ]
     languages = (
         measured.groupBy("lang")
-        .agg(
-            F.sum("length").alias("length"),
-            F.sum(F.size("words")).alias("n_words"),
-            F.array(*map(F.median, shares)).alias("medians"),
-        )
+        .agg(F.sum("length").alias("length"), F.array(*map(F.median, shares)).alias("medians"))
         .orderBy(F.desc("length"), "lang")
         .limit(max_languages)
         .collect()
     )
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    common = (
+    frequencies = stored(
         texts.filter(F.col("lang").isin([language.lang for language in languages]))
         .select("lang", F.explode(text_counts.words(text)).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .filter(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+    )
+    sizes = dict(frequencies.groupBy("lang").agg(F.sum("count")).collect())
+    by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    common = (
+        frequencies.filter(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
         .withColumn("place", F.row_number().over(by_frequency))
         .filter(F.col("place") <= common_words)
         .collect()
     )
 
     profiles = []
-    for lang, _, n_words, medians in languages:
+    for lang, _, medians in languages:
+        n_words = sizes[lang]
         counts = dict(sorted((row.word, row["count"]) for row in common if row.lang == lang))
         word_shares = [n / n_words for n in (*counts.values(), n_words - sum(counts.values()))]
         class_shares = [share / (sum(medians) or 1) for share in medians]
@@ -83,7 +85,7 @@ def judge(docs: DataFrame, profiles: Sequence[Profile], limits: Limits = Limits(
     """Measure every row's text and decide whether to keep it, in one pass without a shuffle.
 
     Returns ``doc_id``, the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``, then ``base_failed`` (too few words, or too many repeated), ``kept``, and the
+    ``n_repeat_words``, then ``base_failed`` (too few or too repetitive words), ``kept``, and the
     ``nearest_lang`` with its Jensen-Shannon ``char_distance`` and ``word_distance``, from 0 to 1.
     A document is kept if it passes the base rules and neither distance is too great. Its declared
     language plays no part; of equally near ones, that with the lesser ``char_distance``, then name,
@@ -140,14 +142,11 @@ def _with_counts(texts: DataFrame) -> DataFrame:
     parts = {
         "length": F.length(text).cast("long"),
         "words": text_counts.words(text),
+        "word_chars": text_counts.word_characters(text),
         "unusual": text_counts.unusual_characters(text),
     }
     classes = text_counts.class_counts(F.col("length"), F.col("word_chars"), F.col("unusual"))
-    return (
-        texts.withColumns(parts)
-        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-        .withColumn("classes", classes)
-    )
+    return texts.withColumns(parts).withColumn("classes", classes)
 
 
 def _nearest(classes: Column, words: Column, profiles: Sequence[Profile]) -> Column:
@@ -157,7 +156,10 @@ def _nearest(classes: Column, words: Column, profiles: Sequence[Profile]) -> Col
             F.struct(F.lit(p.lang), F.lit(p.class_shares), F.lit(p.words), F.lit(p.word_shares))
             for p in profiles
         )
-    ).cast("array<struct<lang:string, classes:array<double>, words:array<string>, shares:array<double>>>")
+    ).cast(
+        "array<struct<lang:string, classes:array<double>,"
+        " words:array<string>, shares:array<double>>>"
+    )
     vocabulary = sorted({word for profile in profiles for word in profile.words})
 
     def compared(common: Column, profile: Column) -> Column:
@@ -188,5 +190,5 @@ def _nearest(classes: Column, words: Column, profiles: Sequence[Profile]) -> Col
 
 
 def _exceeds(distance: Column, limit: float, free_bins: Column, sample: Column) -> Column:
-    """Chance alone gives a sample a divergence of about bins / (8 n ln 2); twice that is allowed."""
+    """Chance alone gives a divergence of about bins / (8 n ln 2); twice that is allowed."""
     return distance * distance > limit**2 + F.try_divide(free_bins, 4 * log(2) * sample)

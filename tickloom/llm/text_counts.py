@@ -18,7 +18,19 @@ N_CLASSES = len(CLASSES) + 3
 
 def words(text: Column) -> Column:
     """What stands between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
+
+
+def word_characters(text: Column) -> Column:
+    """How many code points are not ASCII white space."""
+    return F.length(F.replace(_with_plain_spaces(text), F.lit(" "))).cast("long")
+
+
+def _with_plain_spaces(text: Column) -> Column:
+    """Replacing and splitting by fixed characters is faster than any regular expression."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
 
 
 def unusual_characters(text: Column) -> Column:
@@ -48,16 +60,19 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def repeated_words(all_words: Column, window: int = 5) -> Column:
-    """The words that lie in a run of ``window`` words which the text holds more than once."""
+    """The words that lie in a run of ``window`` words which the text holds more than once.
+
+    Runs are compared by 64-bit hashes, which within one text is as good as by their words.
+    """
 
     def runs_of(own: Column) -> Column:
         starts = indices(F.size(own) - window + 1)
-        return F.transform(starts, lambda i: F.array_join(F.slice(own, i + 1, window), " "))
+        return F.transform(starts, lambda i: F.xxhash64(*(own[i + step] for step in range(window))))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(run: Column, i: Column) -> Column:
             before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (run["text"] == before["text"]) | (run["text"] == after["text"])
+            return (run["hash"] == before["hash"]) | (run["hash"] == after["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -67,8 +82,8 @@ def repeated_words(all_words: Column, window: int = 5) -> Column:
         )
 
     def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, i: F.struct(run.alias("text"), i.alias("start")))
+        placed = F.transform(runs, lambda run, i: F.struct(run.alias("hash"), i.alias("start")))
         repeats = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(runs)) < F.size(runs), repeats).otherwise(0)
 
-    return let(let(all_words, runs_of), count)
+    return let(let(F.transform(all_words, lambda word: F.xxhash64(word)), runs_of), count)
