@@ -31,6 +31,12 @@ def test_cuts_reach_the_least_capacity_from_a_coarse_outline(spark, choices, cou
     assert np.diff([0, *cuts]).max() == least_capacity(sizes, shards)
 
 
+def test_a_group_of_a_third_of_all_bytes_leaves_the_other_shards_even(spark):
+    ends = accumulate([10] * 300 + [3500] + [10] * 400)
+    cuts = minimax_cuts(frame(spark, "end long", zip(ends)), 8, cells=16)
+    assert np.diff([0, *cuts]).tolist() == [1000] * 3 + [3500] + [1000] * 4
+
+
 def test_groups_stay_whole_and_in_order_and_slots_have_no_gaps(spark, many_partitions):
     random = Random(0)
     texts = [

@@ -27,8 +27,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     A row's size is the UTF-8 bytes of its text plus one. Equal texts form a group that is never
     split. Groups are ordered by their least ``doc_id``, and each shard takes as many consecutive
-    groups as fit the least capacity that suffices. So one huge group raises the capacity, and the
-    last shards may then stay empty.
+    groups as fit the least capacity that suffices. A larger group gets a shard to itself and does
+    not raise the capacity of the others. With few groups, the last shards may stay empty.
 
     Null and empty texts are one group. Null ids come first, repeated rows take consecutive slots,
     and groups with the same least id are ordered by their digest. No rows give no rows.
@@ -116,9 +116,16 @@ class _Outline:
         for _ in range(self._shards):
             reach = cuts[-1] + capacity
             first, last = self._spans[self._span_at(reach)]
-            cuts.append(min(reach, last) if hopeful or reach >= last else first)
+            fitting = min(reach, last) if hopeful or reach >= last else first
+            cuts.append(max(fitting, self._after_one_group(cuts[-1], hopeful)))
         return cuts[1:]
 
+    def _after_one_group(self, start: int, hopeful: bool) -> int:
+        place = self._span_at(start)
+        if start < self._spans[place][1]:
+            return self._spans[place][1] if hopeful else start
+        return start if start == self._size else self._spans[place + 1][0]
+
     def least_capacity(self, hopeful: bool) -> int:
         def suffices(capacity: int) -> bool:
             return self.greedy_cuts(capacity, hopeful)[-1] == self._size
