@@ -1,6 +1,7 @@
 """Message-by-message versions of the book replays, to compare the distributed ones with."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from datetime import datetime
 from decimal import Decimal
@@ -8,7 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from tests.helpers import run_duckdb, statement_beside
-from tickloom.plans import feeds, ingestion
+from tickloom.plans import feeds, ingestion, research
 from tickloom.sources.tables import table_path
 
 _UNREADABLE = (TypeError, ValueError, KeyError, ArithmeticError, AttributeError)
@@ -251,6 +252,33 @@ def order_lifecycles(log: list[dict]) -> list[dict]:
     return lives
 
 
+def momentum_backtest(trades: list[dict], books: list[dict]) -> Iterator[dict]:
+    def in_time(rows: list[dict]) -> list[dict]:
+        return sorted(rows, key=lambda row: (row["ts"], row["seq"]))
+
+    closes = defaultdict(dict)
+    for row in in_time(trades):
+        if row["price"] > 0:
+            start = row["ts"].replace(minute=row["ts"].minute // 5 * 5, second=0, microsecond=0)
+            closes[row["symbol"]][start] = row["price"]
+    for symbol, own in closes.items():
+        own_books = in_time([book for book in books if book["symbol"] == symbol])
+        position, cash, prices = 0.0, 100_000.0, list(own.values())
+        for n, (start, close) in enumerate(own.items()):
+            earlier = prices[n - 12] if n >= 12 else close
+            target = ((close > earlier) - (close < earlier)) * 10_000 / close
+            sign, side = (1, "ask") if target > position else (-1, "bid")
+            sides = [book[side] for book in own_books if (book["ts"] - start).total_seconds() < 300]
+            entries = [(e["price"] or 0, e["size"] or 0) for e in (sides and sides[-1]) or []]
+            for price, size in sorted(entries, reverse=side == "bid"):
+                if price > 0 and size > 0:
+                    wanted = abs(target - position)
+                    cash -= sign * min(size, wanted) * price
+                    position = target if wanted <= size else position + sign * size
+            state = {"position": position, "cash": cash, "equity": cash + position * close}
+            yield {"symbol": symbol, "candle_st": start, "closep": close, "target": target, **state}
+
+
 def _books(folder: str) -> Iterator[dict]:
     listed = {product["id"] for product in load(folder, "products")}
     return published_books(load(folder, "feed_messages"), listed)
@@ -261,6 +289,9 @@ def _orders(folder: str) -> OrderReplay:
 
 
 REPLAYS = {
+    research.backtest_rule: lambda folder: list(
+        momentum_backtest(load(folder, "trades"), load(folder, "books"))
+    ),
     ingestion.publish_book_feed: lambda folder: list(_books(folder)),
     ingestion.feed_to_book_samples: lambda folder: book_samples(_books(folder)),
     ingestion.publish_order_feed: lambda folder: _orders(folder).edits,

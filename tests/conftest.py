@@ -8,6 +8,7 @@ from tests.helpers import QUICK_JVM, setting, write_tables
 from tests.odd_data import odd_rows
 from tickloom.operators.slices import SLICE_ROWS_SETTING
 from tickloom.session import build_session
+from tickloom.sources import live_table
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +27,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _shared_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +60,9 @@ def any_slicing(request: pytest.FixtureRequest) -> None:
     """Run a test both without and with slices."""
     if request.param == "sliced":
         request.getfixturevalue("small_slices")
+
+
+@pytest.fixture
+def quick_folds(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Let live tables fold at every second batch, so that short tests reach that."""
+    monkeypatch.setattr(live_table, "FOLD_LAYERS", 2)

@@ -4,14 +4,17 @@ import io
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +26,8 @@ START = datetime(2024, 2, 29, 12, tzinfo=UTC)
 # The tests run thousands of tiny queries, which the JVM's optimising compiler only slows down.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn400m"
 
+_STDOUT = Lock()
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
@@ -152,6 +157,17 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """For a fixture: the outcome of ``check`` for the ``name`` of each selected test that uses it.
+
+    Small queries spend their time being planned, on one core, so several are run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}

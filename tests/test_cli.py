@@ -149,6 +149,11 @@ def test_trades_from_raw_messages_to_the_dashboard(result_of, subscription, odd_
 
     candles = result_of("show", "candles", "--folder", f"{tmp_path}/candles")
     assert_same_rows(candles, expected_rows(ingestion.feed_to_candles, odd_tables))
+    by_sql = result_of("sql", "FROM candles", "--candles", f"{tmp_path}/candles", *database)
+    assert_same_rows(by_sql.drop("notional"), candles)
+    relayed = ["--to", f"{tmp_path}/out?partitions=2", "--folder", f"{tmp_path}/relay", "--once"]
+    main(["relay", "trades", "--topic", topic, *relayed])
+    assert pq.read_table(tmp_path / "out").num_rows == pq.read_table(topic).num_rows
     for command in ("latest-candles", "latest-ticks"):
         assert result_of(command, "--symbols", "BTC-USD", "--count", "2", *database).count() == 2
     statement = "SELECT seq FROM trades WHERE symbol = :symbol"
@@ -168,8 +173,13 @@ def test_history_outlives_the_process_that_stored_it(subscription, odd_tables, t
         return subprocess.check_output(command, cwd=root, text=True, timeout=300)
 
     run_in_new_process("capture", "books", *subscription, "--folder", f"{tmp_path}/path")
-    purge = run_in_new_process("expire", "--as-of", "2024-02-29T13:00:59")
-    run_in_new_process("sql", purge)
+    for retired in run_in_new_process("expire", "--as-of", "2024-02-29T13:00:59").splitlines():
+        Path(retired.removeprefix("file:")).unlink()
+    samples = ["--samples", f"{tmp_path}/path/samples", "--out", f"{tmp_path}/samples"]
+    run_in_new_process("sql", "SELECT ts FROM book_samples", *samples)
+    sampled = [book["ts"] for book in expected_rows(ingestion.feed_to_book_samples, odd_tables)]
+    assert sorted(pq.read_table(tmp_path / "samples")["ts"].to_pylist()) == sorted(sampled)
+
     files = (tmp_path / "tables").rglob("*.parquet")
     kept = [seq for file in files for seq in pq.read_table(file)["seq"].to_pylist()]
     published = expected_rows(ingestion.publish_book_feed, odd_tables)

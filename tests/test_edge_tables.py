@@ -6,12 +6,14 @@ The queries run side by side in one session, which also shows that they do not d
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 
 from tests.brute_force import REPLAYS, expected_rows
-from tests.helpers import assert_same_rows, rows_of, statement_beside, write_tables
+from tests.helpers import assert_same_rows, rows_of, run_duckdb, statement_beside, write_tables
 from tests.odd_data import extreme_rows
 from tickloom.plans.catalog import Query, ready_made_queries
+from tickloom.plans.research import aligned_price_panel
 
 pytestmark = pytest.mark.slow
 
@@ -35,6 +37,14 @@ def test_extreme_values_and_heavy_copies(spark, tmp_path, small_slices):
     folder = write_tables(tmp_path, **extreme_rows(seed=7))
 
     def check(query):
+        if query is aligned_price_panel:
+            # Its grid over these years has millions of rows, too many to compare one by one.
+            order = [("symbol", "ascending"), ("ts_bin", "ascending")]
+            found = query(spark, folder).toArrow().sort_by(order)
+            wanted = run_duckdb(folder, statement_beside(query)).sort_by(order).cast(found.schema)
+            assert found.drop("volume").equals(wanted.drop("volume"))
+            assert np.allclose(found["volume"], wanted["volume"], rtol=1e-9)
+            return
         rows = rows_of(query(spark, folder))
         if query in REPLAYS or statement_beside(query):
             assert_same_rows(rows, expected_rows(query, folder))

@@ -44,6 +44,30 @@ def test_stray_values_in_uploads_become_null(spark, tmp_path):
     ]
 
 
+def test_each_upload_is_read_by_its_own_header(spark, tmp_path):
+    contents = [
+        f"{HEADER}\n,A,X,buy,3,2,6\n   \n",
+        "timestamp,exchange,sym,side,size,dollars,price\r\n,Y,B,sell,2,5.5,2.75\r\n",
+        "sym,remark,size\n  \nC,new,many",
+    ]
+    ticks = load_csv_files(spark, write_tables(tmp_path, stock_files=enumerate(contents)))
+    assert values_of(ticks.orderBy("file_id", "sym"), *ticks.drop("ts").columns) == [
+        (0, None, None, None, None, None, None),
+        (0, "A", "X", "buy", 3, 2.0, 6.0),
+        (1, "B", "Y", "sell", 2, 2.75, 5.5),
+        (2, "  ", None, None, None, None, None),
+        (2, "C", None, None, None, None, None),
+    ]
+
+
+def test_files_with_awkward_names_get_types_that_hold_all_their_values(spark, tmp_path):
+    contents = {"a +%20[1].csv": "x,y\n1,1\n", "{b}*.csv": "y,x\nno,1.5\n", "c.csv": "x\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    loaded = files.load_csv(spark, str(tmp_path))
+    assert sorted(values_of(loaded, "x", "y")) == [(1.0, "1"), (1.5, "no")]
+
+
 def test_a_missing_path_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         files.load_csv(spark, f"{tmp_path}/nowhere")

@@ -19,6 +19,7 @@ from tests.helpers import (
 from tickloom.operators.candles import latest_candles
 from tickloom.sources.history import BookHistory, History, TradeHistory, run_sql
 from tickloom.sources.tables import read_table
+from tickloom.storage import Location
 from tickloom.workspace import scratch_table
 
 DAY = 86_400
@@ -36,18 +37,49 @@ def trades(spark):
     return history.append(trades_of(spark, resent_next_month, trade(4, 1, trade_id=None)), "b")
 
 
-def test_a_segment_written_twice_is_stored_once_and_reopening_keeps_it(spark, trades):
+def test_a_batch_written_twice_is_stored_once_and_reopening_keeps_it(spark, trades):
     for _ in range(2):
         trades.append(trades_of(spark, trade(9, 0)), "c")
     assert sorted(values_of(TradeHistory(spark, trades.name).read(), "seq")) == [1, 1, 2, 3, 4, 9]
 
 
-def test_syncing_finds_a_segment_that_another_process_wrote(trades):
+def test_syncing_finds_a_month_that_another_process_wrote(trades):
     march = data_files(trades)[-1].parent
-    shutil.copytree(march, march.with_name("segment=elsewhere"))
+    shutil.copytree(march, march.with_name("ts_month=202404"))
     assert values_of(trades.sync().read(since="2024-03-01"), "seq") == [3, 3]
 
 
+def test_batches_add_no_partitions_and_are_retired_as_one_range(spark):
+    history = BookHistory(spark, scratch_table(spark, "books"))
+    for batch in range(6):
+        history.append(
+            books_of(spark, book(batch, -7200 if batch in (0, 1, 3) else 0)), "job", batch
+        )
+    later_files = data_files(history)[4:]
+    assert spark.sql(f"SHOW PARTITIONS {history.name}__files").count() == 1
+
+    janitor = BookHistory(spark, history.name).expire(at(0))
+    assert [(each.first, each.last) for each in janitor._hidden()] == [(0, 3)]
+    for path in janitor.retired_files():
+        Path(path.removeprefix("file:")).write_text("made-up damage that no reader may meet")
+    assert sorted(values_of(spark.table(history.name), "seq")) == [2, 4, 5]
+    assert set(later_files) < set(data_files(history))
+
+
+def test_a_batch_that_was_half_delivered_is_completed_by_the_next_run(spark, trades):
+    rows, publish = trades_of(spark, trade(8, 0), trade(9, DAY)), Location.publish_as
+
+    def stop_before_march(source, target):
+        if "ts_month=202403" in target.path:
+            raise InterruptedError
+        return publish(source, target)
+
+    with patch.object(Location, "publish_as", stop_before_march), pytest.raises(InterruptedError):
+        trades.append(rows, "c")
+    resumed = TradeHistory(spark, trades.name).compact().append(rows, "c")
+    assert sorted(values_of(resumed.read(), "seq")) == [1, 2, 4, 8, 9]
+
+
 def test_files_are_sorted_by_symbol_and_time(spark, odd_tables):
     history = TradeHistory(spark, scratch_table(spark, "trades"))
     shuffled = read_table(spark, odd_tables, "trades")
@@ -83,10 +115,10 @@ def test_compaction_divides_the_trades_of_one_instant(spark):
 def test_a_stopped_compaction_loses_and_doubles_nothing(trades, failing_step, takes_effect):
     hide, steps = History._hide, iter(range(1, 9))
 
-    def hide_or_stop(history, segments):
+    def hide_or_stop(history, batches, **notes):
         failing = next(steps) == failing_step
         if takes_effect or not failing:
-            hide(history, segments)
+            hide(history, batches, **notes)
         if failing:
             raise InterruptedError
 
@@ -96,7 +128,7 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(trades, failing_step, ta
     assert sorted(values_of(trades.compact().read(), "seq", "copies")) == [(1, 3), (2, 1), (4, 1)]
 
 
-def test_expiry_removes_files_and_leaves_fresh_segments_untouched(spark):
+def test_expiry_removes_files_and_leaves_fresh_ones_untouched(spark):
     history = BookHistory(spark, scratch_table(spark, "books"))
     history.append(books_of(spark, book(5, 60)), "fresh")
     fresh_files = data_files(history)
@@ -119,13 +151,14 @@ def test_files_of_another_run_are_hidden_and_left_for_their_owner_to_purge(spark
     janitor = BookHistory(spark, writer.name)
     for as_of, kept in ((at(0), [2, 3]), (at(3550), [3])):
         assert sorted(values_of(janitor.expire(as_of).read(), "seq")) == kept
+        assert sorted(values_of(spark.table(writer.name), "seq")) == kept
         assert sorted(values_of(writer.read(), "seq")) == kept
     assert set(files) < set(data_files(janitor))
 
-    (statement,) = janitor.purge_statements()
-    spark.sql(statement)
+    for path in janitor.retired_files():
+        Path(path.removeprefix("file:")).unlink()
     assert [pq.read_metadata(file).num_rows for file in data_files(janitor)] == [1]
-    assert janitor.expire(at(3550)).purge_statements() == []
+    assert janitor.expire(at(3550)).retired_files() == []
     assert values_of(janitor.read(), "seq") == [3]
 
 

@@ -8,11 +8,25 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.helpers import at, book, frame, message, trade, trades_of, values_of
+from pyspark.sql import functions as F
+
+from tests.brute_force import expected_rows
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    book,
+    frame,
+    message,
+    rows_of,
+    run_duckdb,
+    trade,
+    trades_of,
+    values_of,
+)
 from tickloom import schemas
 from tickloom.functions.times import instant
 from tickloom.operators.trades import latest_ticks, tick_counts
+from tickloom.plans import ingestion, ingestion_sql
 from tickloom.sources.logs import AppendLog, FolderTopic, KafkaTopic, open_topic
 from tickloom.streaming import bins, book_views, ingest, publishing, trade_views
 from tickloom.streaming.polling import LatestTicks, PolledQuery
@@ -164,7 +178,7 @@ def test_stored_books_expire_while_their_job_runs(spark, send, folder, monkeypat
     job.catch_up(send(book(1, 0), book(2, 0, ts=instant())))
     job.catch_up(send(book(3, 0, ts=instant())))
     assert sorted(values_of(spark.table(job.history.name), "seq")) == [2, 3]
-    assert job.history.purge_statements() == []
+    assert job.history.retired_files() == []
 
 
 def test_expiry_does_not_double_a_batch_that_is_run_again(spark, send, folder, monkeypatch):
@@ -175,7 +189,7 @@ def test_expiry_does_not_double_a_batch_that_is_run_again(spark, send, folder, m
         return ingest.BookIngest(spark, folder, table, lifetime="1 hour").catch_up(stream)
 
     for _ in range(2):
-        with patch.object(AppendLog, "append", side_effect=RuntimeError("staged crash")):
+        with patch.object(AppendLog, "append_if_any", side_effect=RuntimeError("staged crash")):
             with pytest.raises(StreamingQueryException, match="staged crash"):
                 run()
     assert values_of(run().history.read(), "seq") == [2]
@@ -223,3 +237,33 @@ def test_broker_offsets_of_several_partitions_stay_distinct(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     records = frame(spark, schema, [(0, 7, at(0), b"{}"), (1, 7, at(0), None)])
     assert values_of(topic.envelopes(records), "seq", "payload") == [(14, "{}"), (15, None)]
+
+
+def test_records_for_a_broker_are_keyed_and_leave_in_order_with_their_offset(spark):
+    rows = [(seq * 37 % 100, "AB"[seq % 2], "{}") for seq in range(100)]
+    messages = frame(spark, "seq bigint, symbol string, payload string", rows).repartition(5)
+    records = KafkaTopic(spark, "broker:9092", "trades").records(messages)
+    sent = values_of(records.withColumn("task", F.spark_partition_id()), "key", "task", "headers")
+    for symbol in "AB":
+        assert len({task for key, task, _ in sent if key == symbol}) == 1
+        offsets = [int(headers[0]["value"]) for key, _, headers in sent if key == symbol]
+        assert offsets == sorted(seq for seq, key, _ in rows if key == symbol)
+
+
+def test_every_flush_is_logged_with_its_delay(spark, odd_tables):
+    flushes = rows_of(ingestion.ingest_freshness(spark, odd_tables))
+    stored = {"trades": ingestion.ingest_trades, "orderbooks": ingestion.ingest_books}
+    assert {row["topic"]: row["num_rows"] for row in flushes} == {
+        topic: len(expected_rows(query, odd_tables)) for topic, query in stored.items()
+    }
+    assert all(0 < row["flush_us"] < row["max_age_us"] for row in flushes)
+
+
+def test_relayed_topics_hold_every_sound_message_in_order(spark, tables):
+    relayed = ingestion.publish_in_order(spark, tables)
+    expected = run_duckdb(tables, ingestion_sql.RELAYED_MESSAGES).to_pylist()
+    assert_same_rows(relayed.drop("topic_partition", "topic_offset"), expected)
+    homes = set(values_of(relayed, "topic", "symbol", "topic_partition"))
+    assert len(homes) == len({home[:2] for home in homes}) and len(
+        {home[::2] for home in homes}
+    ) == 6

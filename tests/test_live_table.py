@@ -12,22 +12,23 @@ from tickloom.storage import Location
 SCHEMA = "key bigint, total bigint"
 
 
-def open_table(spark, folder):
-    return LiveTable(spark, str(folder), SCHEMA, F.floor(F.col("key") / 10))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
 
-def add(table, version, *rows):
-    def add_up(both):
-        return both.groupBy("key").agg(F.sum("total").alias("total"))
+def open_table(spark, folder, **options):
+    return LiveTable(spark, str(folder), SCHEMA, add_up, F.floor(F.col("key") / 10), **options)
+
 
-    table.merge(frame(table.spark, SCHEMA, rows), version, add_up)
+def add(table, version, *rows):
+    table.merge(frame(table.spark, SCHEMA, rows), version)
 
 
 def totals(rows):
     return dict(values_of(rows, "key", "total"))
 
 
-def test_a_batch_rewrites_only_its_parts_and_counts_once(spark, tmp_path):
+def test_a_batch_leaves_other_parts_alone_and_counts_once(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert totals(table.read()) == {}
     add(table, 0, (1, 1), (-15, 1))
@@ -46,7 +47,7 @@ def test_a_fresh_checkpoint_on_an_old_table_is_refused(spark, tmp_path):
         add(table, 0, (1, 1))
 
 
-def test_replaced_files_go_but_frozen_copies_and_earlier_runs_stay(spark, tmp_path):
+def test_replaced_files_go_but_frozen_copies_and_earlier_runs_stay(spark, tmp_path, quick_folds):
     add(open_table(spark, tmp_path / "live"), 0, (1, 1))
     table = open_table(spark, tmp_path / "live")
     with setting(spark, GRACE_SETTING, "0"):
@@ -56,11 +57,22 @@ def test_replaced_files_go_but_frozen_copies_and_earlier_runs_stay(spark, tmp_pa
         for version in (3, 4, 5):
             add(table, version, (1, 1))
     versions = sorted(path.name.split("-")[0] for path in tmp_path.glob("live/v*"))
-    assert versions == ["v0", "v1", "v4", "v5"]
+    assert versions == ["v0", "v1", "v3", "v4", "v5", "v5"]
     assert totals(table.read()) == {1: 6, 11: 1}
     assert totals(frozen) == {1: 3, 11: 1}
 
 
+def test_folding_keeps_few_layers_and_prunes_only_when_it_has_them_all(
+    spark, tmp_path, quick_folds
+):
+    table = open_table(spark, tmp_path, prune=lambda rows: rows.where("total > 0"))
+    for version in range(8):
+        add(table, version, (1, 1), (2, {0: 5, 7: -5}.get(version, 0)))
+        assert totals(table.read()) == {1: version + 1} | ({2: 5} if version < 7 else {})
+        assert len(table.read().inputFiles()) <= 2
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 1
+
+
 def test_intermediate_results_lie_in_the_shared_folder_for_the_length_of_a_scope(spark):
     with workspace.scratch_scope():
         (file,) = workspace.materialize(spark.range(0, 3, 1, 1)).inputFiles()

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.brute_force import REPLAYS, expected_rows
-from tests.helpers import assert_same_rows, physical_plan, statement_beside
+from tests.helpers import assert_same_rows, physical_plan, setting, side_by_side, statement_beside
+from tickloom.operators.slices import SLICE_ROWS_SETTING
 from tickloom.plans.catalog import ready_made_queries
 
 pytestmark = pytest.mark.slow
@@ -18,6 +19,7 @@ EXACT = {
 # The streaming jobs meet the odd rows in test_restarts, over several batches.
 BATCH = [name for name in EXACT if not EXACT[name].__module__.endswith(("ingestion", "live"))]
 WITH_PYTHON = {
+    "backtest_rule",
     "return_correlation",
     "ticker_book_check",
     "user_scalar_column",
@@ -26,27 +28,46 @@ WITH_PYTHON = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_market_data(request, spark, tables):
+    def check(name):
+        result = EXACT[name](spark, tables)
+        plan = physical_plan(result)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert bool(re.search("EvalPython|InPandas|InArrow", plan)) == (name in WITH_PYTHON)
+        assert_same_rows(result, expected_rows(EXACT[name], tables))
+
+    return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_sliced_odd_rows(request, spark, odd_tables):
+    def check(name):
+        assert_same_rows(EXACT[name](spark, odd_tables), expected_rows(EXACT[name], odd_tables))
+
+    with setting(spark, SLICE_ROWS_SETTING, "5"):
+        return side_by_side(request, check)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_result_and_plan_on_market_data(spark, tables, name):
-    result = EXACT[name](spark, tables)
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert bool(re.search("EvalPython|InPandas|InArrow", plan)) == (name in WITH_PYTHON)
-    assert_same_rows(result, expected_rows(EXACT[name], tables))
+def test_result_and_plan_on_market_data(on_market_data, name):
+    on_market_data[name].result()
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_result_on_odd_rows_cut_into_slices(spark, odd_tables, small_slices, name):
-    assert_same_rows(EXACT[name](spark, odd_tables), expected_rows(EXACT[name], odd_tables))
+def test_result_on_odd_rows_cut_into_slices(on_sliced_odd_rows, name):
+    on_sliced_odd_rows[name].result()
 
 
-def test_only_estimates_models_and_uploads_lack_an_exact_result():
+def test_the_queries_without_an_exact_result_are_those_with_tests_of_their_own():
     assert ready_made_queries().keys() - EXACT.keys() == {
         "approx_distinct_trades",
         "approx_latency_quantiles",
         "approx_spread_quantiles",
         "forecast_volatility",
+        "ingest_freshness",
         "learn_trade_side",
         "liquidity_regimes",
         "load_csv_files",
+        "publish_in_order",
     }

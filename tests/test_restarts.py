@@ -1,18 +1,21 @@
 """Batch boundaries, restarts and crashes change nothing in what the streaming jobs store.
 
 Each job gets the odd rows in three deliveries and is started afresh for each. During the second it
-is made to crash after every single thing that it commits.
+is made to crash after every single thing that it commits. Its tables fold in that batch,
+and are read from two layers after the third.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.brute_force import OrderReplay, expected_rows, load
-from tests.helpers import assert_same_rows, frame, rows_of, run_duckdb, values_of
+from tests.helpers import assert_same_rows, frame, rows_of, run_duckdb, side_by_side, values_of
 from tests.test_quality import assert_quantiles_within_bounds
 from tickloom.functions.payloads import sound
 from tickloom.operators.ordering import last_by
@@ -20,13 +23,14 @@ from tickloom.operators.trades import tick_counts
 from tickloom.plans import feeds, ingestion, live, quality_sql
 from tickloom.plans.settings import AS_OF, EXCHANGE
 from tickloom.schemas import MARKET
-from tickloom.sources import wire
-from tickloom.sources.logs import AppendLog, FolderTopic
+from tickloom.sources import live_table, wire
+from tickloom.sources.logs import AppendLog, FolderTopic, PartitionedTopic
 from tickloom.sources.tables import TABLES, read_table
 from tickloom.storage import Draft
 from tickloom.streaming import bins, book_views, ingest, publishing, trade_views
-from tickloom.streaming.quoting import QuotedTrades
+from tickloom.streaming.quoting import QuotedTrades, TradesAndQuotes
 from tickloom.streaming.stitching import StitchedTrades, last_arrivals
+from tickloom.streaming.tails import TailChanges
 from tickloom.workspace import scratch_table
 
 pytestmark = pytest.mark.slow
@@ -34,17 +38,26 @@ pytestmark = pytest.mark.slow
 DELIVERIES = 3
 
 
-def run_through_crashes(run: Callable[[], object]) -> None:
-    publish = Draft.publish_as
+@pytest.fixture(scope="module")
+def crashing():
+    """The folders in which every commit is followed by a crash."""
+    folders, publish = set(), Draft.publish_as
 
     def publish_and_crash(draft, target):
-        publish(draft, target)
-        raise RuntimeError("staged crash")
+        published = publish(draft, target)
+        if any(f"{folder}/" in target.path for folder in list(folders)):
+            raise RuntimeError("staged crash")
+        return published
+
+    with patch.object(Draft, "publish_as", publish_and_crash):
+        with patch.object(live_table, "FOLD_LAYERS", 2):
+            yield folders
+
 
+def run_through_crashes(run: Callable[[], object]) -> None:
     for crashes in range(20):
         try:
-            with patch.object(Draft, "publish_as", publish_and_crash):
-                run()
+            run()
         except StreamingQueryException as error:
             assert "staged crash" in str(error)
         else:
@@ -53,26 +66,38 @@ def run_through_crashes(run: Callable[[], object]) -> None:
     pytest.fail("the job makes no progress between crashes")
 
 
-@pytest.fixture
-def feed(spark, odd_tables, tmp_path):
-    def run(make_job, *names: str, newest_first: tuple[str, ...] = ()):
-        sources = {name: AppendLog(spark, f"{tmp_path}/{name}", TABLES[name]) for name in names}
+@pytest.fixture(scope="module")
+def feed_in(spark, odd_tables, crashing):
+    def run(folder, fragile, make_job, *names: str, newest_first=(), deliveries=DELIVERIES):
+        sources = {name: AppendLog(spark, f"{folder}/{name}", TABLES[name]) for name in names}
 
         def restart():
-            job = make_job(spark, f"{tmp_path}/job")
+            job = make_job(spark, f"{folder}/job")
             return job.catch_up(*[source.stream() for source in sources.values()])
 
-        for delivery in range(DELIVERIES):
+        for delivery in range(deliveries):
             for name, source in sources.items():
                 rows = load(odd_tables, name)[:: -1 if name in newest_first else 1]
-                start, end = (len(rows) * part // DELIVERIES for part in (delivery, delivery + 1))
+                start, end = (len(rows) * part // deliveries for part in (delivery, delivery + 1))
                 source.append(frame(spark, TABLES[name], rows[start:end]).coalesce(1), delivery)
-            job = run_through_crashes(restart) if delivery == 1 else restart()
+            if delivery != 1:
+                job = restart()
+                continue
+            crashing.add(fragile)
+            try:
+                run_through_crashes(restart)
+            finally:
+                crashing.remove(fragile)
         return job
 
     return run
 
 
+@pytest.fixture
+def feed(feed_in, tmp_path, tmp_path_factory):
+    return partial(feed_in, tmp_path, tmp_path_factory.getbasetemp())
+
+
 @pytest.fixture
 def expect(odd_tables):
     return lambda rows, query: assert_same_rows(rows, expected_rows(query, odd_tables))
@@ -88,26 +113,43 @@ def subscription(spark, odd_tables):
     return {"exchange": EXCHANGE, "products": read_table(spark, odd_tables, "products")}
 
 
-@pytest.mark.parametrize(
-    ("make_job", "source", "query"),
-    [
-        (ingest.CandleTable, "trade_topic", ingestion.stream_candles),
-        (ingest.BookSamples, "book_topic", ingestion.stream_sample_books),
-        (bins.ClosedBins, "trade_topic", live.publish_closed_bins),
-        (trade_views.ChangeFeed, "trade_topic", live.change_feed),
-        (trade_views.SellWatch, "trade_topic", live.sell_watch),
-        (
-            partial(trade_views.LastArrivals, count=30, by=["symbol", "side"]),
-            "trade_topic",
-            live.stream_tail_by,
-        ),
-        (book_views.LiveQuotes, "book_topic", live.live_quotes),
-        (book_views.LiveLadder, "book_topic", live.live_ladder),
-        (book_views.LiveCuratedBooks, "book_topic", live.live_curated_books),
-    ],
-)
-def test_view(feed, expect, make_job, source, query):
-    expect(feed(make_job, source).view(), query)
+_QUOTED = partial(QuotedTrades, part_span="10 seconds"), "trade_topic", "book_topic"
+_LAST_30 = partial(trade_views.LastArrivals, count=30, by=["symbol", "side"])
+# The query that a job's view must equal, the topics that come newest first, the job and its topics.
+VIEWS = {
+    "quoted trades": (live.stream_asof_quotes, (), *_QUOTED),
+    "quoted trades, late books": (live.stream_asof_quotes, ("book_topic",), *_QUOTED),
+    "quoted trades, late trades": (live.stream_asof_quotes, ("trade_topic",), *_QUOTED),
+    "candles": (ingestion.stream_candles, (), ingest.CandleTable, "trade_topic"),
+    "samples": (ingestion.stream_sample_books, (), ingest.BookSamples, "book_topic"),
+    "closed bins": (live.publish_closed_bins, (), bins.ClosedBins, "trade_topic"),
+    "change feed": (live.change_feed, (), trade_views.ChangeFeed, "trade_topic"),
+    "change feed, late cycles": (
+        live.change_feed, ("trade_topic",), trade_views.ChangeFeed, "trade_topic"
+    ),
+    "sell watch": (live.sell_watch, (), trade_views.SellWatch, "trade_topic"),
+    "last arrivals": (live.stream_tail_by, (), _LAST_30, "trade_topic"),
+    "quotes": (live.live_quotes, (), book_views.LiveQuotes, "book_topic"),
+    "ladder": (live.live_ladder, (), book_views.LiveLadder, "book_topic"),
+    "curated books": (live.live_curated_books, (), book_views.LiveCuratedBooks, "book_topic"),
+}
+
+
+@pytest.fixture(scope="module")
+def views(request, feed_in, odd_tables, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp("view") for name in VIEWS}
+
+    def check(name):
+        query, newest_first, *wiring = VIEWS[name]
+        job = feed_in(folders[name], folders[name], *wiring, newest_first=newest_first)
+        assert_same_rows(job.view(), expected_rows(query, odd_tables))
+
+    return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_view(views, name):
+    views[name].result()
 
 
 def test_slippage_tail(feed, expect):
@@ -137,13 +179,6 @@ def test_stitched_trades(spark, odd_tables, feed, expect):
     expect(job.dashboard("btc-usd"), live.trade_dashboard)
 
 
-@pytest.mark.parametrize("newest_first", [(), ("book_topic",), ("trade_topic",)])
-def test_quoted_trades_in_any_interleaving(feed, expect, newest_first):
-    make_job = partial(QuotedTrades, part_span="10 seconds")
-    job = feed(make_job, "trade_topic", "book_topic", newest_first=newest_first)
-    expect(job.view(), live.stream_asof_quotes)
-
-
 def test_latency_quantiles(odd_tables, feed):
     estimates = rows_of(feed(trade_views.LatencyQuantiles, "trade_topic").view())
     groups = run_duckdb(odd_tables, quality_sql.LATENCIES_PER_HOUR).to_pylist()
@@ -193,3 +228,74 @@ def test_latest_books_are_published_only_when_newer(feed, expect, topic):
     expect(last, ingestion.republish_latest_books)
     in_turn = values_of(published.orderBy(*MARKET, "broker_ts"), *MARKET, "ts_latest", "seq")
     assert in_turn == sorted(set(in_turn))
+
+
+@pytest.mark.parametrize("deliveries", [1, 6, 24])
+def test_every_trade_is_in_a_final_bin_or_logged_as_late(
+    spark, odd_tables, feed, tmp_path, deliveries
+):
+    job = feed(bins.FinalBins, "trade_topic", deliveries=deliveries)
+    job.advance_clock("2030-01-01")
+    job.catch_up(AppendLog(spark, f"{tmp_path}/trade_topic", TABLES["trade_topic"]).stream())
+
+    late = values_of(job.late.read(), "seq")
+    trades = {row["seq"]: row["ts"] for row in expected_rows(ingestion.ingest_trades, odd_tables)}
+    counted = Counter(ts.timestamp() // 5 * 5 for seq, ts in trades.items() if seq not in late)
+    found = [(start.timestamp(), n) for start, n in values_of(job.view(), "ts_bin", "num_ticks")]
+    assert sorted(found) == sorted(counted.items())
+    assert counted.total() + len(late) == len(trades)
+    assert 0 < len(late) < len(trades) / 2 if deliveries > 1 else late == []
+
+
+def test_trades_and_quotes_side_by_side(spark, odd_tables, feed, expect):
+    def make_job(spark, folder):
+        history = read_table(spark, odd_tables, "trades")
+        stitched = StitchedTrades(spark, f"{folder}/trades", history, AS_OF)
+        return TradesAndQuotes(stitched, book_views.LiveQuotes(spark, f"{folder}/quotes"))
+
+    expect(feed(make_job, "trade_topic", "book_topic").view(), live.live_trades_and_quotes)
+
+
+@pytest.mark.parametrize(
+    ("make_path", "published", "summary"),
+    [
+        (ingest.trade_path, ingestion.publish_trade_feed, ingestion.feed_to_candles),
+        (ingest.book_path, ingestion.publish_book_feed, ingestion.feed_to_book_samples),
+    ],
+)
+def test_whole_path(spark, odd_tables, feed, expect, subscription, make_path, published, summary):
+    table = scratch_table(spark, "history")
+    path = feed(partial(make_path, table=table, **subscription), "feed_messages")
+    expect(path.summary.view().drop("seq"), summary)
+    offsets = sorted(row["seq"] for row in expected_rows(published, odd_tables))
+    assert sorted(values_of(path.ingest.history.read(), "seq")) == offsets
+
+
+def test_relayed_offsets_have_no_gaps_and_follow_the_source(spark, odd_tables, feed, tmp_path):
+    def make_job(spark, folder):
+        topic = PartitionedTopic(spark, f"{tmp_path}/out", 3)
+        return publishing.Relay(spark, folder, topic, wire.decode_trades)
+
+    job = feed(make_job, "trade_topic")
+    sent = values_of(job.topic.read().orderBy("seq"), "topic_partition", "topic_offset", "seq")
+    for partition in range(3):
+        offsets = [offset for own, offset, _ in sent if own == partition]
+        assert offsets == list(range(len(offsets)))
+    accounted = [seq for *_, seq in sent] + values_of(job.rejected.read(), "seq")
+    assert sorted(accounted) == [row["seq"] for row in load(odd_tables, "trade_topic")]
+
+
+@pytest.mark.parametrize("by", [(), MARKET])
+def test_changes_of_any_table_equal_the_differences_between_its_tails(odd_tables, feed, by):
+    cycle = F.floor(F.col("seq") / 7).alias("cycle_no")
+    job = feed(partial(TailChanges, schema=TABLES["books"], cycle=cycle, count=3, by=by), "books")
+
+    rows, expected, view = load(odd_tables, "books"), [], Counter()
+    for number in sorted({row["seq"] // 7 for row in rows}):
+        seen = [([row[key] for key in by], row["seq"]) for row in rows if row["seq"] // 7 <= number]
+        later = [sum(other == key for other, _ in seen[n + 1 :]) for n, (key, _) in enumerate(seen)]
+        view, old = Counter(seq for (_, seq), behind in zip(seen, later) if behind < 3), view
+        expected += [(number, "added", seq) for seq in (view - old).elements()]
+        expected += [(number, "removed", seq) for seq in (old - view).elements()]
+    assert sorted(values_of(job.view(), "cycle_no", "change_type", "seq")) == sorted(expected)
+    assert Counter(values_of(job.tail.view(), "seq")) == view

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tickloom import schemas
 from tickloom.cli.options import SCHEDULE, Call, Commands
+from tickloom.sources import wire
 from tickloom.sources.files import PartitionedFolder, load_parquet
 from tickloom.sources.logs import open_topic
 from tickloom.sources.tables import stream_files
@@ -73,6 +74,14 @@ def publish_latest_books(call: Call) -> None:
     call.run(feed, call.book_history.stream())
 
 
+@commands.taking("channel", "--topic", "--read", "--to", *SCHEDULE)
+def relay(call: Call) -> None:
+    """Pass a topic's sound messages on to another, in order for each symbol."""
+    decode = wire.decode_trades if call.channel == "trades" else wire.decode_books
+    job = publishing.Relay(call.spark, call.folder, open_topic(call.spark, call.to), decode)
+    call.run(job, call.consume(call.topic))
+
+
 @commands.taking("channel", "--topic", "--read", "--database", "--expire-after", *SCHEDULE)
 def store(call: Call) -> None:
     """Append a topic to its history table, and set its broken messages aside."""

@@ -6,6 +6,7 @@ from tickloom.cli.options import Call, Commands
 from tickloom.functions.times import duration, instant
 from tickloom.operators import books, trades
 from tickloom.sources.history import History, run_sql
+from tickloom.streaming.ingest import summary_tables
 
 commands = Commands()
 
@@ -44,25 +45,26 @@ def book_bins(call: Call) -> DataFrame:
     return books.book_bins(market, call.width)
 
 
-@commands.taking("statement", "--value", "--database", "--out")
+@commands.taking("statement", "--value", "--database", "--candles", "--samples", "--out")
 def sql(call: Call) -> DataFrame:
-    """Run SQL with bound values on the history."""
+    """Run SQL with bound values on the history, and on stored candles and book samples."""
     tables = {"trades": call.trade_history.read(), "books": call.book_history.read()}
+    tables |= summary_tables(call.spark, call.candles, call.samples)
     return run_sql(call.spark, tables, call.statement, dict(call.value))
 
 
 @commands.taking("--database", "--as-of", "--lifetime")
 def expire(call: Call) -> None:
-    """Take old snapshots out of the book history, and print the SQL that frees their storage."""
-    _print_purge(call.book_history.expire(call.as_of, call.lifetime))
+    """Take old snapshots out of the book history, and list the files that may now be deleted."""
+    _print_retired(call.book_history.expire(call.as_of, call.lifetime))
 
 
 @commands.taking("--database", "--since")
 def compact(call: Call) -> None:
-    """Rewrite the trade history without copies, and print the SQL that frees the old files."""
-    _print_purge(call.trade_history.compact(call.since))
+    """Rewrite the trade history without copies, and list the files that may now be deleted."""
+    _print_retired(call.trade_history.compact(call.since))
 
 
-def _print_purge(history: History) -> None:
-    for statement in history.purge_statements():
-        print(statement)
+def _print_retired(history: History) -> None:
+    for path in history.retired_files():
+        print(path)

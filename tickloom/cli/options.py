@@ -62,6 +62,9 @@ OPTIONS = {
     "--folder": {"required": True, "help": "shared folder for the job's checkpoint and tables"},
     "--products": {"required": True, "help": "Parquet file of the exchange's product list"},
     "--database": {"default": "market", "help": "where the tables 'trades' and 'books' are"},
+    "--candles": {"metavar": "FOLDER", "help": "a job's one-minute candles, as 'candles'"},
+    "--samples": {"metavar": "FOLDER", "help": "a job's one-second books, as 'book_samples'"},
+    "--to": {"required": True, "help": "the outbound topic, such as FOLDER?partitions=3"},
     "--storage": {**_PAIRS, "help": "a Hadoop setting for this read, such as an S3 region"},
     "--schema": {"default": schemas.CHAIN_TRANSACTIONS, "help": "DDL; by default that of a ledger"},
     "--in-nanos": {"nargs": "+", "default": [], "help": "timestamps stored in nanoseconds"},

@@ -96,16 +96,17 @@ def cumulative_depth(samples: DataFrame) -> DataFrame:
     )
 
 
-def consolidated_quotes(books: DataFrame, valid_seconds: int = 60) -> DataFrame:
-    """The best bid and offer over all exchanges, for every second in which a symbol has a book.
+def in_force(samples: DataFrame, valid_seconds: int) -> DataFrame:
+    """Each exchange's sides at every second, ``ts_bin``, in which their symbol has a sample.
 
-    An exchange's quote counts until its next one, but for at most ``valid_seconds``. Time is cut
-    into spans of that length, and each quote is also shown to the span after its own, so a group
-    holds at most two spans' worth of seconds per exchange.
+    A sample counts until its market's next one, but for at most ``valid_seconds``. Time is cut into
+    spans of that length, and each sample is also shown to the span after its own, so a group holds
+    at most two spans' worth of seconds per exchange. Grouping the result by ``span`` and ``symbol``
+    takes no further shuffle.
     """
     second = F.unix_seconds("ts")
     own_span = F.floor(second / valid_seconds)
-    tops = sample(top_of_book(books)).select(
+    shown = samples.select(
         *MARKET,
         *SIDES,
         second.alias("since"),
@@ -115,17 +116,24 @@ def consolidated_quotes(books: DataFrame, valid_seconds: int = 60) -> DataFrame:
     span = Window.partitionBy("span", "symbol")
     venue = Window.partitionBy("span", "symbol", "exchange").orderBy("since")
     quoted_seconds = F.collect_set(F.when(F.col("span") == F.col("own_span"), F.col("since")))
-    lifetimes = tops.withColumn("seconds", quoted_seconds.over(span)).withColumn(
+    lifetimes = shown.withColumn("seconds", quoted_seconds.over(span)).withColumn(
         "until", F.least(F.lead("since").over(venue), F.col("since") + valid_seconds)
     )
-    in_force = F.filter("seconds", lambda at: (at >= F.col("since")) & (at < F.col("until")))
+    own_seconds = F.filter("seconds", lambda at: (at >= F.col("since")) & (at < F.col("until")))
+    return lifetimes.withColumn("second", F.explode(own_seconds)).select(
+        "span", *MARKET, F.timestamp_seconds("second").alias("ts_bin"), *SIDES
+    )
+
+
+def consolidated_quotes(books: DataFrame, valid_seconds: int = 60) -> DataFrame:
+    """The best bid and offer of all quotes in force, for every second in which a symbol has one."""
 
     def best_offer(price: Column) -> Column:
         return F.min(F.when(price.isNotNull(), F.struct(price, "exchange")))["exchange"]
 
     best = (
-        lifetimes.withColumn("second", F.explode(in_force))
-        .groupBy("span", "symbol", F.timestamp_seconds("second").alias("ts_bin"))
+        in_force(sample(top_of_book(books)), valid_seconds)
+        .groupBy("span", "symbol", "ts_bin")
         .agg(
             F.count("*").cast("int").alias("num_exchanges"),
             F.max("bid").alias("bid"),

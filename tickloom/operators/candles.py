@@ -134,7 +134,8 @@ def merge_partials(
     )
 
 
-def finish_partials(partials: DataFrame) -> DataFrame:
-    """Fully merged partial candles as readers want them, with their VWAP."""
+def finish_partials(partials: DataFrame, *more: str) -> DataFrame:
+    """Fully merged partial candles as readers want them, with VWAP and any ``more`` columns."""
     vwap = F.try_divide("notional", "volume").alias("vwap")
-    return partials.select("symbol", "ts_bin", *_PRICES, vwap, *_VOLUMES, "ts_first", "ts_last")
+    times = ("ts_first", "ts_last")
+    return partials.select("symbol", "ts_bin", *_PRICES, vwap, *_VOLUMES, *times, *more)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named_struct
 from tickloom.functions.payloads import present
-from tickloom.operators.ordering import head_by
+from tickloom.operators.ordering import head_by, reverse
 from tickloom.operators.slices import SLICE, Slices
 
 ADDED, REMOVED = "added", "removed"
 
+_CYCLE = "_cycle"
+
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows by which two versions of any table differ, tagged with their ``change_type``."""
@@ -25,32 +27,44 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def tail_changes(rows: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
-    """The whole change log of a view of each key's ``count`` rows with the greatest ``seq``.
+def tail_changes(
+    rows: DataFrame,
+    count: int,
+    by: Sequence[str],
+    order_by: Sequence[str] = ("seq",),
+    cycle: str = "cycle_ts",
+) -> DataFrame:
+    """The whole change log of a view of each key's last ``count`` rows in the given order.
 
-    The stored ``rows`` arrive in the cycles given by their ``cycle_ts``. A row leaves the view in
-    the cycle that brings the ``count``-th row with a greater ``seq``. If that is no later than its
-    own cycle, it is never seen. No version of the view is ever built.
+    The stored ``rows`` arrive in the cycles given by their column ``cycle``. A row leaves the view
+    in the cycle that brings the ``count``-th row after it. If that is no later than its own cycle,
+    it is never seen. No version of the view is ever built.
     """
-    slices = Slices.of(rows, by, ["-seq"])
-    timeline = slices.rows.withColumn("_inherited", F.array().cast("array<timestamp>"))
+    if count < 1:
+        raise ValueError("the view needs room for at least one row")
+    slices = Slices.of(rows.withColumnRenamed(cycle, _CYCLE), by, reverse(order_by))
+    timeline = slices.rows.withColumn("_inherited", _no_cycles())
     if slices.cuts is not None:
         timeline = slices.hand_on(
             slices.rows, _earliest_cycles_per_slice(slices, count), _inherited=F.col("_earliest")
         )
     timeline = _with_earliest_cycles(timeline, slices.within, count)
-    arrival, departure = F.col("cycle_ts"), F.get("_earliest", count - 1)
+    arrival, departure = F.col(_CYCLE), F.get("_earliest", count - 1)
     changes = F.array(
-        named_struct(cycle_ts=arrival, change_type=F.lit(ADDED)),
-        named_struct(cycle_ts=departure, change_type=F.lit(REMOVED)),
+        named_struct(**{cycle: arrival}, change_type=F.lit(ADDED)),
+        named_struct(**{cycle: departure}, change_type=F.lit(REMOVED)),
     )
     return (
         timeline.where(departure.isNull() | (departure > arrival))
-        .select(F.inline(changes), *[name for name in rows.columns if name != "cycle_ts"])
-        .where(F.isnotnull("cycle_ts"))
+        .select(F.inline(changes), *[name for name in rows.columns if name != cycle])
+        .where(F.isnotnull(cycle))
     )
 
 
+def _no_cycles() -> Column:
+    return F.array_repeat(_CYCLE, 0)
+
+
 def _with_earliest_cycles(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
     """Add ``_earliest``: the ``count`` smallest cycles among ``_inherited`` and the rows before.
 
@@ -59,19 +73,19 @@ def _with_earliest_cycles(rows: DataFrame, window: WindowSpec, count: int) -> Da
     """
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     ranks = [f"_rank_{rank}" for rank in range(count)]
-    candidate: Column = F.col("cycle_ts")
+    candidate: Column = F.col(_CYCLE)
     for rank, name in enumerate(ranks):
         smallest = F.least(F.min(candidate).over(before), F.get("_inherited", rank))
         rows = rows.withColumn(name, smallest)
-        candidate = F.when(present(name, "cycle_ts"), F.greatest(name, "cycle_ts"))
+        candidate = F.when(present(name, _CYCLE), F.greatest(name, _CYCLE))
     return rows.withColumn("_earliest", F.array(*ranks)).drop(*ranks, "_inherited")
 
 
 def _earliest_cycles_per_slice(slices: Slices, count: int) -> DataFrame:
     """Per cut, the smallest cycles of its key in all slices up to that cut."""
     place = [SLICE, *slices.by]
-    earliest = head_by(slices.continuing().select(*place, "cycle_ts"), count, place, ["cycle_ts"])
+    earliest = head_by(slices.continuing().select(*place, _CYCLE), count, place, [_CYCLE])
     timeline = earliest.unionByName(slices.cut_keys(), allowMissingColumns=True)
-    timeline = timeline.withColumn("_inherited", F.array().cast("array<timestamp>"))
-    cuts_last = Window.partitionBy(*slices.by).orderBy(SLICE, F.asc_nulls_last("cycle_ts"))
-    return _with_earliest_cycles(timeline, cuts_last, count).where(F.isnull("cycle_ts"))
+    timeline = timeline.withColumn("_inherited", _no_cycles())
+    cuts_last = Window.partitionBy(*slices.by).orderBy(SLICE, F.asc_nulls_last(_CYCLE))
+    return _with_earliest_cycles(timeline, cuts_last, count).where(F.isnull(_CYCLE))

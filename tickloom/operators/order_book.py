@@ -23,6 +23,7 @@ from tickloom.workspace import materialize
 
 # Sizes are subtracted from each other, so they are kept exact, to the feed's eight places.
 EXACT_SIZE = "decimal(26, 8)"
+ORDER = ("order_id", "symbol", "epoch")
 POSITIONS = "symbol string, epoch bigint, sequence bigint, in_sync boolean, last_seq bigint"
 RESTING_ORDERS = (
     f"symbol string, epoch bigint, order_id string, side string, price double, size {EXACT_SIZE}"
@@ -42,7 +43,6 @@ _REQUIRED = {
     "change": ("order_id", "size"),
     "done": ("order_id",),
 }
-_ORDER = ("order_id", "symbol", "epoch")
 
 
 def _is(*types: str) -> Column:
@@ -216,7 +216,7 @@ def order_effects(checked: DataFrame, resting: DataFrame | None = None) -> DataF
     remaining = F.col("stated") - matched
     removes = _is("done") | (_is("match") & (remaining <= 0))
     slices = running.scan(
-        Slices.of(events, _ORDER, ["seq", "place"]),
+        Slices.of(events, ORDER, ["seq", "place"]),
         matched=running.total(F.when(_is("match"), size).otherwise(0)),
         opened=running.latest(F.when(rests, F.struct("seq", "side", "price"))),
     )
@@ -246,13 +246,9 @@ def edits(effects: DataFrame) -> DataFrame:
     )
 
 
-def resting_orders(effects: DataFrame, positions: DataFrame) -> DataFrame:
-    """The orders that rest at the stored ``positions``, with their product's ``in_sync`` flag."""
-    standing = last_by(effects, _ORDER, ["seq", "place"]).where(~F.col("removed"))
-    epochs = positions.select("symbol", "epoch", "in_sync")
-    return join_per_key(standing, epochs, ["symbol", "epoch"]).select(
-        "symbol", "epoch", "order_id", "side", "price", "size", "in_sync"
-    )
+def final_effects(effects: DataFrame) -> DataFrame:
+    """The last effect on each order, which may be its removal."""
+    return last_by(effects, ORDER, ["seq", "place"])
 
 
 def final_books(messages: DataFrame) -> DataFrame:
@@ -265,8 +261,10 @@ def final_books(messages: DataFrame) -> DataFrame:
     starts = materialize(snapshots.agg(F.max("seq").alias("start")))
     current = join_per_key(messages, starts, ["symbol"]).where(F.col("seq") >= F.col("start"))
     checked = materialize(check_sequence(current))
-    resting = resting_orders(order_effects(checked), materialize(final_positions(checked)))
-    return resting.drop("epoch")
+    standing = final_effects(order_effects(checked)).where(~F.col("removed"))
+    epochs = materialize(final_positions(checked)).select("symbol", "epoch", "in_sync")
+    resting = join_per_key(standing, epochs, ["symbol", "epoch"])
+    return resting.select("symbol", "order_id", "side", "price", "size", "in_sync")
 
 
 def price_levels(orders: DataFrame) -> DataFrame:
@@ -293,7 +291,7 @@ def trades_with_order_type(checked: DataFrame) -> DataFrame:
     events = checked.where((F.col("status") == "accepted") & _is("received", "done", "match"))
     news = F.when(~_is("match"), named_struct(type=F.when(_is("received"), F.col("order_type"))))
     typed = running.with_running(
-        events.withColumn("order_id", taker), _ORDER, ["seq"], known=running.latest(news)
+        events.withColumn("order_id", taker), ORDER, ["seq"], known=running.latest(news)
     )
     return typed.where(_is("match")).select(
         *("seq", "symbol", "ts", "trade_id"),

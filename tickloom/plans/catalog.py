@@ -13,6 +13,7 @@ from tickloom.plans import (
     live,
     models,
     quality,
+    research,
     storage,
     trades,
     user_code,
@@ -20,7 +21,10 @@ from tickloom.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-FAMILIES = (feeds, ingestion, storage, live, candles, trades, books, quality, models, user_code)
+FAMILIES = (
+    *(feeds, ingestion, storage, live),
+    *(candles, trades, books, research, quality, models, user_code),
+)
 
 
 def ready_made_queries() -> dict[str, Query]:

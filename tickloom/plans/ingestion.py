@@ -5,22 +5,33 @@ has stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.payloads import sound
+from tickloom.operators import running
 from tickloom.operators.ordering import last_by
 from tickloom.plans.settings import EXCHANGE
 from tickloom.schemas import MARKET
 from tickloom.sources import wire
-from tickloom.sources.logs import FolderTopic
+from tickloom.sources.logs import FolderTopic, PartitionedTopic
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming import ingest, publishing
-from tickloom.workspace import scratch_folder, scratch_table
+from tickloom.streaming.job import await_all
+from tickloom.workspace import materialize, scratch_folder, scratch_table
+
+# The most of a backlog that one flush takes.
+FLUSH_BYTES = 16 << 30
 
 
 def _new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, scratch_folder(spark, "topic"))
 
 
+def _both_topics(trades: DataFrame, books: DataFrame) -> DataFrame:
+    named = trades.select(F.lit("trades").alias("topic"), "*")
+    return named.unionByName(books.withColumn("topic", F.lit("orderbooks")))
+
+
 def publish_trade_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trade messages that are published for the exchange's matches.
 
@@ -151,3 +162,49 @@ def feed_to_book_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, table = scratch_folder(spark, "book-path"), scratch_table(spark, "books")
     path = ingest.book_path(spark, folder, table, EXCHANGE, read_table(spark, sf_dir, "products"))
     return path.catch_up(stream_table(spark, sf_dir, "feed_messages")).summary.view().drop("seq")
+
+
+def publish_in_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both topics as relayed to outbound topics of three partitions, read back as by a consumer.
+
+    A consumer that keeps the last message of a market must never end up with a stale one. So a
+    symbol stays in one partition, in order of arrival; ``message_no`` counts a market's messages.
+    """
+    relays, running_jobs = [], []
+    for source, decode in (("trade_topic", wire.decode_trades), ("book_topic", wire.decode_books)):
+        topic = PartitionedTopic(spark, scratch_folder(spark, "topic"), partitions=3)
+        relays.append(publishing.Relay(spark, scratch_folder(spark, "relay"), topic, decode))
+        running_jobs.append(relays[-1].start(stream_table(spark, sf_dir, source), every=None))
+    await_all(*running_jobs)
+
+    market = F.inline(F.array(F.from_json("payload", "exchange string, symbol string")))
+    consumed = _both_topics(*(relay.topic.read() for relay in relays)).select("*", market)
+    numbered = running.with_running(
+        materialize(consumed), ["topic", *MARKET], ["topic_offset"], message_no=running.count()
+    )
+    place = ("topic", "topic_partition", "topic_offset")
+    return numbered.select(*place, "seq", *MARKET, "message_no", "payload")
+
+
+def ingest_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delay of every flush while trades, books, candles and samples are kept current.
+
+    This is what to watch when dashboards lag. ``flush_us`` is how long a batch took to be readable
+    in its history and its summary, and ``max_age_us`` how old its oldest message was by then. Here
+    the topics are worked off as a backlog; ``start`` runs the same jobs once a second.
+    """
+    paths = (
+        ("trade_topic", ingest.TradeIngest, ingest.CandleTable),
+        ("book_topic", ingest.BookIngest, ingest.BookSamples),
+    )
+    logs, running_jobs = [], []
+    for source, store, summary in paths:
+        folder = scratch_folder(spark, "ingest")
+        logs.append(ingest.FlushLog(spark, folder))
+        job = store(
+            spark, folder, scratch_table(spark, "history"), [summary(spark, folder), logs[-1]]
+        )
+        messages = stream_table(spark, sf_dir, source, maxBytesPerTrigger=str(FLUSH_BYTES))
+        running_jobs.append(job.start(messages, every=None))
+    await_all(*running_jobs)
+    return _both_topics(*(log.view() for log in logs))

@@ -5,6 +5,7 @@ The queries that publish rebuilt books are compared with a message-by-message re
 
 from tickloom.plans.shared_sql import (
     ALL_TRADES,
+    BOOK_MESSAGES,
     EVENT_TIME,
     LIVE_BOOKS,
     LIVE_TRADES,
@@ -50,3 +51,11 @@ STREAM_SAMPLE_BOOKS = f"""
     FROM {last_rows(LIVE_BOOKS, f"exchange, symbol, {floored('ts', 1)}")}"""
 
 FEED_TO_CANDLES = stored_candles(_MATCHES)
+
+# What ``publish_in_order`` returns, without the partitions and offsets, whose choice is free.
+RELAYED_MESSAGES = f"""
+    SELECT *, row_number() OVER (PARTITION BY topic, exchange, symbol ORDER BY seq) AS message_no
+    FROM (SELECT 'trades' AS topic, seq, exchange, symbol, payload FROM {LIVE_TRADES}
+          UNION ALL
+          SELECT 'orderbooks', seq, exchange, symbol, payload
+          FROM {BOOK_MESSAGES} WHERE is_sound)"""

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import EPOCH, MICROSECOND, duration, instant
 from tickloom.operators import trades
 from tickloom.plans.settings import AS_OF, SYMBOL
-from tickloom.schemas import TRADE_COLUMNS
+from tickloom.schemas import MARKET, TRADE_COLUMNS
 from tickloom.sources.logs import FolderTopic
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import TABLES, read_table, stream_table
 from tickloom.streaming import bins, book_views, trade_views
 from tickloom.streaming.ingest import TradeIngest
 from tickloom.streaming.job import await_all
 from tickloom.streaming.polling import LatestTicks
 from tickloom.streaming.quoting import QuotedTrades, TradesAndQuotes
 from tickloom.streaming.stitching import StitchedTrades, Summary, last_arrivals
+from tickloom.streaming.tails import TailChanges
 from tickloom.workspace import scratch_folder, scratch_table
 
 FREEZE_TIME = "2024-03-01 00:00:00"
@@ -139,6 +140,26 @@ def change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, sf_dir, "trade_topic")).view()
 
 
+def watch_any_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole rows that enter and leave live tails of the books and of the raw messages.
+
+    The same job serves any table: here each market's last five books, and the last five messages
+    of the whole feed. A cycle is a run of 100,000 offsets, and repeated rows each take a place.
+    """
+    cycle = F.expr("(seq - pmod(seq, 100000)) div 100000").alias("cycle_no")
+    jobs = {
+        name: TailChanges(spark, scratch_folder(spark, "watch"), TABLES[name], cycle, 5, by)
+        for name, by in (("books", MARKET), ("feed_messages", ()))
+    }
+    await_all(
+        *(job.start(stream_table(spark, sf_dir, name), every=None) for name, job in jobs.items())
+    )
+    books, messages = (
+        job.view().select(F.lit(name).alias("source"), "*") for name, job in jobs.items()
+    )
+    return books.unionByName(messages, allowMissingColumns=True)
+
+
 def sell_watch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The watch panel of each symbol's sells.
 
@@ -196,11 +217,12 @@ def publish_closed_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_final_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-second totals, each appended once and never revised.
 
-    This is for consumers that cannot take revisions. A bin is written when the watermark passes its
-    end, moved either by later trades or by a ten-second clock. In exchange, a trade that comes
-    after that is not counted. Here the clock is set two steps past the topic's last message.
+    This is for consumers that cannot take revisions. A bin is written when later trades or a
+    ten-second clock pass its end. A trade that comes after that goes to the job's log of late
+    trades. When the topic is used up, the clock is set two steps past its last message.
     """
     job = bins.FinalBins(spark, scratch_folder(spark, "bins"))
+    job.catch_up(stream_table(spark, sf_dir, "trade_topic"))
     messages = read_table(spark, sf_dir, "trade_topic")
     if last_heard := messages.agg(F.max(F.unix_micros("broker_ts"))).first()[0]:
         job.advance_clock(EPOCH + last_heard * MICROSECOND + 2 * duration(bins.CLOCK_STEP))

@@ -78,6 +78,22 @@ CHANGE_FEED = f"""
     UNION ALL
     SELECT removed, 'removed', seq, symbol, ts, price, size FROM stays WHERE removed IS NOT NULL"""
 
+
+def _tail_log(table: str, by: str) -> str:
+    """Cycles rise with the offset, so a row leaves when the fifth after it comes."""
+    return f"""(
+        SELECT '{table}' AS source, * EXCLUDE (added, removed),
+               unnest([added, removed]) AS cycle_no, unnest(['added', 'removed']) AS change_type
+        FROM (SELECT *, lead(added, 5) OVER (PARTITION BY {by} ORDER BY seq) AS removed
+              FROM (SELECT *, seq // 100000 - (seq % 100000 < 0)::BIGINT AS added FROM {table})
+              QUALIFY removed IS DISTINCT FROM added))"""
+
+
+WATCH_ANY_TABLE = f"""
+    FROM ({_tail_log("books", "exchange, symbol")}
+          UNION ALL BY NAME {_tail_log("feed_messages", "NULL")})
+    WHERE cycle_no IS NOT NULL"""
+
 SELL_WATCH = f"""
     WITH sells AS (
         SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY seq DESC) AS recency

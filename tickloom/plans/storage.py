@@ -12,7 +12,7 @@ from tickloom.sources import files, wire
 from tickloom.sources.history import BookHistory, TradeHistory
 from tickloom.sources.logs import AppendLog
 from tickloom.sources.tables import read_table, table_path
-from tickloom.streaming.ingest import REJECTED, Follower
+from tickloom.streaming.ingest import Follower
 from tickloom.workspace import materialize, scratch_folder, scratch_table
 
 STOCK_TICKS = (
@@ -56,7 +56,8 @@ def rejected_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     books = wire.decode_books(read_table(spark, sf_dir, "book_topic"))
     bad_trades = broken(trades, "broker_ts").withColumn("topic", F.lit("trades"))
     bad_books = broken(books, "broker_ts").withColumn("topic", F.lit("orderbooks"))
-    quarantine = AppendLog(spark, scratch_folder(spark, "quarantine"), f"topic string, {REJECTED}")
+    schema = f"topic string, {schemas.REJECTED}"
+    quarantine = AppendLog(spark, scratch_folder(spark, "quarantine"), schema)
     quarantine.append(bad_trades.unionByName(bad_books), 0)
     return quarantine.read()
 
@@ -103,13 +104,13 @@ def load_chain_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stock ticks of all uploaded CSV files, as one typed table.
 
-    The uploads are saved as files and read back with names from the header and inferred types.
+    The uploads are saved as files and read back, each by its own header, with inferred types.
     ``file_id`` traces each row to its upload. A value that does not fit its column becomes null
     instead of failing the load.
     """
     folder = scratch_folder(spark, "uploads")
     if not files.save_uploads(read_table(spark, sf_dir, "stock_files"), folder):
         return spark.createDataFrame([], STOCK_TICKS)
-    ticks = files.load_csv(spark, folder, text_columns=["sym", "exchange", "side"])
-    ticks = ticks.withColumn("file_id", files.upload_id()).withColumnRenamed("timestamp", "ts")
-    return files.conform(ticks, STOCK_TICKS)
+    ticks = files.load_csv(spark, folder, ["sym", "exchange", "side"], file_column="file_id")
+    ticks = ticks.withColumn("file_id", files.upload_id("file_id"))
+    return files.conform(ticks.drop("ts").withColumnRenamed("timestamp", "ts"), STOCK_TICKS)

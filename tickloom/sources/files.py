@@ -3,19 +3,23 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DoubleType,
     FractionalType,
     IntegralType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -28,6 +32,7 @@ from tickloom.sources.tables import stream_files
 from tickloom.storage import Location
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
+_GLOB_MARKS = r"[\\{}\[\]*?]"
 # How Spark writes a key's value into the name of a partition's folder.
 _ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _FOLDER_NAME_FOR_NULL = "__HIVE_DEFAULT_PARTITION__"
@@ -63,17 +68,79 @@ def load_parquet(
 
 
 def load_csv(
-    spark: SparkSession, path: str, text_columns: Collection[str] = (), **options: str
+    spark: SparkSession,
+    path: str,
+    text_columns: Collection[str] = (),
+    file_column: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """CSV files as one table, with names from the header and types inferred from the values.
+    """CSV files as one table, with names from each file's header and types inferred from values.
 
-    ``text_columns`` stay text even if all their values look like numbers, as '007' does.
+    Files may order their columns differently, and a column that a file lacks is null. Every line
+    that is not empty gives a row. ``text_columns`` stay text even if all their values look like
+    numbers, as '007' does. ``file_column`` names a further column for each row's file name.
     """
-    reader = spark.read.options(**{**_CSV_DIALECT, **options})
+    options = {**_CSV_DIALECT, **options}
     with _reading(path):
-        rows = reader.csv(path, inferSchema=True)
-    schema = _retyped(rows.schema, text_columns, StringType())
-    return rows if schema == rows.schema else reader.csv(path, schema)
+        layouts = _files_by_header(spark.read.options(**options).text(path))
+    schemas = [
+        _retyped(
+            spark.read.options(**options).csv(layout.files, inferSchema=True).schema,
+            text_columns,
+            StringType(),
+        )
+        for layout in layouts
+    ]
+    types = _common_types(schema for schema, layout in zip(schemas, layouts) if layout.has_rows)
+    origin = {file_column: F.col("_metadata.file_name")} if file_column else {}
+
+    tables = []
+    for layout, found in zip(layouts, schemas):
+        schema = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in found])
+        tables.append(spark.read.options(**options).csv(layout.files, schema).withColumns(origin))
+        if layout.has_blank_lines:
+            # Spark's reader skips a line of spaces, which is a row with only its first field.
+            blanks = spark.read.options(**options).text(layout.files).where(_is_blank())
+            first = F.col("value").try_cast(schema[0].dataType).alias(schema[0].name)
+            tables.append(blanks.withColumns(origin).select(first, *origin))
+    if not tables:
+        return spark.range(0).drop("id")
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
+def _is_blank() -> Column:
+    return F.col("value").rlike(r"\A +\z")
+
+
+def _files_by_header(lines: DataFrame) -> list[Row]:
+    """Per distinct header, its ``files``, and whether they hold rows or lines of spaces."""
+    is_filled = F.trim("value") != ""
+    leading = F.when(is_filled & (F.col("_metadata.file_block_start") == 0), F.col("value"))
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    per_file = lines.groupBy(F.regexp_replace(address, _GLOB_MARKS, r"\\$0").alias("file")).agg(
+        F.first(leading, ignorenulls=True).alias("header"),
+        (F.count_if(is_filled) > 1).alias("has_rows"),
+        F.bool_or(_is_blank()).alias("has_blank_lines"),
+    )
+    flags = [F.bool_or(name).alias(name) for name in ("has_rows", "has_blank_lines")]
+    files = F.sort_array(F.collect_list("file")).alias("files")
+    return sorted(per_file.dropna().groupBy("header").agg(files, *flags).collect())
+
+
+def _common_types(schemas: Iterable[StructType]) -> dict[str, DataType]:
+    """For each column, a type that holds its values in all the schemas."""
+    types: dict[str, DataType] = {}
+    for field in chain.from_iterable(schemas):
+        both = {field.dataType, types.get(field.name, field.dataType)}
+        if len(both) == 1:
+            types[field.name] = field.dataType
+        elif all(isinstance(each, IntegralType) for each in both):
+            types[field.name] = LongType()
+        elif all(isinstance(each, NumericType) for each in both):
+            types[field.name] = DoubleType()
+        else:
+            types[field.name] = StringType()
+    return types
 
 
 def _retyped(schema: StructType, names: Collection[str], data_type: DataType) -> StructType:
@@ -129,9 +196,9 @@ def save_uploads(uploads: DataFrame, folder: str) -> int:
     return filled.mapInArrow(write, "file_id bigint").count()
 
 
-def upload_id() -> Column:
-    """The ``file_id`` of the saved upload that a row is being read from."""
-    return F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+def upload_id(file_name: str) -> Column:
+    """The ``file_id`` of the saved upload whose name stands in the given column."""
+    return F.substring_index(file_name, ".", 1).cast("bigint")
 
 
 class PartitionedFolder:

@@ -1,15 +1,15 @@
 """The stored history of trades and books: catalog tables partitioned by month."""
 
+import hashlib
 import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from itertools import batched
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.times import (
@@ -24,24 +24,40 @@ from tickloom.functions.times import (
 from tickloom.operators import candles, trades
 from tickloom.operators.quality import without_copies
 from tickloom.sources.tables import stream_files
-from tickloom.storage import Journal, Location
+from tickloom.storage import Draft, Journal, Location
 
 logger = logging.getLogger(__name__)
 
-Segment = tuple[int, str]
-SEGMENTS_PER_STATEMENT = 500
+_MAINTENANCE = "maintenance"
+_JOURNAL_ENTRIES = 16
+# A file is named <month>-<writer>.<batch>.<rest>; month and writer are its *series*.
+_SERIES = "substring_index(_metadata.file_name, '.', 1)"
+_BATCH = "CAST(split_part(_metadata.file_name, '.', 2) AS BIGINT)"
+
+
+class _Batches(NamedTuple):
+    """The files that one writer added to one month, from one batch to another."""
+
+    series: str
+    first: int
+    last: int
+
+    @property
+    def month(self) -> int:
+        return int(self.series.rpartition("-")[0])
 
 
 class History:
-    """A managed Parquet table whose months consist of *segments*, one per delivery.
+    """A Parquet table partitioned by month, and a catalog view of its valid rows under ``name``.
 
-    Writing a segment again replaces it, which makes a repeated batch harmless. Maintenance writes
-    a new segment and *retires* the old ones. A journal hides whichever of the two is not valid, so
-    the exchange is one step for ``read``, and a stopped run loses nothing. Maintenance may run
-    beside ingestion, but not beside other maintenance.
+    Each writer adds numbered batches, and a batch that comes again is stored once. Only file names
+    tell writer and batch, so the catalog does not grow with them. Maintenance writes new files and
+    *retires* ranges of old batches. A journal hides whichever of the two is not valid, so the
+    exchange is one step for readers, and a stopped run loses nothing. Maintenance may run beside
+    ingestion, but not beside other maintenance.
 
-    A retired segment is removed from storage at once if this object wrote it. The files of other
-    runs are never removed here: they stay hidden until their owner runs ``purge_statements``.
+    Retired files are removed at once if this object wrote them. Those of other runs are never
+    removed here: they stay hidden until their owner deletes the ``retired_files``.
 
     Opening a history creates its table and database if they are missing, and keeps them otherwise.
     """
@@ -54,23 +70,31 @@ class History:
         database, _, table = name.lower().rpartition(".")
         database = database or spark.catalog.currentDatabase()
         self.name = f"{database}.{table}"
+        self._table = f"{self.name}__files"
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         home = unquote(spark.catalog.getDatabase(database).locationUri)
-        self.files = Location(spark, home) / f"{table}.segments"
-        self._journal = Journal(self.files / "_hidden")
-        self._written: set[str] = set()
+        self.files = Location(spark, home) / f"{table}.months"
+        self._journal = Journal(self.files / "_hidden", _JOURNAL_ENTRIES)
+        self._progress: dict[str, Journal] = {}
+        self._written: dict[str, range] = {}
+        self._known_months: set[int] = set()
         if not spark.catalog.tableExists(self.name):
             self._create()
 
-    def append(self, rows: DataFrame, segment: str) -> Self:
-        """Store a delivery under a name of its own, sorted within every file."""
-        missing = {name: v for name, v in self._defaults().items() if name not in rows.columns}
-        place = {"ts_month": month_key("ts"), "segment": F.lit(segment)}
-        filed = rows.withColumns(missing | place).select(self.spark.table(self.name).columns)
-        self._written.add(segment)
-        filed.sortWithinPartitions("ts_month", "segment", *self.sort_by).write.insertInto(
-            self.name, overwrite=True
-        )
+    def append(self, rows: DataFrame, writer: str, batch: int = 0) -> Self:
+        """Store a writer's next batch, sorted within every file, unless it is stored already."""
+        writer = _digest(writer)
+        if batch <= self._last_complete(writer):
+            return self
+        staged = self.files / "_staged" / f"{writer}.{batch}"
+        if not staged.exists():
+            staged = self._write(rows).publish_as(staged)
+            before = self._written.get(writer, range(0))
+            self._written[writer] = range(before.start if batch - 1 in before else batch, batch + 1)
+        self._deliver(staged, writer, batch)
+        self._progress_of(writer).write(batch, {})
+        if isinstance(staged, Draft):
+            staged.remove()
         return self
 
     def read(self, since: Instant | None = None, until: Instant | None = None) -> DataFrame:
@@ -82,21 +106,22 @@ class History:
         if until is not None:
             end = instant(until)
             rows = rows.where((F.col("ts_month") <= _month(end)) & (F.col("ts") < end))
-        return rows.drop("segment")
+        return rows
 
     def sync(self) -> Self:
-        """Take note of the segments that other processes have added or dropped.
+        """Take note of the months that other processes have added and the files they retired.
 
         That is needed only without a metastore, where every process has a catalog of its own.
         """
         if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            self._sql("MSCK REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS")
+            self._add_months(_months_in(self.files))
+            self._publish_view()
         return self
 
     def newest_months(self, are_enough: Callable[[DataFrame], bool]) -> DataFrame:
         """The rows of the newest 1, 2, 4, ... months: the first of these that ``are_enough``."""
         rows = self.read()
-        months = sorted({month for month, _ in self._segments()})
+        months = _months_in(self.files)
         span = 1
         while span < len(months):
             newest = rows.where(F.col("ts_month") >= months[-span])
@@ -113,102 +138,147 @@ class History:
     def expire(self, as_of: Instant | None = None, lifetime: Duration = "1 hour") -> Self:
         """Remove the rows whose lifetime has run out by the as-of time.
 
-        Wholly expired segments are retired, and only those that straddle the limit are rewritten.
+        Each writer's batches are retired up to the last with an expired row, and what they held of
+        other rows is written anew. Later batches are not touched.
         """
         self._tidy()
         as_of = instant(as_of)
         expired = expiry_time("ts", lifetime) <= as_of
         last_month = _month(as_of - duration(lifetime) + duration("1 second"))
-        affected = (
-            self._visible()
-            .where(F.col("ts_month") <= last_month)
-            .groupBy("ts_month", "segment")
-            .agg(F.bool_or(expired).alias("partly"), F.bool_and(expired).alias("wholly"))
-            .where("partly")
-            .collect()
-        )
-        straddling = [row[:2] for row in affected if not row.wholly]
-        survivors = self._visible().where(_in_segments(straddling) & ~expired)
-        return self._exchange([row[:2] for row in affected], survivors)
+        old = self._batches_up_to_last((F.col("ts_month") <= last_month) & expired)
+        return self._exchange(old, self._visible().where(_in_any(old)).where(~expired))
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], since: Instant | None = None
     ) -> Self:
         """Replace all months, or those from ``since`` on, by ``change`` of their rows.
 
-        Each becomes a single segment that is sorted across its files. ``change`` may drop or merge
-        rows but not move them to a month without any.
+        Each month is then sorted across its files. ``change`` may drop or merge rows but not move
+        them to a month without any.
         """
         self._tidy()
-        segments = self._segments()
-        if since is not None:
-            segments = [segment for segment in segments if segment[0] >= _month(instant(since))]
-        changed = change(self._visible().where(_in_segments(segments)).drop("segment"))
+        first_month = 0 if since is None else _month(instant(since))
+        old = self._batches_up_to_last(F.col("ts_month") >= first_month)
+        changed = change(self._visible().where(_in_any(old)))
         # With the offset among the keys, even the rows of a single instant can be divided.
-        ranged = changed.repartitionByRange("ts_month", *self.sort_by, "seq")
-        return self._exchange(segments, ranged)
+        return self._exchange(old, changed.repartitionByRange("ts_month", *self.sort_by, "seq"))
 
-    def purge_statements(self) -> list[str]:
-        """The SQL with which the table's owner can free the storage of retired segments."""
-        return _drop_statements(self.name, self._hidden())
+    def retired_files(self) -> list[str]:
+        """The files that no reader sees any more, which the table's owner may delete."""
+        return [file.path for batches in self._hidden() for file in self._files_of(batches)]
 
     def _create(self) -> None:
         # A catalog without a metastore forgets its tables at exit, and refuses to create one whose
         # default folder holds files. So they lie beside that folder, and are taken up again here.
         self._sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.columns}, ts_month int,"
-            " segment string) USING parquet PARTITIONED BY (ts_month, segment)"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.columns}, ts_month int)"
+            " USING parquet PARTITIONED BY (ts_month)"
         )
         self._sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :files", files=self.files.path)
-        if self.files.exists():
-            self.spark.catalog.recoverPartitions(self.name)
         self.files.create()
+        self._add_months(_months_in(self.files))
+        self._publish_view()
 
     def _defaults(self) -> dict[str, Column]:
         return {"ts_ns": to_epoch_nanos("ts")}
 
-    def _exchange(self, old: Sequence[Segment], rows: DataFrame) -> Self:
-        """Write ``rows`` as a hidden segment, then show it and hide ``old`` in one step."""
+    def _write(self, rows: DataFrame) -> Draft:
+        missing = {name: v for name, v in self._defaults().items() if name not in rows.columns}
+        filed = rows.withColumns(missing | {"ts_month": month_key("ts")})
+        typed = filed.to(StructType.fromDDL(f"{self.columns}, ts_month int"))
+        draft = (self.files / "_staged").draft("pending")
+        in_order = typed.sortWithinPartitions("ts_month", *self.sort_by)
+        in_order.write.partitionBy("ts_month").parquet(draft.path)
+        return draft
+
+    def _deliver(self, staged: Location, writer: str, batch: int) -> None:
+        """Move a finished batch into its months. After a crash, this goes on with what is left."""
+        months = _months_in(staged)
+        self._add_months(months)
+        for month in months:
+            source, target = (folder / f"ts_month={month}" for folder in (staged, self.files))
+            for name in source.names():
+                (source / name).publish_as(target / f"{month}-{writer}.{batch}.{name}")
+        self.spark.catalog.refreshTable(self._table)
+
+    def _add_months(self, months: Sequence[int]) -> None:
+        if new := sorted(set(months) - self._known_months):
+            partitions = " ".join(f"PARTITION (ts_month = {month})" for month in new)
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partitions}")
+            self._known_months.update(new)
+
+    def _progress_of(self, writer: str) -> Journal:
+        journal = Journal(self.files / "_writers" / writer, _JOURNAL_ENTRIES)
+        return self._progress.setdefault(writer, journal)
+
+    def _last_complete(self, writer: str) -> int:
+        newest = self._progress_of(writer).newest()
+        return -1 if newest is None else newest
+
+    def _batches_up_to_last(self, condition: Column) -> list[_Batches]:
+        """Per month and writer, the complete batches up to the last with a row like this."""
+        complete = {name: self._last_complete(name) for name in (self.files / "_writers").names()}
+        lasts = self._visible().where(condition).groupBy(F.expr(_SERIES)).agg(F.max(F.expr(_BATCH)))
+        return [
+            _Batches(series, 0, min(last, complete.get(series.rpartition("-")[2], -1)))
+            for series, last in lasts.collect()
+        ]
+
+    def _exchange(self, old: Sequence[_Batches], rows: DataFrame) -> Self:
+        """Write ``rows`` as a hidden batch, then show it and hide ``old`` in one step."""
         if old:
-            retired, new = self._hidden(), f"rewrite-{uuid.uuid4().hex}"
-            self._hide([*retired, *{(month, new) for month, _ in old}])
-            self.append(rows, new)
-            self._hide([*retired, *old])
+            retired, batch = self._hidden(), self._journal.read().get("rewrites", 0)
+            new = {_Batches(f"{each.month}-{_digest(_MAINTENANCE)}", batch, batch) for each in old}
+            self._hide([*retired, *new], rewrites=batch + 1)
+            self.append(rows, _MAINTENANCE, batch)
+            lasts = {each.series: each.last for each in old}
+            self._hide(
+                [*(each for each in retired if each.last > lasts.get(each.series, -1)), *old]
+            )
             self._tidy()
         return self
 
-    def _segments(self) -> list[Segment]:
-        """The valid segments, from the catalog alone."""
-        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
-        return sorted({_segment_at(path) for (path,) in partitions} - set(self._hidden()))
-
     def _visible(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).where(~_in_segments(self._hidden()))
+        self.spark.catalog.refreshTable(self._table)
+        return self.spark.table(self._table).where(f"NOT ({_in_any(self._hidden())})")
 
-    def _hidden(self) -> list[Segment]:
-        return [tuple(segment) for segment in self._journal.read().get("hidden", [])]
+    def _hidden(self) -> list[_Batches]:
+        return [_Batches(*entry) for entry in self._journal.read().get("hidden", [])]
 
-    def _hide(self, segments: Sequence[Segment]) -> None:
-        self._journal.write((self._journal.newest() or 0) + 1, {"hidden": segments})
+    def _hide(self, batches: Sequence[_Batches], **notes: int) -> None:
+        entry = self._journal.read() | notes | {"hidden": batches}
+        self._journal.write((self._journal.newest() or 0) + 1, entry)
+        self._publish_view()
+
+    def _publish_view(self) -> None:
+        view, table = (f"`{name.replace('.', '`.`')}`" for name in (self.name, self._table))
+        valid = f"SELECT * FROM {table} WHERE NOT ({_in_any(self._hidden())})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {valid}")
+
+    def _files_of(self, batches: _Batches) -> dict[Location, int]:
+        """The files that are still there, each with its batch."""
+        folder = self.files / f"ts_month={batches.month}"
+        names = [name for name in folder.names() if name.startswith(f"{batches.series}.")]
+        numbered = {folder / name: int(name.split(".")[1]) for name in names}
+        return {file: n for file, n in numbered.items() if batches.first <= n <= batches.last}
 
     def _tidy(self) -> None:
-        """Drop the hidden segments that this object wrote, and forget all that are gone."""
+        """Remove the hidden files that this object wrote, and forget the batches that are gone."""
         hidden = self._hidden()
-        own = [(month, name) for month, name in hidden if name in self._written]
-        for statement in _drop_statements(self.name, own):
-            self.spark.sql(statement)
-        folders = {f"ts_month={month}" for month, _ in hidden}
-        paths = [f"{folder}/{name}" for folder in folders for name in (self.files / folder).names()]
-        remaining = sorted(set(hidden) & set(map(_segment_at, paths)))
-        if len(remaining) < len(hidden):
+        for batches in hidden:
+            own = self._written.get(batches.series.rpartition("-")[2], ())
+            for file, batch in self._files_of(batches).items():
+                if batch in own:
+                    Draft(self.spark, file.path).remove()
+        remaining = [batches for batches in hidden if self._files_of(batches)]
+        if hidden:
+            self.spark.catalog.refreshTable(self._table)
             self._hide(remaining)
         if remaining:
-            logger.info("%s: %d retired segments await a purge", self.name, len(remaining))
+            logger.info("%s: retired files of earlier runs await deletion", self.name)
 
     def _sql(self, statement: str, **values: str) -> DataFrame:
-        return self.spark.sql(statement, {"table": self.name, **values})
+        return self.spark.sql(statement, {"table": self._table, **values})
 
 
 class TradeHistory(History):
@@ -265,24 +335,20 @@ def _month(moment: datetime) -> int:
     return moment.year * 100 + moment.month
 
 
-def _in_segments(segments: Sequence[Segment]) -> Column:
-    label = F.concat_ws("/", "ts_month", "segment")
-    return label.isin([f"{month}/{name}" for month, name in segments])
-
+def _months_in(folder: Location) -> list[int]:
+    names = [name for name in folder.names() if name.startswith("ts_month=")]
+    return sorted(int(name.partition("=")[2]) for name in names)
 
-def _segment_at(path: str) -> Segment:
-    """The segment that lies at ``ts_month=.../segment=...``."""
-    month, name = (unquote(folder.partition("=")[2]) for folder in path.split("/"))
-    return int(month), name
 
+def _digest(writer: str) -> str:
+    """A writer's name in a form that is safe in file names and in SQL."""
+    return hashlib.sha256(writer.encode()).hexdigest()[:16]
 
-def _drop_statements(table: str, segments: Sequence[Segment]) -> list[str]:
-    def partition(segment: Segment) -> str:
-        month, name = segment
-        escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-        return f"PARTITION (ts_month = {month:d}, segment = '{escaped}')"
 
-    return [
-        f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(partition, some))}"
-        for some in batched(segments, SEGMENTS_PER_STATEMENT)
+def _in_any(ranges: Sequence[_Batches]) -> str:
+    """SQL that tells whether a row's file is among these. Spark decides it before opening any."""
+    tests = [
+        f"{_SERIES} = '{each.series}' AND {_BATCH} >= {each.first} AND {_BATCH} <= {each.last}"
+        for each in ranges
     ]
+    return " OR ".join(tests) or "false"

@@ -2,17 +2,23 @@
 
 import time
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.storage import Draft, Journal, Location
-from tickloom.workspace import cached
 
 GRACE_SETTING = "spark.tickloom.readerGraceSeconds"
 DEFAULT_GRACE_SECONDS = 600
 
+# So many layers of one tier are folded into one layer of the next.
+FOLD_LAYERS = 8
+
+Reduction = Callable[[DataFrame], DataFrame]
+# Per part, the folder and the tier of each of its layers.
+Layers = dict[str, dict[str, int]]
+
 _PART = "part"
 _WHOLE = 0
 
@@ -21,20 +27,34 @@ class LiveTable:
     """A table with one version per batch.
 
     Plain Parquet has no upsert, and overwriting files in place would break readers and lose rows in
-    a crash. So a batch writes the parts that it changes into a new folder and then commits a small
-    file that lists the folder of every part. Readers see whole versions only, and a batch that is
-    run again after a restart is recognised by its number.
-
-    ``part`` is an integer expression, usually an hour or a day, and limits what a batch rewrites.
-    Files that this object wrote and later replaced are removed after a grace period for readers.
+    a crash. So a batch writes its own rows into a new folder, a *layer*, and then commits a small
+    file that lists all layers. Readers see whole versions only, and a batch that is run again after
+    a restart is recognised by its number.
+
+    ``combine`` reduces rows of the table's schema to those that count, for example to the last one
+    per key. It must not matter whether some of them were combined before. Readers apply it across
+    layers, and now and then layers of like size are folded with it, so that n batches write a row
+    about log(n) times. ``prune`` drops what is needed only to hide older rows, such as marks of
+    deletion; it is applied when all layers of a part are combined.
+
+    ``part`` is an integer expression, usually an hour or a day, that is the same for rows which
+    combine. Files that this object wrote and later replaced are removed after a grace period.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str | StructType, part: Column | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | StructType,
+        combine: Reduction = lambda rows: rows,
+        part: Column | None = None,
+        prune: Reduction | None = None,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.part = part
+        self._combine = combine
+        self._prune = prune
         self._folder = Location(spark, folder)
         self._commits = Journal(self._folder / "_commits")
         self._written: dict[str, Draft] = {}
@@ -65,59 +85,31 @@ class LiveTable:
 
     def read(self, parts: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """All or some parts of the newest version, or of the newest below ``before``."""
-        folders = self._commit(before)["parts"]
-        return self._rows([name for p, name in folders.items() if parts is None or int(p) in parts])
+        layers = self._commit(before)["parts"]
+        return self._current(
+            {p: own for p, own in layers.items() if parts is None or int(p) in parts}
+        )
 
     def read_with_notes(self) -> tuple[DataFrame, dict]:
         """The rows and the notes of one and the same version, the newest."""
         commit = self._commit()
-        return self._rows(commit["parts"].values()), commit["notes"]
-
-    def merge(
-        self,
-        changes: DataFrame,
-        version: int,
-        combine: Callable[[DataFrame], DataFrame],
-        notes: dict | None = None,
-    ) -> None:
-        """Commit ``combine`` of the changes and the stored rows of the parts that they touch.
+        return self._current(commit["parts"]), commit["notes"]
 
-        ``combine`` reduces rows of the table's schema to those that are to be stored, for example
-        to the last one per key. It must not matter whether some of them were combined before.
-        """
+    def merge(self, changes: DataFrame, version: int, notes: dict | None = None) -> None:
+        """Commit the changes as a further layer. Stored rows are touched only if a fold is due."""
         if self.has(version):
             return
-        changes = changes.select(self.schema.names)
-        if self.version() is None:
-            self.replace(combine(changes), version, notes=notes)
-        elif self.part is None:
-            self.replace(combine(changes.unionByName(self.read())), version, notes=notes)
-        else:
-            with cached(combine(changes).select(self.schema.names)) as reduced:
-                touched = self.parts_of(reduced)
-                merged = combine(reduced.unionByName(self.read(touched)))
-                self.replace(merged, version, touched, notes)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        version: int,
-        parts: Collection[int] | None = None,
-        notes: dict | None = None,
-    ) -> None:
-        """Commit ``rows`` in place of the given parts, or of the whole table."""
-        if self.has(version):
-            return
-        previous = self.version()
         old = self._commit()["parts"]
-        kept = {} if parts is None else {p: name for p, name in old.items() if int(p) not in parts}
-        folders = kept | self._write(rows.select(self.schema.names), version)
-        commit = self._commits.write(version, {"parts": folders, "notes": notes or {}})
-        self._written[f"_commits/{version}"] = commit
+        added = self._write(self._combine(changes.select(self.schema.names)), version)
+        layers = old | {part: old.get(part, {}) | {name: 0} for part, name in added.items()}
+        self._publish(version, self._folded(layers, version), notes, superseded=layers)
 
-        self._remove_overdue()
-        replaced = [*(set(old.values()) - set(folders.values())), f"_commits/{previous}"]
-        self._replaced.append((time.monotonic(), replaced))
+    def replace(self, rows: DataFrame, version: int, notes: dict | None = None) -> None:
+        """Commit ``rows``, which need no more combining, in place of the whole table."""
+        if self.has(version):
+            return
+        layers = {part: {name: 1} for part, name in self._write(rows, version).items()}
+        self._publish(version, layers, notes, superseded=self._commit()["parts"])
 
     def freeze(self, folder: str) -> DataFrame:
         """Copy the newest version into a new folder, where later batches cannot change it."""
@@ -127,10 +119,49 @@ class LiveTable:
     def _commit(self, before: int | None = None) -> dict:
         return self._commits.read(before) or {"parts": {}, "notes": {}}
 
-    def _rows(self, folders: Collection[str]) -> DataFrame:
+    def _publish(
+        self, version: int, layers: Layers, notes: dict | None, superseded: Layers
+    ) -> None:
+        previous = self.version()
+        commit = self._commits.write(version, {"parts": layers, "notes": notes or {}})
+        self._written[f"_commits/{version}"] = commit
+        self._remove_overdue()
+        replaced = [*(_folders(superseded) - _folders(layers)), f"_commits/{previous}"]
+        self._replaced.append((time.monotonic(), replaced))
+
+    def _current(self, layers: Layers) -> DataFrame:
+        """The rows that count. A part of one layer is read as it is."""
+        layered = _folders({part: own for part, own in layers.items() if len(own) > 1})
+        rows = self._rows(sorted(_folders(layers) - layered))
+        if layered:
+            rows = rows.unionByName(self._combined(layered))
+        return self._prune(rows).select(self.schema.names) if self._prune else rows
+
+    def _combined(self, folders: Iterable[str]) -> DataFrame:
+        return self._combine(self._rows(sorted(folders))).select(self.schema.names)
+
+    def _folded(self, layers: Layers, version: int) -> Layers:
+        """Fold the full tiers of every part into one new layer."""
+        tiers = {part: tier for part, own in layers.items() if (tier := _lowest_with_room(own))}
+        if not tiers:
+            return layers
+        due = {part: {n: t for n, t in layers[part].items() if t < tiers[part]} for part in tiers}
+        rows = self._combined(_folders(due))
+        if self._prune and all(due[part] == layers[part] for part in due):
+            # Going back to a low tier brings the next pruning after a fixed number of batches.
+            rows, tiers = self._prune(rows), dict.fromkeys(tiers, 1)
+        left = {
+            p: {n: t for n, t in own.items() if n not in due.get(p, ())}
+            for p, own in layers.items()
+        }
+        for part, name in self._write(rows, version).items():
+            left[part][name] = tiers[part]
+        return {part: own for part, own in left.items() if own}
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for name in folders]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.read.schema(self.schema).parquet().limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
@@ -138,6 +169,7 @@ class LiveTable:
         draft = self._folder.draft(f"v{version}")
         name = draft.path.rsplit("/", 1)[1]
         self._written[name] = draft
+        rows = rows.select(self.schema.names)
         if self.part is None:
             rows.write.parquet(draft.path)
             return {str(_WHOLE): name}
@@ -156,3 +188,15 @@ class LiveTable:
             in_use = {name.split("/")[0] for name in self._written if "/" in name}
             for name in [name for name in self._written if "/" not in name and name not in in_use]:
                 self._written.pop(name).remove()
+
+
+def _folders(layers: Layers) -> set[str]:
+    return {name for own in layers.values() for name in own}
+
+
+def _lowest_with_room(layers: dict[str, int]) -> int:
+    """The first tier that is not full when each full one below has passed a layer up."""
+    tiers, tier = list(layers.values()), 0
+    while tiers.count(tier) + (tier > 0) >= FOLD_LAYERS:
+        tier += 1
+    return tier

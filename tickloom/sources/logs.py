@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.columns import named_struct
+from tickloom.operators import running
+from tickloom.sources.live_table import LiveTable
 from tickloom.sources.tables import stream_files
 from tickloom.storage import Location
+from tickloom.workspace import materialize
 
 
 class AppendLog:
@@ -38,6 +42,11 @@ class AppendLog:
             rows.select(StructType.fromDDL(self.schema).names).write.parquet(draft.path)
             draft.publish_as(self._place_of(batch_id))
 
+    def append_if_any(self, rows: DataFrame, batch_id: int) -> None:
+        """Add cached or stored rows that are mostly none, and leave no trace if they are."""
+        if not rows.isEmpty():
+            self.append(rows, batch_id)
+
     def read(self) -> DataFrame:
         """All rows added so far."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -52,10 +61,10 @@ class AppendLog:
 
 
 class Topic(Protocol):
-    """A sequence of unkeyed JSON messages."""
+    """JSON messages, in order for each symbol."""
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send a batch of messages, given as ``seq`` and ``payload``."""
+        """Send a batch of messages, given as ``seq``, ``symbol`` and ``payload``."""
 
     def stream(self, **options: str) -> DataFrame:
         """The messages in the form of ``schemas.TOPIC``."""
@@ -73,6 +82,39 @@ class FolderTopic(AppendLog):
         self.append(messages.withColumns(stamps), batch_id)
 
 
+class PartitionedTopic(AppendLog):
+    """A topic kept as files that, like one on a broker, has partitions with offsets of their own.
+
+    A symbol always goes to the same partition. There, ``topic_offset`` counts the messages from 0,
+    batch after batch and by ``seq`` within each. The number of partitions must never change.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, partitions: int) -> None:
+        super().__init__(spark, folder, f"{schemas.TOPIC}, topic_offset bigint")
+        self.partitions = partitions
+        self._lengths = LiveTable(
+            spark,
+            f"{folder}/_state/lengths",
+            "topic_partition int, length bigint",
+            lambda rows: rows.groupBy("topic_partition").agg(F.sum("length").alias("length")),
+        )
+
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Send a batch of messages exactly once."""
+        if self.has(batch_id):
+            return
+        partition = F.pmod(F.xxhash64("symbol"), F.lit(self.partitions)).cast("int")
+        dealt = materialize(messages.select("seq", "payload", partition.alias("topic_partition")))
+        self._lengths.merge(dealt.withColumn("length", F.lit(1)), batch_id)
+        numbered = running.with_running(dealt, ["topic_partition"], ["seq"], place=running.count())
+        earlier = F.broadcast(self._lengths.read(before=batch_id))
+        stamps = {
+            "topic_offset": F.coalesce("length", F.lit(0)) + F.col("place") - 1,
+            "broker_ts": F.current_timestamp(),
+        }
+        self.append(numbered.join(earlier, "topic_partition", "left").withColumns(stamps), batch_id)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. This needs Spark's Kafka connector on the class path.
@@ -87,12 +129,26 @@ class KafkaTopic:
     partitions: int = 1
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send a batch of messages at least once.
+        """Send a batch of messages at least once."""
+        writer = self.records(messages).write.format("kafka")
+        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+        writer.option("kafka.enable.idempotence", "true").save()
+
+    def records(self, messages: DataFrame) -> DataFrame:
+        """The messages as the connector sends them: keyed by symbol, with ``seq`` in a header.
 
-        The broker gives them new offsets, which keep the order of batches but not within one.
+        A broker keeps only the order of one sender, so one task sends a symbol's share of a batch.
         """
-        writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        seq = named_struct(key=F.lit("seq"), value=F.col("seq").cast("string").cast("binary"))
+        return (
+            messages.repartition("symbol")
+            .sortWithinPartitions("seq")
+            .select(
+                F.col("symbol").alias("key"),
+                F.col("payload").alias("value"),
+                F.array(seq).alias("headers"),
+            )
+        )
 
     def stream(self, **options: str) -> DataFrame:
         """The messages from the earliest that the broker still has."""
@@ -113,9 +169,11 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name[?partitions=n]``, or else in the folder ``address``."""
-    url = urlsplit(address)
-    if url.scheme != "kafka":
-        return FolderTopic(spark, address)
-    partitions = int(dict(parse_qsl(url.query)).get("partitions", 1))
-    return KafkaTopic(spark, url.netloc, url.path.strip("/"), partitions)
+    """The topic at ``kafka://host:port/name`` or in a folder. Either takes ``?partitions=n``."""
+    place, _, partitions = address.partition("?partitions=")
+    url = urlsplit(place)
+    if url.scheme == "kafka":
+        return KafkaTopic(spark, url.netloc, url.path.strip("/"), int(partitions or 1))
+    return PartitionedTopic(
+        spark, place, int(partitions)
+    ) if partitions else FolderTopic(spark, place)

@@ -101,7 +101,7 @@ def _nanos(*names: str) -> list[Column]:
 
 
 def _messages(rows: DataFrame, *fields: Column | str) -> DataFrame:
-    return rows.select("seq", F.to_json(F.struct(*fields)).alias("payload"))
+    return rows.select("seq", "symbol", F.to_json(F.struct(*fields)).alias("payload"))
 
 
 def encode_trades(trades: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def encode_books(books: DataFrame) -> DataFrame:
     header = F.to_json(F.struct(*MARKET, *_nanos("ts", "receipt_ts")))
     open_header = F.rtrim(header, F.lit("}"))
     sides = [F.lit(',"bid":'), "bid_json", F.lit(',"ask":'), "ask_json", F.lit("}")]
-    return books.select("seq", F.concat(open_header, *sides).alias("payload"))
+    return books.select("seq", "symbol", F.concat(open_header, *sides).alias("payload"))
 
 
 def encode_latest_books(books: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -68,13 +69,19 @@ class Location:
         finally:
             stream.close()
 
+    def publish_as(self, target: Location) -> Location:
+        """Show finished content under its final name in one step. Nothing is replaced."""
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise OSError(f"cannot publish {target.path}; is another writer running?")
+        return target
+
     def draft(self, prefix: str) -> Draft:
         """A new, uniquely named path in this folder."""
         return Draft(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
 
 class Draft(Location):
-    """A path that this process invented, and so the only kind that it may move or remove."""
+    """A path that this process invented, and so the only kind that it may remove."""
 
     def __truediv__(self, name: str) -> Draft:
         return Draft(self.spark, f"{self.path}/{name}")
@@ -88,10 +95,7 @@ class Draft(Location):
             stream.close()
 
     def publish_as(self, target: Location) -> Draft:
-        """Show the finished content under its final name in one step. Nothing is replaced."""
-        if target.exists() or not self._system.rename(self._handle, target._handle):
-            raise OSError(f"cannot publish {target.path}; is another writer running?")
-        return Draft(self.spark, target.path)
+        return Draft(self.spark, super().publish_as(target).path)
 
     def remove(self) -> None:
         """Remove the content now."""
@@ -107,10 +111,13 @@ class Journal:
     """A folder of small, numbered JSON entries, of which the newest counts.
 
     An entry appears whole or not at all and is never changed, so writing one commits a change.
+    With ``keep``, this object removes all but so many of the entries that it wrote itself.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, keep: int | None = None) -> None:
         self._folder = folder
+        self._keep = keep
+        self._written: deque[Draft] = deque()
 
     def newest(self, before: int | None = None) -> int | None:
         """The greatest number, or the greatest below ``before``; None if there is none."""
@@ -126,4 +133,9 @@ class Journal:
         """Add an entry under a number that is not taken."""
         draft = self._folder.draft("_pending")
         draft.write_text(json.dumps(entry))
-        return draft.publish_as(self._folder / str(number))
+        published = draft.publish_as(self._folder / str(number))
+        if self._keep is not None:
+            self._written.append(published)
+            if len(self._written) > self._keep:
+                self._written.popleft().remove()
+        return published

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.functions.payloads import sound
 from tickloom.functions.times import (
     EPOCH,
@@ -16,11 +17,12 @@ from tickloom.functions.times import (
 from tickloom.operators import trades
 from tickloom.sources import wire
 from tickloom.storage import Journal, Location
-from tickloom.streaming.job import StreamJob, drain
-from tickloom.workspace import cached
+from tickloom.streaming.job import StreamJob
+from tickloom.workspace import cached, materialize
 
 CLOCK_STEP = "10 seconds"
 _TOTALS = "ts_bin timestamp, ts_last timestamp, num_ticks bigint, volume double"
+_OPEN_TOTALS = f"{_TOTALS}, seq_last bigint"
 
 
 def _time(epoch_micros: int | None) -> Column:
@@ -38,8 +40,8 @@ class ClosedBins(StreamJob):
         super().__init__(spark, folder)
         self.width = width
         part = bin_number("ts_bin", "1 day")
-        self._bins = self._table("bins", f"{_TOTALS}, seq_last bigint", part)
-        self._clock = Journal(Location(spark, self.folder) / "clock")
+        self._bins = self._table("bins", _OPEN_TOTALS, _merge_totals, part)
+        self._clock = Journal(Location(spark, self.folder) / "clock", keep=16)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Broken messages move the clock too, so they stay, without a time and so without a bin.
@@ -55,7 +57,7 @@ class ClosedBins(StreamJob):
             ).first()
             if last is not None and last.seq_last >= notes.get("last_seq", last.seq_last):
                 notes |= {"last_seq": last.seq_last, "last_bin": last.start}
-            self._bins.merge(totals.where(is_bin), batch_id, _merge_totals, notes)
+            self._bins.merge(totals.where(is_bin), batch_id, notes)
 
     def advance_clock(self, now: Instant | None = None) -> None:
         """Tell the job what time it is, so that the last bin of an idle source is released."""
@@ -82,12 +84,12 @@ def _merge_totals(bins: DataFrame) -> DataFrame:
 
 
 class FinalBins(StreamJob):
-    """Appends each bin to the log ``bins`` once, when the watermark has passed it.
+    """Appends each bin to the log ``bins`` once, when a time ``lateness`` past its end is seen.
 
-    A watermark moves only with data, so clock readings flow in beside the trades and close the last
-    bin of an idle source. They come from ``advance_clock`` and, if asked for, from the wall clock.
-    A trade that comes more than ``lateness`` after its bin has closed is not counted; where that
-    matters, use ``ClosedBins``.
+    Clock readings flow in beside the trades and close the last bin of an idle source. They come
+    from ``advance_clock`` and, if asked for, from the wall clock. A trade whose bin was closed
+    earlier goes to the log ``late``, so every trade is either counted or logged. Spark's own
+    watermark would drop it without trace, which is why the open bins are kept in a table.
     """
 
     def __init__(
@@ -103,6 +105,8 @@ class FinalBins(StreamJob):
         self.lateness = lateness
         self.wall_clock = wall_clock
         self.bins = self._log("bins", _TOTALS)
+        self.late = self._log("late", schemas.TRADES)
+        self._open = self._table("open", _OPEN_TOTALS)
         self._clock = self._log("clock", "ts timestamp")
 
     def advance_clock(self, now: Instant | None = None) -> None:
@@ -121,22 +125,26 @@ class FinalBins(StreamJob):
             seconds = self.spark.readStream.format("rate").option("numPartitions", 1).load()
             readings = readings.unionByName(seconds.select(F.col("timestamp").alias("ts")))
         ticks = readings.select(floor_time("ts", CLOCK_STEP).alias("ts"))
-        return (
-            sound(wire.decode_trades(stream))
-            .select("seq", "ts", "size")
-            .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("ts", f"{micros(self.lateness)} microseconds")
-            .groupBy(F.window("ts", f"{micros(self.width)} microseconds"))
-            .agg(
-                F.max_by("ts", "seq").alias("ts_last"),
-                F.count("seq").alias("num_ticks"),
-                F.sum("size").alias("volume"),
-            )
-            .where(F.col("num_ticks") > 0)
-            .withColumn("ts_bin", F.col("window.start"))
-        )
+        arrivals = sound(wire.decode_trades(stream)).select(*schemas.TRADE_COLUMNS)
+        return arrivals.unionByName(ticks, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.bins.has(batch_id):
-            drain(batch)
-        self.bins.append(batch, batch_id)
+        if self._open.has(batch_id):
+            return
+        with cached(batch):
+            seen_before = self._open.notes().get("seen")
+            seen = batch.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(seen_before))).first()[0]
+            arrivals, is_late = batch.where(F.isnotnull("seq")), self._is_closed("ts", seen_before)
+            self.late.append_if_any(arrivals.where(is_late), batch_id)
+
+            fresh = trades.bin_totals(arrivals.where(~is_late), self.width)
+            totals = materialize(_merge_totals(fresh.unionByName(self._open.read())))
+        is_final = self._is_closed("ts_bin", seen)
+        self.bins.append_if_any(totals.where(is_final), batch_id)
+        self._open.replace(totals.where(~is_final), batch_id, {"seen": seen})
+
+    def _is_closed(self, ts: str, seen: int | None) -> Column:
+        """Whether the bin of ``ts`` is closed, given the greatest time seen so far."""
+        if seen is None:
+            return F.lit(False)
+        return F.col(ts) < floor_time(_time(seen - micros(self.lateness)), self.width)

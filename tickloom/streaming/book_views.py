@@ -30,7 +30,8 @@ class RollingDay(StreamJob):
         super().__init__(spark, folder)
         no_books = spark.createDataFrame([], schemas.BOOKS)
         part = F.floor(F.col("ts_cycle") / duration(part_span).total_seconds())
-        self.slots = self._table("slots", self.reduce(_with_slot(no_books)).schema, part)
+        schema = self.reduce(_with_slot(no_books)).schema
+        self.slots = self._table("slots", schema, self._last_arrivals, part)
 
     @abstractmethod
     def reduce(self, snapshots: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ class RollingDay(StreamJob):
         return _with_slot(sound(wire.decode_books(stream)).select(*schemas.BOOK_COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.merge(self.reduce(batch), batch_id, self._last_arrivals)
+        self.slots.merge(self.reduce(batch), batch_id)
 
     def _last_arrivals(self, rows: DataFrame) -> DataFrame:
         return last_by(rows, ["ts_cycle", *self.by], ["seq"])
@@ -118,18 +119,17 @@ class NestedLadder(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.sides = self._log("sides", self._SIDES)
-        self.latest = self._table("latest", self._SIDES)
+        self.latest = self._table(
+            "latest", self._SIDES, lambda sides: last_by(sides, ["symbol", "side"], ["seq"])
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feeds.split_sides(sound(wire.decode_nested_books(stream)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(sides: DataFrame) -> DataFrame:
-            return last_by(sides, ["symbol", "side"], ["seq"])
-
         with cached(batch):
             self.sides.append(batch, batch_id)
-            self.latest.merge(batch, batch_id, newest)
+            self.latest.merge(batch, batch_id)
 
     def view(self) -> DataFrame:
         """One numbered row per entry, by time and symbol and from the highest price down."""

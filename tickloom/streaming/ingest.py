@@ -6,24 +6,33 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.functions.payloads import broken, sound
-from tickloom.functions.times import EPOCH, Duration, bin_number, floor_time, instant
+from tickloom.functions.times import (
+    EPOCH,
+    Duration,
+    bin_number,
+    floor_time,
+    instant,
+    micros_between,
+)
 from tickloom.operators import books, candles
 from tickloom.operators.trades import StoredOffsets
 from tickloom.sources import wire
 from tickloom.sources.history import BookHistory, History, TradeHistory
 from tickloom.sources.logs import FolderTopic
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BATCH, StreamJob, stamped
 from tickloom.streaming.publishing import BookFeed, FeedHandler, TradeFeed
 from tickloom.workspace import cached
 
-REJECTED = "seq bigint, broker_ts timestamp, reason string, payload string"
 # How often a job that stores books with a lifetime looks for expired ones.
 EXPIRY_INTERVAL = timedelta(minutes=5)
 
+_BEFORE_ANY_BATCH = -1
+
 
 class Ingest(StreamJob):
     """Appends a topic's sound messages to a history table and its broken ones to ``rejected``.
@@ -38,16 +47,17 @@ class Ingest(StreamJob):
         super().__init__(spark, folder)
         self.history = history
         self.views = views
-        self.rejected = self._log("rejected", REJECTED)
+        self.rejected = self._log("rejected", schemas.REJECTED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The query's id is kept in its checkpoint, so no two jobs write the same segment.
+        # The query's id is kept in its checkpoint, so no two jobs write under the same name.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        taken_ts = F.lit(instant())
         with cached(batch):
-            self.history.append(self._to_store(sound(batch)), f"{query_id}-{batch_id}")
-            self.rejected.append(broken(batch, "broker_ts"), batch_id)
+            self.history.append(self._to_store(sound(batch)), query_id, batch_id)
+            self.rejected.append_if_any(broken(batch, "broker_ts"), batch_id)
             for view in self.views:
-                view.apply(sound(batch), batch_id)
+                view.apply(sound(batch).withColumn("taken_ts", taken_ts), batch_id)
 
     def _to_store(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -93,8 +103,6 @@ class BookIngest(Ingest):
         return wire.decode_books(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Expiry goes first. If it rewrote this batch's own segment, a crash and a second run of the
-        # batch would store the surviving books twice.
         now = instant()
         if self.lifetime is not None and now - self._last_expiry >= EXPIRY_INTERVAL:
             self.history.expire(now, self.lifetime)
@@ -109,8 +117,6 @@ class CandleTable(StreamJob):
     offsets that the history lacks.
     """
 
-    _BACKFILL_VERSION = -1
-
     def __init__(
         self,
         spark: SparkSession,
@@ -123,12 +129,22 @@ class CandleTable(StreamJob):
         self.width = width
         self.history = history
         self._stored = None if history is None else StoredOffsets(history)
-        self.partials = self._table("candles", candles.PARTIALS, bin_number("ts_bin", part_span))
+        self.partials = self._table(
+            "candles",
+            candles.PARTIALS,
+            lambda partials: candles.merge_partials(partials, width),
+            bin_number("ts_bin", part_span),
+        )
 
-    def start(self, *streams: DataFrame, every: Duration | None = "1 second") -> StreamingQuery:
+    def backfill(self) -> Self:
+        """Build the table from the history, unless it has been begun. ``start`` does so too."""
         if self.history is not None and self.partials.version() is None:
-            backfill = candles.partial_candles(self.history, self.width)
-            self.partials.replace(backfill, self._BACKFILL_VERSION)
+            stored = candles.partial_candles(self.history, self.width)
+            self.partials.replace(stored, _BEFORE_ANY_BATCH)
+        return self
+
+    def start(self, *streams: DataFrame, every: Duration | None = "1 second") -> StreamingQuery:
+        self.backfill()
         return super().start(*streams, every=every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -146,11 +162,7 @@ class CandleTable(StreamJob):
         return candles.finish_partials(self.partials.read())
 
     def _merge(self, trades: DataFrame, batch_id: int) -> None:
-        self.partials.merge(
-            candles.unmerged_partials(trades, self.width),
-            batch_id,
-            lambda partials: candles.merge_partials(partials, self.width),
-        )
+        self.partials.merge(candles.unmerged_partials(trades, self.width), batch_id)
 
 
 class BookSamples(StreamJob):
@@ -159,20 +171,71 @@ class BookSamples(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, part_span: Duration = "1 hour") -> None:
         super().__init__(spark, folder)
         schema = f"{schemas.BOOKS}, ts_bin timestamp"
-        self.samples = self._table("samples", schema, bin_number("ts_bin", part_span))
+        self.samples = self._table("samples", schema, books.sample, bin_number("ts_bin", part_span))
+
+    def backfill(self, stored_books: DataFrame) -> Self:
+        """Build the table from stored books, unless it has been begun."""
+        if self.samples.version() is None:
+            self.samples.replace(books.sample(stored_books), _BEFORE_ANY_BATCH)
+        return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sound(wire.decode_books(stream)).select(*schemas.BOOK_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         binned = batch.withColumn("ts_bin", floor_time("ts", "1 second"))
-        self.samples.merge(binned, batch_id, books.sample)
+        self.samples.merge(binned, batch_id)
 
     def view(self) -> DataFrame:
         """The samples as they stand."""
         return self.samples.read().select(*schemas.MARKET, "ts_bin", "seq", "ts", "bid", "ask")
 
 
+def summary_tables(
+    spark: SparkSession, candle_folder: str | None, sample_folder: str | None
+) -> dict[str, DataFrame]:
+    """What the jobs in these folders keep, fully merged, by the names that it has in SQL."""
+    tables = {}
+    if candle_folder:
+        partials = CandleTable(spark, candle_folder).partials.read()
+        tables["candles"] = candles.finish_partials(partials, "notional")
+    if sample_folder:
+        tables["book_samples"] = BookSamples(spark, sample_folder).view()
+    return tables
+
+
+class FlushLog(StreamJob):
+    """As the last of an ingestion's views, logs how long each batch took to become readable.
+
+    ``flush_us`` runs from when the batch was taken from the topic, and ``max_age_us`` from when the
+    broker got its oldest message, to when the history and all views before this one hold it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.flushes = self._log(
+            "flushes",
+            f"{BATCH} bigint, num_rows bigint, first_seq bigint, last_seq bigint,"
+            " flushed_ts timestamp, flush_us bigint, max_age_us bigint",
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        now = F.lit(instant())
+        flush = batch.agg(
+            F.count("*").alias("num_rows"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            now.alias("flushed_ts"),
+            micros_between(F.min("taken_ts"), now).alias("flush_us"),
+            micros_between(F.min("broker_ts"), now).alias("max_age_us"),
+        )
+        self.flushes.append(stamped(flush.where(F.col("num_rows") > 0), batch_id), batch_id)
+
+    def view(self) -> DataFrame:
+        """One row per batch with a sound message."""
+        return self.flushes.read()
+
+
 class Follower(StreamJob):
     """Copies the rows of any stream, such as a growing folder, into a log of its own, each once."""
 

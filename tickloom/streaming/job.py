@@ -5,7 +5,8 @@ import time
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,9 @@ from tickloom.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+# The column that tells, in tables whose rows are revised, which batch wrote a row.
+BATCH = "batch_no"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie together in one shared folder.
@@ -67,8 +71,8 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
         logger.info("%s: batch %d took %.1f s", self.name, batch_id, time.monotonic() - started)
 
-    def _table(self, name: str, schema: str | StructType, part: Column | None = None) -> LiveTable:
-        return LiveTable(self.spark, f"{self.folder}/{name}", schema, part)
+    def _table(self, name: str, schema: str | StructType, *args, **options) -> LiveTable:
+        return LiveTable(self.spark, f"{self.folder}/{name}", schema, *args, **options)
 
     def _log(self, name: str, schema: str) -> AppendLog:
         return AppendLog(self.spark, f"{self.folder}/{name}", schema)
@@ -88,3 +92,14 @@ def await_all(*queries: StreamingQuery) -> None:
 def drain(batch: DataFrame) -> None:
     """Evaluate a batch whose rows are not needed. A stateful query saves its state only then."""
     batch.write.format("noop").mode("append").save()
+
+
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows, marked as written by this batch."""
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+
+def newest_per_symbol(rows: DataFrame) -> DataFrame:
+    """Of ``stamped`` rows, all those from the last batch that wrote any for their symbol."""
+    age = F.rank().over(Window.partitionBy("symbol").orderBy(F.desc(BATCH)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

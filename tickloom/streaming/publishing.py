@@ -1,6 +1,6 @@
 """Feed handlers: from an exchange's raw messages to the topics that everything else consumes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.payloads import broken, sound
 from tickloom.operators import feeds, level_book, order_book
+from tickloom.operators.joins import join_per_key
 from tickloom.operators.ordering import last_by
 from tickloom.sources import wire
 from tickloom.sources.logs import Topic
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BATCH, StreamJob, newest_per_symbol, stamped
 from tickloom.workspace import cached, materialize
 
 
@@ -26,7 +27,7 @@ class FeedHandler(StreamJob):
         )
 
     def _sort_out(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        self.rejected.append(broken(decoded, "receipt_ts"), batch_id)
+        self.rejected.append_if_any(broken(decoded, "receipt_ts"), batch_id)
         return sound(decoded)
 
 
@@ -57,7 +58,10 @@ class TradeFeed(FeedHandler):
 
 
 class BookFeed(FeedHandler):
-    """Publishes a product's whole price-level book, to a given depth, after every message."""
+    """Publishes a product's whole price-level book, to a given depth, after every message.
+
+    A batch replays and stores the books of only those products that it has messages for.
+    """
 
     def __init__(
         self,
@@ -74,7 +78,9 @@ class BookFeed(FeedHandler):
         self.products = products
         self.symbols = symbols
         self.depth = depth
-        self.books = self._table("books", level_book.CARRIES)
+        self.books = self._table(
+            "books", f"{level_book.CARRIES}, {BATCH} bigint", newest_per_symbol
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feeds.decode_depth(stream)
@@ -85,23 +91,32 @@ class BookFeed(FeedHandler):
         messages = self._sort_out(materialize(batch), batch_id)
         messages = feeds.subscribed(messages, self.products, self.symbols)
         if self.books.version() is not None:
-            carries = self.books.read()
+            touched = self.books.read().join(messages.select("symbol").distinct(), "symbol", "semi")
+            carries = materialize(touched.drop(BATCH))
             _require_later(messages, carries.withColumnRenamed("seq", "last_seq"))
             messages = messages.unionByName(carries, allowMissingColumns=True)
         books = level_book.replay(messages, self.depth).where(F.isnotnull("bid_json"))
         books = books.withColumn("exchange", F.lit(self.exchange))
         self.topic.publish(wire.encode_books(books), batch_id)
-        self.books.replace(level_book.carries(messages), batch_id)
+        self.books.merge(stamped(level_book.carries(messages), batch_id), batch_id)
 
 
 class OrderFeed(FeedHandler):
-    """Publishes every edit of a resting order, and logs each gap in a product's sequence."""
+    """Publishes every edit of a resting order, and logs each gap in a product's sequence.
+
+    A batch takes up and stores only those orders that its messages name.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic) -> None:
         super().__init__(spark, folder, topic)
         self.gaps = self._log("gaps", "seq bigint, symbol string, expected bigint, received bigint")
         self.positions = self._table("positions", order_book.POSITIONS)
-        self.orders = self._table("orders", order_book.RESTING_ORDERS)
+        self.orders = self._table(
+            "orders",
+            f"{order_book.RESTING_ORDERS}, removed boolean, {BATCH} bigint",
+            combine=lambda rows: last_by(rows, order_book.ORDER, [BATCH]),
+            prune=self._resting,
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return order_book.decode_orders(stream)
@@ -116,9 +131,18 @@ class OrderFeed(FeedHandler):
         checked = materialize(order_book.check_sequence(messages, positions))
         self.gaps.append(order_book.gaps(checked), batch_id)
         self.positions.replace(order_book.final_positions(checked), batch_id)
-        effects = materialize(order_book.order_effects(checked, self.orders.read()))
+        named = checked.select(*order_book.ORDER).distinct()
+        resting = materialize(self.orders.read().join(named, named.columns, "semi"))
+        effects = materialize(order_book.order_effects(checked, resting.drop("removed", BATCH)))
         self.topic.publish(wire.encode_order_edits(order_book.edits(effects)), batch_id)
-        self.orders.replace(order_book.resting_orders(effects, self.positions.read()), batch_id)
+        self.orders.merge(stamped(order_book.final_effects(effects), batch_id), batch_id)
+
+    def _resting(self, orders: DataFrame) -> DataFrame:
+        """The orders that were neither removed nor replaced by a snapshot of a finished batch."""
+        finished = self.positions.read(before=(self.orders.version() or 0) + 1)
+        epochs = finished.select("symbol", F.col("epoch").alias("current"))
+        placed = join_per_key(orders.where(~F.col("removed")), epochs, ["symbol"], "left")
+        return placed.where(F.col("epoch") >= F.coalesce("current", "epoch"))
 
 
 class LatestBookFeed(StreamJob):
@@ -127,18 +151,57 @@ class LatestBookFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, topic: Topic) -> None:
         super().__init__(spark, folder)
         self.topic = topic
-        self.latest = self._table("latest", schemas.BOOKS)
+        self.latest = self._table(
+            "latest", schemas.BOOKS, lambda books: last_by(books, schemas.MARKET)
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(books: DataFrame) -> DataFrame:
-            return last_by(books, schemas.MARKET)
-
-        self.latest.merge(batch, batch_id, newest)
+        self.latest.merge(batch, batch_id)
         identity = [*schemas.MARKET, *schemas.TIME_ORDER]
         changed = self.latest.read().join(self.latest.read(before=batch_id), identity, "left_anti")
         self.topic.publish(wire.encode_latest_books(changed), batch_id)
 
 
+class Relay(StreamJob):
+    """Passes a topic's sound messages on unchanged, each symbol's in the order of their arrival.
+
+    ``decode`` is the topic's decoder from ``wire``. Broken messages go to the log ``rejected``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: Topic,
+        decode: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, folder)
+        self.topic = topic
+        self.decode = decode
+        self.rejected = self._log("rejected", schemas.REJECTED)
+        self._sent = self._table(
+            "sent",
+            "symbol string, last_seq bigint",
+            lambda rows: rows.groupBy("symbol").agg(F.max("last_seq").alias("last_seq")),
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        decoded = self.decode(stream.withColumn("original", F.col("payload")))
+        return decoded.select(
+            "seq", "broker_ts", "symbol", "reason", F.col("original").alias("payload")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._sent.has(batch_id):
+            return
+        with cached(batch):
+            messages = batch.where(F.isnull("reason"))
+            _require_later(messages, self._sent.read())
+            self.rejected.append_if_any(broken(batch, "broker_ts"), batch_id)
+            self.topic.publish(messages, batch_id)
+            self._sent.merge(messages.withColumnRenamed("seq", "last_seq"), batch_id)
+
+
 def _require_later(messages: DataFrame, state: DataFrame) -> None:
     """Stop, rather than corrupt a book, if a source delivers a product's batches out of order."""
     firsts = messages.groupBy("symbol").agg(F.min("seq").alias("seq"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.payloads import sound
-from tickloom.functions.times import Duration, bin_number
+from tickloom.functions.times import Duration, bin_number, duration, floor_time
 from tickloom.operators import books, costs
+from tickloom.operators.joins import join_per_key
+from tickloom.operators.ordering import last_by
 from tickloom.sources import wire
 from tickloom.streaming.book_views import LiveQuotes
-from tickloom.streaming.job import StreamJob, await_all
+from tickloom.streaming.job import BATCH, StreamJob, await_all, stamped
 from tickloom.streaming.stitching import StitchedTrades
 from tickloom.workspace import materialize
 
@@ -29,18 +31,19 @@ _QUOTED_TRADES = (
 class QuotedTrades(StreamJob):
     """Stores every trade with its symbol's one-second quote in force, in the table ``trades``.
 
-    Start it with the trade topic and the book topic. Trades and quotes are kept in parts of
-    ``part_span``. A batch matches anew only the parts that got trades or in which one of its quotes
-    may be in force. The last quote of each symbol and part stands in for all other parts.
+    Start it with the trade topic and the book topic. A batch matches its own trades and the stored
+    ones that its quotes can affect, and writes only those. Trades and quotes are kept in parts of
+    ``part_span``, and the last quote of each symbol and part stands in for parts that are not read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part_span: Duration = "1 hour") -> None:
         super().__init__(spark, folder)
         self.part_span = part_span
-        self._part = bin_number("ts", part_span)
-        self.trades = self._table("trades", _QUOTED_TRADES, self._part)
-        self._quotes = self._table("quotes", _QUOTES, self._part)
-        self._closing = self._table("closing_quotes", _QUOTES, bin_number("ts", "30 days"))
+        self._part, month = bin_number("ts", part_span), bin_number("ts", 720 * duration(part_span))
+        schema = f"{_QUOTED_TRADES}, {BATCH} bigint"
+        self.trades = self._table("trades", schema, _last_matches, self._part)
+        self._quotes = self._table("quotes", _QUOTES, self._per_second, self._part)
+        self._closing = self._table("closing_quotes", _QUOTES, self._per_part, month)
 
     def prepare(self, trade_topic: DataFrame, book_topic: DataFrame) -> DataFrame:
         trades = sound(wire.decode_trades(trade_topic)).select(*_TRADE_COLUMNS)
@@ -54,19 +57,43 @@ class QuotedTrades(StreamJob):
         batch = materialize(batch)
         trades = batch.where(F.isnull("is_quote")).select(*_TRADE_COLUMNS)
         quotes = batch.where("is_quote")
-        self._quotes.merge(quotes, batch_id, self._per_second)
-        self._closing.merge(quotes, batch_id, self._per_part)
-
-        parts = None
-        if self.trades.version() is not None:
-            parts = {*self.trades.parts_of(trades), *self._parts_reached_by(quotes)}
-        trades = trades.unionByName(self.trades.read(parts).select(*_TRADE_COLUMNS))
-        candidates = self._quotes.read(parts).unionByName(self._closing.read())
-        self.trades.replace(costs.with_quote_in_force(trades, candidates), batch_id, parts)
+        self._quotes.merge(quotes, batch_id)
+        self._closing.merge(quotes, batch_id)
+
+        if self.trades.version() is None:
+            candidates = self._quotes.read()
+        else:
+            trades = materialize(trades.unionByName(self._affected_by(quotes)))
+            candidates = self._quotes_for(trades)
+        self.trades.merge(
+            stamped(costs.with_quote_in_force(trades, candidates), batch_id), batch_id
+        )
 
     def view(self) -> DataFrame:
         """The trades with their quotes as they stand."""
-        return self.trades.read()
+        return self.trades.read().drop(BATCH)
+
+    def _affected_by(self, quotes: DataFrame) -> DataFrame:
+        """The stored trades from a new quote's second on, unless they have a still later quote."""
+        spans = _spans(quotes)
+        stored = self.trades.read(self._parts_reached_by(quotes))
+        earliest = spans.agg(F.unix_micros(floor_time(F.min("since"), "1 second"))).first()[0]
+        stored = stored.where(F.col("ts") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        return (
+            join_per_key(stored, spans, ["symbol"])
+            .where(F.col("ts") >= floor_time("since", "1 second"))
+            .where(F.isnull("quote_ts") | (F.col("quote_ts") <= F.col("until")))
+            .select(*_TRADE_COLUMNS)
+        )
+
+    def _quotes_for(self, trades: DataFrame) -> DataFrame:
+        """The quotes within the time span of each symbol's trades, and the last one before it."""
+        stored = self._quotes.read(self.trades.parts_of(trades)).unionByName(self._closing.read())
+        quotes = join_per_key(stored, _spans(trades), ["symbol"])
+        opening = last_by(quotes.where(F.col("ts") < F.col("since")), ["symbol"])
+        return opening.unionByName(
+            quotes.where(F.col("ts").between(F.col("since"), F.col("until")))
+        )
 
     def _per_second(self, quotes: DataFrame) -> DataFrame:
         return books.sample(quotes, ["symbol"])
@@ -91,6 +118,16 @@ class QuotedTrades(StreamJob):
         return [part for part in stored if any(first <= part <= last for first, last in spans)]
 
 
+def _last_matches(trades: DataFrame) -> DataFrame:
+    # With the time among the keys, a filter on it reaches the files.
+    return last_by(trades, ["seq", "ts"], [BATCH])
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    limits = F.min("ts").alias("since"), F.max("ts").alias("until")
+    return materialize(rows.groupBy("symbol").agg(*limits))
+
+
 @dataclass(frozen=True)
 class TradesAndQuotes:
     """The stitched trades, each with the quote in force from the rolling day of quotes.

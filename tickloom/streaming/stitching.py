@@ -11,7 +11,7 @@ from tickloom.functions.times import Duration, Instant
 from tickloom.operators import trades
 from tickloom.operators.ordering import last_by, tail_by
 from tickloom.sources import wire
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BATCH, StreamJob, newest_per_symbol, stamped
 from tickloom.workspace import cached
 
 Summary = Callable[[DataFrame], DataFrame]
@@ -22,7 +22,8 @@ class StitchedTrades(StreamJob):
 
     History reaches from ``lookback`` before ``start_time`` up to the *cut*, the earliest time of
     any live trade. The cut is committed with the live rows, so evicting them does not move it.
-    Each of the ``summaries`` is computed from the view and stored anew after every batch.
+    Each of the ``summaries`` turns a symbol's rows of the view into one or more with that symbol.
+    A batch stores them anew for the symbols that it touches, or for all if it moves the cut.
     """
 
     def __init__(
@@ -38,11 +39,12 @@ class StitchedTrades(StreamJob):
         super().__init__(spark, folder)
         self.history = trades.recent(history, lookback, start_time)
         self.rows_per_symbol = rows_per_symbol
-        self.live = self._table("live", schemas.TRADES)
-        self._summaries = {
-            name: (summarise, self._table(f"summaries/{name}", summarise(self.view()).schema))
-            for name, summarise in (summaries or {}).items()
-        }
+        self.live = self._table("live", schemas.TRADES, self._newest)
+        self._summaries = {}
+        for name, summarise in (summaries or {}).items():
+            schema = stamped(summarise(self.view()), 0).schema
+            table = self._table(f"summaries/{name}", schema, newest_per_symbol)
+            self._summaries[name] = summarise, table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sound(wire.decode_trades(stream)).select(*schemas.TRADE_COLUMNS)
@@ -51,9 +53,13 @@ class StitchedTrades(StreamJob):
         with cached(batch):
             earliest = F.least(F.min(F.unix_micros("ts")), F.lit(self.live.notes().get("cut")))
             notes = {"cut": batch.agg(earliest).first()[0]}
-            self.live.merge(batch, batch_id, self._newest, notes)
-        for summarise, table in self._summaries.values():
-            table.replace(summarise(self.view()), batch_id)
+            self.live.merge(batch, batch_id, notes)
+            for summarise, table in self._summaries.values():
+                if table.notes() == notes:
+                    touched = self.view().join(batch.select("symbol").distinct(), "symbol", "semi")
+                    table.merge(stamped(summarise(touched), batch_id), batch_id, notes)
+                else:
+                    table.replace(stamped(summarise(self.view()), batch_id), batch_id, notes)
 
     def view(self) -> DataFrame:
         """The stitched trades as they stand; ``is_db`` tells history (1) from live rows (0)."""
@@ -64,7 +70,7 @@ class StitchedTrades(StreamJob):
     def summary(self, name: str) -> DataFrame:
         """The named summary as of the last batch."""
         summarise, table = self._summaries[name]
-        return summarise(self.view()) if table.version() is None else table.read()
+        return summarise(self.view()) if table.version() is None else table.read().drop(BATCH)
 
     def dashboard(self, typed_symbol: str) -> DataFrame:
         """Three panels: 'last' trade per symbol, and one symbol's 'filtered' and 'stored' trades.

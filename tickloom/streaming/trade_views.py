@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.payloads import sound
 from tickloom.functions.times import Duration, bin_number, floor_time
-from tickloom.operators import changes, quality, trades
+from tickloom.operators import quality, trades
 from tickloom.operators.ordering import last_by, tail_by
 from tickloom.sources import wire
 from tickloom.streaming.job import StreamJob, drain
-from tickloom.workspace import cached, materialize
+from tickloom.streaming.tails import Tail, TailChanges
+from tickloom.workspace import cached
 
 
 class TradeView(StreamJob):
@@ -22,26 +23,13 @@ class TradeView(StreamJob):
         return sound(wire.decode_trades(stream)).select(*schemas.TRADE_COLUMNS, "broker_ts")
 
 
-class LastArrivals(TradeView):
-    """The last ``count`` trades of every key to arrive. Idle keys keep theirs for ever."""
+class LastArrivals(TradeView, Tail):
+    """The last ``count`` trades of every key to arrive."""
 
     def __init__(
         self, spark: SparkSession, folder: str, count: int = 30, by: Sequence[str] = ("symbol",)
     ) -> None:
-        super().__init__(spark, folder)
-        self.count = count
-        self.by = by
-        self.kept = self._table("kept", schemas.TRADES)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.kept.merge(batch, batch_id, self._newest)
-
-    def view(self) -> DataFrame:
-        """The kept trades; ``recency`` is 1 for a key's newest arrival."""
-        return self._newest(self.kept.read(), rank="recency")
-
-    def _newest(self, rows: DataFrame, rank: str | None = None) -> DataFrame:
-        return tail_by(rows, self.count, self.by, ["seq"], rank)
+        super().__init__(spark, folder, schemas.TRADES, count, by)
 
 
 class LiveVolumes(TradeView):
@@ -50,20 +38,20 @@ class LiveVolumes(TradeView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "exchange string, side string, volume double, num_ticks bigint"
-        self.totals = self._table("totals", schema)
+        self.totals = self._table("totals", schema, self._added_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in ("volume", "num_ticks")]
-            return rows.groupBy("exchange", "side").agg(*sums)
-
         single_trades = batch.withColumns({"volume": F.col("size"), "num_ticks": F.lit(1)})
-        self.totals.merge(single_trades, batch_id, add_up)
+        self.totals.merge(single_trades, batch_id)
 
     def view(self) -> DataFrame:
         """The totals as they stand."""
         return self.totals.read()
 
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("volume", "num_ticks")]
+        return rows.groupBy("exchange", "side").agg(*sums)
+
 
 class SellWatch(TradeView):
     """A panel row per symbol that sums up its sells, in the table ``panel``.
@@ -78,10 +66,11 @@ class SellWatch(TradeView):
         super().__init__(spark, folder)
         self.listed = listed
         self.averaged = averaged
-        self._recent = self._table("recent", schemas.TRADES)
+        self._recent = self._table("recent", schemas.TRADES, self._newest)
         self._totals = self._table(
             "totals",
             "symbol string, exchange string, num_ticks bigint, size double, price double",
+            self._added_up,
         )
         self.panel = self._table("panel", self._panel().schema)
 
@@ -89,13 +78,9 @@ class SellWatch(TradeView):
         return super().prepare(stream).where(F.col("side") == "sell")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            maxima = [F.max(name).alias(name) for name in ("size", "price")]
-            return rows.groupBy(*schemas.MARKET).agg(F.sum("num_ticks").alias("num_ticks"), *maxima)
-
         with cached(batch):
-            self._totals.merge(batch.withColumn("num_ticks", F.lit(1)), batch_id, add_up)
-            self._recent.merge(batch, batch_id, self._newest)
+            self._totals.merge(batch.withColumn("num_ticks", F.lit(1)), batch_id)
+            self._recent.merge(batch, batch_id)
         self.panel.replace(self._panel(), batch_id)
 
     def view(self) -> DataFrame:
@@ -105,6 +90,10 @@ class SellWatch(TradeView):
     def _newest(self, rows: DataFrame) -> DataFrame:
         return tail_by(rows, max(self.listed, self.averaged), ["symbol"], ["seq"], rank="recency")
 
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        maxima = [F.max(name).alias(name) for name in ("size", "price")]
+        return rows.groupBy(*schemas.MARKET).agg(F.sum("num_ticks").alias("num_ticks"), *maxima)
+
     def _panel(self) -> DataFrame:
         def among_last(count: int, value: Column) -> Column:
             return F.when(F.col("recency") <= count, value)
@@ -137,16 +126,14 @@ class SellWatch(TradeView):
         )
 
 
-class ChangeFeed(TradeView):
+class ChangeFeed(TradeView, TailChanges):
     """Logs the trades that enter and leave a view of each symbol's last ``count`` arrivals.
 
-    An update cycle is a span of broker time, not a batch, so the log does not depend on how the
-    topic is cut into batches. Each batch extends the log from its own first cycle on: a cycle that
-    an earlier batch began is logged again as a whole.
+    An update cycle is a span of broker time.
     """
 
     _ARRIVALS = (
-        "arrival_ts timestamp, seq bigint, symbol string, ts timestamp, price double, size double"
+        "broker_ts timestamp, seq bigint, symbol string, ts timestamp, price double, size double"
     )
 
     def __init__(
@@ -157,48 +144,12 @@ class ChangeFeed(TradeView):
         cycle: Duration = "1 second",
         part_span: Duration = "1 hour",
     ) -> None:
-        super().__init__(spark, folder)
-        self.count = count
-        self.cycle = cycle
-        self.current = self._table("current", self._ARRIVALS)
-        schema = f"cycle_ts timestamp, change_type string, {self._ARRIVALS}"
-        self._changes = self._table("changes", schema, bin_number("cycle_ts", part_span))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        arrivals = super().prepare(stream)
-        arrivals = arrivals.withColumn("arrival_ts", floor_time("broker_ts", self.cycle))
-        return arrivals.select(self.current.schema.names)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch)
-        if not self._changes.has(batch_id):
-            self._extend_log(arrivals, batch_id)
-        self.current.merge(arrivals, batch_id, self._newest)
+        cycle_ts = floor_time("broker_ts", cycle).alias("cycle_ts")
+        part = bin_number("cycle_ts", part_span)
+        super().__init__(spark, folder, self._ARRIVALS, cycle_ts, count, ["symbol"], part=part)
 
     def view(self, added: bool = True, removed: bool = True) -> DataFrame:
-        """The changes so far. Either kind can be switched off."""
-        kinds = [kind for kind, on in ((changes.ADDED, added), (changes.REMOVED, removed)) if on]
-        return self._changes.read().where(F.col("change_type").isin(kinds)).drop("arrival_ts")
-
-    def _extend_log(self, arrivals: DataFrame, batch_id: int) -> None:
-        first = arrivals.agg(F.min("arrival_ts").alias("cycle_ts"))
-        since, first_part = first.select(F.unix_micros("cycle_ts"), self._changes.part).first()
-        if since is None:
-            return
-        is_open = F.unix_micros("cycle_ts") >= since
-        parts = [part for part in self._changes.parts() if part >= first_part]
-        logged = self._changes.read(parts)
-        evicted = logged.where(is_open & (F.col("change_type") == changes.REMOVED))
-        candidates = (
-            arrivals.unionByName(self.current.read())
-            .unionByName(evicted.select(arrivals.columns))
-            .withColumn("cycle_ts", F.col("arrival_ts"))
-        )
-        news = changes.tail_changes(candidates, self.count, ["symbol"]).where(is_open)
-        self._changes.replace(news.unionByName(logged.where(~is_open)), batch_id, parts)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return tail_by(rows, self.count, ["symbol"], ["seq"])
+        return super().view(added, removed).drop("broker_ts")
 
 
 class LatencyQuantiles(TradeView):
@@ -214,7 +165,11 @@ class LatencyQuantiles(TradeView):
         super().__init__(spark, folder)
         measures = ", ".join(f"{name}_us bigint" for name in (*quality.QUANTILES, "max"))
         schema = f"exchange string, ts_hour timestamp, num_trades bigint, {measures}"
-        self.estimates = self._table("estimates", schema)
+        self.estimates = self._table(
+            "estimates",
+            schema,
+            lambda rows: last_by(rows, ["exchange", "ts_hour"], ["num_trades"]),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return quality.latency_quantiles(super().prepare(stream))
@@ -222,9 +177,7 @@ class LatencyQuantiles(TradeView):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.estimates.has(batch_id):
             drain(batch)
-        self.estimates.merge(
-            batch, batch_id, lambda rows: last_by(rows, ["exchange", "ts_hour"], ["num_trades"])
-        )
+        self.estimates.merge(batch, batch_id)
 
     def view(self) -> DataFrame:
         """The estimates as of the last batch."""
