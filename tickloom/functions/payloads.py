@@ -10,7 +10,7 @@ from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import ColumnLike, as_column, compute_once
 
@@ -20,6 +20,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 _SECRET_NAME = f"k{uuid.uuid4().hex[:12]}"
+_AS_TEXTS = {"STRING": "{}", "ARRAY<ARRAY<STRING>>": "flatten({})"}
 _NUMBER_TEXT = r"\A[+-]?(?:\d{1,99}+(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d\d?)?\z"
 
 
@@ -44,23 +45,27 @@ def with_body(messages: DataFrame, fields: str) -> DataFrame:
 
 @cache
 def _typed_fields(fields: str) -> str:
-    return f"struct({', '.join(map(_typed_field, StructType.fromDDL(fields)))})"
+    """SQL for the parsed payload, with null where Spark has made text of an object or a list.
 
-
-def _typed_field(field: StructField) -> str:
-    """SQL for a field, null where Spark has made text of an object or a list.
-
-    Only a payload whose text looks like one of those is parsed again to see what it really is.
+    Only a payload with a bracket in one of its texts is parsed again to see what they really are.
     """
-    value, kind = f"body.{_SECRET_NAME}[0].{field.name}", field.dataType.simpleString().upper()
-    if kind not in ("STRING", "ARRAY<ARRAY<STRING>>"):
-        return f"{value} AS {field.name}"
-    text = value if kind == "STRING" else f"array_join(flatten({value}), '')"
-    true_kind = f"schema_of_variant(variant_get(try_parse_json(payload), '$.{field.name}'))"
-    return (
-        f"if(contains({text}, '{{') OR contains({text}, '['),"
-        f" if({true_kind} = '{kind}', {value}, NULL), {value}) AS {field.name}"
-    )
+    items = f"body.{_SECRET_NAME}"
+    texts, checked = [], []
+    for field in StructType.fromDDL(fields):
+        name, kind = field.name, field.dataType.simpleString().upper()
+        value = f"item.{name}"
+        if kind in _AS_TEXTS:
+            texts.append(_AS_TEXTS[kind].format(f"{items}[0].{name}"))
+            found = f"schema_of_variant(variant_get(try_parse_json(payload), '$.{name}'))"
+            is_plain = f"NOT {_has_bracket(_AS_TEXTS[kind].format(value))}"
+            value = f"if({is_plain} OR {found} = '{kind}', {value}, NULL)"
+        checked.append(f"{value} AS {name}")
+    rebuilt = f"transform({items}, item -> struct({', '.join(checked)}, true AS {_SECRET_NAME}))"
+    return f"if({_has_bracket(*texts)}, {rebuilt}, {items})[0]"
+
+
+def _has_bracket(*texts: str) -> str:
+    return f"contains(replace(concat_ws({', '.join([repr(''), *texts])}), '{{', '['), '[')"
 
 
 def decode(messages: DataFrame, fields: str, is_complete: Column, **columns: Column) -> DataFrame:
