@@ -49,8 +49,8 @@ def test_marginals_equal_a_sum_over_all_taggings(coupling):
 def test_tags_that_come_in_runs_give_a_positive_coupling():
     words = Words(pa.array(["la " * 40] * 30))
     starts = np.random.default_rng(0).integers(0, 32, 30)
-    tags = np.concatenate([np.isin(range(40), range(at, at + 8)) for at in starts]).astype(float)
-    assert fit_tagger(words, tags, steps=50).coupling > 3
+    tags = np.concatenate([np.isin(range(40), range(at, at + 8)) for at in starts])
+    assert fit_tagger([words], [tags], steps=50).coupling > 3
 
 
 def test_unseen_documents_are_told_apart(spark, model):

@@ -4,7 +4,7 @@ A tagging y of a text has the weight exp(sum of emission[t] * y[t] + coupling *
 word's emission is a bias plus one weight each for the word, its stem and its two neighbours.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,39 +51,59 @@ def forward_backward(
     return forward, both / (1 + both)
 
 
-def fit_tagger(words: Words, tags: np.ndarray, steps: int = 12) -> Tagger:
-    """Maximise the likelihood of the tags. Rare words that are never tagged get no weights."""
-    stems = words.stems()
-    distinct, counts = np.unique(words.hashes, return_counts=True)
-    vocabulary = np.union1d(distinct[counts >= 20], [words.hashes[tags > 0], stems[tags > 0]])
-    features, size = _features(words, pd.Index(vocabulary)), 3 * len(vocabulary)
-    follows = _follows(len(tags), words.bounds)[1:-1].astype(float)
-    tagged_pairs = (tags[:-1] * tags[1:]) @ follows
+def fit_tagger(texts: Sequence[Words], tags: Sequence[np.ndarray], steps: int = 12) -> Tagger:
+    """Maximise the likelihood of the tags, given piece by piece with their texts.
+
+    Rare words that are never tagged get no weights.
+    """
+    distinct, counts = np.unique(
+        np.concatenate([each.hashes for each in texts]), return_counts=True
+    )
+    marked = [units[own] for each, own in zip(texts, tags) for units in (each.hashes, each.stems())]
+    vocabulary = pd.Index(np.union1d(distinct[counts >= 20], np.concatenate(marked)))
+    examples = [_Example(each, own, vocabulary) for each, own in zip(texts, tags)]
 
     # Neighbours say less than the word itself, so their weights are held back more.
     penalties = np.append(np.tile([0.02, 1.0, 1.0], len(vocabulary)), [0.02, 1.0])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        table = np.append(np.zeros(3), parameters[:-2])
-        bias, coupling = parameters[-2], np.clip(parameters[-1], -_MAX_COUPLING, _MAX_COUPLING)
-        emissions = np.clip(
-            bias + sum(table[own] for own in features), -_MAX_EMISSION, _MAX_EMISSION
-        )
-        forward, marginals = forward_backward(emissions, coupling, words.bounds)
-        led, errors = forward[:-1] * np.exp(coupling), marginals - tags
-        slope = np.append(
-            sum(np.bincount(own, errors, size + 3)[3:] for own in features),
-            [errors.sum(), (marginals[1:] * led / (1 + led)) @ follows - tagged_pairs],
-        )
-        value = np.log1p(forward).sum() - emissions @ tags - coupling * tagged_pairs
-        return value + penalties @ parameters**2 / 2, slope + penalties * parameters
+        values, slopes = zip(*(example.loss(parameters) for example in examples))
+        return sum(values) + penalties @ parameters**2 / 2, sum(slopes) + penalties * parameters
 
     # The search starts from how often each stem is tagged, which is close to the optimum.
-    seen, tagged = (np.bincount(features[1], each, size + 3)[3:] for each in (None, tags))
-    bias = -np.log(len(tags) + 1000)
+    seen, tagged = sum(example.stem_counts() for example in examples)
+    bias = -np.log(counts.sum() + 1000)
     start = np.where(tagged > 0, np.log((tagged + 0.1) / (seen - tagged + 0.1)) - bias, 0)
     best = minimize(loss, np.append(start, [bias, 0.0]), steps)
-    return Tagger(vocabulary, best[:-2].reshape(-1, 3), best[-2], best[-1])
+    return Tagger(vocabulary.to_numpy(), best[:-2].reshape(-1, 3), best[-2], best[-1])
+
+
+class _Example:
+    """Some tagged texts, as their features."""
+
+    def __init__(self, words: Words, tags: np.ndarray, vocabulary: pd.Index) -> None:
+        self._features = [each.astype(np.int32) for each in _features(words, vocabulary)]
+        self._tags, self._bounds, self._size = tags, words.bounds, 3 + 3 * len(vocabulary)
+
+    def stem_counts(self) -> np.ndarray:
+        """How often each stem is seen, and how often it is tagged."""
+        stems = self._features[1]
+        return np.array([np.bincount(stems, each, self._size)[3:] for each in (None, self._tags)])
+
+    def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The negative log-likelihood and its gradient, for weights, then bias, then coupling."""
+        table, tags = np.append(np.zeros(3), parameters[:-2]), self._tags
+        coupling = np.clip(parameters[-1], -_MAX_COUPLING, _MAX_COUPLING)
+        emissions = parameters[-2] + sum(table[own] for own in self._features)
+        emissions = np.clip(emissions, -_MAX_EMISSION, _MAX_EMISSION)
+        forward, marginals = forward_backward(emissions, coupling, self._bounds)
+
+        follows, led = _follows(len(tags), self._bounds)[1:-1], forward[:-1] * np.exp(coupling)
+        pairs = np.count_nonzero(tags[:-1] & tags[1:] & follows)
+        expected_pairs, errors = (marginals[1:] * led / (1 + led))[follows].sum(), marginals - tags
+        slope = sum(np.bincount(own, errors, self._size)[3:] for own in self._features)
+        value = np.log1p(forward).sum() - emissions[tags].sum() - coupling * pairs
+        return value, np.append(slope, [errors.sum(), expected_pairs - pairs])
 
 
 def minimize(

@@ -36,6 +36,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text as Python can read it: never null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that led to them."""
     conf = rows.sparkSession.conf

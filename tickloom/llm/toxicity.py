@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.crf import Tagger, fit_tagger, minimize
-from tickloom.llm.frames import lookup, stored, text_or_empty, unpacked
+from tickloom.llm.frames import lookup, stored, unpacked, valid_text
 from tickloom.llm.shingles import shingle_sets
-from tickloom.llm.words import Words, pieces, reduce_runs
+from tickloom.llm.words import Words, bounds_of, pieces, reduce_runs
 
 _SCORED = "score double, toxic_words double, spans array<struct<start:int, end:int>>"
 
 # The stretch of words within which toxic ones add up, however long the document around it is.
 _PASSAGE_WORDS = 100
 
+# The calibration before any label is seen: nothing is likely to be toxic.
+_PRIOR = np.array([-5.0, 0.0, 0.0])
+
 # A word is toxic if its uses are so much likelier when toxic documents use it at this multiple of
 # the rate of clean ones than when both use it alike.
 _LEAST_ODDS = 100_000
@@ -56,18 +59,25 @@ def fit(
     counts. Without toxic examples, every score is near 0.
     """
     examples = _sample(docs, labels, max_documents, [max_clean_bytes, max_toxic_bytes])
-    texts = examples["text"].combine_chunks()
-    words = Words(texts)
+    if not len(examples):
+        return ToxicityModel(Tagger(np.empty(0, np.uint64), np.empty((0, 3)), -10.0, 0.0), _PRIOR)
     toxic, weights = examples["toxic"].to_numpy() == 1, examples["weight"].to_numpy()
+    parts = list(pieces(examples.combine_chunks().to_batches()))
+    texts = [Words(part["text"]) for part in parts]
     if "spans" in labels.columns:
-        tags = _within_spans(words, examples["spans"].to_pylist())
+        tags = [
+            _within_spans(words, part["spans"].to_pylist()) for words, part in zip(texts, parts)
+        ]
     else:
-        tags = _telling_words(words, toxic, _originals(texts))
-    tagger = fit_tagger(words, tags.astype(float))
-    evidence = _evidence(tagger.marginals(words), words)
+        telling = _telling_words(texts, toxic, np.fromiter(_originals(parts), bool))
+        tags = [
+            _uses_of(telling, words, part["toxic"].to_numpy()) for words, part in zip(texts, parts)
+        ]
+    tagger = fit_tagger(texts, tags)
+    evidence = np.vstack([_evidence(tagger.marginals(words), words) for words in texts])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        logits, drift = evidence @ parameters, parameters - [-5.0, 0.0, 0.0]
+        logits, drift = evidence @ parameters, parameters - _PRIOR
         value = weights @ (np.logaddexp(0, logits) - toxic * logits) + drift @ drift / 2
         return value, evidence.T @ (weights * (_sigmoid(logits) - toxic)) + drift
 
@@ -81,15 +91,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``spans``: the runs of words that are more likely toxic than not, in code points, ``end``
     excluded. A null text is scored as an empty one. Repeated rows are scored one by one.
     """
-    return _scored(docs.select(F.col("doc_id").alias("key"), "text"), model).withColumnRenamed(
-        "key", "doc_id"
-    )
+    texts = docs.select(F.col("doc_id").alias("key"), valid_text())
+    return _scored(texts, model).withColumnRenamed("key", "doc_id")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, unchanged, whose score is below the threshold."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
-    rejected = _scored(docs.select(key, "text"), model).filter(F.col("score") >= threshold)
+    rejected = _scored(docs.select(key, valid_text()), model).filter(F.col("score") >= threshold)
     keyed = docs.select(key, F.struct("*").alias("row"))
     return unpacked(lookup(keyed, rejected.select("key"), ["key"], "anti"), {})
 
@@ -140,12 +149,11 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int, budgets: list[int])
     marks = ["toxic", "spans"] if "spans" in labels.columns else ["toxic"]
     known = labels.withColumn("toxic", F.col("toxic").cast("int")).select("doc_id", *marks)
     texts = docs.select(
-        "doc_id", text_or_empty().alias("text")
+        "doc_id", valid_text()
     ).withColumn("draw", F.xxhash64("text"))
     offered = stored(
-        lookup(
-            texts.select("doc_id", "draw", F.octet_length("text").alias("size")), known, ["doc_id"]
-        )
+        texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
+        .join(known, "doc_id")
         .groupBy("draw")
         .agg(F.max(F.struct(*marks, "doc_id", "size")).alias("one"))
         .select("draw", "one.*")
@@ -171,36 +179,50 @@ def _within_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
     return tags
 
 
-def _telling_words(words: Words, toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Tags from document labels alone: the words and stems that toxic texts use far more often.
+def _uses_of(telling: np.ndarray, words: Words, labels: np.ndarray) -> np.ndarray:
+    is_telling = np.isin(words.hashes, telling) | np.isin(words.stems(), telling)
+    return is_telling & (labels[words.owners()] == 1)
+
+
+def _telling_words(texts: list[Words], toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """The words and stems that toxic texts use far more often than clean ones.
 
     Texts that the words found so far explain are then set aside, which lets the rarer words of the
     others, such as those of a minor language, stand out.
     """
-    owners, texts = words.owners(), max(len(toxic), 1)
-    numbers, distinct = pd.factorize(np.concatenate([words.hashes, words.stems()]))
-    pairs, uses = np.unique(numbers * texts + np.tile(owners, 2), return_counts=True)
-    (unit, text), uses = np.divmod(pairs, texts), np.minimum(uses, _USES_PER_TEXT)
+    lengths = np.concatenate([words.counts for words in texts])
+    firsts = bounds_of([len(words.counts) for words in texts])
+    units, text, uses = map(np.concatenate, zip(*map(_uses_per_text, texts, firsts)))
+    unit, distinct = pd.factorize(units, size_hint=len(units) // 8)
 
     telling = np.zeros(len(distinct), bool)
     while True:
-        by_chance = (words.counts[counted & toxic].sum() + 1) / (words.counts[counted].sum() + 2)
+        by_chance = (lengths[counted & toxic].sum() + 1) / (lengths[counted].sum() + 2)
         if_toxic = _RATE_RATIO * by_chance / (_RATE_RATIO * by_chance + 1 - by_chance)
         support = np.log(np.where(toxic, if_toxic / by_chance, (1 - if_toxic) / (1 - by_chance)))
         evidence = np.bincount(unit, (support * counted)[text] * uses, len(distinct))
         found = (evidence > np.log(_LEAST_ODDS)) & ~telling
         if not found.any():
-            return telling[numbers].reshape(2, -1).any(axis=0) & toxic[owners]
+            return distinct[telling]
         telling |= found
-        counted = counted & ~(toxic & (np.bincount(text, found[unit], len(toxic)) > 0))
-
-
-def _originals(texts: pa.Array) -> np.ndarray:
-    """Which texts are no near copy of an earlier one, as their least shingles suggest."""
-    shingles, bounds = shingle_sets(texts, width=3)
-    seen, original = set(), []
-    for start, stop in pairwise(bounds):
-        least = set(shingles[start:stop][:8].tolist())
-        original.append(2 * len(least & seen) < len(least))
-        seen |= least
-    return np.array(original, bool)
+        counted = counted & ~(toxic & (np.bincount(text[found[unit]], minlength=len(toxic)) > 0))
+
+
+def _uses_per_text(words: Words, first_text: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word or stem of each text: its hash, the number of the text, and its uses there."""
+    numbers, distinct = pd.factorize(np.concatenate([words.hashes, words.stems()]))
+    texts = len(words.counts)
+    pairs, uses = np.unique(numbers * texts + np.tile(words.owners(), 2), return_counts=True)
+    capped = np.minimum(uses, _USES_PER_TEXT).astype(np.int8)
+    return distinct[pairs // texts], (first_text + pairs % texts).astype(np.int32), capped
+
+
+def _originals(parts: list[pa.RecordBatch]) -> Iterator[bool]:
+    """Whether each text is no near copy of an earlier one, as its least shingles suggest."""
+    seen = set()
+    for part in parts:
+        shingles, bounds = shingle_sets(part["text"], width=3)
+        for start, stop in pairwise(bounds):
+            least = set(shingles[start:stop][:8].tolist())
+            yield 2 * len(least & seen) < len(least)
+            seen |= least
