@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm import addressable_codes as codes
-from tickloom.llm.frames import text_or_empty
+from tickloom.llm.frames import valid_text
 from tickloom.llm.tokenizing import TextEncoder, WordEncoder
 from tickloom.llm.words import bounds_of, pieces, runs_of_size
 
@@ -74,7 +74,7 @@ def write_tokens(
     # The salt lets even a mass of identical rows be divided.
     ties = {"checksum": F.crc32(F.col("text").cast("binary")), "salt": F.spark_partition_id()}
     (
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), valid_text())
         .withColumns(ties)
         .repartitionByRange("doc_id", *ties)
         .sortWithinPartitions("doc_id", *ties)

@@ -1,5 +1,6 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from itertools import chain
 from string import ascii_letters
 
@@ -23,6 +24,8 @@ class TextEncoder:
     """Encodes whole texts, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
