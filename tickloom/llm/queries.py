@@ -17,7 +17,7 @@ from tickloom.llm import (
     toxicity,
     url_rules,
 )
-from tickloom.llm.frames import lookup, text_or_empty
+from tickloom.llm.frames import text_or_empty
 from tickloom.sources.tables import table_path
 from tickloom.storage import Location
 from tickloom.workspace import scratch_folder
@@ -110,8 +110,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read(spark, sf_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_rules.path_of(F.col("url")), r"\d+", 0).try_cast("long")
     unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    labels = read(spark, sf_dir, "labels").select("doc_id", unwanted.alias("unwanted")).dropna()
-    labelled = lookup(pages.withColumn("doc_id", shown), labels, ["doc_id"])
+    labels = read(spark, sf_dir, "labels").select("doc_id", unwanted.alias("unwanted"))
+    labelled = pages.withColumn("doc_id", shown).join(labels, "doc_id")
     return url_rules.judge_urls(pages, SITE_RULES, url_rules.mine_rules(labelled))
 
 
