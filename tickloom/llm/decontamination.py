@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm import latent
-from tickloom.llm.frames import lookup, stored, unpacked
+from tickloom.llm.frames import lookup, stored, unpacked, valid_text
 from tickloom.llm.latent import PASSAGE_WORDS, Passages
 from tickloom.llm.words import Words, pieces, ranges
 
@@ -101,7 +101,7 @@ def common_subsequence(one: list[int], other: list[int]) -> int:
     return len(one) - unmatched.bit_count()
 
 
-def _keyed(docs: DataFrame, *payload: Column | str) -> DataFrame:
+def _keyed(docs: DataFrame, *payload: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), *payload)
 
 
@@ -109,7 +109,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """A row for each document and item that it holds."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
-        F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
+        F.col("item_id").cast("long"), valid_text(), answer.cast("string").alias("answer")
     ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
     blocks = ceil(size / search.block_bytes)
@@ -120,12 +120,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        index = _Index(
-            own.sort_by([(name, "ascending") for name in items.columns]), weighting.idf, search
-        )
+        in_order = own.sort_by([(name, "ascending") for name in items.columns])
+        index = _Index(in_order, weighting.idf, search)
         if len(index.terms):
             index.fit(background, sampled)
-            found.append(stored(_searched(_keyed(docs, "text"), index)))
+            found.append(stored(_searched(_keyed(docs, valid_text()), index)))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -161,9 +160,7 @@ class _Index:
             for first in (0, 1)
         )
         lengths = stops - self._starts
-        self._least_cosines = (
-            search.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)
-        ).astype(np.float32)
+        self._least_cosines = search.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)
         self.terms = np.zeros((len(lengths), PASSAGE_WORDS), np.int32)
         self.terms[np.arange(PASSAGE_WORDS) < lengths[:, None]] = latent.terms_of(
             words.hashes[ranges(words.bounds[self._item_of] + self._starts, lengths)]
@@ -171,9 +168,8 @@ class _Index:
 
     def fit(self, background: DataFrame, background_size: int) -> None:
         """Find the latent space of these passages and the corpus's, which weigh the same in all."""
-        own = background.sparkSession.createDataFrame(
-            pa.table({"terms": latent.as_lists(self.terms)})
-        )
+        listed = pa.table({"terms": latent.as_lists(self.terms)})
+        own = background.sparkSession.createDataFrame(listed)
         passages = own.withColumn("weight", F.lit(1.0)).unionByName(
             background.withColumn("weight", F.lit(sqrt(len(self.terms) / background_size)))
         )
@@ -181,7 +177,8 @@ class _Index:
         _, vectors = latent.randomized_svd(passages, self._idf, self._vocabulary, self._search.rank)
         self._row_of, self._table = latent.term_table(self._idf, self._vocabulary, vectors)
 
-        # A query is scaled up by what the projection takes from it, to score 1 with itself.
+        # A query is scaled up by what the projection takes from it, to have cosine 1 with itself,
+        # and then by its own least cosine, so that one comparison serves all queries.
         queries = latent.project(self._row_of[self.terms], self._table)
         kept = np.maximum((queries**2).sum(axis=1), 1e-12) / latent.norms(self.terms, self._idf)
         self._queries = (queries / (kept * self._least_cosines)[:, None]).astype(np.float32)
@@ -209,12 +206,10 @@ class _Index:
             first = passages.first[start : start + 1024]
             products = (halves[first] + halves[first + 1]) @ self._queries.T
             # Repeated terms only make a passage longer, so most fail without their exact length.
-            hopeful = np.flatnonzero(
-                products.max(axis=1) >= np.sqrt(squares[first] + squares[first + 1])
-            )
-            scores = products[hopeful] / latent.norms(
-                passages.terms(start + hopeful), self._idf
-            )[:, None]
+            least_lengths = np.sqrt(squares[first] + squares[first + 1])
+            hopeful = np.flatnonzero(products.max(axis=1) >= least_lengths)
+            lengths = latent.norms(passages.terms(start + hopeful), self._idf)
+            scores = products[hopeful] / lengths[:, None]
             rows, queries = np.nonzero(scores >= 1)
             cosines = np.minimum(scores[rows, queries] * self._least_cosines[queries], 1.0)
             yield from zip(start + hopeful[rows], queries, cosines)

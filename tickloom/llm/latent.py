@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.frames import valid_text
 from tickloom.llm.words import Words, bounds_of, pieces, ranges
 
 TERMS = 1 << 20
@@ -80,7 +81,7 @@ def fit_weighting(docs: DataFrame) -> Weighting:
             counts[TERMS] += len(terms)
         return counts
 
-    counts = sum_over_tasks(docs.select("text"), count, TERMS + 1)
+    counts = sum_over_tasks(docs.select(valid_text()), count, TERMS + 1)
     idf = np.log((counts[TERMS] + 2) / (counts[:TERMS] + 1)).astype(np.float32)
     idf[0] = 0
     return Weighting(idf, int(counts[TERMS]))
@@ -94,7 +95,7 @@ def sample_passages(docs: DataFrame, share: float) -> DataFrame:
             yield pa.record_batch({"terms": as_lists(Passages(Words(piece["text"])).terms())})
 
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < share * (1 << 40)
-    return docs.filter(drawn).select("text").mapInArrow(cut, "terms array<int>")
+    return docs.filter(drawn).select(valid_text()).mapInArrow(cut, "terms array<int>")
 
 
 def as_lists(terms: np.ndarray) -> pa.Array:
