@@ -228,8 +228,7 @@ class _Index:
         share = common_subsequence(excerpt.tolist(), around) / len(excerpt)
         answer = self._answers[self._item_of[query]]
         reach = len(item) + len(answer) + PASSAGE_WORDS
-        answered = answer.tobytes() in text[
-            max(at - reach, 0) : at + PASSAGE_WORDS + reach
-        ].tobytes()
+        vicinity = text[max(at - reach, 0) : at + PASSAGE_WORDS + reach]
+        answered = answer.tobytes() in vicinity.tobytes()
         needed = self._search.min_lcs_share * (2 / 3 if answered else 1)
         return (share, float(coverage), answered) if share >= needed else None

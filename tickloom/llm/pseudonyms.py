@@ -225,7 +225,6 @@ def _rewritten(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
         "found", F.transform(candidates, replaced)
     )
     valid = F.filter(found, lambda entry: entry["kind"].isNotNull())
-    new_text = F.when(
-        F.size(found) > 0, _refilled(text, _CANDIDATE, found["value"])
-    ).otherwise(text)
+    refilled = _refilled(text, _CANDIDATE, found["value"])
+    new_text = F.when(F.size(found) > 0, refilled).otherwise(text)
     return unpacked(rows, {"text": new_text, "n_replaced": F.size(valid), "pseudonyms": valid})

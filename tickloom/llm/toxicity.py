@@ -148,9 +148,7 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int, budgets: list[int])
     """Labelled texts within the bounds, each with the number of documents that it stands for."""
     marks = ["toxic", "spans"] if "spans" in labels.columns else ["toxic"]
     known = labels.withColumn("toxic", F.col("toxic").cast("int")).select("doc_id", *marks)
-    texts = docs.select(
-        "doc_id", valid_text()
-    ).withColumn("draw", F.xxhash64("text"))
+    texts = docs.select("doc_id", valid_text(), F.xxhash64("text").alias("draw"))
     offered = stored(
         texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
         .join(known, "doc_id")
