@@ -28,8 +28,9 @@ _PRIOR = np.array([-5.0, 0.0, 0.0])
 _LEAST_ODDS = 100_000
 _RATE_RATIO = 50
 
-# Uses beyond these say more about one text than about the word.
+# More uses in one text, or uses in fewer texts, say more about those texts than about the word.
 _USES_PER_TEXT = 3
+_LEAST_TEXTS = 3
 
 
 @dataclass(frozen=True)
@@ -199,7 +200,8 @@ def _telling_words(texts: list[Words], toxic: np.ndarray, counted: np.ndarray) -
         if_toxic = _RATE_RATIO * by_chance / (_RATE_RATIO * by_chance + 1 - by_chance)
         support = np.log(np.where(toxic, if_toxic / by_chance, (1 - if_toxic) / (1 - by_chance)))
         evidence = np.bincount(unit, (support * counted)[text] * uses, len(distinct))
-        found = (evidence > np.log(_LEAST_ODDS)) & ~telling
+        witnesses = np.bincount(unit[(counted & toxic)[text]], minlength=len(distinct))
+        found = (evidence > np.log(_LEAST_ODDS)) & (witnesses >= _LEAST_TEXTS) & ~telling
         if not found.any():
             return distinct[telling]
         telling |= found
