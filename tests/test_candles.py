@@ -1,9 +1,11 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, rows_of, trade, trades_of, values_of
 from tickloom.operators import candles
+from tickloom.operators.ordering import tail
 
 ONE_BIN = [
     trade(1, 2, 110, 2, side="sell"),
@@ -51,6 +53,14 @@ def test_latest_candles_come_oldest_first_and_by_falling_symbol(spark):
     assert values_of(latest, "row_no", "symbol", "candle_st") == expected
 
 
+@pytest.mark.parametrize("count", [0, 1, 4, 6, 7, 8])
+def test_latest_candles_are_whole_although_old_trades_are_skipped(spark, count):
+    rows = [trade(n, n * 50, price=n + 1, symbol="AB"[n % 2]) for n in range(19)]
+    trades = trades_of(spark, *rows).withColumn("ts", F.when(F.col("seq") < 18, F.col("ts")))
+    expected = tail(candles.candles(trades), count, ["candle_st", "-symbol"])
+    assert_same_rows(candles.latest_candles(trades, ["A", "B"], count), expected)
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 9), st.sampled_from("XYZ"))))
 def test_any_split_into_partials_merges_to_the_same_candles(spark, draws):

@@ -64,6 +64,7 @@ def test_each_step_of_a_sliced_chain_reads_and_shuffles_a_fixed_number_of_times(
         (trades.history_sql, "GreaterThanOrEqual(ts,"),
         (trades.trailing_vwap, "EqualTo(side,sell)"),
         (candles.latest_candles, "In(symbol,"),
+        (candles.latest_candles, "GreaterThanOrEqual(ts,"),
         (books.recent_book_bins, "GreaterThanOrEqual(ts,"),
     ],
 )

@@ -66,9 +66,18 @@ def candles(trades: DataFrame, width: Duration = "5 minutes") -> DataFrame:
 def latest_candles(
     trades: DataFrame, symbols: Sequence[str], count: int = 100, width: Duration = "5 minutes"
 ) -> DataFrame:
-    """The newest ``abs(count)`` candles across the symbols, by rising time and falling symbol."""
-    chosen = trades.where(F.col("symbol").isin(*symbols))
-    return tail(candles(chosen, width), int(abs(count)), ["candle_st", "-symbol"])
+    """The newest ``abs(count)`` candles across the symbols, by rising time and falling symbol.
+
+    A first pass over symbols and times finds where the oldest of them starts. Only trades from
+    there on are aggregated, and files of older ones are skipped.
+    """
+    chosen, count = trades.where(F.col("symbol").isin(*symbols)), int(abs(count))
+    bins = chosen.select("symbol", F.unix_micros(floor_time("ts", width)).alias("start")).distinct()
+    newest = bins.orderBy(F.desc("start")).limit(count)
+    found, since = newest.agg(F.count("start"), F.min("start")).first()
+    if found == count > 0:
+        chosen = chosen.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
+    return tail(candles(chosen, width), count, ["candle_st", "-symbol"])
 
 
 def closes(trades: DataFrame, width: Duration) -> DataFrame:
