@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, values_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, RARE_WORDS, documents, edited, prose, words_of
@@ -93,26 +94,56 @@ def test_components_and_links_equal_those_of_all_pairs(
     texts = [*ODD_TEXTS * 2, *map(" ".join, lists)]
     random.shuffle(texts)
     arguments = documents(spark, texts), width, float(threshold), block_sets
-    found, expected = similarity_components(*arguments), all_pairs(
-        texts, width, Fraction(threshold)
-    )
+    found = similarity_components(*arguments)
+    expected = all_pairs(texts, width, Fraction(threshold))
     assert sorted(values_of(found, *found.columns)) == expected
     kept = values_of(drop_near_duplicates(*arguments), "doc_id")
     assert sorted(kept) == [n for n, _, first, _ in expected if n == first]
 
 
-def test_a_crowd_of_near_copies_is_connected_without_joining_all_its_tiles(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many sets each join of tiles sends to its tasks."""
     sizes, joined = [], SetJoin._joined
 
-    def counting(*arguments):
-        found = joined(*arguments)
-        sizes.append(found.count())
-        return found
+    def counting(join, members, partners, *arguments, **options):
+        sizes.append(members.select(F.explode(partners)).count())
+        return joined(join, members, partners, *arguments, **options)
 
     monkeypatch.setattr(SetJoin, "_joined", counting)
+    return sizes
+
+
+def test_a_crowd_of_near_copies_is_connected_without_joining_all_its_tiles(spark, tile_rows):
     crowd = documents(spark, [[*RARE_WORDS[:60], f"own{n}"] for n in range(600)])
     assert values_of(drop_near_duplicates(crowd, block_sets=20), "doc_id") == [0]
-    assert sum(sizes) <= 2 * 600
+    assert sum(tile_rows) <= 2 * 600
+
+
+def test_a_crowd_without_twins_takes_tiles_in_proportion_to_its_size(spark, tile_rows):
+    texts = [[f"head{n % 20}", *RARE_WORDS[:60], f"foot{n // 20}"] for n in range(400)]
+    crowd = documents(spark, texts)
+    found = similarity_components(crowd, block_sets=20)
+    assert values_of(found, "component_id", "n_links") == [(0, 399)] * 400
+    # The groups of a set's head and foot have up to two blocks each. That of all sets has twenty.
+    in_small_groups, in_the_crowd = tile_rows
+    assert in_small_groups <= 4 * 400 and in_the_crowd == 0
+    tile_rows.clear()
+    assert values_of(drop_near_duplicates(crowd, block_sets=20), "doc_id") == [0]
+    assert sum(tile_rows) <= in_small_groups + 2 * 400
+
+
+def test_twins_link_to_each_other_through_a_third_or_not_at_all(spark):
+    def twins(first, own):
+        template = RARE_WORDS[first : first + 20]
+        return [[*template, *(f"own{first}x{n}x{i}" for i in range(own))] for n in range(4)]
+
+    lists = [*twins(0, 2) * 2, *twins(100, 3), RARE_WORDS[100:120], *twins(200, 3) * 2]
+    texts = list(map(" ".join, lists))
+    expected = all_pairs(texts, 1, Fraction("0.8"))
+    assert [links for *_, links in expected] == [7] * 8 + [1] * 4 + [4] + [1] * 8
+    found = similarity_components(documents(spark, texts), width=1)
+    assert sorted(values_of(found, *found.columns)) == expected
 
 
 def test_one_row_of_each_component_stays(spark):

@@ -4,6 +4,7 @@
 2. A set with too many shingles of its own can link to nothing. Counting a part of the hash range
    proves that for most sets, which are then done.
 3. The shingles of the other sets are ordered from rare to frequent, and ``set_join`` joins them.
+   Of sets that differ only in shingles of their own, it gets just one.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.crowds import joined_by_proxy
 from tickloom.llm.frames import lookup, stored, unpacked
 from tickloom.llm.set_join import SetJoin, least_overlap
 from tickloom.llm.shingles import with_shingles
@@ -36,7 +38,7 @@ def similarity_components(
     lead to) and ``n_links`` (other rows linked to it). Repeated rows are copies of each other. Rows
     with a null id link like any other but lend no id to their component.
     """
-    others = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    others = F.zeroifnull("links") + F.zeroifnull("twin_links") + F.zeroifnull(F.col("copies") - 1)
     return _classified(docs, width, threshold, block_sets, SetJoin.with_link_counts).select(
         "doc_id",
         "n_shingles",
@@ -94,8 +96,9 @@ def _classified(
     )
 
     ranked = _ranked(_linkable(texts, sets, width, least), least)
+    found = joined_by_proxy(ranked, least, lambda chosen: join(SetJoin(chosen, least, block_sets)))
     linked = stored(
-        lookup(sets, join(SetJoin(ranked, least, block_sets)), ["set_id"], "left")
+        lookup(sets, found, ["set_id"], "left")
         .filter(F.col("root").isNotNull() | (F.col("copies") > 1))
         .withColumn("root", F.coalesce("root", "set_id"))
     )

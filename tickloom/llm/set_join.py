@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import roots
+from tickloom.llm.crowds import cliques
 from tickloom.llm.frames import indices, lookup, stored, with_least_of_repeats
 from tickloom.llm.set_skipping import SetIndex
 
@@ -34,8 +35,22 @@ class SetJoin:
         self._sets, self._threshold, self._block_sets = sets, threshold, block_sets
 
     def with_link_counts(self) -> DataFrame:
-        """Each linked set with its component's ``root`` and the copies that it ``links`` to."""
-        found = self._joined(self._in_blocks(), indices(F.col("blocks")), each_pair_once=True)
+        """Each linked set with its component's ``root`` and the copies that it ``links`` to.
+
+        The links within a clique are known from its size. So in a group of many blocks, only what
+        is outside its main clique meets all the rest.
+        """
+        members, blocks = stored(self._in_blocks()), F.col("blocks")
+        if members.filter(blocks > 2).isEmpty():
+            found = self._joined(_apart(members), indices(blocks), each_pair_once=True)
+        else:
+            crowds = self._with_sets(members.filter(blocks > 2))
+            known = stored(cliques(crowds, self._threshold))
+            stars = known.select(F.col("set_id").alias("node"), F.col("joined_to").alias("root"))
+            members = stored(_with_root(members, stars))
+            small = self._joined(members.filter(blocks <= 2), indices(blocks), each_pair_once=True)
+            large = self._outsiders_joined(members.filter(blocks > 2), each_pair_once=True)
+            found = known.union(small).union(large)
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         return _with_root(links, roots(found.select("set_id", "joined_to")))
 
@@ -48,7 +63,8 @@ class SetJoin:
         """
         members, block, blocks = stored(self._in_blocks()), F.col("block"), F.col("blocks")
         neighbours = F.filter(F.array(block - 1, block + 1), lambda n: n.between(0, blocks - 1))
-        found = self._joined(members, F.when(blocks > 1, neighbours).otherwise(F.array(block)))
+        partners = F.when(blocks > 1, neighbours).otherwise(F.array(block))
+        found = self._joined(_apart(members), partners)
         stars = roots(found.select("set_id", "joined_to"))
 
         unfinished = members.filter(blocks > 2)
@@ -71,7 +87,9 @@ class SetJoin:
             .groupBy("home", "set_id", "n_shingles")
             .agg(F.collect_list("token").alias("home_tokens"))
         )
-        sizes = members.groupBy("home").agg(self._blocks_for(F.lit(True)).alias("blocks"))
+        sizes = members.groupBy("home").agg(
+            self._blocks_for(F.lit(True)).alias("blocks"), F.count("*").alias("group_size")
+        )
         sized = lookup(members, sizes.filter(F.col("blocks") > 1), ["home"], "left")
         return sized.fillna({"blocks": 1}).withColumn("block", _one_of("blocks"))
 
@@ -81,7 +99,7 @@ class SetJoin:
             F.greatest(F.count_if(counted) / self._block_sets, shingles / _BLOCK_SHINGLES)
         )
 
-    def _outsiders_joined(self, members: DataFrame) -> DataFrame:
+    def _outsiders_joined(self, members: DataFrame, each_pair_once: bool = False) -> DataFrame:
         """Deal each group anew, outsiders first, and join the tiles that have a block of them."""
         sizes = members.groupBy("home", "root").count()
         main = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
@@ -93,16 +111,22 @@ class SetJoin:
         dealt = lookup(sided, blocks.filter(outer > 0), ["home"]).withColumn(
             "block", F.when(inside, outer + _one_of("inner")).otherwise(_one_of("outer"))
         )
-        return self._joined(dealt, indices(F.when(inside, outer).otherwise(outer + inner)))
+        partners = indices(F.when(inside, outer).otherwise(outer + inner))
+        return self._joined(dealt, partners, each_pair_once)
+
+    def _with_sets(self, members: DataFrame) -> DataFrame:
+        return members.drop("n_shingles").join(self._sets, "set_id")
 
     def _joined(
         self, members: DataFrame, partners: Column, each_pair_once: bool = False
     ) -> DataFrame:
-        """Join each block with its ``partners``: a set's ``links``, and one it is ``joined_to``."""
+        """Join each block with its ``partners``: a set's ``links``, and one it is ``joined_to``.
+
+        Links between sets of one ``root`` are left out.
+        """
         threshold = self._threshold
         tiles = (
-            members.drop("n_shingles")
-            .join(self._sets, "set_id")
+            self._with_sets(members)
             .withColumn("other", F.explode(partners))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("home", "low", "high")
@@ -117,6 +141,10 @@ def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("set_id"), blocks)
 
 
+def _apart(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("root", F.col("set_id"))
+
+
 def _with_root(sets: DataFrame, stars: DataFrame) -> DataFrame:
     joined = sets.join(stars.withColumnRenamed("node", "set_id"), "set_id", "left")
     return joined.withColumn("root", F.coalesce("root", "set_id"))
@@ -124,8 +152,8 @@ def _with_root(sets: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _join(tile: pa.Table, threshold: Fraction, each_pair_once: bool) -> pa.Table:
     tile = tile.sort_by("set_id")
-    ids, copies, sizes, blocks = (
-        tile[name].to_numpy() for name in ("set_id", "copies", "n_shingles", "block")
+    ids, copies, sizes, blocks, known = (
+        tile[name].to_numpy() for name in ("set_id", "copies", "n_shingles", "block", "root")
     )
     tokens, home_tokens = (tile[name].combine_chunks() for name in ("tokens", "home_tokens"))
     index = SetIndex(tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy(), sizes)
@@ -135,6 +163,7 @@ def _join(tile: pa.Table, threshold: Fraction, each_pair_once: bool) -> pa.Table
 
     links, labels = np.zeros(len(ids), np.int64), ids.copy()
     for one, linked in index.answers(threshold):
+        linked = linked[known[linked] != known[one]]
         if each_pair_once and len(linked):
             # A pair belongs to the tile of its two blocks, in the group of its first common token.
             linked = linked[is_one_block | (blocks[linked] != blocks[one])]
