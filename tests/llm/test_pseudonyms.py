@@ -25,6 +25,12 @@ VALUES = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "1984/02/29": "date",
+    "25/12/1984": "date",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "DE89370400440532013000": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "GB83 WEST 1234 5698 7654 32": "account",
     "Jo.é81@mail7.example.com": "email",
 }
 
@@ -60,16 +66,36 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert [passes_luhn(text) for text in list(new.values())[:4]] == [True, True, True, False]
     assert digits(new["4111 1111 1111 1111"]) == new["4111111111111111"]
     assert digits(new["+1 (017) 555-0113"]) == "1" + digits(new["017-555-0113"])
+    assert new["DE89 3704 0044 0532 0130 00"].replace(" ", "") == new["DE89370400440532013000"]
+    assert new["1984/02/29"] == new["1984-02-29"].replace("-", "/")
     day = datetime.fromisoformat(new["1984-02-29"])
     assert (new["29.02.1984"], new["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
     assert replaced(spark, ["192.0.2.77"], "another made-up key") != [new["192.0.2.77"]]
 
 
-def test_all_days_are_permuted_among_themselves(spark):
-    days = [str(date(1900, 1, 1) + timedelta(n)) for n in range(73_049)]
+@pytest.mark.parametrize("layouts", [["%Y-%m-%d"], ["%m/%d/%Y", "%d/%m/%Y"]])
+def test_all_days_are_permuted_among_themselves(spark, layouts):
+    dates = [date(1900, 1, 1) + timedelta(n) for n in range(73_049)]
+    days = sorted({format(day, layout) for day in dates for layout in layouts})
     texts = [days[start::8] for start in range(8)]
     result = pseudonymize(documents(spark, texts).repartition(8), KEY)
-    assert sorted(" ".join(values_of(result, "text")).split()) == days
+    new = [day for _, text in sorted(values_of(result, "doc_id", "text")) for day in text.split()]
+    assert sorted(new) == sorted(days)
+    assert sum(day == old for day, old in zip(new, sum(texts, []))) < 20
+
+
+def test_bank_accounts_keep_their_country_and_their_checksum(spark):
+    def remainder(iban):
+        return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4] if c != " ")) % 97
+
+    shapes = ["NO{:02}86011117947", "BE{:02} 5390 0754 7034", "FR{:02}20041010050500013M02606"]
+    old = [shape.format(check) for shape in shapes for check in range(2, 99)]
+    result = pseudonymize(documents(spark, [f"PAY {iban} THEN" for iban in old]), KEY)
+    for iban, (text, (found,)) in zip(old, values_of(result, "text", "pseudonyms"), strict=True):
+        new = found["value"]
+        assert text == f"PAY {new} THEN" and new[:2] == iban[:2] and new[4:] != iban[4:]
+        assert remainder(new) == remainder(iban)
+        assert found["kind"] == ("iban" if remainder(iban) == 1 else "account")
 
 
 def test_the_key_restores_every_text(spark):
@@ -86,6 +112,7 @@ def test_the_key_restores_every_text(spark):
 
 def test_what_is_not_valid_stays(spark):
     texts = ["2023-02-30", "13/13/2020", "256.1.1.1", "1.2.3.4.5", "666-12-3456", "version 4.0."]
+    texts += ["31/04/2020", "29/02/1900", "29/02/2023", "XX89370400440532013000", "DE89 3704"]
     texts += ["a4111111111111111", "1" * 20, "12345", "no@domain", *ODD_TEXTS]
     result = pseudonymize(documents(spark, texts), KEY)
     assert values_of(result, "text", "n_replaced") == [(text, 0) for text in texts]

@@ -6,6 +6,7 @@ get equal pseudonyms in all documents, different values different ones, and no t
 """
 
 import hashlib
+from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,29 @@ FEISTEL_STEPS = 10
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
 
+# The days of a common year that cannot be read month first.
+_LATE_DAYS = [
+    f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1, month)[1] + 1)
+]
+
+# The length of an IBAN, and the European countries whose IBANs have it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    23: "GI",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+
 
 @dataclass(frozen=True)
 class _Cipher:
@@ -74,6 +98,20 @@ def _permuted_digits(cipher: _Cipher, tweak: str, digits: Column) -> Column:
     return cipher.permute(tweak, digits, F.array_repeat(F.lit(10), F.size(digits)))
 
 
+def _permuted_characters(cipher: _Cipher, tweak: str, value: Column) -> Column:
+    """Digits stay digits and ASCII letters keep their case. All else stays where it is."""
+    characters = _all("[A-Za-z0-9]", value)
+    zeros = F.transform(
+        characters, lambda c: F.ascii(F.when(c >= "a", "a").when(c >= "A", "A").otherwise("0"))
+    )
+    radices = F.transform(characters, lambda c: F.when(c >= "A", 26).otherwise(10))
+    symbols = F.zip_with(characters, zeros, lambda c, zero: F.ascii(c) - zero)
+    moved = F.zip_with(
+        cipher.permute(tweak, symbols, radices), zeros, lambda new, zero: F.char(new + zero)
+    )
+    return _refilled(value, "[A-Za-z0-9]", moved)
+
+
 def _luhn_sum(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     from_right = F.reverse(digits.cast("array<int>"))
@@ -96,6 +134,43 @@ def _card(cipher: _Cipher, value: Column) -> Column:
     return F.when(_luhn_sum(_all(r"\d", value)) % 10 == 0, _long_number(cipher, value))
 
 
+def _iban_remainder(account: Column, country: Column) -> Column:
+    """The remainder modulo 97 with check digits 00, reading A to Z as 10 to 35."""
+    characters = _all(r"[A-Z\d]", F.concat(account, country, F.lit("00")))
+    numbers = F.transform(characters, lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(
+        numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97
+    )
+
+
+def _bank_account(cipher: _Cipher, value: Column) -> Column:
+    """The country stays. The check digits, 02 to 98, keep the remainder and so the validity."""
+    country, check, account = _iban_parts(value)
+
+    def checked(new: Column) -> Column:
+        change = _iban_remainder(account, country) - _iban_remainder(new, country)
+        return F.format_string("%s%02d%s", country, F.pmod(check - 2 + change, F.lit(97)) + 2, new)
+
+    return let(_permuted_characters(cipher, "iban", account), checked)
+
+
+def _iban(cipher: _Cipher, value: Column) -> Column:
+    country, check, account = _iban_parts(value)
+    is_valid = (_iban_remainder(account, country) + check) % 97 == 1
+    return F.when(is_valid, _bank_account(cipher, value))
+
+
+def _iban_parts(value: Column) -> tuple[Column, Column, Column]:
+    return value.substr(1, 2), value.substr(3, 2).cast("int"), F.substr(value, F.lit(5))
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    """Written in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf" ?[A-Z\d]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]{{4}}){{{groups}}}{last}"
+
+
 def _phone(cipher: _Cipher, value: Column) -> Column:
     """The country code stays, or the first digit where nothing sets the code apart."""
     country = F.regexp_extract(value, r"^\+(?:1|\d{1,3}(?!\d)|\d)", 0)
@@ -141,24 +216,36 @@ def _date(layout: str, cipher: _Cipher, value: Column) -> Column:
     return F.when(day.isNotNull(), F.regexp_replace(moved, r"(\d+)-(\d+)-(\d+)", template))
 
 
-def _email(cipher: _Cipher, value: Column) -> Column:
-    """In the mailbox name, digits stay digits and ASCII letters keep their case."""
-    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    characters = _all("[A-Za-z0-9]", name)
-    zeros = F.transform(
-        characters, lambda c: F.ascii(F.when(c >= "a", "a").when(c >= "A", "A").otherwise("0"))
+def _day_first_date(cipher: _Cipher, value: Column) -> Column:
+    """A day such as 25/12/1984 becomes another that cannot be read month first.
+
+    The 49 leap days, from 1904 to 2096, are permuted among themselves.
+    """
+    days, year = F.split(F.lit(" ".join(_LATE_DAYS)), " "), value.substr(7, 4).cast("int") - 1900
+    place, leap = F.array_position(days, value.substr(1, 5)) - 1, F.floor(year / 4) - 1
+    common_day = let(
+        cipher.permute("late day", F.array(place, year), F.lit([len(_LATE_DAYS), 200])),
+        lambda new: F.format_string("%s/%d", days[new[0]], 1900 + new[1]),
     )
-    radices = F.transform(characters, lambda c: F.when(c >= "A", 26).otherwise(10))
-    symbols = F.zip_with(characters, zeros, lambda c, zero: F.ascii(c) - zero)
-    moved = F.zip_with(
-        cipher.permute("email", symbols, radices), zeros, lambda new, zero: F.char(new + zero)
+    leap_day = let(
+        cipher.permute("leap day", F.array(F.floor(leap / 7), leap % 7), F.lit([7, 7])),
+        lambda new: F.format_string("29/02/%d", 1904 + 4 * (7 * new[0] + new[1])),
     )
-    return F.concat_ws("@", _refilled(name, "[A-Za-z0-9]", moved), domain)
+    is_leap_day = value.startswith("29/02") & (year % 4 == 0) & (year > 0)
+    return F.when(place >= 0, common_day).when(is_leap_day, leap_day)
+
+
+def _email(cipher: _Cipher, value: Column) -> Column:
+    """The domain stays."""
+    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    return F.concat_ws("@", _permuted_characters(cipher, "email", name), domain)
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 _LONG_NUMBER = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_IBAN_SHAPES = "|".join(_iban_pattern(*entry) for entry in _IBAN_COUNTRIES.items())
+_IBAN = rf"(?=[A-Z][A-Z](?!0[01]|99)\d)(?:{_IBAN_SHAPES})"
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11}"
 
@@ -171,9 +258,13 @@ _FORMATS: tuple[tuple[str, str, Callable[[_Cipher, Column], Column]], ...] = (
     ),
     ("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     ("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
+    ("date", rf"{_YEAR}/\d\d/\d\d", partial(_date, "yyyy/MM/dd")),
     ("date", rf"\d\d\.\d\d\.{_YEAR}", partial(_date, "dd.MM.yyyy")),
     ("date", rf"\d\d/\d\d/{_YEAR}", partial(_date, "MM/dd/yyyy")),
+    ("date", rf"\d\d/\d\d/{_YEAR}", _day_first_date),
     ("social_security", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
+    ("iban", _IBAN, _iban),
+    ("account", _IBAN, _bank_account),
     ("card", _LONG_NUMBER, _card),
     ("account", _LONG_NUMBER, _long_number),
     ("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _phone),
@@ -187,9 +278,12 @@ _CANDIDATE = rf"(?<![\p{{L}}\d])(?:{_ANY_FORMAT})(?=T\d\d:|[^\p{{L}}\d]|\z)"
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in ``text``, row by row and without a shuffle.
 
-    Covers payment cards, other numbers of 13 to 19 digits, phone numbers, IPv4 addresses, US social
-    security numbers, days from 1900 to 2099, and the mailbox names of e-mail addresses. Lengths and
-    separators stay, so offsets into a text hold. What fails validation, such as 30 February, stays.
+    Covers payment cards, European IBANs, phone numbers, IPv4 addresses, US social security numbers,
+    days from 1900 to 2099, and the mailbox names of e-mail addresses. Lengths and separators stay,
+    so offsets into a text hold. A card or IBAN with a wrong checksum may be a mistyped real one; it
+    becomes an "account" whose checksum is as wrong. What cannot exist, such as 30 February, stays.
+    A day has one pseudonym in all layouts, but another if written day first with slashes, which is
+    how it is read only where month first is impossible.
 
     Adds ``pseudonyms`` (``kind`` and new ``value``, in text order) and ``n_replaced``. Null and
     empty texts stay as they are, and repeated rows get the same result. A digest of the key is part
