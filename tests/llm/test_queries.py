@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows, physical_plan, rows_of, values_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, values_of
+from tests.llm.corpus import DOCUMENTS
 from tests.llm.test_jaccard import all_pairs
 from tickloom.llm import queries, queries_sql
 from tickloom.llm.frames import stored
@@ -50,9 +51,8 @@ def test_query_equals_its_sql(spark, tables, query, statement):
 
 
 @pytest.mark.parametrize(
-    "query", [
-        queries.line_dedup, queries.quality_rules, queries.url_verdicts, queries.pseudonymized_texts
-    ]
+    "query",
+    [queries.line_dedup, queries.quality_rules, queries.url_verdicts, queries.pseudonymized_texts],
 )
 def test_expression_queries_run_no_python(spark, tiny_tables, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian", physical_plan(query(spark, tiny_tables)))
@@ -87,13 +87,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tiny_tables):
     assert kept["near_duplicates"] == [
         kept["toxicity"][n] for n, _, first, _ in classes if n == first
     ]
-    assert set(
-        kept["decontamination"]
-    ) == set(kept["near_duplicates"]) - holding_an_item(tiny_tables)
+    leaking = holding_an_item(tiny_tables)
+    assert set(kept["decontamination"]) == set(kept["near_duplicates"]) - leaking
     assert set(kept["mixing"]) < set(kept["decontamination"]) and kept["sharding"] == kept["mixing"]
     assert set(values_of(docs, "shard")) == set(range(queries.SHARDS))
 
 
+def test_the_toxicity_stage_judges_texts_that_have_no_labels(spark, tables):
+    texts, toxic = column(tables, "documents", "text"), column(tables, "labels", "toxic")
+    renamed = frame(spark, DOCUMENTS, [(-1 - n, texts[n]) for n in toxic])
+    kept = values_of(corpus_pipeline.drop_toxic(spark, renamed, tables), "doc_id")
+    before, after = Counter(toxic.values()), Counter(toxic[-1 - n] for n in kept)
+    assert after[0] >= 0.99 * before[0] and after[1] <= 0.2 * before[1]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tiny_tables, tmp_path):
     for name in TABLES:
         empty = pq.read_schema(f"{tiny_tables}/{name}.parquet").empty_table()

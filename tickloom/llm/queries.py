@@ -54,10 +54,10 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
-    """The model learnt from the labels that are not held out."""
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """The model learnt from the folder's documents whose labels are not held out."""
     labels = read(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.fit(docs, labels.filter(~held_out()))
+    return toxicity.fit(read(spark, sf_dir, "documents"), labels.filter(~held_out()))
 
 
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score and offending spans."""
     docs = read(spark, sf_dir, "documents")
-    return toxicity.score(docs, toxicity_model(spark, docs, sf_dir)).select(
+    return toxicity.score(docs, toxicity_model(spark, sf_dir)).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",
