@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import frame, values_of
-from tests.llm.corpus import documents, prose
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, values_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tickloom.llm import toxicity
 from tickloom.llm.crf import fit_tagger, forward_backward
+from tickloom.llm.frames import stored
 from tickloom.llm.words import Words
 
 INSULTS = ["zorblat", "quaxhead", "vexwit", "jörkle"]
@@ -71,6 +72,19 @@ def test_offsets_point_at_the_insults_even_at_the_end_of_a_very_long_text(spark,
     assert values_of(toxicity.drop_toxic(docs, model, 0.3), "doc_id") == [0, 1]
 
 
+def test_the_filter_agrees_with_the_scores_and_needs_no_join(spark, model):
+    random = Random(4)
+    texts = [*ODD_TEXTS, *((insulting if n % 2 else prose)(random, 60) for n in range(40))]
+    once = documents(spark, texts)
+    docs = stored(once.union(once))
+    scores = dict(values_of(toxicity.score(docs, model), "doc_id", "score"))
+    kept = toxicity.drop_toxic(docs, model, 0.3)
+    expected = [row for row in rows_of(docs) if scores[row["doc_id"]] < 0.3]
+    assert len(expected) == 2 * (len(texts) - 20)
+    assert_same_rows(kept, expected)
+    assert "Exchange" not in physical_plan(kept)
+
+
 def test_labelled_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     random, texts, labels = Random(3), [], []
     for n in range(200):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.crf import Tagger, fit_tagger, minimize
-from tickloom.llm.frames import lookup, stored, unpacked, valid_text
+from tickloom.llm.frames import stored, valid_text
 from tickloom.llm.shingles import shingle_sets
 from tickloom.llm.words import Words, bounds_of, pieces, reduce_runs
 
@@ -40,6 +40,11 @@ class ToxicityModel:
     tagger: Tagger
     calibration: np.ndarray
 
+    def judge(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each text, and the marginal of each of its words."""
+        marginals = self.tagger.marginals(words)
+        return _sigmoid(_evidence(marginals, words) @ self.calibration), marginals
+
 
 def fit(
     docs: DataFrame,
@@ -92,33 +97,34 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``spans``: the runs of words that are more likely toxic than not, in code points, ``end``
     excluded. A null text is scored as an empty one. Repeated rows are scored one by one.
     """
-    texts = docs.select(F.col("doc_id").alias("key"), valid_text())
-    return _scored(texts, model).withColumnRenamed("key", "doc_id")
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows, unchanged, whose score is below the threshold."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
-    rejected = _scored(docs.select(key, valid_text()), model).filter(F.col("score") >= threshold)
-    keyed = docs.select(key, F.struct("*").alias("row"))
-    return unpacked(lookup(keyed, rejected.select("key"), ["key"], "anti"), {})
-
 
-def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = Words(piece["text"])
-            marginals = model.tagger.marginals(words)
+            scores, marginals = model.judge(words)
             yield pa.record_batch(
                 {
-                    "key": piece["key"],
-                    "score": _sigmoid(_evidence(marginals, words) @ model.calibration),
+                    "doc_id": piece["doc_id"],
+                    "score": scores,
                     "toxic_words": reduce_runs(np.add, marginals, words.bounds),
                     "spans": _spans(np.flatnonzero(marginals >= 0.5), words),
                 }
             )
 
-    return texts.mapInArrow(score_texts, f"key {dict(texts.dtypes)['key']}, {_SCORED}")
+    texts = docs.select("doc_id", valid_text())
+    return texts.mapInArrow(score_texts, f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORED}")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows, unchanged, whose score is below the threshold; in one pass, without a shuffle."""
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = pieces(iter([pa.record_batch({"text": texts})]))
+        scores = (model.judge(Words(part["text"]))[0] for part in parts)
+        return pa.array(np.concatenate([np.empty(0), *scores]))
+
+    return docs.filter(toxicity(valid_text()) < threshold)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
