@@ -5,8 +5,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, frame, rows_of, values_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, setting, values_of
 from tests.llm.corpus import DOCUMENTS
+from tickloom.llm.frames import stored
 from tickloom.llm.mixing import Recipe, draw, mix, solve_exponent
 
 TOKENS, SOURCES = np.array([100.0, 1000.0, 50_000.0]), np.array([3.0, 2.0, 1.0])
@@ -68,3 +69,21 @@ def test_a_mixture_depends_on_its_seed_but_not_on_partitions(docs):
     assert_same_rows(mix(docs.repartition(5), recipe), first)
     other = values_of(mix(docs, Recipe(budget_share=0.5, max_epochs=1, seed=1)), "doc_id")
     assert len(other) == len(set(other)) and set(other) != {row["doc_id"] for row in first}
+
+
+@pytest.mark.parametrize(
+    "recipe",
+    [Recipe(block_documents=8), Recipe(budget_share=0.002, max_epochs=1, seed=3)],
+    ids=["several epochs", "hardly a document"],
+)
+def test_rows_come_as_often_as_they_are_drawn(spark, docs, recipe):
+    odd = [(None, "a b", "en", None), (None, None, None, "hot"), *[(7, "c", "de", "books")] * 2]
+    docs = docs.union(frame(spark, DOCUMENTS, odd))
+    times = Counter(values_of(draw(docs, recipe), "doc_id", "source"))
+    expected = [row for row in rows_of(docs) for _ in range(times[row["doc_id"], row["source"]])]
+    assert_same_rows(mix(docs, recipe), expected)
+
+
+def test_mixing_does_not_shuffle_the_texts(spark, docs):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "partitioning" not in physical_plan(mix(stored(docs)))

@@ -7,7 +7,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import WORD, join_on, lookup, stored, text_or_empty, with_totals_before
+from tickloom.llm.frames import (
+    WORD,
+    indices,
+    join_on,
+    lookup,
+    stored,
+    text_or_empty,
+    unpacked,
+    with_totals_before,
+)
 
 
 @dataclass(frozen=True)
@@ -67,14 +76,58 @@ def draw(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = Non
     Null is a source like any other, and a null text is empty. Rows that share ``doc_id`` (or null)
     and ``source`` are one document with the tokens of all. No rows give no rows.
     """
+    return _drawn(docs, recipe, tokens).select(
+        *("doc_id", "source", "n_tokens", "epoch", "block", "token_offset"),
+        *("weight", "quota", "exponent"),
+        (F.col("block_offset") / F.col("quota")).alias("progress"),
+    )
+
+
+def mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
+    """The input rows, unchanged, each as many times as ``draw`` draws it.
+
+    A source is drawn from its start up to some last place, and a row can work out its own place
+    from its id. So the texts stay where they are and look up only one row per source.
+    """
+    drawn = _drawn(docs, recipe, tokens)
+    ends = drawn.groupBy("source", "blocks").agg(F.max(_place()).alias("end"))
+    in_last_epoch = (
+        lookup(docs.select("doc_id", "source", F.struct("*").alias("row")), ends, ["source"])
+        .withColumns({"epoch": F.col("end.epoch"), "block": _block(recipe)})
+        .withColumn("turn", _turn(recipe))
+    )
+    times = F.col("epoch") + (_place() <= F.col("end")).cast("int")
+    return unpacked(in_last_epoch.select("row", F.explode(indices(times))), {})
+
+
+def _block(recipe: Recipe) -> Column:
+    """Which of its source's ``blocks`` a document is in."""
+    return F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id"), F.col("blocks"))
+
+
+def _turn(recipe: Recipe) -> Column:
+    """The number by which the blocks of an epoch are ordered."""
+    return F.xxhash64(F.lit(recipe.seed), "source", "epoch", "block")
+
+
+def _seat() -> Column:
+    """The number by which the documents of a block are ordered in one turn."""
+    return F.xxhash64("turn", "doc_id")
+
+
+def _place() -> Column:
+    """A value that sorts as a source's documents are drawn."""
+    return F.struct("epoch", "turn", "block", _seat().alias("seat"), "doc_id")
+
+
+def _drawn(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    """Each document once for every epoch in which its middle lies within its source's quota."""
     if tokens is None:
         tokens = F.regexp_count(text_or_empty(), F.lit(WORD)) + 1
     counted = F.sum(F.greatest(tokens.cast("long"), F.lit(1))).alias("n_tokens")
     documents = stored(docs.groupBy("doc_id", "source").agg(counted))
-    seed = F.lit(recipe.seed)
-    dealt = lookup(documents, _quotas(documents, recipe), ["source"]).withColumn(
-        "block", F.pmod(F.xxhash64(seed, "doc_id"), F.col("blocks"))
-    )
+    quotas = _quotas(documents, recipe)
+    dealt = lookup(documents, quotas, ["source"]).withColumn("block", _block(recipe))
 
     epochs = F.sequence(F.lit(0), F.expr("(quota - 1) div source_tokens").cast("int"))
     visits = (
@@ -82,34 +135,21 @@ def draw(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = Non
         .groupBy("source", "block", "quota", "source_tokens")
         .agg(F.sum("n_tokens").alias("block_tokens"))
         .select("source", "block", "block_tokens", F.explode(epochs).alias("epoch"))
-        .withColumn("turn", F.xxhash64(seed, "source", "epoch", "block"))
+        .withColumn("turn", _turn(recipe))
     )
     permuted = with_totals_before(
         visits, ["epoch", "turn", "block"], {"block_offset": "block_tokens"}, by=["source"]
     )
 
     n_tokens = F.col("n_tokens")
-    visit = Window.partitionBy("source", "block", "epoch").orderBy(
-        F.xxhash64("turn", "doc_id"), "doc_id"
-    )
+    visit = Window.partitionBy("source", "block", "epoch").orderBy(_seat(), "doc_id")
     return (
         join_on(dealt, permuted, ["source", "block"])
         .withColumn("token_offset", F.col("block_offset") + F.sum(n_tokens).over(visit) - n_tokens)
         .filter(2 * F.col("token_offset") + n_tokens <= 2 * F.col("quota"))
-        .select(
-            *("doc_id", "source", "n_tokens", "epoch", "block", "token_offset"),
-            *("weight", "quota", "exponent"),
-            (F.col("block_offset") / F.col("quota")).alias("progress"),
-        )
     )
 
 
-def mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
-    """The input rows, unchanged, each as many times as ``draw`` draws it."""
-    keys = ["doc_id", "source"]
-    return join_on(docs, draw(docs, recipe, tokens).select(*keys), keys)
-
-
 def _least_where(holds: Callable[[float], bool]) -> float:
     """Bisect for the number from which on a condition holds; 1 if it holds nowhere below that."""
     low, high = 0.0, 1.0
