@@ -10,6 +10,7 @@ from tests.helpers import frame, rows_of, values_of
 from tests.llm.corpus import COMMON_WORDS, RARE_WORDS, documents, edited, prose
 from tickloom.llm import latent
 from tickloom.llm.decontamination import Search, common_subsequence, drop_contaminated, find_leaks
+from tickloom.llm.words import Words
 
 ITEMS = "item_id long, text string"
 
@@ -42,6 +43,32 @@ def test_distributed_svd_equals_a_dense_one(spark):
     assert np.linalg.norm(vectors[:5] @ basis, axis=1) == pytest.approx(1, abs=1e-3)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    fits, fit = [], latent.randomized_svd
+
+    def record(passages, idf, vocabulary, rank):
+        values, vectors = fit(passages, idf, vocabulary, rank)
+        fits.append((idf, vocabulary, values))
+        return values, vectors
+
+    monkeypatch.setattr(latent, "randomized_svd", record)
+    random = Random(3)
+    item = " ".join(RARE_WORDS[:32])
+    texts = [" ".join(random.choices(RARE_WORDS[n : n + 3], k=40_000 + n)) for n in range(31)]
+    texts += [" ".join(random.choices(RARE_WORDS[:60], k=300_000)), RARE_WORDS[5], "", None]
+    find_leaks(documents(spark, texts).repartition(3), frame(spark, ITEMS, [(1, item)]))
+    ((idf, vocabulary, found),) = fits
+
+    def unit_vectors(terms):
+        counts = np.column_stack([(terms == term).sum(axis=1) for term in vocabulary])
+        return counts * idf[vocabulary] / latent.norms(terms, idf)[:, None]
+
+    own, corpus = (latent.Passages(Words(pa.array(part))) for part in ([item], texts))
+    weighted = unit_vectors(corpus.terms()) / np.sqrt(len(corpus.halves))
+    dense = np.vstack([unit_vectors(own.terms()), weighted])
+    assert found == pytest.approx(np.linalg.svd(dense, compute_uv=False), rel=1e-4)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(rank=48, block_bytes=40_000)])
 def test_copies_and_rewordings_are_found_and_clean_texts_left_alone(spark, search):
     random = Random(1)
