@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, book, books_of, rows_of, trade, trades_of, values_of
 from tickloom.functions.fills import fills_by_notional
-from tickloom.operators import books, costs
+from tickloom.operators import books, costs, routing
 from tickloom.sources.tables import read_table
 
 ASKS = [(200, 50), (100, 5), (125, 4), (90, 0), (80, None)]
@@ -80,3 +83,15 @@ def test_order_flow_counts_what_joins_and_leaves_the_best_prices(spark):
     flow = books.order_flow(books_of(spark, *rows, ask_lifted, ask_undercut))
     measures = ("num_updates", "buy_pressure", "sell_pressure", "imbalance")
     assert values_of(flow, *measures) == [(3, 4 + 2, 2, 0.5)]
+
+
+def test_routing_spreads_a_deep_book_that_stays_in_force_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(routing, "TASK_ROWS", 6_000, raising=False)
+    minutes, deep = 40, [(100, 1)] * 100
+    slow = [book(-1 - n, 60 * n, [], deep, exchange="SLOW") for n in range(minutes)]
+    fast = [book(n, n, [], [(50, 1)], exchange="FAST") for n in range(60 * minutes)]
+    routed = routing.split_orders(books_of(spark, *slow, *fast), [10_000])
+    found = values_of(routed, F.spark_partition_id(), "exchange", "notional", "fill_price")
+    shares = Counter(row[1:] for row in found)
+    assert shares == {("FAST", 50, 50): len(fast), ("SLOW", 9_950, 100): len(fast)}
+    assert max(Counter(row[0] for row in found).values()) <= len(found) / 8

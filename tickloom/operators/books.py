@@ -96,13 +96,13 @@ def cumulative_depth(samples: DataFrame) -> DataFrame:
     )
 
 
-def in_force(samples: DataFrame, valid_seconds: int) -> DataFrame:
+def in_force(samples: DataFrame, valid_seconds: int, tasks: int | None = None) -> DataFrame:
     """Each exchange's sides at every second, ``ts_bin``, in which their symbol has a sample.
 
     A sample counts until its market's next one, but for at most ``valid_seconds``. Time is cut into
     spans of that length, and each sample is also shown to the span after its own, so a group holds
     at most two spans' worth of seconds per exchange. Grouping the result by ``span`` and ``symbol``
-    takes no further shuffle.
+    takes no further shuffle. The groups are dealt to so many ``tasks``, or as Spark sees fit.
     """
     second = F.unix_seconds("ts")
     own_span = F.floor(second / valid_seconds)
@@ -113,12 +113,14 @@ def in_force(samples: DataFrame, valid_seconds: int) -> DataFrame:
         own_span.alias("own_span"),
         F.explode(F.array(own_span, own_span + 1)).alias("span"),
     )
+    group = ("span", "symbol")
+    shown = shown.repartition(*group) if tasks is None else shown.repartition(tasks, *group)
     span = Window.partitionBy("span", "symbol")
     venue = Window.partitionBy("span", "symbol", "exchange").orderBy("since")
     quoted_seconds = F.collect_set(F.when(F.col("span") == F.col("own_span"), F.col("since")))
-    lifetimes = shown.withColumn("seconds", quoted_seconds.over(span)).withColumn(
-        "until", F.least(F.lead("since").over(venue), F.col("since") + valid_seconds)
-    )
+    until = F.least(F.lead("since").over(venue), F.col("since") + valid_seconds)
+    # In this order, one sort serves both windows.
+    lifetimes = shown.withColumn("until", until).withColumn("seconds", quoted_seconds.over(span))
     own_seconds = F.filter("seconds", lambda at: (at >= F.col("since")) & (at < F.col("until")))
     return lifetimes.withColumn("second", F.explode(own_seconds)).select(
         "span", *MARKET, F.timestamp_seconds("second").alias("ts_bin"), *SIDES

@@ -1,6 +1,7 @@
 """Orders split across a symbol's exchanges, at the best prices of their merged books."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import compute_once, named_struct
 from tickloom.functions.levels import SIDES
 from tickloom.operators import books
+from tickloom.schemas import MARKET
+from tickloom.workspace import materialize
+
+# About how many rows, of levels to sort and of shares to add up, one task holds.
+TASK_ROWS = 500_000
 
 
 def split_orders(
@@ -20,6 +26,8 @@ def split_orders(
     """
     samples = books.with_levels(books.sample(snapshots))
     needed = compute_once(samples, **{side: _enough_for(max(amounts), side) for side in SIDES})
+    needed = materialize(needed.select(*MARKET, "ts", *SIDES))
+    tasks = _task_count(needed, len(amounts), valid_seconds)
     sides = F.array(*(named_struct(side=F.lit(side), levels=side) for side in SIDES))
     price, offered = F.col("price"), F.col("price") * F.col("size")
     book = ["span", "symbol", "ts_bin", "side"]
@@ -30,7 +38,7 @@ def split_orders(
     )
     taken = F.least(offered, F.col("order_size") - F.col("spent"))
     return (
-        books.in_force(needed, valid_seconds)
+        books.in_force(needed, valid_seconds, tasks)
         .select("span", "symbol", "ts_bin", "exchange", F.inline(sides))
         .select(*book, "exchange", F.inline("levels"))
         .withColumn("spent", F.coalesce(F.sum(offered).over(better), F.lit(0.0)))
@@ -46,6 +54,18 @@ def split_orders(
     )
 
 
+def _task_count(samples: DataFrame, orders: int, valid_seconds: int) -> int:
+    """Enough tasks for the merged books.
+
+    Spark would size them by the bytes of the samples. But a sample becomes a row per level for
+    every second in which it is in force, so those rows are counted first.
+    """
+    depths = samples.withColumns({side: F.size(side) for side in SIDES})
+    held = F.sum(sum(F.col(side) + orders for side in SIDES))
+    rows = books.in_force(depths, valid_seconds).agg(held).first()[0] or 0
+    return max(ceil(rows / TASK_ROWS), samples.sparkSession.sparkContext.defaultParallelism)
+
+
 def _enough_for(amount: float, side: str) -> Column:
     """The levels that could fill the amount by themselves. No order reaches deeper ones."""
 
