@@ -2,8 +2,10 @@
 
 import json
 import time
+from collections import Counter
 from datetime import timedelta
 from itertools import count
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
@@ -267,3 +269,24 @@ def test_relayed_topics_hold_every_sound_message_in_order(spark, tables):
     assert len(homes) == len({home[:2] for home in homes}) and len(
         {home[::2] for home in homes}
     ) == 6
+
+
+def test_a_backlog_that_compresses_well_is_ingested_in_small_tasks(
+    spark, send, folder, monkeypatch
+):
+    monkeypatch.setattr(ingest, "TASK_TEXT_BYTES", 100_000, raising=False)
+    deep = [(price, 1) for price in range(1, 60)]
+    backlog = [message(book(n, n, deep)) for n in range(4_000)]
+    backlog[7]["payload"] = None
+    topic = AppendLog(spark, f"{folder}/topic", schemas.TOPIC)
+    topic.append(frame(spark, schemas.TOPIC, backlog).coalesce(1), 0)
+
+    tasks = Counter()
+    view = SimpleNamespace(
+        apply=lambda rows, _: tasks.update(values_of(rows, F.spark_partition_id()))
+    )
+    job = ingest.BookIngest(spark, folder, scratch_table(spark, "books"), [view])
+    job.catch_up(topic.stream())
+    assert tasks.total() == len(backlog) - 1 and max(tasks.values()) <= len(backlog) / 4
+    assert sorted(values_of(job.history.read(), "seq")) == [n for n in range(4_000) if n != 7]
+    assert values_of(job.rejected.read(), "seq") == [7]

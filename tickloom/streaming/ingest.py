@@ -1,8 +1,10 @@
 """Consumers that turn the trade and book topics into stored tables."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +28,34 @@ from tickloom.sources.history import BookHistory, History, TradeHistory
 from tickloom.sources.logs import FolderTopic
 from tickloom.streaming.job import BATCH, StreamJob, stamped
 from tickloom.streaming.publishing import BookFeed, FeedHandler, TradeFeed
-from tickloom.workspace import cached
+from tickloom.workspace import cached, materialize
 
 # How often a job that stores books with a lifetime looks for expired ones.
 EXPIRY_INTERVAL = timedelta(minutes=5)
 
+# About how much message text one task decodes, keeps and sorts when a backlog is dealt out.
+TASK_TEXT_BYTES = 32 << 20
+
+_RUN_MESSAGES = 128
 _BEFORE_ANY_BATCH = -1
 
 
+def _dealt_by_text(messages: DataFrame) -> DataFrame:
+    """The messages, dealt out anew if some task would get far more than its share of text.
+
+    Spark sizes tasks by compressed bytes, and successive books of a market compress to almost
+    nothing. Messages move in runs, so that they still do so in the shuffle and in the history.
+    """
+    per_task = messages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("payload")))
+    sizes = [size or 0 for _, size in per_task.collect()]
+    if max(sizes, default=0) <= 2 * TASK_TEXT_BYTES:
+        return messages
+    tasks = max(ceil(sum(sizes) / TASK_TEXT_BYTES), len(sizes))
+    runs = messages.withColumn("_run", F.floor(F.monotonically_increasing_id() / _RUN_MESSAGES))
+    # Stored, the runs stay the same even if a task is repeated and gets its rows in another order.
+    return materialize(runs).repartition(tasks, "_run").drop("_run")
+
+
 class Ingest(StreamJob):
     """Appends a topic's sound messages to a history table and its broken ones to ``rejected``.
 
@@ -53,11 +75,15 @@ class Ingest(StreamJob):
         # The query's id is kept in its checkpoint, so no two jobs write under the same name.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         taken_ts = F.lit(instant())
-        with cached(batch):
-            self.history.append(self._to_store(sound(batch)), query_id, batch_id)
-            self.rejected.append_if_any(broken(batch, "broker_ts"), batch_id)
+        with cached(self._decode(_dealt_by_text(batch))) as rows:
+            self.history.append(self._to_store(sound(rows)), query_id, batch_id)
+            self.rejected.append_if_any(broken(rows, "broker_ts"), batch_id)
             for view in self.views:
-                view.apply(sound(batch).withColumn("taken_ts", taken_ts), batch_id)
+                view.apply(sound(rows).withColumn("taken_ts", taken_ts), batch_id)
+
+    @abstractmethod
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        """The topic's decoder from ``wire``."""
 
     def _to_store(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -77,8 +103,8 @@ class TradeIngest(Ingest):
         super().__init__(spark, folder, TradeHistory(spark, table), views)
         self._stored = None if already_stored is None else StoredOffsets(already_stored)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return wire.decode_trades(stream)
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        return wire.decode_trades(messages)
 
     def _to_store(self, rows: DataFrame) -> DataFrame:
         return rows if self._stored is None else self._stored.only_new(rows)
@@ -99,8 +125,8 @@ class BookIngest(Ingest):
         self.lifetime = lifetime
         self._last_expiry = EPOCH
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return wire.decode_books(stream)
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        return wire.decode_books(messages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         now = instant()
